@@ -12,8 +12,8 @@ from halfstar.functions.features import (
     release_year,
     review_year,
 )
+from halfstar.operators.counting import count_by_label
 from halfstar.operators.lookup import join_lookups, lookup, semi_join
-from halfstar.operators.profiling import count_by_label
 
 
 class DataQualityError(ValueError):

@@ -4,6 +4,7 @@ Wide expressions are assembled as SQL text throughout the library: Spark parses
 whereas every operator on a Column is a separate call into the JVM.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -14,7 +15,9 @@ from pyspark.sql.types import StructType
 
 def sql_double(value: float | None) -> str:
     """SQL for exactly this double. A bare `13.5` would be read as a decimal."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def sql_array(elements: Iterable[str]) -> str:

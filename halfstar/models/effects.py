@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres, usable, with_movie_age
+from halfstar.functions.features import GENRE_WEIGHT, clip_to_scale
 from halfstar.functions.literals import local_table, sql_double
 from halfstar.operators.lookup import Lookup, join_lookups, lookup, total_bytes
 from halfstar.session import concurrently
@@ -26,6 +27,11 @@ TARGET_RMSE = 0.8649
 MODEL_TABLE = "model"
 
 
+def term_lookup(term: str, rows: DataFrame) -> Lookup:
+    """Compute the table of a term and make it ready for joins."""
+    return lookup(rows, TERM_KEYS[term], null_is_key=term in TERMS_WITH_NULL_KEY)
+
+
 def join_terms(ratings: DataFrame, tables: Mapping[str, Lookup]) -> DataFrame:
     """Join usable ratings to the table of each term; a genre table expands them by genre.
 
@@ -81,6 +87,24 @@ class EffectsModel:
         """
         return join_terms(ratings, self.tables).selectExpr("*", f"{self.total()} AS prediction")
 
+    def estimate(self, ratings: DataFrame) -> DataFrame:
+        """Add one `prediction` on the scale to each usable rating, averaged over its genres.
+
+        A key that was never fitted adds no effect and sets `used_fallback`.
+        """
+        # A movie that is neither rated nor listed has no profile; its one genre is null.
+        no_genre = self.fitted("genre").where("genre IS NULL").first()
+        genres = f"""nvl2(n_fitted_genres, genre_sum / {GENRE_WEIGHT},
+            {sql_double(no_genre.genre_effect if no_genre else None)})"""
+        effects = ("movie_effect", "user_effect", "age_effect", genres)
+        total = " + ".join([sql_double(self.mu), *(f"coalesce({effect}, 0)" for effect in effects)])
+        any_unknown = f"{' + '.join(effects)} IS NULL OR n_fitted_genres < {GENRE_WEIGHT}"
+        return self.per_rating(ratings).select(
+            *ratings.columns,
+            clip_to_scale(total).alias("prediction"),
+            F.expr(any_unknown).alias("used_fallback"),
+        )
+
     def total(self, *terms: str) -> str:
         """SQL for the mean plus the effects of the given terms, or of all."""
         effects = (f"{term}_effect" for term in terms or self.tables)

@@ -17,7 +17,7 @@ from halfstar.functions.literals import local_table, sql_double
 from halfstar.operators.inner_product import best_unseen
 from halfstar.operators.least_squares import ridge_per_key
 from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup
-from halfstar.sources.scratch import measured_checkpoint
+from halfstar.sources.scratch import measured_table
 from halfstar.sources.store import Store
 
 
@@ -79,9 +79,9 @@ class FactorModel:
 
 
 def pair_means(ratings: DataFrame) -> tuple[DataFrame, float]:
-    """The mean usable `rating` of each user and movie, checkpointed, and the mean of those."""
+    """The mean usable `rating` of each user and movie, materialised, and the mean of those."""
     pairs = usable(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    pairs, overall = measured_checkpoint(pairs, mu="avg(rating)")
+    pairs, overall = measured_table(pairs, mu="avg(rating)")
     return pairs, overall["mu"] or MIDDLE_RATING
 
 

@@ -15,14 +15,21 @@ than three more passes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres, usable, with_movie_age
 from halfstar.functions.features import GENRE_WEIGHT
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.models.effects import FINAL_LAMBDA, TERMS, EffectsModel, join_terms
-from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
+from halfstar.models.effects import (
+    FINAL_LAMBDA,
+    TERM_KEYS,
+    TERMS,
+    EffectsModel,
+    join_terms,
+    term_lookup,
+)
+from halfstar.operators.lookup import FactTable, Lookup, join_lookups, measured_lookup
 from halfstar.sources.scratch import checkpoint
 
 # One lambda per term, in fitting order. A shorter tuple is a model that stops early, and an
@@ -89,7 +96,7 @@ class ModelFamily:
 
     def prediction(self, penalties: Penalties, subset: int | str = 0) -> str:
         """SQL for one model's prediction. `subset` is an index, or a column that holds one."""
-        mean = f"get({sql_array(map(sql_double, self._means))}, {subset})"
+        mean = f"{sql_array(map(sql_double, self._means))}[{subset}]"
         effects = (self._effect(term, penalties, subset) for term in TERMS[: len(penalties)])
         return f"({' + '.join([mean, *effects])})"
 
@@ -112,94 +119,100 @@ class ModelFamily:
     def _fit_movies(self, catalogue: DataFrame | None) -> tuple[Lookup, list, list]:
         """The movie table, and the mean and row count of each subset."""
         weight = self._weight if catalogue is None else "1"
-        totals = self._facts.rows.groupBy("movie_id").agg(
-            _array("movie_rows", [_sum(weight, where) for where in self._subsets]),
-            _array("movie_sums", [_sum(f"{weight} * rating", where) for where in self._subsets]),
-        )
+        rows = self._once_per_subset(self._facts.rows)
+        totals = self._term_table("movie", rows, weight, [f"{weight} * rating"])
         if catalogue is not None:
             # All ratings of a movie weigh the same, so the catalogue is joined to their totals.
             totals = totals.join(catalogue, "movie_id", "full").selectExpr(
                 "movie_id",
                 *MOVIE_FEATURES,
                 f"transform(movie_rows, n -> n * {GENRE_WEIGHT}) AS movie_rows",
-                f"transform(movie_sums, total -> total * {GENRE_WEIGHT}) AS movie_sums",
+                f"transform(movie_sums, sums -> array(sums[0] * {GENRE_WEIGHT})) AS movie_sums",
             )
         indexes = range(len(self._subsets))
         table, overall = measured_lookup(
             totals,
             "movie_id",
-            means=sql_array(f"sum(movie_sums[{i}]) / sum(movie_rows[{i}])" for i in indexes),
+            means=sql_array(f"sum(movie_sums[{i}][0]) / sum(movie_rows[{i}])" for i in indexes),
             row_counts=sql_array(f"sum(movie_rows[{i}])" for i in indexes),
         )
         centred = sql_array(
-            f"movie_sums[{i}] - movie_rows[{i}] * {sql_double(mean)}"
+            f"array(movie_sums[{i}][0] - movie_rows[{i}] * {sql_double(mean)})"
             for i, mean in enumerate(overall["means"])
         )
         table = table.select("* EXCEPT (movie_id, movie_sums)", f"{centred} AS movie_sums")
         return table, overall["means"], overall["row_counts"]
 
     def _fit_users(self) -> Lookup:
-        by_user = self._facts.join(self._tables["movie"]).groupBy("user_id")
-        return lookup(by_user.agg(*self._residual_totals("user", self._weight)), "user_id")
+        rows = self._once_per_subset(self._facts.join(self._tables["movie"]))
+        residuals = [f"{self._weight} * {residual}" for residual in self._residuals("user")]
+        return term_lookup("user", self._term_table("user", rows, self._weight, residuals))
 
     def _age_genre_cells(self) -> DataFrame:
-        rows = self._facts.join(self._tables["movie"], self._tables["user"])
-        by_cell = expand_genres(with_movie_age(rows)).groupBy("movie_age", "genre")
-        cells = by_cell.agg(*self._residual_totals("age", weight="1"))
-        return checkpoint(cells.toDF("movie_age", "genre", "cell_rows", "cell_sums"))
+        """The rows, and the sums of what movie and user leave, per subset, age and genre."""
+        rows = with_movie_age(self._facts.join(self._tables["movie"], self._tables["user"]))
+        expanded = expand_genres(self._once_per_subset(rows))
+        return checkpoint(_totals(expanded, ["movie_age", "genre"], "1", self._residuals("age")))
 
     def _fit_ages(self, cells: DataFrame) -> Lookup:
-        ages = cells.groupBy("movie_age").agg(
-            _array("age_rows", [f"sum(cell_rows[{i}])" for i in range(len(self._subsets))]),
-            _array("age_sums", [f"sum(cell_sums[{i}])" for i in range(len(self._columns("age")))]),
-        )
-        return lookup(ages, "movie_age", null_is_key=True)
+        residuals = [f"sums[{i}]" for i in range(len(self._earlier_penalties("age")))]
+        return term_lookup("age", self._term_table("age", cells, "n", residuals))
 
     def _fit_genres(self, cells: DataFrame) -> Lookup:
-        sums = [
-            f"""sum(cell_sums[{self._column_index("age", earlier, subset)}]
-                - cell_rows[{subset}] * {self._effect("age", earlier, subset)})"""
-            for subset, earlier in self._columns("genre")
+        residuals = [
+            f"sums[{self._slot('age', earlier)}] - n * {self._effect('age', earlier, '_subset')}"
+            for earlier in self._earlier_penalties("genre")
         ]
-        by_genre = join_lookups(cells, self._tables["age"]).groupBy("genre")
-        genres = by_genre.agg(
-            _array("genre_rows", [f"sum(cell_rows[{i}])" for i in range(len(self._subsets))]),
-            _array("genre_sums", sums),
+        rows = join_lookups(cells, self._tables["age"])
+        return term_lookup("genre", self._term_table("genre", rows, "n", residuals))
+
+    def _once_per_subset(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with the index `_subset` of every subset that it belongs to.
+
+        This comes after the joins and right before an aggregation, so the copies are never stored.
+        """
+        if len(self._subsets) == 1:
+            return rows.where(self._subsets[0]).selectExpr("*", "0 AS _subset")
+        indexes = sql_array(f"if({where}, {i}, -1)" for i, where in enumerate(self._subsets))
+        return rows.selectExpr("*", f"explode({indexes}) AS _subset").where("_subset >= 0")
+
+    def _term_table(
+        self, term: str, rows: DataFrame, weight: str, residuals: Sequence[str]
+    ) -> DataFrame:
+        """Per key, the arrays `<term>_rows[subset]` and `<term>_sums[subset][slot]`."""
+        key = TERM_KEYS[term]
+        totals = _totals(rows, [key], weight, residuals)
+        if len(self._subsets) == 1:
+            return totals.selectExpr(key, f"array(n) {term}_rows", f"array(sums) {term}_sums")
+        by_subset = "map_from_entries(collect_list(struct(_subset, struct(n, sums))))"
+        in_order = f"transform(sequence(0, {len(self._subsets) - 1}), i -> by_subset[i])"
+        return (
+            totals.groupBy(key)
+            .agg(F.expr(f"{by_subset} AS by_subset"))
+            .selectExpr(key, f"{in_order}.n AS {term}_rows", f"{in_order}.sums AS {term}_sums")
         )
-        return lookup(genres, "genre", null_is_key=True)
 
-    def _residual_totals(self, term: str, weight: str) -> list[Column]:
-        """Aggregates for a term's row counts, and for its sums of what earlier terms leave."""
-        sums = [
-            _sum(f"{weight} * (rating - {self.prediction(earlier, subset)})", self._subsets[subset])
-            for subset, earlier in self._columns(term)
-        ]
-        counts = [_sum(weight, where) for where in self._subsets]
-        return [_array(f"{term}_rows", counts), _array(f"{term}_sums", sums)]
+    def _residuals(self, term: str) -> list[str]:
+        """SQL for what the terms before `term` leave of a training row, one per slot."""
+        models = self._earlier_penalties(term)
+        return [f"(rating - {self.prediction(earlier, '_subset')})" for earlier in models]
 
     def _effect(self, term: str, penalties: Penalties, subset: int | str) -> str:
-        total = f"get({term}_sums, {self._column_index(term, penalties, subset)})"
+        total = f"get(get({term}_sums, {subset}), {self._slot(term, penalties)})"
         lam = sql_double(penalties[TERMS.index(term)])
         return f"({total} / ({self.support(term, subset)} + {lam}))"
 
     def _earlier_penalties(self, term: str) -> list[Penalties]:
-        """The distinct choices of lambdas before `term`, among the models that have that term."""
+        """The distinct choices of lambdas before `term`. Each has a slot in that term's sums."""
         depth = TERMS.index(term)
         return list(dict.fromkeys(model[:depth] for model in self.penalties if len(model) > depth))
 
-    def _columns(self, term: str) -> list[tuple[int, Penalties]]:
-        """The subset and earlier lambdas that each element of `<term>_sums` belongs to."""
-        earlier = self._earlier_penalties(term)
-        return [(subset, lams) for subset in range(len(self._subsets)) for lams in earlier]
-
-    def _column_index(self, term: str, penalties: Penalties, subset: int | str) -> str:
-        earlier = self._earlier_penalties(term)
-        return f"{subset} * {len(earlier)} + {earlier.index(penalties[: TERMS.index(term)])}"
-
-
-def _sum(value: str, where: str) -> str:
-    return f"sum({value}) FILTER (WHERE {where})"
+    def _slot(self, term: str, penalties: Penalties) -> int:
+        return self._earlier_penalties(term).index(penalties[: TERMS.index(term)])
 
 
-def _array(name: str, elements: Sequence[str]) -> Column:
-    return F.expr(f"{sql_array(elements)} AS {name}")
+def _totals(rows: DataFrame, keys: list[str], weight: str, values: Sequence[str]) -> DataFrame:
+    """Per key and subset, the sum `n` of the weights and the array `sums` of the values' sums."""
+    sums = sql_array(f"sum({value})" for value in values)
+    by_key = rows.groupBy(*keys, "_subset")
+    return by_key.agg(F.expr(f"sum({weight}) AS n"), F.expr(f"{sums} AS sums"))

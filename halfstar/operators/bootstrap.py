@@ -4,7 +4,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 N_BUCKETS = 2_048
@@ -21,16 +21,16 @@ class ErrorInterval(NamedTuple):
     rmse_high: float | None = None
 
 
-def bootstrap_rmse(units: DataFrame, unit_hash: Column, seed: int) -> ErrorInterval:
+def bootstrap_rmse(units: DataFrame, seed: int) -> ErrorInterval:
     """Resample whole `units`, each with `n_scored` predictions and their summed `squared_error`.
 
-    Units are dealt into a fixed number of buckets by `unit_hash`, and the buckets' totals are
-    resampled. A random bucket of independent units is itself an independent unit, so this gives
-    the same interval, and the cost of a resample does not grow with the data.
+    Units are dealt into a fixed number of buckets by their random `ticket`, and the buckets'
+    totals are resampled. A random bucket of independent units is itself an independent unit, so
+    the interval is the same to within a few percent, at a cost that does not grow with the data.
     """
     buckets = (
         units.where("n_scored > 0")
-        .groupBy(F.pmod(unit_hash, F.lit(N_BUCKETS)))
+        .groupBy(F.pmod("ticket", F.lit(N_BUCKETS)))
         .agg(F.sum("n_scored"), F.sum("squared_error"))
         .collect()
     )

@@ -11,7 +11,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from halfstar.functions.literals import local_table
 from halfstar.session import shuffle_partitions
@@ -54,7 +62,8 @@ def measured_lookup(rows: DataFrame, key: str, **aggregates: str) -> tuple[Looku
 
 def total_bytes(schema: StructType) -> str:
     """A SQL aggregate for the memory that rows of this schema take in a join's hash table."""
-    return f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(map(_field_bytes, schema))}), 0)"
+    fields = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
+    return f"coalesce(sum({ROW_OVERHEAD_BYTES} + {fields}), 0)"
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -144,16 +153,15 @@ def _find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return local_table(spark, [(value, n) for value, n in splits if n > 1], schema)
 
 
-def _field_bytes(field: StructField) -> str:
-    name = f"`{field.name}`"
-    match field.dataType:
-        case StringType():
-            return f"16 + coalesce(octet_length({name}), 0)"
-        case ArrayType(elementType=StringType()):
-            text = f"octet_length(array_join({name}, ''))"
-            return f"24 + coalesce(16L * array_size({name}) + {text}, 0)"
-        case ArrayType(elementType=AtomicType()):
-            return f"24 + coalesce(8L * array_size({name}), 0)"
+def _value_bytes(value: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            return f"16L + coalesce(octet_length({value}), 0)"
         case AtomicType():
-            return "8"
-    raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
+            return "8L"
+        case ArrayType(elementType=NumericType()):
+            return f"24L + coalesce(8L * array_size({value}), 0)"
+        case ArrayType(elementType=element_type):
+            add_element = f"(total, element) -> total + {_value_bytes('element', element_type)}"
+            return f"24L + coalesce(aggregate({value}, 0L, {add_element}), 0)"
+    raise TypeError(f"Cannot measure {value} of type {data_type.simpleString()}")

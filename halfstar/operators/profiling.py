@@ -1,18 +1,12 @@
-"""First looks at a table: its structure, its columns' distributions and its heaviest keys."""
+"""First looks at a table: its structure and its columns' distributions."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from halfstar.functions.literals import local_table, sql_array, sql_double
-from halfstar.operators.lookup import join_lookups, lookup
-from halfstar.operators.quantiles import exact_quantiles
-from halfstar.session import concurrently
-from halfstar.sources.scratch import checkpoint
-
-QUARTILES = (0.25, 0.5, 0.75)
+from halfstar.functions.literals import sql_array, sql_double
+from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 
 
 def profile(rows: DataFrame, fields: Sequence[StructField] | None = None) -> DataFrame:
@@ -47,51 +41,3 @@ def summarise(rows: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
 
     summaries = rows.selectExpr(f"{sql_array(map(describe, rows.columns))} AS summaries")
     return summaries.selectExpr("inline(summaries)")
-
-
-def sketch_quartiles(rows: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Estimate the quartiles of every column in one scan, to a rank error of 1 / `accuracy`."""
-
-    def estimate(name: str, index: int) -> str:
-        number = f"nanvl(double({name}), NULL)"
-        sketch = f"percentile_approx({number}, {sql_array(map(sql_double, QUARTILES))}, {accuracy})"
-        return f"""struct('{name}' AS column_name, {int(100 * QUARTILES[index])} AS percent,
-            count({number}) AS n_values, {sketch}[{index}] AS estimate)"""
-
-    estimates = (estimate(name, index) for name in rows.columns for index in range(len(QUARTILES)))
-    return rows.selectExpr(f"{sql_array(estimates)} AS estimates").selectExpr("inline(estimates)")
-
-
-def heavy_keys(rows: DataFrame, sides: dict[str, str], share: float) -> DataFrame:
-    """`side`, `key_id` and `n_rows` of the keys that hold at least `share` of all rows.
-
-    `sides` maps a label to an integer column without nulls. A frequent-items sketch names at most
-    2 / `share` candidates per column and only those are counted, so the long tail of keys is
-    never shuffled.
-    """
-    candidates, n_rows = concurrently(
-        rows.sparkSession, rows.freqItems(list(sides.values()), share / 2).first, rows.count
-    )
-    keys = sql_array(
-        f"""struct('{side}' AS side,
-            if({column} IN ({", ".join(["NULL", *map(str, listed)])}), {column}, NULL) AS key_id)"""
-        for (side, column), listed in zip(sides.items(), candidates, strict=True)
-    )
-    listed_keys = rows.selectExpr(f"inline({keys})").where("key_id IS NOT NULL")
-    counts = listed_keys.groupBy("side", "key_id").agg(F.expr("count(*) AS n_rows"))
-    return counts.where(f"n_rows / {max(n_rows, 1)} >= {sql_double(share)}")
-
-
-def with_share(counts: DataFrame, count: str, within: str) -> DataFrame:
-    """Add `share`: each row's `count` as a part of the total of its `within` group."""
-    counts = checkpoint(counts)
-    totals = counts.groupBy(within).agg(F.sum(count).alias("_total"))
-    joined = join_lookups(counts, lookup(totals, within, null_is_key=True))
-    return joined.select(*counts.columns, F.expr(f"{count} / _total AS share"))
-
-
-def count_by_label(rows: DataFrame, by: str, labels: Sequence[str], **counts: str) -> DataFrame:
-    """Compute the named SQL counts for each of `labels` in column `by`; zeros if it has no rows."""
-    every_label = local_table(rows.sparkSession, [[label] for label in labels], f"{by} string")
-    found = rows.groupBy(by).agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
-    return every_label.join(found, by, "left").fillna(0)

@@ -15,7 +15,7 @@ from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import sql_array
 from halfstar.operators.lookup import FactTable, Lookup, lookup
 from halfstar.operators.matrices import gram, times
-from halfstar.sources.scratch import checkpoint, measured_checkpoint
+from halfstar.sources.scratch import measured_checkpoint, scratch_table
 
 EXTRA_VECTORS = 7
 # A direction with a smaller share of a block's squared length is floating-point noise.
@@ -37,7 +37,7 @@ def leading_singular_values(
     `cells` holds one `value` per distinct (`row`, `column`). The search ends when a step changes
     no value by more than the relative `tolerance`.
     """
-    matrix = FactTable(checkpoint(cells))
+    matrix = FactTable(scratch_table(cells))
     width = k + EXTRA_VECTORS
     # Leading vectors concentrate on heavy columns, so the random start leans towards those.
     start = f"transform({random_vector(column, width, seed=0)}, x -> x * sqrt(energy)) AS vectors"
@@ -67,7 +67,7 @@ def leading_singular_values(
         half_way = lookup(_multiply(matrix, extended.select("block"), row, width), row)
         image = _multiply(matrix, half_way, column, width).withColumnRenamed("block", "image")
         vectors = F.concat("basis", "block", "image").alias("vectors")
-        state = checkpoint(extended.rows.join(image, column).select(column, vectors))
+        state = scratch_table(extended.rows.join(image, column).select(column, vectors))
         size += width
     else:
         raise RuntimeError(f"The singular values did not settle in {max_steps} steps")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.models.effects import FINAL_LAMBDA, TERMS
 from halfstar.models.fitting import ModelFamily, uniform
-from halfstar.operators.profiling import count_by_label
+from halfstar.operators.counting import count_by_label
 from halfstar.plans.inputs import fit_history, read_training, scored_test_rows
 from halfstar.sources.tables import read_subsets, read_table
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres
 from halfstar.functions.features import release_year, review_year
-from halfstar.functions.hashing import row_hash
 from halfstar.functions.literals import local_table, sql_array, sql_double
 from halfstar.functions.metrics import rmse, score_columns, score_each
 from halfstar.models.comparison import LADDER, compare_models
 from halfstar.models.effects import FINAL_LAMBDA, TARGET_RMSE, TERMS, EffectsModel
 from halfstar.models.fitting import ModelFamily, fit_model, uniform
 from halfstar.operators.bootstrap import bootstrap_rmse
-from halfstar.operators.sampling import number_copies
+from halfstar.operators.sampling import with_tickets
 from halfstar.plans.inputs import DEFAULT_SEED, fit_history, read_catalogue, read_training
 from halfstar.sources.tables import read_subsets, read_table, stack
 
@@ -60,9 +59,8 @@ def rmse_confidence_interval(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Put a 95% bootstrap interval around the validation error, resampling whole ratings."""
-    ratings = number_copies(read_table(spark, data_dir, "validation_ratings"))
-    errors = _rating_errors(fit_history(spark, data_dir), ratings)
-    interval = bootstrap_rmse(errors, row_hash(ratings.columns, seed, "bootstrap"), seed)
+    ratings = with_tickets(read_table(spark, data_dir, "validation_ratings"), seed, "bootstrap")
+    interval = bootstrap_rmse(_rating_errors(fit_history(spark, data_dir), ratings), seed)
     schema = "n_scored bigint, rmse double, rmse_low double, rmse_high double"
     return local_table(spark, [interval], schema)
 

@@ -12,8 +12,8 @@ from halfstar.analysis.statistics import (
     movie_tallies,
     tally,
 )
+from halfstar.operators.counting import with_share
 from halfstar.operators.histogram import log_histogram
-from halfstar.operators.profiling import with_share
 from halfstar.operators.smoothing import loess
 from halfstar.plans.inputs import read_featured, read_training
 from halfstar.sources.tables import read_subsets, read_table

@@ -13,8 +13,8 @@ from halfstar.analysis.preparation import (
     with_movie_features,
 )
 from halfstar.functions.features import is_usable
+from halfstar.operators.counting import count_by_label
 from halfstar.operators.lookup import join_lookups, lookup
-from halfstar.operators.profiling import count_by_label
 from halfstar.plans.inputs import read_catalogue
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, SUBSET_TABLES, read_subsets, read_table, stack

@@ -20,8 +20,9 @@ from halfstar.analysis.statistics import (
     preview,
     tally,
 )
+from halfstar.operators.counting import count_by_label
 from halfstar.operators.histogram import log_histogram
-from halfstar.operators.profiling import count_by_label, profile, summarise
+from halfstar.operators.profiling import profile, summarise
 from halfstar.plans.features import PREPARED_COLUMNS
 from halfstar.plans.inputs import DEFAULT_SEED
 from halfstar.plans.study import run_study

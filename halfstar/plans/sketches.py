@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.operators.profiling import heavy_keys, sketch_quartiles
+from halfstar.operators.sketching import heavy_keys, sketch_distinct, sketch_quartiles
 from halfstar.plans.inputs import read_featured, scored_test_rows
 from halfstar.sources.tables import read_table
 
 HEAVY_SHARE = 0.005
-AUDIENCE_STANDARD_ERROR = 0.01
 ERROR_PERCENTS = (50, 90, 99)
 ERROR_SKETCH_ACCURACY = 1_000
 
@@ -22,15 +21,8 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct users and movies stand behind each genre, to about 1%."""
-    return (
-        expand_genres(read_featured(spark, data_dir))
-        .groupBy("genre")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.approx_count_distinct("user_id", AUDIENCE_STANDARD_ERROR).alias("n_users"),
-            F.approx_count_distinct("movie_id", AUDIENCE_STANDARD_ERROR).alias("n_movies"),
-        )
-    )
+    expanded = expand_genres(read_featured(spark, data_dir))
+    return sketch_distinct(expanded, "genre", n_users="user_id", n_movies="movie_id")
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -7,6 +7,7 @@ import threading
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and compute the named SQL aggregates over them in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return checkpoint(observed), observation.get
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table that lasts until the application ends.
+
+    It costs more to write and less to read. It also has a true size, whereas a checkpoint keeps
+    Spark's estimate, which a loop of joins multiplies until planning stalls on its digits.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured_table(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a `scratch_table` and compute the named SQL aggregates over it in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return scratch_table(observed), observation.get
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a location on any storage that Spark can reach."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def _observe(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *columns)), observation.get
+    return rows.observe(observation, *columns), observation
 
 
 def _temporary_folder(master: str) -> str:

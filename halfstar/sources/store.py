@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import concurrently
-from halfstar.sources.scratch import new_folder
+from halfstar.sources.scratch import hadoop_path, new_folder
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,7 @@ class Store:
         return f"{self.folder}/{name}/version={version}"
 
     def _list(self, name: str, marker: str = "") -> list[int]:
-        context = self.spark.sparkContext
-        pattern = context._jvm.org.apache.hadoop.fs.Path(self._path(name, "*") + marker)
-        matches = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
+        file_system, pattern = hadoop_path(self.spark, self._path(name, "*") + marker)
+        matches = file_system.globStatus(pattern)
         folders = (match.getPath().toString().removesuffix(marker) for match in matches or ())
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)

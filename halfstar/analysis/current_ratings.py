@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from halfstar.analysis.preparation import usable
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.scratch import checkpoint
-from halfstar.sources.store import Store
 
 PAIR = ("user_id", "movie_id")
 
@@ -14,11 +13,6 @@ PAIR = ("user_id", "movie_id")
 _PRECEDENCE = "struct(rated_at, rating)"
 
 
-def current_ratings_table(store: Store) -> KeyedTable:
-    """The stored table of current ratings."""
-    return KeyedTable(store, "current_ratings", PAIR)
-
-
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """The latest usable rating of each pair, from a table or a stream, in any arrival order."""
     latest = usable(ratings).groupBy(*PAIR).agg(F.expr(f"max({_PRECEDENCE}) AS latest"))

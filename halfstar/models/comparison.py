@@ -1,9 +1,11 @@
 """The ladder of models from the plain mean to the tuned four-effect model."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import sql_double
+from halfstar.functions.literals import sql_array, sql_double
 from halfstar.functions.metrics import rmse
 from halfstar.models.effects import FINAL_LAMBDA, TRIAL_LAMBDA
 from halfstar.models.fitting import ModelFamily, uniform
@@ -39,3 +41,34 @@ def compare_models(family: ModelFamily, ratings: DataFrame) -> DataFrame:
         for step, (method, penalties) in enumerate(LADDER.items(), start=1)
     ]
     return warm.agg(F.array(*steps).alias("steps")).selectExpr("inline(steps)")
+
+
+def step_gains(family: ModelFamily, ratings: DataFrame) -> DataFrame:
+    """The `gain` in mean squared error of each step of `LADDER` over the one before.
+
+    All models are compared on the rows that the last one predicts. One user's errors are not
+    independent, so the `standard_error` of a gain treats each user as one observation.
+    """
+    predictions = [family.prediction(penalties) for penalties in LADDER.values()]
+    drops = sql_array(
+        f"sum(pow(rating - {before}, 2) - pow(rating - {after}, 2))"
+        for before, after in pairwise(predictions)
+    )
+    per_user = (
+        family.attach(ratings)
+        .where(f"{predictions[-1]} IS NOT NULL")
+        .groupBy("user_id")
+        .agg(F.expr("count(*) AS n"), F.expr(f"{drops} AS drops"))
+    )
+
+    def summary(index: int, method: str) -> str:
+        drop = f"drops[{index}]"
+        gain = f"(sum({drop}) / sum(n))"
+        scatter = f"""sum(pow({drop}, 2)) - 2 * {gain} * sum({drop} * n)
+            + pow({gain}, 2) * sum(pow(n, 2))"""
+        variance = f"try_divide(count(*), count(*) - 1) * greatest({scatter}, 0) / pow(sum(n), 2)"
+        return f"""struct({index + 2} AS step, '{method}' AS method,
+            coalesce(sum(n), 0) AS n_scored, {gain} AS gain, sqrt({variance}) AS standard_error)"""
+
+    steps = sql_array(summary(index, method) for index, method in enumerate(list(LADDER)[1:]))
+    return per_user.selectExpr(f"{steps} AS steps").selectExpr("inline(steps)")

@@ -101,7 +101,6 @@ def fit_factors(
     """
     if rank < 1 or sweeps < 1:
         raise ValueError("The rank and the number of sweeps must be at least 1")
-    facts = FactTable(pairs)
     factor_penalty = f"{sql_double(penalty)} + {sql_double(penalty_per_rating)} * count(*)"
 
     def refit(rows: DataFrame, side: str, fixed: str) -> Lookup:
@@ -116,8 +115,9 @@ def fit_factors(
 
     start = f"concat(array(0D), {random_vector('movie_id', rank, seed)}) AS movie_vector"
     with_movies = pairs.selectExpr("*", start)
-    for _ in range(sweeps):
-        users = refit(with_movies, "user", fixed="movie")
-        movies = refit(facts.join(users), "movie", fixed="user")
-        with_movies = facts.join(movies)
+    with FactTable(pairs) as facts:
+        for _ in range(sweeps):
+            users = refit(with_movies, "user", fixed="movie")
+            movies = refit(facts.join(users, then_by="movie_id"), "movie", fixed="user")
+            with_movies = facts.join(movies, then_by="user_id")
     return FactorModel(mu, rank, users, movies)

@@ -78,17 +78,24 @@ class ModelFamily:
         self._subsets = list(subsets)
         has_genres = catalogue is not None or "genre_list" in ratings.columns
         self._weight = GENRE_WEIGHT if has_genres else "1"
-        self._facts = FactTable(usable(ratings))
+        terms = TERMS[: max(map(len, penalties))]
 
-        movies, self._means, self._row_counts = self._fit_movies(catalogue)
+        ratings = usable(ratings)
+        movies, self._means, self._row_counts = self._fit_movies(ratings, catalogue)
         self._tables = {"movie": movies}
-        if self._earlier_penalties("user"):
-            self._tables["user"] = self._fit_users()
-        if self._earlier_penalties("age"):
-            cells = self._age_genre_cells()
-            self._tables["age"] = self._fit_ages(cells)
-            if self._earlier_penalties("genre"):
-                self._tables["genre"] = self._fit_genres(cells)
+        if "user" not in terms:
+            return
+        with FactTable(join_lookups(ratings, movies), sample_from=ratings) as facts:
+            # If that join needs a shuffle, one more by user serves both remaining passes.
+            keep = "age" in terms and not movies.is_small
+            users = self._fit_users(facts.clustered_by("user_id") if keep else facts.rows)
+            self._tables["user"] = users
+            if "age" not in terms:
+                return
+            cells = self._age_genre_cells(facts.join(users))
+        self._tables["age"] = self._fit_ages(cells)
+        if "genre" in terms:
+            self._tables["genre"] = self._fit_genres(cells)
 
     def attach(self, ratings: DataFrame) -> DataFrame:
         """Expand usable ratings by genre and join what the SQL from the methods below reads."""
@@ -116,10 +123,12 @@ class ModelFamily:
         }
         return EffectsModel(self._means[0], lam, self._row_counts[0] or 0, tables)
 
-    def _fit_movies(self, catalogue: DataFrame | None) -> tuple[Lookup, list, list]:
+    def _fit_movies(
+        self, ratings: DataFrame, catalogue: DataFrame | None
+    ) -> tuple[Lookup, list[float | None], list[int | None]]:
         """The movie table, and the mean and row count of each subset."""
         weight = self._weight if catalogue is None else "1"
-        rows = self._once_per_subset(self._facts.rows)
+        rows = self._once_per_subset(ratings)
         totals = self._term_table("movie", rows, weight, [f"{weight} * rating"])
         if catalogue is not None:
             # All ratings of a movie weigh the same, so the catalogue is joined to their totals.
@@ -143,15 +152,14 @@ class ModelFamily:
         table = table.select("* EXCEPT (movie_id, movie_sums)", f"{centred} AS movie_sums")
         return table, overall["means"], overall["row_counts"]
 
-    def _fit_users(self) -> Lookup:
-        rows = self._once_per_subset(self._facts.join(self._tables["movie"]))
+    def _fit_users(self, with_movies: DataFrame) -> Lookup:
+        rows = self._once_per_subset(with_movies)
         residuals = [f"{self._weight} * {residual}" for residual in self._residuals("user")]
         return term_lookup("user", self._term_table("user", rows, self._weight, residuals))
 
-    def _age_genre_cells(self) -> DataFrame:
+    def _age_genre_cells(self, with_users: DataFrame) -> DataFrame:
         """The rows, and the sums of what movie and user leave, per subset, age and genre."""
-        rows = with_movie_age(self._facts.join(self._tables["movie"], self._tables["user"]))
-        expanded = expand_genres(self._once_per_subset(rows))
+        expanded = expand_genres(self._once_per_subset(with_movie_age(with_users)))
         return checkpoint(_totals(expanded, ["movie_age", "genre"], "1", self._residuals("age")))
 
     def _fit_ages(self, cells: DataFrame) -> Lookup:

@@ -5,11 +5,11 @@ little. So a lookup table is computed once and measured. If it is small it is br
 large table stays where it is. If not, both are shuffled, with each hot key spread over many tasks.
 """
 
-import math
 from dataclasses import dataclass, replace
+from functools import cache, partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -40,6 +40,11 @@ class Lookup:
     n_bytes: int
     null_is_key: bool = False
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
+
     def select(self, *expressions: str) -> "Lookup":
         """The key and the given SQL expressions, which must be no wider than the present row."""
         return replace(self, rows=self.rows.selectExpr(self.key, *expressions))
@@ -67,70 +72,108 @@ def total_bytes(schema: StructType) -> str:
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each of `lookups` to `rows`."""
-    return FactTable(rows).join(*lookups)
+    """Left-join each of `lookups` to `rows`, which have its key and none of its other columns."""
+    joined = rows
+    for table in lookups:
+        if table.is_small:
+            joined = _left_join(joined, F.broadcast(table.rows), table.key, table.null_is_key)
+        elif rows.isStreaming:
+            # A stream cannot be sampled, but the size of a micro-batch bounds its hot keys.
+            joined = _left_join(joined, table.rows.hint("merge"), table.key, table.null_is_key)
+        else:
+            salts = _Salts(rows, table.key)
+            joined = salts.join(salts.add_to(joined), table)
+    return joined
 
 
 def semi_join(rows: DataFrame, table: Lookup) -> DataFrame:
     """Of `rows` that have no hot key, those whose key occurs in `table`."""
-    keys = table.rows.select(table.key)
-    is_small = table.n_bytes <= _broadcast_limit(rows.sparkSession)
-    return rows.join(F.broadcast(keys) if is_small else keys.hint("merge"), table.key, "left_semi")
+    keys = table.rows.select(table.key).hint("broadcast" if table.is_small else "merge")
+    return rows.join(keys, table.key, "left_semi")
 
 
 class FactTable:
-    """The large side of lookup joins. It remembers its hot keys for jobs that join it often."""
+    """The large side of repeated lookup joins, shuffled at most once per key.
+
+    Use it in a `with` block, which releases the shuffled copies. If `rows` are costly to compute,
+    pass a cheaper table with the same keys as `sample_from`.
+    """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, sample_from: DataFrame | None = None):
         self.rows = rows
-        self._hot_keys: dict[str, DataFrame] = {}
-
-    def join(self, *lookups: Lookup) -> DataFrame:
-        """Left-join each of `lookups`, whose other columns must be new to this table."""
-        spark = self.rows.sparkSession
-        limit = _broadcast_limit(spark)
-        joined = self.rows
-        for table in lookups:
-            if table.n_bytes <= limit:
-                joined = _left_join(joined, F.broadcast(table.rows), table)
-            elif joined.isStreaming:
-                # A stream cannot be sampled, but the size of a micro-batch bounds its hot keys.
-                joined = _left_join(joined, table.rows.hint("merge"), table)
-            else:
-                fits_per_task = table.n_bytes <= limit * shuffle_partitions(spark)
-                joined = self._salted_join(joined, table, fits_per_task)
-        return joined
-
-    def _salted_join(self, left: DataFrame, table: Lookup, fits_per_task: bool) -> DataFrame:
-        """Shuffle on (key, salt), with a hot key's lookup rows repeated for each of its salts.
-
-        The salt comes from the partition that a row is in. That parts identical rows, and a
-        retried task sends each row where it went before.
+        self._salts = cache(partial(_Salts, rows if sample_from is None else sample_from))
+        self._shuffled: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "FactTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for copy in self._shuffled.values():
+            copy.unpersist()
+
+    def clustered_by(self, key: str) -> DataFrame:
+        """The rows partitioned by `key`, hot keys split, and kept for later joins on it."""
+        if key not in self._shuffled:
+            self._shuffled[key] = self._salts(key).shuffle(self.rows).persist()
+        return self._shuffled[key]
+
+    def join(self, table: Lookup, then_by: str | None = None) -> DataFrame:
+        """Left-join a table whose keys are not null.
+
+        A shuffle scatters all other keys, so that a following aggregation on one of them could
+        combine little. If its sums are wider than the rows, name that key as `then_by`.
         """
-        if table.key not in self._hot_keys:
-            self._hot_keys[table.key] = _find_hot_keys(self.rows, table.key)
-        hot_keys = F.broadcast(self._hot_keys[table.key])
-
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
-            rows = _left_join(rows, hot_keys, table)
-            return rows.withColumn("_salt", F.expr(salt)).drop("_n_salts")
-
-        left = salted(left, "spark_partition_id() % coalesce(_n_salts, 1)")
-        right = salted(table.rows, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-        right = right.withColumnRenamed("_salt", "_lookup_salt")
-        right = right.hint("shuffle_hash" if fits_per_task else "merge")
-        joined = _left_join(left, right, table, F.expr("_salt = _lookup_salt"))
+        if table.is_small:
+            rows = next(iter(self._shuffled.values()), self.rows)
+            return join_lookups(rows.drop("_salt"), table)
+        joined = self._salts(table.key).join(self.clustered_by(table.key), table)
+        return self._salts(then_by).shuffle(joined).drop("_salt") if then_by else joined
+
+
+class _Salts:
+    """How to split the hot keys of one column.
+
+    A row's salt comes from the partition that it is in. That parts identical rows, and a retried
+    task sends each row where it went before.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._hot_keys = F.broadcast(_find_hot_keys(rows, key))
+        self._n_partitions = shuffle_partitions(rows.sparkSession)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Give each row one `_salt` of its key."""
+        return self._with(rows, "spark_partition_id() % coalesce(_n_salts, 1) AS _salt")
+
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Salt the rows and partition them by key and salt."""
+        return self.add_to(rows).repartition(self._n_partitions, self._key, "_salt")
+
+    def join(self, salted: DataFrame, table: Lookup) -> DataFrame:
+        """Left-join on key and salt, with the table's rows repeated for every salt of their key."""
+        every_salt = "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _lookup_salt"
+        fits_per_task = table.n_bytes <= _broadcast_limit(salted.sparkSession) * self._n_partitions
+        strategy = "shuffle_hash" if fits_per_task else "merge"
+        right = self._with(table.rows, every_salt).hint(strategy)
+        joined = _left_join(salted, right, self._key, table.null_is_key, "_salt = _lookup_salt")
         return joined.drop("_salt", "_lookup_salt")
 
+    def _with(self, rows: DataFrame, salt: str) -> DataFrame:
+        rows = _left_join(rows, self._hot_keys, self._key, null_is_key=True)
+        return rows.selectExpr("*", salt).drop("_n_salts")
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
-def _left_join(left: DataFrame, right: DataFrame, table: Lookup, *also: Column) -> DataFrame:
-    same_key = F.expr(f"{table.key} {'<=>' if table.null_is_key else '='} _lookup_key")
-    right = right.withColumnRenamed(table.key, "_lookup_key")
-    return left.join(right, [same_key, *also], "left").drop("_lookup_key")
+def _left_join(
+    left: DataFrame, right: DataFrame, key: str, null_is_key: bool, *conditions: str
+) -> DataFrame:
+    same_key = f"{key} {'<=>' if null_is_key else '='} _lookup_key"
+    on = F.expr(" AND ".join([same_key, *conditions]))
+    return left.join(right.withColumnRenamed(key, "_lookup_key"), on, "left").drop("_lookup_key")
 
 
 def _find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -140,17 +183,13 @@ def _find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     slots = 2 * shuffle_partitions(spark)
-    keys = rows.select(key)
-    counts = (
-        keys.sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.expr("count(*) AS n"))
-        .orderBy(F.desc("is_total"), F.desc("n"))
-        .take(slots + 1)
+    sample = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
+    counts, overall = measured_checkpoint(
+        sample.groupBy(key).agg(F.expr("count(*) AS _n")), total="coalesce(sum(_n), 1)"
     )
-    splits = [(row[key], math.ceil(slots * row.n / counts[0].n)) for row in counts[1:]]
-    schema = StructType([keys.schema[key]]).add("_n_salts", "integer")
-    return local_table(spark, [(value, n) for value, n in splits if n > 1], schema)
+    n_salts = f"int(ceil(_n / {overall['total']} * {slots})) AS _n_salts"
+    hot_keys = counts.selectExpr(key, n_salts).where("_n_salts > 1")
+    return local_table(spark, hot_keys.collect(), hot_keys.schema)
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:

@@ -37,7 +37,13 @@ def leading_singular_values(
     `cells` holds one `value` per distinct (`row`, `column`). The search ends when a step changes
     no value by more than the relative `tolerance`.
     """
-    matrix = FactTable(scratch_table(cells))
+    with FactTable(scratch_table(cells)) as matrix:
+        return _search(matrix, row, column, k, tolerance, max_steps)
+
+
+def _search(
+    matrix: FactTable, row: str, column: str, k: int, tolerance: float, max_steps: int
+) -> Spectrum:
     width = k + EXTRA_VECTORS
     # Leading vectors concentrate on heavy columns, so the random start leans towards those.
     start = f"transform({random_vector(column, width, seed=0)}, x -> x * sqrt(energy)) AS vectors"

@@ -9,7 +9,7 @@ from halfstar.analysis.preparation import expand_genres
 from halfstar.functions.features import release_year, review_year
 from halfstar.functions.literals import local_table, sql_array, sql_double
 from halfstar.functions.metrics import rmse, score_columns, score_each
-from halfstar.models.comparison import LADDER, compare_models
+from halfstar.models.comparison import LADDER, compare_models, step_gains
 from halfstar.models.effects import FINAL_LAMBDA, TARGET_RMSE, TERMS, EffectsModel
 from halfstar.models.fitting import ModelFamily, fit_model, uniform
 from halfstar.operators.bootstrap import bootstrap_rmse
@@ -37,6 +37,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(family, read_table(spark, data_dir, "test_ratings")).drop("lam")
 
 
+def model_step_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's test gain over the one before, with a standard error to rule out luck."""
+    family = ModelFamily(*read_training(spark, data_dir), list(LADDER.values()))
+    return step_gains(family, read_table(spark, data_dir, "test_ratings"))
+
+
 def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the final model on the validation set and check it against the target."""
     scored = fit_history(spark, data_dir).predict(read_table(spark, data_dir, "validation_ratings"))

@@ -25,11 +25,31 @@ _STEPS = (
 )
 
 
-def _step(step: int, method: str, lam: float, n_terms: int) -> str:
+def _predictions(step: int) -> str:
+    _, lam, n_terms = _STEPS[step - 1]
     prediction = " + ".join(["mu", *(f"{term}_effect" for term in list(KEYS)[:n_terms])])
+    return f"(SELECT * REPLACE ({prediction} AS prediction) FROM warm WHERE model = {lam})"
+
+
+def _error(step: int) -> str:
+    return f"""
+        SELECT {step} AS step, '{_STEPS[step - 1][0]}' AS method,
+               count(prediction) AS n_scored, {RMSE} AS rmse
+        FROM {_predictions(step)}"""
+
+
+def _gain(step: int) -> str:
+    before, after = (
+        f"""(SELECT user_id, count(*) AS n, sum((rating - prediction) ** 2) AS loss
+             FROM {_predictions(number)} WHERE age_rows > 0 AND genre_rows > 0 GROUP BY user_id)"""
+        for number in (step - 1, step)
+    )
     return f"""
-        SELECT {step} AS step, '{method}' AS method, count(prediction) AS n_scored, {RMSE} AS rmse
-        FROM (SELECT rating, {prediction} AS prediction FROM warm WHERE model = {lam})"""
+        SELECT {step} AS step, '{_STEPS[step - 1][0]}' AS method,
+               coalesce(sum(n), 0)::BIGINT AS n_scored, any_value(overall) AS gain,
+               sqrt(count(*) * var_samp(saved - n * overall)) / sum(n) AS standard_error
+        FROM (SELECT n, a.loss - b.loss AS saved, sum(saved) OVER () / sum(n) OVER () AS overall
+              FROM {before} a JOIN {after} b USING (user_id, n))"""
 
 
 def _whole_lists(table: str) -> str:
@@ -45,12 +65,14 @@ MEAN_RATING_BASELINE = f"""
     WHERE user_id IN (SELECT user_id FROM training)
       AND movie_id IN (SELECT movie_id FROM training)"""
 
-MODEL_COMPARISON = f"""
+_WARM_ROWS = f"""
     WITH {fit(copies(expanded("ratings"), "[0, 1.5, 13.5]"), ("model",) * 4)},
     warm AS (
         FROM {scored(copies(expanded("test_ratings"), "[0, 1.5, 13.5]"))}
-        WHERE movie_rows > 0 AND user_rows > 0)
-    {" UNION ALL ".join(_step(number, *step) for number, step in enumerate(_STEPS, start=1))}"""
+        WHERE movie_rows > 0 AND user_rows > 0)"""
+
+MODEL_COMPARISON = _WARM_ROWS + " UNION ALL ".join(map(_error, range(1, len(_STEPS) + 1)))
+MODEL_STEP_GAINS = _WARM_ROWS + " UNION ALL ".join(map(_gain, range(2, len(_STEPS) + 1)))
 
 VALIDATE_FINAL_MODEL = f"""
     SELECT {SCORE}, coalesce(rmse < 0.8649, false) AS meets_target

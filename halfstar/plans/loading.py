@@ -43,6 +43,20 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.groupBy("line", "reason").agg(F.count("*").alias("n_lines"))
 
 
+def repeated_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the movies that stand on several lines, and the rows this adds to the rating table."""
+    repeated = (
+        parse_movies(read_table(spark, data_dir, "movie_lines"))
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("title", "genres").alias("n_variants"))
+        .where("movie_id IS NOT NULL AND n_lines > 1")
+    )
+    ratings = parse_ratings(read_table(spark, data_dir, "rating_lines"))
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+    joined = repeated.join(counts, "movie_id", "left").fillna({"n_ratings": 0})
+    return joined.selectExpr("*", "n_ratings * (n_lines - 1) AS n_extra_rows")
+
+
 def load_rating_table(store: Store, ratings_path: str, movies_path: str) -> DataFrame:
     """Join two text files into `rating_table`, and put unreadable rating lines in `quarantine`.
 

@@ -38,3 +38,13 @@ REJECTED_RATING_LINES = f"""
                 WHEN movie_id IS NULL THEN 'movie_id' END AS reason,
            count(*) AS n_lines
     FROM {_RATING_FIELDS} WHERE reason IS NOT NULL GROUP BY ALL"""
+
+REPEATED_MOVIE_LINES = f"""
+    SELECT *,
+           (SELECT count(*) FROM ({LOAD_RATINGS_FILE}) WHERE movie_id = m.movie_id) AS n_ratings,
+           (SELECT count(*) FROM ({BUILD_RATING_TABLE}) WHERE movie_id = m.movie_id)
+           - (SELECT count(*) FROM ({LOAD_RATINGS_FILE}) WHERE movie_id = m.movie_id)
+               AS n_extra_rows
+    FROM (SELECT movie_id, count(*) AS n_lines, count(DISTINCT (title, genres)) AS n_variants
+          FROM ({LOAD_MOVIES_FILE}) WHERE movie_id IS NOT NULL GROUP BY movie_id) m
+    WHERE n_lines > 1"""

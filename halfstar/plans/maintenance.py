@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.analysis.current_ratings import PAIR, current_ratings_table, merge_ratings
+from halfstar.analysis.current_ratings import PAIR, merge_ratings
 from halfstar.models.effects import MODEL_TABLE
 from halfstar.models.fitting import fit_model
 from halfstar.plans.inputs import fit_history, read_training
+from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 
@@ -16,7 +17,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
     The first run in a folder starts the table from the history.
     """
-    table = current_ratings_table(Store.at(spark, output))
+    table = KeyedTable(Store.at(spark, output), "current_ratings", PAIR)
     if not table.exists():
         merge_ratings(table, read_table(spark, data_dir, "ratings"))
     changes = merge_ratings(table, read_table(spark, data_dir, "rating_feed"))

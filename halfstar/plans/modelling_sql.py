@@ -24,6 +24,11 @@ FIT_FINAL_MODEL = coefficients()
 PREDICT_RATINGS = f"""
     SELECT {RATING}, movie_age, genre, prediction FROM {final_scores("test_ratings")}"""
 
+EXPLAIN_PREDICTIONS = f"""
+    SELECT {RATING}, movie_age, genre,
+           mu, movie_effect, user_effect, age_effect, genre_effect, prediction
+    FROM {final_scores("test_ratings")}"""
+
 PREDICT_WITH_FALLBACK = f"""
     SELECT {RATING},
            CASE WHEN raw < 0.5 THEN 0.5 WHEN raw > 5 THEN 5 ELSE raw END AS prediction,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.analysis.current_ratings import current_ratings, current_ratings_table
+from halfstar.analysis.current_ratings import PAIR, current_ratings
 from halfstar.analysis.preparation import join_movies, usable
 from halfstar.analysis.statistics import genre_stats
 from halfstar.functions.features import review_week
+from halfstar.operators.deduplication import distinct_stream
 from halfstar.plans.inputs import read_catalogue
 from halfstar.session import concurrently
 from halfstar.sources.keyed_table import KeyedTable
@@ -48,9 +49,9 @@ def ingest_rating_files(
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep `current_ratings` from a feed with redeliveries, changed minds and late rows."""
+    """Keep `latest_ratings` from a feed with redeliveries, changed minds and late rows."""
     latest = current_ratings(stream_table(spark, data_dir, "rating_feed"))
-    return upsert_stream(latest, current_ratings_table(Store.at(spark, output)))
+    return upsert_stream(latest, KeyedTable(Store.at(spark, output), "latest_ratings", PAIR))
 
 
 def stream_genre_activity(
@@ -58,7 +59,7 @@ def stream_genre_activity(
 ) -> DataFrame:
     """Keep reviews and mean ratings per genre and week in `genre_activity`, less redeliveries."""
     feed = usable(stream_table(spark, data_dir, "rating_feed")).where("rated_at IS NOT NULL")
-    reviews = feed.select(*RATING_COLUMNS).dropDuplicates().withColumn("week_start", review_week())
+    reviews = distinct_stream(feed.select(*RATING_COLUMNS)).withColumn("week_start", review_week())
     genres = read_catalogue(spark, data_dir).drop("release_year")
     weekly = genre_stats(join_movies(reviews, genres), "week_start")
     table = KeyedTable(Store.at(spark, output), "genre_activity", ("week_start", "genre"))

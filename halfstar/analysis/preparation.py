@@ -35,9 +35,12 @@ def catalogue_of(movies: DataFrame) -> DataFrame:
     return with_movie_features(movies).select("movie_id", "release_year", "genre_list")
 
 
-def join_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def join_movies(
+    ratings: DataFrame, movies: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of `movies` to every rating; they are null for an unlisted movie."""
-    return join_lookups(ratings, lookup(movies.where("movie_id IS NOT NULL"), "movie_id"))
+    listed = lookup(movies.where("movie_id IS NOT NULL"), "movie_id")
+    return join_lookups(ratings, listed, sample_from=sample_from)
 
 
 def with_titles(shortlist: DataFrame, movies: DataFrame) -> DataFrame:

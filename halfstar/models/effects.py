@@ -32,13 +32,15 @@ def term_lookup(term: str, rows: DataFrame) -> Lookup:
     return lookup(rows, TERM_KEYS[term], null_is_key=term in TERMS_WITH_NULL_KEY)
 
 
-def join_terms(ratings: DataFrame, tables: Mapping[str, Lookup]) -> DataFrame:
+def join_terms(
+    ratings: DataFrame, tables: Mapping[str, Lookup], sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join usable ratings to the table of each term; a genre table expands them by genre.
 
     The expansion comes last, so that the joins on movie and user see only unexpanded rows.
     """
     by_id = [tables[term] for term in ("movie", "user") if term in tables]
-    rows = join_lookups(usable(ratings), *by_id)
+    rows = join_lookups(usable(ratings), *by_id, sample_from=sample_from)
     if "age" in tables:
         rows = join_lookups(with_movie_age(rows), tables["age"])
     if "genre" in tables:
@@ -79,13 +81,14 @@ class EffectsModel:
             parts[term] = self.effects(term).selectExpr(level, "n_rows", "effect")
         return stack(parts, "term").select("term", "level", "n_rows", "effect")
 
-    def predict(self, ratings: DataFrame) -> DataFrame:
+    def predict(self, ratings: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
         """Add `prediction` to the usable ratings of a table or stream, once per genre.
 
         The prediction is not clipped to the scale, and is null if any key was never fitted. A
-        model without a genre term predicts each rating once.
+        model without a genre term predicts each rating once. See `join_lookups` for `sample_from`.
         """
-        return join_terms(ratings, self.tables).selectExpr("*", f"{self.total()} AS prediction")
+        rows = join_terms(ratings, self.tables, sample_from)
+        return rows.selectExpr("*", f"{self.total()} AS prediction")
 
     def estimate(self, ratings: DataFrame) -> DataFrame:
         """Add one `prediction` on the scale to each usable rating, averaged over its genres.

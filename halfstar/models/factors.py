@@ -19,6 +19,9 @@ from halfstar.operators.least_squares import ridge_per_key
 from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup
 from halfstar.sources.scratch import measured_table
 from halfstar.sources.store import Store
+from halfstar.sources.tables import stack
+
+FACTOR_TABLE = "factor_model"
 
 
 @dataclass(frozen=True)
@@ -46,36 +49,35 @@ class FactorModel:
 
     def recommend(self, seen: DataFrame, k: int) -> DataFrame:
         """Every user's `k` highest-scoring movies outside the distinct pairs `seen`."""
-        # With a 1 in place of the user's bias, the inner product is all that ranks the movies.
-        tastes = f"concat(array(1D), slice(user_vector, 2, {self.rank})) AS vector"
-        best = best_unseen(
-            self.users.rows.selectExpr("user_id", tastes),
-            self.movies.rows.selectExpr("movie_id", "movie_vector AS vector"),
-            seen.select("user_id", "movie_id"),
-            self.rank + 1,
-            k,
+        users = self.users.rows.selectExpr("user_id", f"slice(user_vector, 2, {self.rank}) factors")
+        movies = self.movies.rows.selectExpr(
+            "movie_id", "movie_vector[0] bias", f"slice(movie_vector, 2, {self.rank}) factors"
         )
+        best = best_unseen(users, movies, seen.select("user_id", "movie_id"), k)
         score = f"{sql_double(self.mu)} + bias + score AS score"
         with_bias = join_lookups(best, self.users.select("user_vector[0] AS bias"))
         return with_bias.selectExpr("user_id", "position", "movie_id", score)
 
     def save(self, store: Store) -> None:
-        """Store the mean and rank, and the vectors of users and movies."""
-        summary = local_table(store.spark, [(self.mu, self.rank)], "mu double, rank int")
-        store.write_all(
-            {
-                "factor_summary": summary,
-                "user_factors": self.users.rows,
-                "movie_factors": self.movies.rows,
-            }
-        )
+        """Store the model in one write: a folder each for the mean, the users and the movies."""
+        schema = "id bigint, vector array<double>"
+        mean = local_table(store.spark, [(None, [self.mu, *[0.0] * self.rank])], schema)
+        parts = {"mean": mean, "user": self.users.rows, "movie": self.movies.rows}
+        vectors = stack({side: rows.toDF("id", "vector") for side, rows in parts.items()}, "side")
+        store.write(FACTOR_TABLE, vectors, partition_by=["side"])
 
     @classmethod
     def load(cls, store: Store) -> "FactorModel":
-        """Read the model that `save` has stored."""
-        summary = store.read("factor_summary").first()
-        users = lookup(store.read("user_factors"), "user_id")
-        return cls(summary.mu, summary.rank, users, lookup(store.read("movie_factors"), "movie_id"))
+        """Read the newest stored model."""
+        stored = store.read(FACTOR_TABLE)
+
+        def vectors(side: str) -> DataFrame:
+            rows = stored.where(f"side = '{side}'")
+            return rows.selectExpr(f"id AS {side}_id", f"vector AS {side}_vector")
+
+        mu, *no_factors = vectors("mean").first().mean_vector
+        users, movies = lookup(vectors("user"), "user_id"), lookup(vectors("movie"), "movie_id")
+        return cls(mu, len(no_factors), users, movies)
 
 
 def pair_means(ratings: DataFrame) -> tuple[DataFrame, float]:

@@ -78,24 +78,12 @@ class ModelFamily:
         self._subsets = list(subsets)
         has_genres = catalogue is not None or "genre_list" in ratings.columns
         self._weight = GENRE_WEIGHT if has_genres else "1"
-        terms = TERMS[: max(map(len, penalties))]
+        self._terms = TERMS[: max(map(len, penalties))]
 
-        ratings = usable(ratings)
-        movies, self._means, self._row_counts = self._fit_movies(ratings, catalogue)
+        movies, self._means, self._row_counts = self._fit_movies(usable(ratings), catalogue)
         self._tables = {"movie": movies}
-        if "user" not in terms:
-            return
-        with FactTable(join_lookups(ratings, movies), sample_from=ratings) as facts:
-            # If that join needs a shuffle, one more by user serves both remaining passes.
-            keep = "age" in terms and not movies.is_small
-            users = self._fit_users(facts.clustered_by("user_id") if keep else facts.rows)
-            self._tables["user"] = users
-            if "age" not in terms:
-                return
-            cells = self._age_genre_cells(facts.join(users))
-        self._tables["age"] = self._fit_ages(cells)
-        if "genre" in terms:
-            self._tables["genre"] = self._fit_genres(cells)
+        if "user" in self._terms:
+            self._fit_later_terms(usable(ratings), movies)
 
     def attach(self, ratings: DataFrame) -> DataFrame:
         """Expand usable ratings by genre and join what the SQL from the methods below reads."""
@@ -136,22 +124,36 @@ class ModelFamily:
                 "movie_id",
                 *MOVIE_FEATURES,
                 f"transform(movie_rows, n -> n * {GENRE_WEIGHT}) AS movie_rows",
-                f"transform(movie_sums, sums -> array(sums[0] * {GENRE_WEIGHT})) AS movie_sums",
+                f"transform(movie_sums, total -> total * {GENRE_WEIGHT}) AS movie_sums",
             )
         indexes = range(len(self._subsets))
         table, overall = measured_lookup(
             totals,
             "movie_id",
-            means=sql_array(f"sum(movie_sums[{i}][0]) / sum(movie_rows[{i}])" for i in indexes),
+            means=sql_array(f"sum(movie_sums[{i}]) / sum(movie_rows[{i}])" for i in indexes),
             row_counts=sql_array(f"sum(movie_rows[{i}])" for i in indexes),
         )
         centred = sql_array(
-            f"array(movie_sums[{i}][0] - movie_rows[{i}] * {sql_double(mean)})"
+            f"movie_sums[{i}] - movie_rows[{i}] * {sql_double(mean)}"
             for i, mean in enumerate(overall["means"])
         )
         table = table.select("* EXCEPT (movie_id, movie_sums)", f"{centred} AS movie_sums")
         return table, overall["means"], overall["row_counts"]
 
+    def _fit_later_terms(self, ratings: DataFrame, movies: Lookup) -> None:
+        has_third_pass = "age" in self._terms
+        with FactTable(join_lookups(ratings, movies), sample_from=ratings) as facts:
+            # If that join needs a shuffle, one more by user serves both remaining passes.
+            cluster = has_third_pass and not movies.is_small
+            users = self._fit_users(facts.clustered_by("user_id") if cluster else facts.rows)
+            self._tables["user"] = users
+            if not has_third_pass:
+                return
+            cells = self._age_genre_cells(facts.join(users))
+        self._tables["age"] = self._fit_ages(cells)
+        if "genre" in self._terms:
+            self._tables["genre"] = self._fit_genres(cells)
+
     def _fit_users(self, with_movies: DataFrame) -> Lookup:
         rows = self._once_per_subset(with_movies)
         residuals = [f"{self._weight} * {residual}" for residual in self._residuals("user")]
@@ -187,17 +189,19 @@ class ModelFamily:
     def _term_table(
         self, term: str, rows: DataFrame, weight: str, residuals: Sequence[str]
     ) -> DataFrame:
-        """Per key, the arrays `<term>_rows[subset]` and `<term>_sums[subset][slot]`."""
+        """Per key, the arrays `<term>_rows` by subset, and `<term>_sums` by subset and slot."""
         key = TERM_KEYS[term]
         totals = _totals(rows, [key], weight, residuals)
         if len(self._subsets) == 1:
-            return totals.selectExpr(key, f"array(n) {term}_rows", f"array(sums) {term}_sums")
+            return totals.selectExpr(key, f"array(n) AS {term}_rows", f"sums AS {term}_sums")
         by_subset = "map_from_entries(collect_list(struct(_subset, struct(n, sums))))"
         in_order = f"transform(sequence(0, {len(self._subsets) - 1}), i -> by_subset[i])"
+        no_sums = f"array_repeat(double(NULL), {len(residuals)})"
+        all_sums = f"flatten(transform({in_order}, it -> coalesce(it.sums, {no_sums})))"
         return (
             totals.groupBy(key)
             .agg(F.expr(f"{by_subset} AS by_subset"))
-            .selectExpr(key, f"{in_order}.n AS {term}_rows", f"{in_order}.sums AS {term}_sums")
+            .selectExpr(key, f"{in_order}.n AS {term}_rows", f"{all_sums} AS {term}_sums")
         )
 
     def _residuals(self, term: str) -> list[str]:
@@ -206,7 +210,8 @@ class ModelFamily:
         return [f"(rating - {self.prediction(earlier, '_subset')})" for earlier in models]
 
     def _effect(self, term: str, penalties: Penalties, subset: int | str) -> str:
-        total = f"get(get({term}_sums, {subset}), {self._slot(term, penalties)})"
+        n_slots = len(self._earlier_penalties(term))
+        total = f"get({term}_sums, {subset} * {n_slots} + {self._slot(term, penalties)})"
         lam = sql_double(penalties[TERMS.index(term)])
         return f"({total} / ({self.support(term, subset)} + {lam}))"
 

@@ -1,8 +1,9 @@
-"""Each user's unseen movies with the largest inner products, exactly and without trying all.
+"""Each user's unseen movies with the highest factor scores, exactly and without trying them all.
 
-No product exceeds the product of the two vectors' lengths (as used by Teflioudi, Gemulla and
-Mykytiuk, 2015). Movies are sorted by length into blocks. The first block gives every user a score
-to beat, and a user then visits only the further blocks whose movies are long enough to beat it.
+A score is the movie's bias plus the inner product of its factors and the user's, so it is at most
+the bias plus the product of the two lengths. Movies are sorted by that promise into blocks. The
+first block gives every user a score to beat, and a user then visits only the further blocks that
+could beat it. Most users need none.
 """
 
 import math
@@ -14,95 +15,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.operators.lookup import Lookup, join_lookups, lookup
+from halfstar.operators.lookup import Lookup, join_lookups, lookup, measured_lookup
 from halfstar.operators.matrices import to_matrix
 from halfstar.operators.ordering import first_rows_per_group, number_rows
-from halfstar.session import concurrently
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.scratch import checkpoint
 
-MOVIES_PER_BLOCK = 1_024
-USERS_PER_GROUP = 1_024
+MOVIES_PER_BLOCK = 2_048
+USERS_PER_GROUP = 512
+# Movies are sorted for a user whose factors are this many times as long as is typical.
+STRONG_TASTE = 1.5
+LENGTH_STEPS = 32
 
+_LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x)) AS length"
 
-def best_unseen(
-    users: DataFrame, movies: DataFrame, seen: DataFrame, width: int, k: int
-) -> DataFrame:
+
+def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """`user_id`, `movie_id`, `score` and `position` of each user's `k` best movies not `seen`.
 
-    `users` and `movies` hold their id and a `vector` of `width` numbers; `seen` holds distinct
-    pairs of ids.
+    `users` holds `user_id` and `factors`; `movies` holds `movie_id`, `bias` and `factors`; `seen`
+    holds distinct pairs of ids.
     """
-    user_length, movie_length = _lengths(movies, width)
-    by_length = [F.desc("length"), F.asc("movie_id")]
-    ranked = number_rows(movies.selectExpr("*", f"{movie_length} AS length"), by_length).selectExpr(
+    users, movies = users.selectExpr("*", _LENGTH), movies.selectExpr("*", _LENGTH)
+    n_users, typical, longest = users.selectExpr("count(*)", "avg(length)", "max(length)").first()
+    promise = F.expr(f"bias + {STRONG_TASTE} * {sql_double(typical)} * length")
+    ranked = number_rows(movies, [promise.desc(), F.asc("movie_id")]).selectExpr(
         "*",
         f"(position - 1) DIV {MOVIES_PER_BLOCK} AS block",
         f"int((position - 1) % {MOVIES_PER_BLOCK}) AS slot",
     )
-    places, first_block, later_blocks, milestones, n_users = concurrently(
+    head, tail = ranked.where("block = 0"), ranked.where("block > 0")
+    n_groups = math.ceil(n_users / USERS_PER_GROUP) or 1
+    users = users.selectExpr("*", f"pmod(xxhash64(user_id), {n_groups}) AS group")
+
+    starters = users.selectExpr("*", "double('-inf') AS to_beat", "explode(array(0L)) AS block")
+    leaders, last_block = concurrently(
         users.sparkSession,
-        lambda: lookup(ranked.select("movie_id", "block", "slot"), "movie_id"),
-        lambda: _pack(ranked.where("block = 0")),
-        lambda: _pack(ranked.where("block > 0")),
-        ranked.where("slot = 0 AND bit_count(block) = 1").select("length").collect,
-        users.count,
-    )
-    seen = join_lookups(seen, places)
-    n_groups = max(math.ceil(n_users / USERS_PER_GROUP), 1)
-    users = users.selectExpr("user_id", "vector", f"pmod(xxhash64(user_id), {n_groups}) AS group")
-
-    first_visits = users.selectExpr("*", "0L AS block")
-    leaders = checkpoint(_search(first_visits, seen.where("block = 0"), first_block, k))
-    to_beat = leaders.groupBy("user_id").agg(
-        F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat")
+        lambda: checkpoint(_search(starters, head, seen, k)),
+        lambda: _last_block(tail, longest or 1),
     )
-    # The milestones are the longest movies of blocks 1, 2, 4, 8 and so on. A user who could be
-    # served by n of them needs the blocks below 2 ** n.
-    lengths = f"CAST({sql_array(sql_double(row.length) for row in milestones)} AS array<double>)"
-    n_open = f"size(filter({lengths}, it -> to_beat IS NULL OR it * {user_length} > to_beat))"
-    unfinished = lookup(
-        users.join(to_beat, "user_id", "left")
-        .selectExpr(*users.columns, f"shiftleft(1L, {n_open}) - 1 AS last_block")
+    kth_best = F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat")
+    unfinished, deepest = measured_lookup(
+        users.join(leaders.groupBy("user_id").agg(kth_best), "user_id", "left")
+        .fillna({"to_beat": -math.inf})
+        .selectExpr("*", f"{last_block} AS last_block")
         .where("last_block > 0"),
         "user_id",
+        block="max(last_block)",
     )
-    later_visits = unfinished.rows.selectExpr("*", "explode(sequence(1L, last_block)) AS block")
-    seen_later = join_lookups(seen.where("block > 0"), unfinished.select("last_block"))
-    challengers = _search(later_visits, seen_later.where("block <= last_block"), later_blocks, k)
-    by_score = [F.desc("score"), F.asc("movie_id")]
-    return first_rows_per_group(leaders.union(challengers), "user_id", by_score, k)
+    if deepest["block"]:
+        visits = unfinished.rows.selectExpr("*", "explode(sequence(1L, last_block)) AS block")
+        their_seen = join_lookups(seen, unfinished.select("last_block")).where("last_block > 0")
+        reached = tail.where(f"block <= {deepest['block']}")
+        leaders = leaders.union(_search(visits, reached, their_seen, k))
+    return first_rows_per_group(leaders, "user_id", [F.desc("score"), F.asc("movie_id")], k)
 
 
-def _lengths(movies: DataFrame, width: int) -> tuple[str, str]:
-    """SQL for the lengths of a user's and of a movie's vector.
+def _last_block(tail: DataFrame, longest: float) -> str:
+    """SQL for the last block that could beat `to_beat` for a user of a given `length`.
 
-    Axes are rescaled so that movies spread equally along each. That leaves every inner product as
-    it is and makes the bound tighter.
+    Blocks are taken in tiers of doubling size: 1, 2 to 3, 4 to 7 and so on. The highest promise of
+    each tier is tabulated for a few user lengths, and a user's length is rounded up to one.
     """
-    spreads = movies.selectExpr(*(f"sqrt(avg(pow(vector[{i}], 2)))" for i in range(width))).first()
-
-    def length(operator: str) -> str:
-        axes = (f"vector[{i}] {operator} {sql_double(by or 1)}" for i, by in enumerate(spreads))
-        return f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})"
-
-    return length("*"), length("/")
-
-
-def _pack(ranked: DataFrame) -> Lookup:
-    """One row per block, with its movies' ids and vectors in slot order."""
-    blocks = ranked.groupBy("block").agg(
-        F.expr("sort_array(collect_list(struct(slot, movie_id, vector))) AS movies")
+    step = longest / LENGTH_STEPS
+    promises = (f"max(bias + {sql_double(i * step)} * length)" for i in range(LENGTH_STEPS + 1))
+    tiers = tail.groupBy(F.expr("length(bin(block))")).agg(F.expr(sql_array(promises))).collect()
+    cases = (
+        f"""WHEN {sql_array(map(sql_double, highest))}[int(ceil(length / {sql_double(step)}))]
+            > to_beat THEN {2**tier - 1}L"""
+        for tier, highest in sorted(tiers, reverse=True)
     )
-    columns = ("block", "movies.movie_id AS movie_ids", "flatten(movies.vector) AS movie_vectors")
-    return lookup(blocks.selectExpr(*columns), "block")
+    return f"CASE {' '.join(cases)} ELSE 0L END" if tiers else "0L"
 
 
-def _search(visits: DataFrame, seen: DataFrame, blocks: Lookup, k: int) -> DataFrame:
-    """The `k` best unseen movies of each block that a user visits."""
-    seen_slots = seen.groupBy("user_id", "block").agg(F.collect_list("slot").alias("seen"))
-    visitor = "struct(user_id, vector, coalesce(seen, array()) AS seen)"
+def _search(visits: DataFrame, ranked: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Of each block that a user visits, the `k` best unseen movies that score above `to_beat`."""
+    places, blocks = concurrently(
+        visits.sparkSession,
+        lambda: lookup(ranked.select("movie_id", "block", "slot"), "movie_id"),
+        lambda: _pack(ranked),
+    )
+    seen_slots = (
+        join_lookups(seen, places)
+        .where("block IS NOT NULL")
+        .groupBy("user_id", "block")
+        .agg(F.collect_list("slot").alias("seen"))
+    )
+    visitor = "struct(user_id, factors, to_beat, coalesce(seen, array()) AS seen)"
     parties = (
         visits.join(seen_slots, ["user_id", "block"], "left")
+        # The search costs far more per byte than Spark assumes when it merges partitions.
+        .repartition(shuffle_partitions(visits.sparkSession), "block", "group")
         .groupBy("block", "group")
         .agg(F.expr(f"collect_list({visitor}) AS users"))
     )
@@ -113,18 +116,33 @@ def _search(visits: DataFrame, seen: DataFrame, blocks: Lookup, k: int) -> DataF
                 yield _best_in_block(*(cell.values for cell in party), k)
 
     return (
-        join_lookups(parties, blocks)
+        join_lookups(parties, blocks, sample_from=visits)
         .where("movie_ids IS NOT NULL")
-        .select("users", "movie_ids", "movie_vectors")
+        .select("users", "movie_ids", "biases", "movie_factors")
         .mapInArrow(search_partition, "user_id bigint, movie_id bigint, score double")
     )
 
 
+def _pack(ranked: DataFrame) -> Lookup:
+    """One row per block, with its movies' ids, biases and factors in slot order."""
+    movies = F.expr("sort_array(collect_list(struct(slot, movie_id, bias, factors))) AS movies")
+    blocks = ranked.groupBy("block").agg(movies)
+    return lookup(
+        blocks.selectExpr(
+            "block",
+            "movies.movie_id AS movie_ids",
+            "movies.bias AS biases",
+            "flatten(movies.factors) AS movie_factors",
+        ),
+        "block",
+    )
+
+
 def _best_in_block(
-    users: pa.StructArray, movie_ids: pa.Array, movie_vectors: pa.Array, k: int
+    users: pa.StructArray, movie_ids: pa.Array, biases: pa.Array, factors: pa.Array, k: int
 ) -> pa.RecordBatch:
-    movies = movie_vectors.to_numpy().reshape(len(movie_ids), -1)
-    scores = to_matrix(users.field("vector")) @ movies.T
+    movies = factors.to_numpy().reshape(len(movie_ids), -1)
+    scores = to_matrix(users.field("factors")) @ movies.T + biases.to_numpy()
     seen, everyone = users.field("seen"), np.arange(len(users))
     scores[everyone.repeat(seen.value_lengths().to_numpy()), seen.flatten().to_numpy()] = -np.inf
     k = min(k, len(movie_ids))
@@ -134,4 +152,4 @@ def _best_in_block(
         "movie_id": movie_ids.take(slots),
         "score": scores[rows, slots],
     }
-    return pa.record_batch(best).filter(best["score"] > -np.inf)
+    return pa.record_batch(best).filter(best["score"] > users.field("to_beat").to_numpy()[rows])

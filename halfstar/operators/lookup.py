@@ -71,17 +71,22 @@ def total_bytes(schema: StructType) -> str:
     return f"coalesce(sum({ROW_OVERHEAD_BYTES} + {fields}), 0)"
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each of `lookups` to `rows`, which have its key and none of its other columns."""
-    joined = rows
+def join_lookups(
+    rows: DataFrame, *lookups: Lookup, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Left-join each of `lookups` to `rows`, which have its key and none of its other columns.
+
+    Hot keys are looked for in `sample_from`, by default in `rows`. A stream cannot be sampled, so
+    pass a batch read of its source.
+    """
+    joined, sampled = rows, sample_from or rows
     for table in lookups:
         if table.is_small:
             joined = _left_join(joined, F.broadcast(table.rows), table.key, table.null_is_key)
-        elif rows.isStreaming:
-            # A stream cannot be sampled, but the size of a micro-batch bounds its hot keys.
+        elif sampled.isStreaming:
             joined = _left_join(joined, table.rows.hint("merge"), table.key, table.null_is_key)
         else:
-            salts = _Salts(rows, table.key)
+            salts = _Salts(sampled, table.key)
             joined = salts.join(salts.add_to(joined), table)
     return joined
 
@@ -101,7 +106,7 @@ class FactTable:
 
     def __init__(self, rows: DataFrame, sample_from: DataFrame | None = None):
         self.rows = rows
-        self._salts = cache(partial(_Salts, rows if sample_from is None else sample_from))
+        self._salts = cache(partial(_Salts, sample_from or rows))
         self._shuffled: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "FactTable":

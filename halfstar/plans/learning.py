@@ -55,8 +55,8 @@ def factor_recommendations(
 ) -> DataFrame:
     """Give every user personal recommendations from latent factors.
 
-    The model is stored, with its error on the test ratings of known users and movies in
-    `test_score`.
+    The model is stored as `factor_model`, and its error on the test ratings of known users and
+    movies as `test_score`.
     """
     store = Store.at(spark, output)
     pairs, mu = pair_means(read_table(spark, data_dir, "ratings"))

@@ -49,7 +49,7 @@ def run_study(
     second run on the same folder skips the steps that are complete and gives the same tables.
     """
     store = Store(spark, output)
-    _claim_folder(store, seed)
+    _claim_folder(store, (ratings_path, movies_path, seed))
     if not store.has("rating_table", "quarantine"):
         load_rating_table(store, ratings_path, movies_path)
     if not store.has("development", "validation"):
@@ -70,12 +70,12 @@ def run_study(
     return store.read("results")
 
 
-def _claim_folder(store: Store, seed: int) -> None:
-    """Refuse to resume a study that was started with another seed."""
-    settings = store.ensure("settings", lambda: local_table(store.spark, [[seed]], "seed bigint"))
-    started_with = settings.first().seed
-    if started_with != seed:
-        raise ValueError(f"{store.folder} holds a study with seed {started_with}, not {seed}")
+def _claim_folder(store: Store, settings: tuple[str, str, int]) -> None:
+    """Refuse to resume a study that was started with other files or another seed."""
+    schema = "ratings_path string, movies_path string, seed bigint"
+    stored = store.ensure("settings", lambda: local_table(store.spark, [settings], schema)).first()
+    if tuple(stored) != settings:
+        raise ValueError(f"{store.folder} holds a study with other settings: {stored.asDict()}")
 
 
 def _fit_and_score(store: Store, train: DataFrame, test: DataFrame, validation: DataFrame) -> None:

@@ -11,7 +11,7 @@ from halfstar.plans.inputs import read_catalogue
 from halfstar.session import concurrently
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, stream_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table, stream_table
 from halfstar.sources.text import (
     parse_movies,
     parse_ratings,
@@ -37,7 +37,9 @@ def ingest_rating_files(
     """Append a folder's new text files to `ingested_ratings`, bad lines to `ingest_quarantine`."""
     store = Store(spark, output)
     lines = stream_lines(spark, ratings_path)
-    titled = join_movies(parse_ratings(lines), parse_movies(read_lines(spark, movies_path)))
+    movies = parse_movies(read_lines(spark, movies_path))
+    arrived = parse_ratings(read_lines(spark, ratings_path))
+    titled = join_movies(parse_ratings(lines), movies, sample_from=arrived)
     table, _ = concurrently(
         spark,
         lambda: append_stream(titled, store, "ingested_ratings"),
@@ -61,6 +63,7 @@ def stream_genre_activity(
     feed = usable(stream_table(spark, data_dir, "rating_feed")).where("rated_at IS NOT NULL")
     reviews = distinct_stream(feed.select(*RATING_COLUMNS)).withColumn("week_start", review_week())
     genres = read_catalogue(spark, data_dir).drop("release_year")
-    weekly = genre_stats(join_movies(reviews, genres), "week_start")
+    arrived = read_table(spark, data_dir, "rating_feed")
+    weekly = genre_stats(join_movies(reviews, genres, sample_from=arrived), "week_start")
     table = KeyedTable(Store.at(spark, output), "genre_activity", ("week_start", "genre"))
     return upsert_stream(weekly.select(*table.keys, "n_rows", "avg_rating"), table)

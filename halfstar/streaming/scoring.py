@@ -15,7 +15,7 @@ from halfstar.session import concurrently
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.scratch import measured_checkpoint
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, stream_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table, stream_table
 from halfstar.streaming.sinks import append_stream, upsert_stream
 
 
@@ -44,26 +44,15 @@ def stream_user_effects(spark: SparkSession, data_dir: str, output: str | None =
     store = Store.at(spark, output)
     model = _frozen_model(store, data_dir, "frozen_movie_model", through="movie")
 
-    def user_totals(ratings: DataFrame) -> DataFrame:
-        residual = f"rating - {sql_double(model.mu)} - coalesce(movie_effect, 0)"
-        return (
-            join_lookups(usable(ratings), model.tables["movie"])
-            .groupBy("user_id")
-            .agg(
-                F.expr(f"sum({GENRE_WEIGHT}) AS n_rows"),
-                F.expr(f"sum({GENRE_WEIGHT} * ({residual})) AS residual"),
-            )
-        )
+    def history_totals() -> DataFrame:
+        return _user_totals(model, read_table(spark, data_dir, "ratings"))
+
+    def feed_totals() -> DataFrame:
+        totals = _user_totals(model, *_feed(spark, data_dir))
+        return upsert_stream(totals, KeyedTable(store, "feed_user_totals", ("user_id",)))
 
     history, feed = concurrently(
-        spark,
-        lambda: store.ensure(
-            "history_user_totals", lambda: user_totals(read_table(spark, data_dir, "ratings"))
-        ),
-        lambda: upsert_stream(
-            user_totals(stream_table(spark, data_dir, "rating_feed")),
-            KeyedTable(store, "feed_user_totals", ("user_id",)),
-        ),
+        spark, lambda: store.ensure("history_user_totals", history_totals), feed_totals
     )
     n_rows = "feed.n_rows + coalesce(history.n_rows, 0)"
     residual = "feed.residual + coalesce(history.residual, 0)"
@@ -84,19 +73,38 @@ def stream_score_ratings(
 ) -> DataFrame:
     """Append each arriving rating, expanded and scored by the frozen model, to `scored_ratings`."""
     store = Store.at(spark, output)
-    feed = stream_table(spark, data_dir, "rating_feed")
-    scored = _frozen_model(store, data_dir).predict(feed)
-    columns = (*feed.columns, "movie_age", "genre", "prediction")
+    scored = _frozen_model(store, data_dir).predict(*_feed(spark, data_dir))
+    columns = (*RATING_COLUMNS, "received_at", "movie_age", "genre", "prediction")
     return append_stream(scored.select(*columns), store, "scored_ratings")
 
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the frozen model's coverage and error per day of rating in `daily_rmse`."""
     store = Store.at(spark, output)
-    feed = stream_table(spark, data_dir, "rating_feed").where("rated_at IS NOT NULL")
-    scored = _frozen_model(store, data_dir).predict(feed)
-    daily = scored.groupBy(review_date().alias("rated_on")).agg(*score_columns())
-    return upsert_stream(daily, KeyedTable(store, "daily_rmse", ("rated_on",)))
+    scored = _frozen_model(store, data_dir).predict(*_feed(spark, data_dir))
+    by_day = scored.where("rated_at IS NOT NULL").groupBy(review_date().alias("rated_on"))
+    table = KeyedTable(store, "daily_rmse", ("rated_on",))
+    return upsert_stream(by_day.agg(*score_columns()), table)
+
+
+def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feed as a stream, and as a table in which to look for its hot keys."""
+    return stream_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, "rating_feed")
+
+
+def _user_totals(
+    model: EffectsModel, ratings: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Each user's expanded rows, and the sum of what the mean and movie effects leave of them."""
+    residual = f"rating - {sql_double(model.mu)} - coalesce(movie_effect, 0)"
+    return (
+        join_lookups(usable(ratings), model.tables["movie"], sample_from=sample_from)
+        .groupBy("user_id")
+        .agg(
+            F.expr(f"sum({GENRE_WEIGHT}) AS n_rows"),
+            F.expr(f"sum({GENRE_WEIGHT} * ({residual})) AS residual"),
+        )
+    )
 
 
 def _frozen_model(

@@ -92,19 +92,23 @@ def test_recommendations_are_the_best_of_the_stored_model(spark, awkward_data, s
     assert store.read("test_score").first().rmse == pytest.approx(root_mean_square(errors))
 
 
-def test_pruning_by_length_loses_no_movie(spark, monkeypatch):
+def test_pruning_loses_no_movie(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 12)
     rng = np.random.default_rng(0)
-    users, movies = rng.normal(size=(40, 3)), rng.normal(size=(300, 3)) * [5, 1, 0.1] + [0, 3, 0]
+    users, movies = rng.normal(size=(40, 3)), rng.normal(size=(300, 3)) * [2, 1, 0.1] + [0, 1, 0]
+    biases = rng.normal(size=300)
     is_seen = rng.random((40, 300)) < np.linspace(0, 1, 40)[:, None] ** 0.3
     found = inner_product.best_unseen(
-        local_table(spark, enumerate(users), "user_id bigint, vector array<double>"),
-        local_table(spark, enumerate(movies), "movie_id bigint, vector array<double>"),
+        local_table(spark, enumerate(users), "user_id bigint, factors array<double>"),
+        local_table(
+            spark,
+            zip(range(300), biases, movies, strict=True),
+            "movie_id bigint, bias double, factors array<double>",
+        ),
         local_table(spark, np.argwhere(is_seen), "user_id bigint, movie_id bigint"),
-        width=3,
         k=5,
     )
-    scores = np.where(is_seen, -np.inf, users @ movies.T)
+    scores = np.where(is_seen, -np.inf, biases + users @ movies.T)
     expected = [
         (user, movie, float(scores[user, movie]), position)
         for user, ranking in enumerate(np.argsort(-scores)[:, :5].tolist())

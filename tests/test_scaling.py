@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.jobs import JOBS
-from halfstar.operators.lookup import BROADCAST_SETTING, join_lookups, lookup
+from halfstar.operators.lookup import BROADCAST_SETTING, FactTable, join_lookups, lookup
 from halfstar.operators.ordering import ascending, first_rows_per_group, number_rows
 from halfstar.operators.sampling import with_tickets
 from tests.checks import assert_matches_sql, partition_sizes, plain_sql
@@ -43,6 +43,16 @@ def test_a_table_is_broadcast_only_up_to_its_measured_size(spark, as_if_large, c
         assert ("hashpartitioning" not in plan) == is_broadcast
 
 
+def test_repeated_joins_shuffle_the_large_side_once(spark, as_if_large, capsys):
+    table = lookup(spark.range(5000).selectExpr("id AS key", "id * 2 AS value"), "key")
+    with FactTable(half_hot(spark)) as facts:
+        assert facts.join(table).where("value = key * 2").count() == N_ROWS
+        above_the_copy = plan_of(facts.join(table), capsys).partition("InMemoryTableScan")[0]
+        assert "Join" in above_the_copy and "Exchange" not in above_the_copy
+        copy = facts.clustered_by("key")
+    assert not copy.is_cached
+
+
 def test_numbering_divides_a_run_of_equal_rows(spark, as_if_large):
     numbered = number_rows(half_hot(spark), ascending("key"))
     assert max(partition_sizes(numbered)) < N_ROWS / 4

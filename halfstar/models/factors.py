@@ -8,9 +8,9 @@ a hit movie cannot unbalance.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import usable
+from halfstar.analysis.statistics import tally
 from halfstar.functions.features import MIDDLE_RATING, clip_to_scale
 from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import local_table, sql_double
@@ -81,9 +81,9 @@ class FactorModel:
 
 
 def pair_means(ratings: DataFrame) -> tuple[DataFrame, float]:
-    """The mean usable `rating` of each user and movie, materialised, and the mean of those."""
-    pairs = usable(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    pairs, overall = measured_table(pairs, mu="avg(rating)")
+    """The `tally` of each pair of user and movie, materialised, and the mean over the pairs."""
+    pairs = tally(usable(ratings), "user_id", "movie_id")
+    pairs, overall = measured_table(pairs, mu="avg(avg_rating)")
     return pairs, overall["mu"] or MIDDLE_RATING
 
 
@@ -103,15 +103,16 @@ def fit_factors(
     """
     if rank < 1 or sweeps < 1:
         raise ValueError("The rank and the number of sweeps must be at least 1")
-    factor_penalty = f"{sql_double(penalty)} + {sql_double(penalty_per_rating)} * count(*)"
+    factor_penalty = f"{sql_double(penalty)} + {sql_double(penalty_per_rating)} * sum(n_ratings)"
 
     def refit(rows: DataFrame, side: str, fixed: str) -> Lookup:
         solved = ridge_per_key(
             rows,
             f"{side}_id",
             features=["1D", *(f"{fixed}_vector[{i}]" for i in range(1, rank + 1))],
-            target=f"rating - {sql_double(mu)} - {fixed}_vector[0]",
+            target=f"avg_rating - {sql_double(mu)} - {fixed}_vector[0]",
             penalties=[sql_double(penalty), *[factor_penalty] * rank],
+            weight="n_ratings",
         )
         return lookup(solved.withColumnRenamed("coefficients", f"{side}_vector"), f"{side}_id")
 

@@ -9,19 +9,25 @@ from halfstar.functions.literals import sql_array
 
 
 def ridge_per_key(
-    rows: DataFrame, key: str, features: Sequence[str], target: str, penalties: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    target: str,
+    penalties: Sequence[str],
+    weight: str = "1",
 ) -> DataFrame:
     """`key` and the `coefficients` that best predict `target` from `features` within that key.
 
-    Features and target are SQL expressions. Each feature's penalty is a positive SQL constant or
-    aggregate. The normal equations are plain sums, which Spark combines before the shuffle. They
-    are positive definite, so Gauss-Jordan elimination needs no pivoting and is column arithmetic.
+    Features, target and weight are SQL expressions, and each feature's penalty is a positive SQL
+    constant or aggregate. The normal equations are plain sums, which Spark combines before the
+    shuffle. They are positive definite, so Gauss-Jordan elimination needs no pivoting and is mere
+    column arithmetic.
     """
     n = len(features)
     operands = [*features, target]
 
     def product_sum(i: int, j: int) -> str:
-        total = f"sum(({operands[min(i, j)]}) * ({operands[max(i, j)]}))"
+        total = f"sum(({weight}) * ({operands[min(i, j)]}) * ({operands[max(i, j)]}))"
         return f"{total} + {penalties[i]}" if i == j else total
 
     def eliminated(i: int, j: int, pivot: int) -> str:

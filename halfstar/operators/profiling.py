@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.sketching import QUARTILES
 
 
 def profile(rows: DataFrame, fields: Sequence[StructField] | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.analysis.current_ratings import PAIR, merge_ratings
 from halfstar.models.effects import MODEL_TABLE
 from halfstar.models.fitting import fit_model
-from halfstar.plans.inputs import fit_history, read_training
+from halfstar.plans.inputs import read_training
+from halfstar.session import concurrently
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
@@ -32,12 +33,16 @@ def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None)
     with it every effect, so the refresh is a complete fit.
     """
     store = Store.at(spark, output)
-    if not store.has(MODEL_TABLE):
-        fit_history(spark, data_dir).save(store)
-    old = store.read(MODEL_TABLE).alias("old")
     history, catalogue = read_training(spark, data_dir)
-    feed = read_table(spark, data_dir, "rating_feed").select(*RATING_COLUMNS)
-    new = fit_model(history.union(feed), catalogue).save(store).alias("new")
+    combined = history.union(read_table(spark, data_dir, "rating_feed").select(*RATING_COLUMNS))
+
+    def stored_model() -> DataFrame:
+        if not store.has(MODEL_TABLE):
+            fit_model(history, catalogue).save(store)
+        return store.read(MODEL_TABLE).alias("old")
+
+    old, refit = concurrently(spark, stored_model, lambda: fit_model(combined, catalogue))
+    new = refit.save(store).alias("new")
     same_key = F.expr("new.term = old.term AND new.level <=> old.level")
     return new.join(old, same_key, "left").selectExpr(
         "new.term", "new.level", "old.effect AS old_effect", "new.effect AS new_effect"

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.operators.sketching import heavy_keys, sketch_distinct, sketch_quartiles
+from halfstar.operators.sketching import (
+    for_sketching,
+    heavy_keys,
+    sketch_distinct,
+    sketch_quartiles,
+)
 from halfstar.plans.inputs import read_featured, scored_test_rows
 from halfstar.sources.tables import read_table
 
@@ -37,7 +42,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = f"percentile_approx(abs(rating - prediction), {fractions}, {ERROR_SKETCH_ACCURACY})"
     by_percent = f"map_from_arrays({sql_array(map(str, ERROR_PERCENTS))}, errors)"
     return (
-        scored_test_rows(spark, data_dir)
+        for_sketching(scored_test_rows(spark, data_dir))
         .groupBy("genre")
         .agg(F.count("*").alias("n_scored"), F.expr(f"{sketch} AS errors"))
         .selectExpr("genre", "n_scored", f"explode({by_percent}) AS (percent, abs_error)")

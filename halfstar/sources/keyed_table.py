@@ -31,15 +31,15 @@ class KeyedTable:
         if not self.exists():
             self.store.write(self.name, rows)
             return
-        changes = self._changes_name()
+        _, changes = self._latest()
         self.store.write(changes, rows)
         if len(self.store.versions(changes)) >= self.max_change_sets:
             self.store.write(self.name, self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot = self.store.read(self.name)
-        changes = self._changes_name()
+        version, changes = self._latest()
+        snapshot = self.store.read(self.name, version)
         if not self.store.has(changes):
             return snapshot
         newest = F.max_by(F.struct(*snapshot.columns), "version").alias("newest")
@@ -47,5 +47,7 @@ class KeyedTable:
         same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
         return snapshot.join(changed, same_key, "left_anti").union(changed.select("newest.*"))
 
-    def _changes_name(self) -> str:
-        return f"{self.name}_changes/since_{self.store.versions(self.name)[-1]}"
+    def _latest(self) -> tuple[int, str]:
+        """The version of the newest snapshot, and the name of the table of changes since."""
+        version = self.store.versions(self.name)[-1]
+        return version, f"{self.name}_changes/since_{version}"

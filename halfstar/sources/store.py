@@ -38,9 +38,10 @@ class Store:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
-    def read(self, name: str) -> DataFrame:
-        """The newest complete version of a table."""
-        return self.spark.read.parquet(self.current_path(name))
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """One version of a table; by default the newest complete one."""
+        path = self._path(name, version) if version else self.current_path(name)
+        return self.spark.read.parquet(path)
 
     def read_history(self, name: str) -> DataFrame:
         """All complete versions of a table, told apart by a `version` column."""

@@ -11,11 +11,12 @@ from halfstar.models.effects import TERM_KEYS, EffectsModel
 from halfstar.models.fitting import fit_model
 from halfstar.plans.evaluation import rmse_confidence_interval
 from halfstar.plans.inputs import fit_history, read_catalogue
-from halfstar.plans.modelling import converged_effects
+from halfstar.plans.modelling import converged_effects, fit_final_model, predict_ratings
+from halfstar.plans.modelling_sql import PREDICT_RATINGS
 from halfstar.sources.tables import RATING_SCHEMA
 from tests import brute_force
-from tests.checks import assert_same_rows
-from tests.datasets import seconds
+from tests.checks import assert_matches_sql, assert_same_rows
+from tests.datasets import awkward_tables, seconds, write_tables
 
 
 def ratings_in_years(spark, rows):
@@ -65,6 +66,13 @@ def test_a_stored_model_reads_back_unchanged(spark, awkward_data, store, through
     assert set(loaded.coefficients().collect()) == set(model.coefficients().collect())
 
 
+def test_a_stored_model_scores_without_the_training_rows(spark, awkward_data, tmp_path, output):
+    fit_final_model(spark, awkward_data, output)
+    without_history = write_tables(tmp_path / "data", {**awkward_tables(), "ratings": []})
+    scored = predict_ratings(spark, without_history, output)
+    assert_matches_sql(scored, PREDICT_RATINGS, awkward_data)
+
+
 def test_no_converged_effect_would_move_if_refitted(spark, awkward_data):
     fitted = converged_effects(spark, awkward_data).fillna(brute_force.MISSING).toPandas()
     rows = brute_force.expanded_rows(awkward_data, "ratings").reset_index()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from halfstar.functions.literals import local_table
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FactorModel, fit_factors, pair_means
 from halfstar.operators import inner_product
 from halfstar.operators.least_squares import ridge_per_key
 from halfstar.operators.spectrum import leading_singular_values
@@ -52,10 +52,12 @@ def test_each_key_gets_its_own_ridge_regression(spark):
     data = np.random.default_rng(0).normal(size=(2, 20, 4))
     entries = [(key, *row) for key, block in enumerate(data) for row in block]
     rows = local_table(spark, entries, "key int, a double, b double, c double, y double")
-    fits = ridge_per_key(rows, "key", ["a", "b", "c"], "y", ["1", "2", "count(*) / 10"])
+    fits = ridge_per_key(rows, "key", ["a", "b", "c"], "y", ["1", "2", "count(*) / 10"], "abs(a)")
     for key, coefficients in fits.collect():
         x, y = data[key, :, :3], data[key, :, 3]
-        assert coefficients == pytest.approx(np.linalg.solve(x.T @ x + np.diag([1, 2, 2]), x.T @ y))
+        weighted = x.T * np.abs(x[:, 0])
+        expected = np.linalg.solve(weighted @ x + np.diag([1, 2, 2]), weighted @ y)
+        assert coefficients == pytest.approx(expected)
 
 
 def test_factors_beat_additive_effects_on_held_out_ratings(spark, sample_data):
@@ -92,6 +94,16 @@ def test_recommendations_are_the_best_of_the_stored_model(spark, awkward_data, s
     assert store.read("test_score").first().rmse == pytest.approx(root_mean_square(errors))
 
 
+def test_factors_are_the_same_without_broadcasts(spark, awkward_data, request):
+    def fit():
+        model = fit_factors(*pair_means(read_table(spark, awkward_data, "ratings")), sweeps=2)
+        return [(movie, *vector) for movie, vector in model.movies.rows.collect()]
+
+    with_broadcasts = fit()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(fit(), with_broadcasts)
+
+
 def test_pruning_loses_no_movie(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 12)
     rng = np.random.default_rng(0)

@@ -8,7 +8,8 @@ import pytest
 from halfstar.functions.literals import local_table
 from halfstar.operators import quantiles
 from halfstar.operators.histogram import log_histogram
-from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.sketching import QUARTILES
 from halfstar.operators.smoothing import loess, student_t_quantile
 from halfstar.plans.exploration import age_trend_bands
 from halfstar.plans.exploration_sql import AGE_RATING_STATS

@@ -55,7 +55,7 @@ class FactorModel:
         )
         best = best_unseen(users, movies, seen.select("user_id", "movie_id"), k)
         score = f"{sql_double(self.mu)} + bias + score AS score"
-        with_bias = join_lookups(best, self.users.select("user_vector[0] AS bias"))
+        with_bias = best.join(self.users.select("user_vector[0] AS bias").rows, "user_id")
         return with_bias.selectExpr("user_id", "position", "movie_id", score)
 
     def save(self, store: Store) -> None:

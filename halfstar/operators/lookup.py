@@ -49,10 +49,6 @@ class Lookup:
         """The key and the given SQL expressions, which must be no wider than the present row."""
         return replace(self, rows=self.rows.selectExpr(self.key, *expressions))
 
-    def on(self, key: str) -> "Lookup":
-        """The same table, to be joined on another column."""
-        return replace(self, key=key)
-
 
 def lookup(rows: DataFrame, key: str, null_is_key: bool = False) -> Lookup:
     """Compute and measure `rows`. With `null_is_key`, a null key matches a null key."""

@@ -59,41 +59,26 @@ def age_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, out-of-range, unmatched and repeated ratings of each set.
-
-    Rows are reduced to distinct rows, to pairs and then to movies. So each set is read once, any
-    number of copies collapses before the first shuffle, and the join has no hot key.
-    """
-    distinct_rows = (
-        read_subsets(spark, data_dir)
-        .groupBy("subset", *RATING_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("on_scale", is_usable())
-    )
-    counts = {
-        "n_rows": "sum(copies)",
-        "n_null_rating": "sum(copies) FILTER (WHERE rating IS NULL)",
-        "n_out_of_range": "sum(copies) FILTER (WHERE NOT on_scale)",
-        "n_null_time": "sum(copies) FILTER (WHERE rated_at IS NULL)",
-        "n_repeated_rows": "sum(copies) - count(*)",
-        "n_repeated_pairs": "sum(copies) - 1",
-    }
-    per_movie = (
-        distinct_rows.groupBy("subset", "movie_id", "user_id")
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
-        .groupBy("subset", "movie_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+    """Count the missing, out-of-range, unmatched and repeated ratings of each set."""
+    ratings = read_subsets(spark, data_dir)
     listed = read_table(spark, data_dir, "movies").selectExpr("movie_id", "true AS listed")
-    return count_by_label(
-        per_movie.join(listed, "movie_id", "left"),
+    faults = count_by_label(
+        join_movies(ratings, listed).withColumn("on_scale", is_usable()),
         "subset",
         list(SUBSET_TABLES),
-        n_rows="sum(n_rows)",
-        n_null_rating="sum(n_null_rating)",
-        n_out_of_range="sum(n_out_of_range)",
-        n_null_time="sum(n_null_time)",
-        n_unlisted="sum(n_rows) FILTER (WHERE listed IS NULL)",
-        n_repeated_rows="sum(n_repeated_rows)",
-        n_repeated_pairs="sum(n_repeated_pairs)",
+        n_rows="count(*)",
+        n_null_rating="count_if(rating IS NULL)",
+        n_out_of_range="count_if(NOT on_scale)",
+        n_null_time="count_if(rated_at IS NULL)",
+        n_unlisted="count_if(listed IS NULL)",
+    )
+    # Distinct rows come first, so that a pair with very many ratings is spread over many tasks.
+    pairs = ratings.distinct().groupBy("subset", "user_id", "movie_id").count()
+    distinct = pairs.groupBy("subset").agg(
+        F.sum("count").alias("n_distinct"), F.count("*").alias("n_pairs")
+    )
+    return faults.join(distinct, "subset", "left").selectExpr(
+        *faults.columns,
+        "n_rows - coalesce(n_distinct, 0) AS n_repeated_rows",
+        "n_rows - coalesce(n_pairs, 0) AS n_repeated_pairs",
     )

@@ -56,8 +56,8 @@ def search_continuous(
     """The lambda in [0, `highest`] with the lowest test error, from a single sweep.
 
     The squared error is a rational function of lambda whose poles lie at -1 and below. Against
-    log(1 + lambda) it is so smooth that a polynomial through a few Chebyshev nodes matches it to
-    about eight digits, and that polynomial is minimised instead.
+    log(1 + lambda) it is so smooth that a polynomial through a few Chebyshev nodes matches it
+    closely, and that polynomial is minimised instead.
     """
     nodes = np.log1p(highest) * (chebpts2(n_nodes) + 1) / 2
     scores = _fit_and_score(train, test, catalogue, [uniform(lam) for lam in np.expm1(nodes)])

@@ -48,6 +48,7 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) ->
     n_groups = math.ceil(n_users / USERS_PER_GROUP) or 1
     users = users.selectExpr("*", f"pmod(xxhash64(user_id), {n_groups}) AS group")
 
+    # A plain constant would be folded away and turn the join on `block` into a nested loop.
     starters = users.selectExpr("*", "double('-inf') AS to_beat", "explode(array(0L)) AS block")
     leaders, last_block = concurrently(
         users.sparkSession,

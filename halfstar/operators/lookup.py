@@ -73,7 +73,7 @@ def join_lookups(
     """Left-join each of `lookups` to `rows`, which have its key and none of its other columns.
 
     Hot keys are looked for in `sample_from`, by default in `rows`. A stream cannot be sampled, so
-    pass a batch read of its source.
+    pass a batch read of its source; otherwise only the size of a micro-batch bounds its hot keys.
     """
     joined, sampled = rows, sample_from or rows
     for table in lookups:

@@ -43,7 +43,10 @@ def copies(rows: str, models: str = "[0]") -> str:
     return f"(SELECT *, unnest({models}) AS model FROM {rows})"
 
 
-def fit(training: str = copies(expanded("ratings")), lams: Sequence = (13.5,) * 4) -> str:
+_HISTORY = copies(expanded("ratings"))
+
+
+def fit(training: str = _HISTORY, lams: Sequence = (13.5,) * 4) -> str:
     """Common table expressions `means` and `<term>_effects`, with one fit per `model`.
 
     `lams` holds a SQL expression per term; where it is null the term is left out.
@@ -77,7 +80,7 @@ def final_scores(source: str) -> str:
     return f"(WITH {fit()} FROM {scored(copies(expanded(source)))})"
 
 
-def coefficients(training: str = copies(expanded("ratings"))) -> str:
+def coefficients(training: str = _HISTORY) -> str:
     """The `term`, `level`, `n_rows` and `effect` of the final model on `training`."""
     terms = "".join(
         f"""

@@ -14,7 +14,16 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
-def identified(rows: DataFrame, key: str = "doc_id", prefer: tuple[str, ...] = ("text",)) -> DataFrame:
+def pages_of(pages: DataFrame) -> DataFrame:
+    """Just `page_id`, `url` and `html`, with a null html made empty."""
+    return pages.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html"
+    )
+
+
+def identified(
+    rows: DataFrame, key: str = "doc_id", prefer: tuple[str, ...] = ("text",)
+) -> DataFrame:
     """One row per id: rows without one go, and of those that share one the greatest stays.
 
     Rows are compared by the columns in `prefer`. Ids are nearly always unique, so they are counted

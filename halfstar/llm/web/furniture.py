@@ -1,7 +1,7 @@
 """Recognise the parts that a page itself declares not to be its article."""
 
 import re
-from itertools import accumulate
+from collections import Counter
 
 from halfstar.llm.web.html_blocks import HEADINGS, Block, Element
 
@@ -10,16 +10,19 @@ FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form menu alert dialog alertdialog".split()
 )
-FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
-    header masthead topbar footer foot copyright legal disclaimer
-    sidebar side aside rail widget related recommended popular trending teaser tags
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+LAYOUT_WORDS = frozenset("nav navbar navigation menu header footer sidebar side aside rail".split())
+FURNITURE_WORDS = (ADVERT_WORDS | LAYOUT_WORDS).union(
+    """breadcrumb breadcrumbs pagination pager toolbar masthead topbar banner
+    foot copyright legal disclaimer widget related recommended popular trending teaser tags
     notice alert cookie cookies consent gdpr popup modal overlay
-    ad ads advert adverts advertisement advertising banner promo sponsor sponsored
     newsletter subscribe signup login search share sharing social byline
     comment comments commentlist reply replies respond responses discussion""".split()
 )
 
+# An element with less text of its own than this is not taken for a wrapper of the article.
+MIN_WRAPPED_CHARS = 150
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Class names such as `has-sidebar` or `tag-social` say something about an element, not what it is.
@@ -29,29 +32,18 @@ _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     """The numbers of the blocks that lie in no furniture.
 
-    An element that only wraps the page is none, whatever it is called. The headings in an
-    article's own header belong to the article.
+    The headings in an article's own header belong to the article.
     """
-    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
-    main = next((element for element in elements if is_main(element)), None)
-
-    def wraps_page(element: Element) -> bool:
-        share = (prose[element.stop] - prose[element.first]) / max(prose[-1], 1)
-        n_blocks = element.stop - element.first
-        if main and main.stop > main.first and element.holds(main.first):
-            if element.holds(main.stop - 1):
-                return True
-        if headlines[element.stop] > headlines[element.first] and n_blocks > 1:
-            return share > (0.99 if _is_header(element) else 0.5)
-        return element.tag == "form" and share > 0.9 and n_blocks > 2
+    declared = set(filter(_is_declared, elements))
+    furniture = declared - _wrappers(declared, blocks, elements)
 
     # Per element: whether it is in an article, in that article's header, in any other furniture.
     states = {None: (False, False, False)}
     for element in elements:
         in_article, in_header, in_furniture = states[element.parent]
-        if not in_furniture and _is_declared(element) and not wraps_page(element):
-            in_header = in_article and _is_header(element)
+        if element in furniture and not in_furniture:
+            is_header = "header" in (element.tag, *_name_words(element.tag, element.attributes))
+            in_header = in_article and is_header
             in_furniture = not in_header
         in_article = in_article or element.tag == "article" or is_main(element)
         states[element] = in_article, in_header, in_furniture
@@ -68,22 +60,50 @@ def is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def is_advert(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a tag's class or id declares an advert."""
+    return not ADVERT_WORDS.isdisjoint(_name_words(tag, attributes))
+
+
 def _is_declared(element: Element) -> bool:
-    if element.tag in ("html", "body"):
-        return False
-    return (
+    return element.tag not in ("html", "body") and (
         element.tag in FURNITURE_TAGS
         or element.attributes.get("role") in FURNITURE_ROLES
-        or not FURNITURE_WORDS.isdisjoint(_name_words(element))
+        or not FURNITURE_WORDS.isdisjoint(_name_words(element.tag, element.attributes))
     )
 
 
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in _name_words(element)
+def _wrappers(declared: set[Element], blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The declared elements that hold the article after all.
 
-
-def _name_words(element: Element) -> list[str]:
+    They may be left unclosed, be a form around the whole page, or be named after their layout.
+    They hold the main element, or else far more text of their own than lies outside all furniture.
+    """
+    nearest, wrappers = {None: None}, set()
+    for element in elements:
+        nearest[element] = element if element in declared else nearest[element.parent]
+    outer = nearest[next(filter(is_main, elements), None)]
+    while outer:
+        wrappers.add(outer)
+        outer = nearest[outer.parent]
+
+    own_text = Counter()
+    for block in blocks:
+        own_text[nearest[block.element]] += block.prose_length
+    with_headline = {nearest[block.element] for block in blocks if block.element.tag == "h1"}
+    with_furniture = {nearest[element.parent] for element in declared}
+    for element in declared:
+        if own_text[element] >= max(MIN_WRAPPED_CHARS, 4 * own_text[None]):
+            names = FURNITURE_WORDS.intersection(_name_words(element.tag, element.attributes))
+            is_layout = element.tag == "div" and element in with_furniture and names <= LAYOUT_WORDS
+            if None not in with_headline and (
+                element in with_headline or element.tag == "form" or is_layout
+            ):
+                wrappers.add(element)
+    return wrappers
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
     # The id of a heading is usually made from its own words.
-    named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(attribute, "") for attribute in named_by)
+    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
     return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))]

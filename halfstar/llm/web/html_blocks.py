@@ -2,10 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
+TagTest = Callable[[str, dict[str, str]], bool]
+
 # Groups of tags, as the HTML standard treats them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_STRUCTURE = HEADINGS | frozenset(
@@ -69,10 +71,18 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def prose_length(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * max(0.0, 1 - self.link_share)
+
+
+def parse_blocks(html: str, skips_inline: TagTest) -> tuple[list[Block], list[Element]]:
+    """A page's non-empty blocks, and its block elements with parents before their children.
 
-def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's non-empty blocks, and its block elements with parents before their children."""
-    builder = _TreeBuilder()
+    The text of an inline element is left out if `skips_inline` holds for its tag and attributes.
+    """
+    builder = _TreeBuilder(skips_inline)
     for text, tag, attributes in _scan(html):
         builder.add_text(text)
         if attributes is not None:
@@ -113,7 +123,8 @@ class _Open:
 class _TreeBuilder:
     """Keeps the stack of open tags, and closes those that a page leaves open as browsers do."""
 
-    def __init__(self) -> None:
+    def __init__(self, skips_inline: TagTest):
+        self._skips_inline = skips_inline
         self.blocks: list[Block] = []
         self.elements = [Element("", {}, None, 0)]
         self._stack = [_Open("", self.elements[0], 0, False, False)]
@@ -148,7 +159,8 @@ class _TreeBuilder:
             element, block_depth = Element(tag, attributes, outer.element, len(self.blocks)), depth
             self.elements.append(element)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        is_hidden = outer.is_hidden or _hides(tag, attributes)
+        is_skipped = tag not in _BLOCKS and self._skips_inline(tag, attributes)
+        is_hidden = outer.is_hidden or is_skipped or _hides(tag, attributes)
         self._stack.append(_Open(tag, element, block_depth, is_link, is_hidden))
         self._depths[tag].append(depth)
 

@@ -11,7 +11,7 @@ they sit in the same element.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.tables import pages_of
 from halfstar.llm.tasks import Columns, map_batches
-from halfstar.llm.web.furniture import is_main, unfurnished
+from halfstar.llm.web.furniture import is_advert, is_main, unfurnished
 from halfstar.llm.web.html_blocks import HEADINGS, TEXT_STRUCTURE, Block, Element, parse_blocks
 
 THRESHOLD = 0.3
@@ -30,7 +30,11 @@ MAX_LINK_SHARE = 0.5
 # The article starts soon after its headline, and comments on it come later. A path's claim to be
 # the main one halves when this many characters come between the headline and its first block.
 LEAD_CHARS = 300
-CLAIM_BEFORE_HEADLINE = 0.2
+LEAD_CHARS_WITHOUT_HEADLINE = 5000
+WEAK_CLAIM = 0.2
+
+# A table cell with this much text is part of the page's layout and not of a table of data.
+LAYOUT_CELL_CHARS = 300
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
 _DIGITS = re.compile(r"\d+")
@@ -68,7 +72,7 @@ def extract_pages(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of a page's article, headline included, in order and joined by spaces."""
-    nodes = _nodes(*parse_blocks(html))
+    nodes = _nodes(*parse_blocks(html, skips_inline=is_advert))
     headline = _headline(nodes)
     article = _declared_article(headline, nodes)
     nodes = [node for node in nodes if article is None or article.holds(node.number)]
@@ -82,20 +86,24 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 def _nodes(blocks: list[Block], elements: list[Element]) -> list[_Node]:
     paths, path_ids, places = {None: 0}, {}, {}
     for element in elements:
-        step = paths[element.parent], element.tag, _style(element)
+        is_cell = _is_layout_cell(element, blocks)
+        step = paths[element.parent], element.tag, element.first if is_cell else _style(element)
         paths[element] = path_ids.setdefault(step, len(path_ids) + 1)
         is_structure = element.tag in TEXT_STRUCTURE
-        can_host = not is_structure or element.tag == "td"
-        if element.parent is None or (can_host and element.stop - element.first > 1):
+        if is_cell or not element.parent or (not is_structure and element.stop - element.first > 1):
             places[element] = element, True
         else:
             host, is_plain = places[element.parent]
             places[element] = host, is_plain and is_structure
-    return [
-        _Node(number, blocks[number], paths[element], *places[element])
-        for number in unfurnished(blocks, elements)
-        for element in [blocks[number].element]
-    ]
+    free = ((number, blocks[number]) for number in unfurnished(blocks, elements))
+    return [_Node(n, block, paths[block.element], *places[block.element]) for n, block in free]
+
+
+def _is_layout_cell(element: Element, blocks: list[Block]) -> bool:
+    n_blocks = element.stop - element.first
+    if element.tag != "td" or not n_blocks:
+        return False
+    return n_blocks > 1 or len(blocks[element.first].text) >= LAYOUT_CELL_CHARS
 
 
 def _style(element: Element) -> str:
@@ -110,7 +118,7 @@ def _headline(nodes: list[_Node]) -> _Node | None:
     for node in nodes:
         if node.block.element.tag == "h1":
             sections.append(current := [node, 0.0])
-        current[1] += _prose_length(node)
+        current[1] += node.block.prose_length
     most = max((length for _, length in sections), default=0)
     return next((node for node, length in sections if length >= most / 2), None)
 
@@ -126,16 +134,17 @@ def _declared_article(headline: _Node | None, nodes: list[_Node]) -> Element | N
     return None
 
 
-def _prose_length(node: _Node) -> float:
-    return len(node.block.text) * max(0.0, 1 - node.block.link_share)
-
-
 def _path_ratios(nodes: list[_Node]) -> np.ndarray:
-    """Per node, its path's length and punctuation per host element and per block."""
+    """Per node, its path's length and punctuation per host and per block.
+
+    The sections of one text count as one host, whereas every comment is a host of its own.
+    """
+    sections = {node.host for node in nodes if _is_section_heading(node)}
+    hosts = {(node.path, None if node.host in sections else node.host) for node in nodes}
     paths = np.array([node.path for node in nodes])
-    lengths = np.bincount(paths, [_prose_length(node) for node in nodes])
+    lengths = np.bincount(paths, [node.block.prose_length for node in nodes])
     marks = np.bincount(paths, [len(_PUNCTUATION.findall(node.block.text)) + 0.5 for node in nodes])
-    n_hosts = np.bincount([path for path, _ in {(node.path, node.host) for node in nodes}])
+    n_hosts = np.bincount([path for path, _ in hosts])
     divisors = n_hosts[paths], np.bincount(paths)[paths]
     return np.column_stack([total[paths] / n for total in (lengths, marks) for n in divisors])
 
@@ -159,33 +168,44 @@ def _fuse(ratios: np.ndarray) -> np.ndarray:
     return ratios.prod(axis=1) ** (1 / ratios.shape[1])
 
 
-def _main_node(nodes: list[_Node], scores: np.ndarray, headline: _Node | None) -> int:
+def _main_node(
+    nodes: list[_Node], scores: np.ndarray, headline: _Node | None, entries: set[int]
+) -> int:
     """The place of the node whose path has the best claim to hold the article's paragraphs."""
     start = nodes.index(headline) + 1 if headline else 0
-    lengths = np.array([_prose_length(node) for node in nodes[start:]])
-    claims = np.full(len(nodes), CLAIM_BEFORE_HEADLINE)
-    claims[start:] = 1 / (1 + (np.cumsum(lengths) - lengths) / LEAD_CHARS)
-    is_heading = np.array([node.block.element.tag in HEADINGS for node in nodes])
-    return int(np.argmax(claims * scores * np.where(is_heading, 1e-6, 1)))
+    lengths = np.array([node.block.prose_length for node in nodes[start:]])
+    lead = LEAD_CHARS if headline else LEAD_CHARS_WITHOUT_HEADLINE
+    claims = np.full(len(nodes), WEAK_CLAIM)
+    claims[start:] = 1 / (1 + (np.cumsum(lengths) - lengths) / lead)
+    claims[[node.path in entries for node in nodes]] *= WEAK_CLAIM
+    claims[[node.block.element.tag in HEADINGS for node in nodes]] *= WEAK_CLAIM**4
+    return int(np.argmax(claims * scores))
 
 
 def _select(
     nodes: list[_Node], headline: _Node | None, threshold: float, is_bounded: bool
 ) -> list[_Node]:
     """The content nodes. Unless the page marks where its article ends, the main path does."""
-    ratios = _path_ratios(nodes)
+    ratios, entries, menus = _path_ratios(nodes), _entry_paths(nodes), _link_paths(nodes)
     scores = _fuse(_smooth(nodes, ratios))
-    main = _main_node(nodes, _fuse(ratios), headline)
+    main = _main_node(nodes, _fuse(ratios), headline, entries)
     body = [node for node in nodes if node.path == nodes[main].path]
     first, last = min(body[0].number, (headline or body[0]).number), body[-1].number
-    hosts, menus = {node.host for node in body}, _link_paths(nodes)
+    body_hosts = {node.host for node in body}
+
+    def is_in_reach(node: _Node) -> bool:
+        return (
+            first <= node.number <= last
+            or (node.is_plain and node.host in body_hosts)
+            or (is_bounded and node.path not in entries)
+        )
 
     passing = [
         node
         for node, score in zip(nodes, scores, strict=True)
         if (score >= threshold * scores[main] or node.path == nodes[main].path)
-        and (is_bounded or first <= node.number <= last or (node.host in hosts and node.is_plain))
         and node.path not in menus
+        and is_in_reach(node)
     ]
     numbers, hosts = {node.number for node in passing}, {node.host for node in passing}
     chosen = [
@@ -201,6 +221,19 @@ def _select(
     return chosen
 
 
+def _entry_paths(nodes: list[_Node]) -> set[int]:
+    """The paths in repeated entries that each open with a label, as comments and teasers do."""
+    members = defaultdict(list)
+    for node in nodes:
+        members[node.host].append(node)
+    n_entries = Counter()
+    for label, *others in members.values():
+        paths = {node.path for node in others}
+        if paths and label.path not in paths and not _is_section_heading(label):
+            n_entries.update([label.path, *paths])
+    return {path for path, n in n_entries.items() if n > 1}
+
+
 def _link_paths(nodes: list[_Node]) -> set[int]:
     """The paths whose text is mostly links."""
     excess = defaultdict(float)
@@ -209,5 +242,9 @@ def _link_paths(nodes: list[_Node]) -> set[int]:
     return {path for path, amount in excess.items() if amount > 0}
 
 
+def _is_section_heading(node: _Node) -> bool:
+    return node.block.element.tag in ("h1", "h2", "h3") and not node.block.link_share
+
+
 def _is_dangling_heading(node: _Node) -> bool:
     return node.block.element.tag in HEADINGS and node.host.holds(node.number + 1)

@@ -5,11 +5,12 @@ little. So a lookup table is computed once and measured. If it is small it is br
 large table stays where it is. If not, both are shuffled, with each hot key spread over many tasks.
 """
 
+from collections import deque
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -29,6 +30,10 @@ BROADCAST_SETTING = "spark.halfstar.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE_FRACTION = 0.01
 ROW_OVERHEAD_BYTES = 24
+REMEMBERED_SAMPLES = 64
+
+# The hot keys of the columns that were sampled last, by application, plan and number of slots.
+_known_hot_keys: deque[tuple[tuple, list[Row]]] = deque(maxlen=REMEMBERED_SAMPLES)
 
 
 @dataclass(frozen=True)
@@ -180,23 +185,31 @@ def _left_join(
 def _find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and how many ways to split each.
 
-    There are at most two per partition. The sample only steers the layout, never the result.
+    There are at most two per partition. They only steer the layout, never the result, so a column
+    is sampled once for all the joins on it.
     """
-    spark = rows.sparkSession
+    spark, column = rows.sparkSession, rows.select(key)
     slots = 2 * shuffle_partitions(spark)
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
-    counts, overall = measured_checkpoint(
-        sample.groupBy(key).agg(F.expr("count(*) AS _n")), total="coalesce(sum(_n), 1)"
-    )
-    n_salts = f"int(ceil(_n / {overall['total']} * {slots})) AS _n_salts"
-    hot_keys = counts.selectExpr(key, n_salts).where("_n_salts > 1")
-    return local_table(spark, hot_keys.collect(), hot_keys.schema)
+    identity = spark.sparkContext.applicationId, column.semanticHash(), *column.dtypes, slots
+    hot_keys = dict(_known_hot_keys.copy()).get(identity)
+    if hot_keys is None:
+        sample = column.sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
+        counts, overall = measured_checkpoint(
+            sample.groupBy(key).agg(F.expr("count(*) AS _n")), total="coalesce(sum(_n), 1)"
+        )
+        n_salts = f"int(ceil(_n / {overall['total']} * {slots})) AS _n_salts"
+        hot_keys = counts.selectExpr(key, n_salts).where("_n_salts > 1").collect()
+        _known_hot_keys.append((identity, hot_keys))
+    return local_table(spark, hot_keys, StructType([*column.schema]).add("_n_salts", "integer"))
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:
     match data_type:
         case StringType() | BinaryType():
             return f"16L + coalesce(octet_length({value}), 0)"
+        case StructType(fields=fields):
+            sizes = (_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in fields)
+            return " + ".join(["16L", *sizes])
         case AtomicType():
             return "8L"
         case ArrayType(elementType=NumericType()):

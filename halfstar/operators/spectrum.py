@@ -15,7 +15,7 @@ from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import sql_array
 from halfstar.operators.lookup import FactTable, Lookup, lookup
 from halfstar.operators.matrices import gram, times
-from halfstar.sources.scratch import measured_checkpoint, scratch_table
+from halfstar.sources.scratch import measured_table, release, scratch_table
 
 EXTRA_VECTORS = 7
 # A direction with a smaller share of a block's squared length is floating-point noise.
@@ -38,7 +38,9 @@ def leading_singular_values(
     no value by more than the relative `tolerance`.
     """
     with FactTable(scratch_table(cells)) as matrix:
-        return _search(matrix, row, column, k, tolerance, max_steps)
+        spectrum = _search(matrix, row, column, k, tolerance, max_steps)
+    release(matrix.rows)
+    return spectrum
 
 
 def _search(
@@ -48,7 +50,7 @@ def _search(
     # Leading vectors concentrate on heavy columns, so the random start leans towards those.
     start = f"transform({random_vector(column, width, seed=0)}, x -> x * sqrt(energy)) AS vectors"
     columns = matrix.rows.groupBy(column).agg(F.expr("sum(value * value) AS energy"))
-    state, totals = measured_checkpoint(
+    state, totals = measured_table(
         columns.selectExpr("*", start), energy="coalesce(sum(energy), 0)", n_columns="count(*)"
     )
     k = matrix.rows.select(row).distinct().limit(min(k, totals["n_columns"])).count()
@@ -70,6 +72,7 @@ def _search(
             break
         basis, block = F.slice("vectors", 1, size), times("vectors", recipe)
         extended = lookup(state.select(column, basis.alias("basis"), block.alias("block")), column)
+        release(state)
         half_way = lookup(_multiply(matrix, extended.select("block"), row, width), row)
         image = _multiply(matrix, half_way, column, width).withColumnRenamed("block", "image")
         vectors = F.concat("basis", "block", "image").alias("vectors")
@@ -77,6 +80,7 @@ def _search(
         size += width
     else:
         raise RuntimeError(f"The singular values did not settle in {max_steps} steps")
+    release(state)
     return Spectrum(values.tolist(), totals["energy"])
 
 

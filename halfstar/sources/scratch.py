@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in a folder that is made here and removed when the application ends."""
+    folder = new_folder(spark, label)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{folder}/data"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -48,17 +59,23 @@ def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table that lasts until the application ends.
+    """Like `checkpoint`, but as a Parquet table that lasts until `release` or the application's end.
 
     It costs more to write and less to read. It also has a true size, whereas a checkpoint keeps
     Spark's estimate, which a loop of joins multiplies until planning stalls on its digits.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that `scratch_table` returned and nothing will read again."""
+    file_system, path = hadoop_path(table.sparkSession, _table_folders.pop(table))
+    file_system.delete(path, True)
 
 
 def measured_table(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,57 +1,59 @@
 """What rating to expect of a movie from its genres and release year alone."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import usable
 from halfstar.analysis.statistics import tally
 from halfstar.functions.features import MIDDLE_RATING, clip_to_scale
-from halfstar.sources.scratch import measured_checkpoint
+from halfstar.operators.lookup import join_lookups, lookup
+from halfstar.sources.scratch import measured_table, release, scratch_table
 
-# The commonest traits get a coefficient; rarer ones are treated like an unknown genre.
-VOCABULARY_SIZE = 1_000
 # With this many ratings, a movie's mean says as much about the movie as about chance.
 HALF_TRUST_RATINGS = 4
-# Coefficients are shrunk as if about this many more movies showed no effect of the trait.
-PRIOR_MOVIES = 10
+# An effect is shrunk as if this many more movies showed no effect of the trait.
+PRIOR_MOVIES = 5
 
-_TRAITS = """concat(
-    transform(coalesce(genre_list, array()), name -> concat('genre=', lower(trim(name)))),
-    array(concat_ws('=', 'decade', release_year DIV 10),
-          concat_ws('=', 'five years', release_year DIV 5)))"""
+_GENRES = """array_distinct(
+    transform(coalesce(genre_list, array(NULL)), name -> concat_ws('=', '', lower(trim(name)))))"""
+_PERIODS = """array(
+    concat_ws('=', 'decade', release_year DIV 10), concat_ws('=', 'half', release_year DIV 5))"""
+
+# Genres occur together, so one pass leaves part of their effects for the next to find.
+_PASSES = (_GENRES, _PERIODS, _GENRES, _GENRES)
 
 
 def expect_unrated(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """`movie_id` and `expected_rating` of every listed movie that has no usable rating.
 
-    A ridge regression learns the mean ratings of the other movies from their traits. A movie's
-    weight levels off with its number of ratings, so that a few hits don't decide the fit.
+    Every genre and period gets a shrunk effect, learned from the mean ratings of the other movies.
+    A movie's weight levels off with its number of ratings, so that a few hits don't decide the fit.
     """
-    movies, totals = measured_checkpoint(
+    stored, overall = measured_table(
         catalogue.join(tally(usable(ratings), "movie_id"), "movie_id", "left").selectExpr(
-            "movie_id",
-            "avg_rating",
-            f"n_ratings / (n_ratings + {HALF_TRUST_RATINGS}) AS weight",
-            f"{_TRAITS} AS traits",
+            "* EXCEPT (n_ratings)", f"n_ratings / (n_ratings + {HALF_TRUST_RATINGS}) AS weight"
         ),
-        weight="sum(weight)",
-    )
-    unrated = movies.where("weight IS NULL")
-    if totals["weight"] is None:
-        return unrated.select("movie_id", F.lit(MIDDLE_RATING).alias("expected_rating"))
-    encode = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        mean="sum(weight * avg_rating) / sum(weight)",
     )
-    regress = LinearRegression(
-        labelCol="avg_rating",
-        weightCol="weight",
-        regParam=PRIOR_MOVIES / totals["weight"],
-        standardization=False,
-        solver="normal",
+    movies = stored.withColumn("expected", F.lit(overall["mean"] or MIDDLE_RATING))
+    for traits in _PASSES:
+        movies = scratch_table(_add_effects(movies, traits))
+        release(stored)
+        stored = movies
+    expected = clip_to_scale("expected").alias("expected_rating")
+    return movies.where("weight IS NULL").select("movie_id", expected)
+
+
+def _add_effects(movies: DataFrame, traits: str) -> DataFrame:
+    """Fit each trait to what `expected` misses, and add to it the mean over a movie's traits."""
+    with_traits = movies.selectExpr("*", f"explode({traits}) AS trait")
+    effect = f"sum(weight * (avg_rating - expected)) / (sum(weight) + {PRIOR_MOVIES})"
+    effects = with_traits.groupBy("trait").agg(F.expr(f"coalesce({effect}, 0) AS effect"))
+    # Adding in sorted order gives movies with the same traits the very same value.
+    total = "aggregate(sort_array(collect_list(effect)), 0D, (total, next) -> total + next)"
+    return (
+        join_lookups(with_traits, lookup(effects, "trait"))
+        .groupBy(*movies.columns)
+        .agg(F.expr(f"{total} / count(*) AS step"))
+        .selectExpr("* EXCEPT (expected, step)", "expected + step AS expected")
     )
-    model = Pipeline(stages=[encode, regress]).fit(movies.where("weight IS NOT NULL"))
-    expected = clip_to_scale("prediction").alias("expected_rating")
-    return model.transform(unrated).select("movie_id", expected)

@@ -1,15 +1,18 @@
 """A bootstrap interval for a root mean squared error, in one pass over the data."""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-N_BUCKETS = 2_048
-N_RESAMPLES = 4_000
+N_RESAMPLES = 2_000
 PERCENTILES = (2.5, 97.5)
+UNITS_PER_BLOCK = 128
+# A draw is this many random bits, looked up in a table of the Poisson distribution's quantiles.
+DRAW_BITS = 14
 
 
 class ErrorInterval(NamedTuple):
@@ -24,20 +27,33 @@ class ErrorInterval(NamedTuple):
 def bootstrap_rmse(units: DataFrame, seed: int) -> ErrorInterval:
     """Resample whole `units`, each with `n_scored` predictions and their summed `squared_error`.
 
-    Units are dealt into a fixed number of buckets by their random `ticket`, and the buckets'
-    totals are resampled. A random bucket of independent units is itself an independent unit, so
-    the interval is the same to within a few percent, at a cost that does not grow with the data.
+    In each resample a unit counts a Poisson-distributed number of times, so tasks draw without
+    knowing of each other and return just two sums per resample. The draws follow from the unit's
+    random 64-bit `ticket`, and are the same under any partitioning.
     """
-    buckets = (
-        units.where("n_scored > 0")
-        .groupBy(F.pmod("ticket", F.lit(N_BUCKETS)))
-        .agg(F.sum("n_scored"), F.sum("squared_error"))
-        .collect()
+    multipliers = np.random.default_rng(seed).integers(2**64, size=N_RESAMPLES, dtype=np.uint64) | 1
+    distribution = np.cumsum([1 / math.e / math.factorial(n) for n in range(DRAW_BITS)])
+    poisson = np.searchsorted(distribution, (np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS) * 1.0
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Column 0 holds the sums of the sample itself.
+        sums = np.zeros((2, 1 + N_RESAMPLES))
+        for batch in batches:
+            tickets, *measures = (column.to_numpy() for column in batch.columns)
+            values = np.array(measures)
+            sums[:, 0] += values.sum(axis=1)
+            for start in range(0, batch.num_rows, UNITS_PER_BLOCK):
+                block = slice(start, start + UNITS_PER_BLOCK)
+                draws = np.outer(tickets[block].view(np.uint64), multipliers) >> (64 - DRAW_BITS)
+                sums[:, 1:] += values[:, block] @ poisson.take(draws.view(np.int64))
+        yield pa.record_batch([np.arange(1 + N_RESAMPLES), *sums], ["resample", "n", "error"])
+
+    partial_sums = units.select("ticket", "n_scored", "squared_error").mapInArrow(
+        resample, "resample bigint, n double, error double"
     )
-    if not buckets:
+    totals = partial_sums.groupBy("resample").sum("n", "error").where("`sum(n)` > 0").collect()
+    if not totals:
         return ErrorInterval(0)
-    _, counts, errors = map(np.array, zip(*sorted(buckets), strict=True))
-    picks = np.random.default_rng(seed).integers(len(buckets), size=(N_RESAMPLES, len(buckets)))
-    resampled = np.sqrt(errors[picks].sum(axis=1) / counts[picks].sum(axis=1))
-    low, high = np.percentile(resampled, PERCENTILES).tolist()
-    return ErrorInterval(int(counts.sum()), math.sqrt(errors.sum() / counts.sum()), low, high)
+    _, counts, errors = np.transpose(sorted(totals))
+    rmse, *resampled = np.sqrt(errors / counts).tolist()
+    return ErrorInterval(int(counts[0]), rmse, *np.percentile(resampled, PERCENTILES).tolist())

@@ -7,7 +7,7 @@ import pytest
 from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.session import build_session
 from halfstar.sources.store import Store
-from tests.datasets import awkward_tables, single_rating_tables, write_tables
+from tests.datasets import awkward_tables, many_genres_tables, single_rating_tables, write_tables
 
 pytest.register_assert_rewrite("tests.checks")
 
@@ -46,8 +46,20 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_folders):
+    return os.path.join(data_folders, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def many_genres_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("genres"), many_genres_tables())
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +77,24 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def planned(spark, monkeypatch):
+    """The physical plans of all that is written, checkpointed or collected during a test."""
+    plans, frame, writer = [], type(spark.range(0)), type(spark.range(0).write)
+
+    def recording(action):
+        def record(self, *arguments, **options):
+            rows = self._df if isinstance(self, writer) else self
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        return record
+
+    for owner, name in ((frame, "checkpoint"), (frame, "collect"), (writer, "parquet")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return plans
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -154,6 +154,18 @@ def single_rating_tables() -> Tables:
     }
 
 
+def many_genres_tables(n_genres: int = 1_500) -> Tables:
+    """Genres that fix a movie's rating at 1 or 5. Each has one rated and one unrated movie."""
+    return {
+        "movies": [(n, "Film (2000)", f"genre {n % n_genres}") for n in range(2 * n_genres)],
+        "ratings": [
+            (user, movie, 1.0 + movie % 2 * 4, seconds(2010 + user))
+            for movie in range(n_genres)
+            for user in (movie % 7, 7 + movie % 3)
+        ],
+    }
+
+
 def add_file(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file of `rows` to a table of a data folder."""
     table_folder = Path(folder, f"{name}.parquet")

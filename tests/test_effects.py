@@ -9,6 +9,7 @@ from halfstar.functions.metrics import score_columns
 from halfstar.models import joint
 from halfstar.models.effects import TERM_KEYS, EffectsModel
 from halfstar.models.fitting import fit_model
+from halfstar.operators.bootstrap import bootstrap_rmse
 from halfstar.plans.evaluation import rmse_confidence_interval
 from halfstar.plans.inputs import fit_history, read_catalogue
 from halfstar.plans.modelling import converged_effects, fit_final_model, predict_ratings
@@ -73,9 +74,11 @@ def test_a_stored_model_scores_without_the_training_rows(spark, awkward_data, tm
     assert_matches_sql(scored, PREDICT_RATINGS, awkward_data)
 
 
-def test_no_converged_effect_would_move_if_refitted(spark, awkward_data):
-    fitted = converged_effects(spark, awkward_data).fillna(brute_force.MISSING).toPandas()
-    rows = brute_force.expanded_rows(awkward_data, "ratings").reset_index()
+@pytest.mark.parametrize("data", ["awkward_data", "many_genres_data"])
+def test_no_converged_effect_would_move_if_refitted(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    fitted = converged_effects(spark, data_dir).fillna(brute_force.MISSING).toPandas()
+    rows = brute_force.expanded_rows(data_dir, "ratings").reset_index()
     levels = {term: pd.get_dummies(rows[key].astype(str)) for term, key in TERM_KEYS.items()}
     design = pd.concat(levels, axis=1).astype(float)
     assert len(fitted) == design.shape[1]
@@ -86,8 +89,7 @@ def test_no_converged_effect_would_move_if_refitted(spark, awkward_data):
     assert steps.abs().max() <= 0.0025
 
 
-def test_levels_outside_the_coupled_system_reach_the_same_solution(worked_example, monkeypatch):
-    monkeypatch.setattr(joint, "MAX_COUPLED_LEVELS", 2)
+def test_the_joint_fit_solves_the_ridge_regression(worked_example):
     model = joint.fit_jointly(*worked_example, tolerance=0.001)
     found = model.coefficients().where("term != 'mean'").orderBy("term", "level").toPandas()
     # The six expanded rows; the columns are ages 0 and 1, genres A and B, both movies, both users.
@@ -111,3 +113,9 @@ def test_the_confidence_interval_matches_a_plain_bootstrap(spark, sample_data):
     interval = rmse_confidence_interval(spark, sample_data).first()
     assert interval[:2] == pytest.approx((counts.sum(), np.sqrt(squares.mean())), rel=1e-9)
     assert interval[2:] == pytest.approx((low, high), abs=0.1 * (high - low))
+
+
+def test_resampling_does_not_depend_on_the_partitions(spark):
+    columns = ("xxhash64(id) AS ticket", "1L AS n_scored", "double(id % 7) AS squared_error")
+    first, second = (bootstrap_rmse(spark.range(0, 9000, 1, n).selectExpr(*columns), 1) for n in (1, 5))
+    assert first == second and first.rmse_low < first.rmse < first.rmse_high

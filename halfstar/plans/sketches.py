@@ -1,14 +1,12 @@
 """Estimates with known error, for when exact answers would need a large shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import expand_genres
-from halfstar.functions.literals import sql_array, sql_double
 from halfstar.operators.sketching import (
-    for_sketching,
     heavy_keys,
     sketch_distinct,
+    sketch_percentiles,
     sketch_quartiles,
 )
 from halfstar.plans.inputs import read_featured, scored_test_rows
@@ -16,7 +14,6 @@ from halfstar.sources.tables import read_table
 
 HEAVY_SHARE = 0.005
 ERROR_PERCENTS = (50, 90, 99)
-ERROR_SKETCH_ACCURACY = 1_000
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +35,6 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_S
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the final model's absolute test error per genre."""
-    fractions = sql_array(sql_double(percent / 100) for percent in ERROR_PERCENTS)
-    sketch = f"percentile_approx(abs(rating - prediction), {fractions}, {ERROR_SKETCH_ACCURACY})"
-    by_percent = f"map_from_arrays({sql_array(map(str, ERROR_PERCENTS))}, errors)"
-    return (
-        for_sketching(scored_test_rows(spark, data_dir))
-        .groupBy("genre")
-        .agg(F.count("*").alias("n_scored"), F.expr(f"{sketch} AS errors"))
-        .selectExpr("genre", "n_scored", f"explode({by_percent}) AS (percent, abs_error)")
-        .select("genre", "percent", "n_scored", "abs_error")
-    )
+    scored = scored_test_rows(spark, data_dir)
+    errors = sketch_percentiles(scored, "genre", "abs(rating - prediction)", ERROR_PERCENTS)
+    return errors.toDF("genre", "percent", "n_scored", "abs_error")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from halfstar.functions.literals import local_table
-from halfstar.operators import quantiles
+from halfstar.operators import quantiles, sketching
 from halfstar.operators.histogram import log_histogram
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.sketching import QUARTILES
@@ -50,6 +50,7 @@ def test_quantiles_are_exact(spark, monkeypatch, many_scans):
     if many_scans:
         for name in ("SKETCH_ACCURACY", "SKETCH_STEPS", "MAX_SORTED_VALUES"):
             monkeypatch.setattr(quantiles, name, 40)
+        monkeypatch.setattr(sketching, "PARTITIONS_PER_MERGE", 2)
     rng = np.random.default_rng(0)
     values = np.concatenate([rng.standard_cauchy(20_001), np.full(10_000, 0.25)])
     fractions = (0, 0.001, 0.25, 0.39, 0.5, 0.75, 1)

@@ -22,6 +22,8 @@ from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
 
 FACTOR_TABLE = "factor_model"
+RANK = 4
+SWEEPS = 5
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,8 @@ def pair_means(ratings: DataFrame) -> tuple[DataFrame, float]:
 def fit_factors(
     pairs: DataFrame,
     mu: float,
-    rank: int = 4,
-    sweeps: int = 5,
+    rank: int = RANK,
+    sweeps: int = SWEEPS,
     penalty: float = 3.0,
     penalty_per_rating: float = 0.03,
     seed: int = 1,

@@ -1,9 +1,11 @@
 """Each user's unseen movies with the highest factor scores, exactly and without trying them all.
 
 A score is the movie's bias plus the inner product of its factors and the user's, so it is at most
-the bias plus the product of the two lengths. Movies are sorted by that promise into blocks. The
-first block gives every user a score to beat, and a user then visits only the further blocks that
-could beat it. Most users need none.
+the bias plus the product of the two lengths. Movies are sorted by that promise into tiers of growing
+size. All users try the small first tier, which gives each a score to beat, and every further tier
+raises it. Such a tier is cut into blocks of movies with similar factors, under a tree of bounding
+boxes. A user descends only into boxes that could beat their score, so the work per user hardly
+grows with the catalogue.
 """
 
 import math
@@ -15,17 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.operators.lookup import Lookup, join_lookups, lookup, measured_lookup
+from halfstar.operators.lookup import Lookup, join_lookups, lookup
 from halfstar.operators.matrices import to_matrix
-from halfstar.operators.ordering import first_rows_per_group, number_rows
+from halfstar.operators.ordering import ascending, first_rows_per_group, number_rows
 from halfstar.session import concurrently, shuffle_partitions
-from halfstar.sources.scratch import checkpoint
+from halfstar.sources.scratch import checkpoint, measured_table, release, scratch_table
 
-MOVIES_PER_BLOCK = 2_048
+MOVIES_PER_BLOCK = 32
+BLOCKS_IN_FIRST_TIER = 64
+TIER_GROWTH = 8
+BOXES_PER_NODE = 128
 USERS_PER_GROUP = 512
 # Movies are sorted for a user whose factors are this many times as long as is typical.
 STRONG_TASTE = 1.5
-LENGTH_STEPS = 32
+CURVE_BITS = 60
 
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x)) AS length"
 
@@ -37,56 +42,106 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) ->
     holds distinct pairs of ids.
     """
     users, movies = users.selectExpr("*", _LENGTH), movies.selectExpr("*", _LENGTH)
-    n_users, typical, longest = users.selectExpr("count(*)", "avg(length)", "max(length)").first()
-    promise = F.expr(f"bias + {STRONG_TASTE} * {sql_double(typical)} * length")
-    ranked = number_rows(movies, [promise.desc(), F.asc("movie_id")]).selectExpr(
-        "*",
-        f"(position - 1) DIV {MOVIES_PER_BLOCK} AS block",
-        f"int((position - 1) % {MOVIES_PER_BLOCK}) AS slot",
-    )
-    head, tail = ranked.where("block = 0"), ranked.where("block > 0")
+    n_users, typical, rank = users.selectExpr("count(*)", "avg(length)", "max(size(factors))").first()
     n_groups = math.ceil(n_users / USERS_PER_GROUP) or 1
     users = users.selectExpr("*", f"pmod(xxhash64(user_id), {n_groups}) AS group")
+    first_tier, *later_tiers = _tiers(movies, STRONG_TASTE * (typical or 1), rank or 0)
+
+    def best(found: DataFrame) -> DataFrame:
+        order = [F.desc("score"), F.asc("movie_id")]
+        return scratch_table(first_rows_per_group(found, "user_id", order, k))
 
     # A plain constant would be folded away and turn the join on `block` into a nested loop.
-    starters = users.selectExpr("*", "double('-inf') AS to_beat", "explode(array(0L)) AS block")
-    leaders, last_block = concurrently(
-        users.sparkSession,
-        lambda: checkpoint(_search(starters, head, seen, k)),
-        lambda: _last_block(tail, longest or 1),
+    at_root = users.selectExpr("*", "explode(array(0L)) AS block")
+    leaders = best(_search(at_root.withColumn("to_beat", F.lit(-math.inf)), first_tier, seen, k))
+    for number, tier in enumerate(later_tiers, start=1):
+        scores = leaders.where(f"position = {k}").selectExpr("user_id", "score AS to_beat")
+        starters = at_root.join(scores, "user_id", "left").fillna({"to_beat": -math.inf})
+        tree = _box_tree(tier, rank or 0, n_blocks=BLOCKS_IN_FIRST_TIER * TIER_GROWTH**number)
+        visits, measures = measured_table(_descend(starters, tree, rank or 0), n="count(*)")
+        if measures["n"]:
+            visitors = lookup(visits.selectExpr("user_id", "true AS visits").distinct(), "user_id")
+            found = _search(visits, tier, join_lookups(seen, visitors).where("visits"), k)
+            superseded, leaders = leaders, best(leaders.drop("position").union(found))
+            release(superseded)
+        release(visits)
+    return leaders
+
+
+def _tiers(movies: DataFrame, taste: float, rank: int) -> list[DataFrame]:
+    """The movies of each tier with their `block` and their `slot` in it. The first is one block."""
+    weight = sql_double(taste)
+    n_movies, reach = movies.selectExpr("count(*)", f"max(abs(bias) + {weight} * length)").first()
+    ranked = number_rows(movies, [F.expr(f"bias + {weight} * length").desc(), F.asc("movie_id")])
+    ends = [BLOCKS_IN_FIRST_TIER * MOVIES_PER_BLOCK]
+    first = ranked.where(f"position <= {ends[0]}")
+    tiers = [_in_blocks(first, ends[0])]
+    if n_movies <= ends[0]:
+        return tiers
+
+    while ends[-1] < n_movies:
+        ends.append(ends[-1] * TIER_GROWTH)
+    coordinates = ["bias", *(f"{weight} * factors[{i}]" for i in range(rank))]
+    placed = _with_z_order(ranked, coordinates, reach or 1).selectExpr(
+        *movies.columns, "z_order", f"{' + '.join(f'int(position > {end})' for end in ends)} AS tier"
     )
-    kth_best = F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat")
-    unfinished, deepest = measured_lookup(
-        users.join(leaders.groupBy("user_id").agg(kth_best), "user_id", "left")
-        .fillna({"to_beat": -math.inf})
-        .selectExpr("*", f"{last_block} AS last_block")
-        .where("last_block > 0"),
-        "user_id",
-        block="max(last_block)",
+    in_order = number_rows(placed, ascending("tier", "z_order", "movie_id"))
+    arranged = _in_blocks(in_order, MOVIES_PER_BLOCK)
+    return tiers + [arranged.where(f"tier = {tier}") for tier in range(1, len(ends))]
+
+
+def _in_blocks(numbered: DataFrame, size: int) -> DataFrame:
+    place = "(position - 1)"
+    return numbered.selectExpr("*", f"{place} DIV {size} AS block", f"int({place} % {size}) AS slot")
+
+
+def _with_z_order(rows: DataFrame, coordinates: list[str], reach: float) -> DataFrame:
+    """Add `z_order`, the interleaved bits of the coordinates, which is close for close points."""
+    coordinates = coordinates[:CURVE_BITS]
+    n_bits = CURVE_BITS // len(coordinates)
+    scale = sql_double((2**n_bits - 1) / (2 * reach))
+    cells = sql_array(f"bigint(({value} + {sql_double(reach)}) * {scale})" for value in coordinates)
+    bits = (
+        f"shiftleft(bigint(getbit(_cells[{axis}], {bit})), {bit * len(coordinates) + axis})"
+        for bit, axis in np.ndindex(n_bits, len(coordinates))
     )
-    if deepest["block"]:
-        visits = unfinished.rows.selectExpr("*", "explode(sequence(1L, last_block)) AS block")
-        their_seen = join_lookups(seen, unfinished.select("last_block")).where("last_block > 0")
-        reached = tail.where(f"block <= {deepest['block']}")
-        leaders = leaders.union(_search(visits, reached, their_seen, k))
-    return first_rows_per_group(leaders, "user_id", [F.desc("score"), F.asc("movie_id")], k)
+    return rows.selectExpr("*", f"{cells} AS _cells").selectExpr("*", f"{' | '.join(bits)} z_order")
 
 
-def _last_block(tail: DataFrame, longest: float) -> str:
-    """SQL for the last block that could beat `to_beat` for a user of a given `length`.
+def _box_tree(tier: DataFrame, rank: int, n_blocks: int) -> list[Lookup]:
+    """For each level from the root down, the `boxes` of the children of each node.
 
-    Blocks are taken in tiers of doubling size: 1, 2 to 3, 4 to 7 and so on. The highest promise of
-    each tier is tabulated for a few user lengths, and a user's length is rounded up to one.
+    The nodes of all levels are numbered in a column `block`, since the leaves are the blocks.
     """
-    step = longest / LENGTH_STEPS
-    promises = (f"max(bias + {sql_double(i * step)} * length)" for i in range(LENGTH_STEPS + 1))
-    tiers = tail.groupBy(F.expr("length(bin(block))")).agg(F.expr(sql_array(promises))).collect()
-    cases = (
-        f"""WHEN {sql_array(map(sql_double, highest))}[int(ceil(length / {sql_double(step)}))]
-            > to_beat THEN {2**tier - 1}L"""
-        for tier, highest in sorted(tiers, reverse=True)
-    )
-    return f"CASE {' '.join(cases)} ELSE 0L END" if tiers else "0L"
+    limits = {
+        "bias": "max(bias)",
+        "length": "max(length)",
+        "low": f"CAST({sql_array(f'min(low[{i}])' for i in range(rank))} AS array<double>)",
+        "high": f"CAST({sql_array(f'max(high[{i}])' for i in range(rank))} AS array<double>)",
+    }
+    enclosing = [F.expr(f"{aggregate} AS {name}") for name, aggregate in limits.items()]
+    points = tier.selectExpr("*", "factors AS low", "factors AS high")
+    boxes, levels = checkpoint(points.groupBy("block").agg(*enclosing)), []
+    while BOXES_PER_NODE ** len(levels) < n_blocks:
+        siblings = boxes.selectExpr(
+            *limits, "struct(*) AS box", f"block DIV {BOXES_PER_NODE} AS block"
+        ).groupBy("block")
+        levels.insert(0, lookup(siblings.agg(F.collect_list("box").alias("boxes")), "block"))
+        boxes = siblings.agg(*enclosing)
+    return levels
+
+
+def _descend(visits: DataFrame, tree: list[Lookup], rank: int) -> DataFrame:
+    """Take users from the root to each `block` whose box could beat their score `to_beat`."""
+    corners = (f"factors[{i}] * if(factors[{i}] > 0, box.high, box.low)[{i}]" for i in range(rank))
+    highest = f"box.bias + least({' + '.join(['0', *corners])}, length * box.length)"
+    others = [name for name in visits.columns if name != "block"]
+    promising = f"explode(filter(boxes, box -> {highest} > to_beat).block) AS block"
+    for depth, level in enumerate(tree):
+        # A user who has to look into very many boxes does so in many tasks.
+        spread = visits.repartition("block", "group") if depth else visits
+        visits = join_lookups(spread, level).selectExpr(*others, promising)
+    return visits
 
 
 def _search(visits: DataFrame, ranked: DataFrame, seen: DataFrame, k: int) -> DataFrame:

@@ -16,8 +16,8 @@ def first_unseen(users: DataFrame, seen: DataFrame, n_ranks: int, k: int) -> Dat
 
     `seen` holds `user_id` and `rank`, which runs from 0 to `n_ranks` - 1. The ranking is cut into
     pages, and what a user has seen of a page is one bit mask. Most users are served by the first
-    page, and each page that a user has nearly used up adds one more. So the result is exact for a
-    user who has seen almost everything, yet users are never paired with the whole ranking.
+    page, and each page that a user has nearly used up calls for the next. So the result is exact
+    for a user who has seen almost everything, and even that user's pages are spread over the tasks.
     """
     masks = checkpoint(
         seen.groupBy("user_id", F.expr(f"rank DIV {PAGE_SIZE} AS page")).agg(
@@ -25,19 +25,16 @@ def first_unseen(users: DataFrame, seen: DataFrame, n_ranks: int, k: int) -> Dat
         )
     )
     yield_per_page = min(k, PAGE_SIZE // 2)
-    used_up = (
-        masks.where(f"{PAGE_SIZE} - bit_count(mask) < {yield_per_page}")
-        .groupBy("user_id")
-        .agg(F.expr("count(*) AS n_used_up"))
-    )
-    last_page = f"coalesce(n_used_up, 0) + {math.ceil(k / yield_per_page) - 1}"
+    used_up = masks.where(f"{PAGE_SIZE} - bit_count(mask) < {yield_per_page}").drop("mask")
+    following = f"explode(sequence(page + 1, page + {math.ceil(k / yield_per_page)})) AS page"
     free_bits = f"filter(sequence(0, {PAGE_SIZE - 1}), bit -> getbit(coalesce(mask, 0), bit) = 0)"
     candidates = (
-        users.join(used_up, "user_id", "left")
-        .selectExpr(*users.columns, f"explode(sequence(0L, {last_page})) AS page")
+        used_up.union(users.selectExpr("user_id", "-1L"))
+        .selectExpr("user_id", following)
+        .distinct()
         .join(masks, ["user_id", "page"], "left")
         .selectExpr("*", f"explode(slice({free_bits}, 1, {k})) AS bit")
-        .selectExpr(*users.columns, f"page * {PAGE_SIZE} + bit AS rank")
+        .selectExpr("user_id", f"page * {PAGE_SIZE} + bit AS rank")
         .where(f"rank < {n_ranks}")
     )
-    return first_rows_per_group(candidates, "user_id", ascending("rank"), k)
+    return users.join(first_rows_per_group(candidates, "user_id", ascending("rank"), k), "user_id")

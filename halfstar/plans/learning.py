@@ -9,7 +9,7 @@ from halfstar.analysis.preparation import usable
 from halfstar.functions.literals import local_table
 from halfstar.functions.metrics import score_columns
 from halfstar.models.content import expect_unrated
-from halfstar.models.factors import fit_factors, pair_means
+from halfstar.models.factors import RANK, SWEEPS, fit_factors, pair_means
 from halfstar.models.fitting import fit_model
 from halfstar.operators.lookup import join_lookups, lookup
 from halfstar.operators.spectrum import leading_singular_values
@@ -38,10 +38,14 @@ def residual_singular_values(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 def factor_model_predictions(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    rank: int = RANK,
+    sweeps: int = SWEEPS,
 ) -> DataFrame:
     """Learn latent user and movie factors from the history and predict every test rating."""
-    model = fit_factors(*pair_means(read_table(spark, data_dir, "ratings")), seed=seed)
+    model = fit_factors(*pair_means(read_table(spark, data_dir, "ratings")), rank, sweeps, seed=seed)
     scored = model.predict(read_table(spark, data_dir, "test_ratings"))
     return scored.select(*RATING_COLUMNS, "prediction")
 
@@ -52,6 +56,8 @@ def factor_recommendations(
     output: str | None = None,
     seed: int = DEFAULT_SEED,
     k: int = LIST_LENGTH,
+    rank: int = RANK,
+    sweeps: int = SWEEPS,
 ) -> DataFrame:
     """Give every user personal recommendations from latent factors.
 
@@ -60,7 +66,7 @@ def factor_recommendations(
     """
     store = Store.at(spark, output)
     pairs, mu = pair_means(read_table(spark, data_dir, "ratings"))
-    model = fit_factors(pairs, mu, seed=seed)
+    model = fit_factors(pairs, mu, rank, sweeps, seed=seed)
     model.save(store)
     scored = model.predict(read_table(spark, data_dir, "test_ratings"))
     _report_test_score(store, scored.where("is_fitted"), "score")

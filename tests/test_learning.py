@@ -1,7 +1,5 @@
 """Singular values, latent factors and recommendations against NumPy and held-out ratings."""
 
-import os
-
 import numpy as np
 import pytest
 
@@ -72,7 +70,8 @@ def test_factors_beat_additive_effects_on_held_out_ratings(spark, sample_data):
 
 
 def test_recommendations_are_the_best_of_the_stored_model(spark, awkward_data, store, monkeypatch):
-    monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 16)
+    monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 2)
+    monkeypatch.setattr(inner_product, "BLOCKS_IN_FIRST_TIER", 16)
     monkeypatch.setattr(inner_product, "USERS_PER_GROUP", 20)
     found = learning.factor_recommendations(spark, awkward_data, store.folder).toPandas()
     model = FactorModel.load(store)
@@ -105,18 +104,43 @@ def test_factors_are_the_same_without_broadcasts(spark, awkward_data, request):
 
 
 def test_pruning_loses_no_movie(spark, monkeypatch):
-    monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 12)
+    monkeypatch.setattr(inner_product, "MOVIES_PER_BLOCK", 2)
+    monkeypatch.setattr(inner_product, "BLOCKS_IN_FIRST_TIER", 16)
+    monkeypatch.setattr(inner_product, "BOXES_PER_NODE", 32)
     rng = np.random.default_rng(0)
     users, movies = rng.normal(size=(40, 3)), rng.normal(size=(300, 3)) * [2, 1, 0.1] + [0, 1, 0]
     biases = rng.normal(size=300)
     is_seen = rng.random((40, 300)) < np.linspace(0, 1, 40)[:, None] ** 0.3
+    assert_best_unseen(spark, users, movies, biases, is_seen)
+
+
+@pytest.mark.parametrize("spread", [0.05, 1], ids=["jittered copies", "independent"])
+def test_the_work_per_user_stays_flat_as_the_catalogue_grows(spark, monkeypatch, spread):
+    rng, search, n_scored = np.random.default_rng(0), inner_product._search, []
+
+    def count_pairs(visits, ranked, *others):
+        n_scored[-1] += visits.select("block").join(ranked, "block").count()
+        return search(visits, ranked, *others)
+
+    monkeypatch.setattr(inner_product, "_search", count_pairs)
+    users, originals = rng.normal(size=(30, 4)) / 2, rng.normal(size=(2048, 5))
+    for n_copies in (1, 100):
+        copies = np.tile(originals, (n_copies, 1))
+        vectors = (1 - spread) * copies + spread * rng.normal(size=copies.shape)
+        n_scored.append(0)
+        is_seen = rng.random((len(users), len(vectors))) < 0.001
+        assert_best_unseen(spark, users, vectors[:, 1:], vectors[:, 0], is_seen)
+    assert n_scored[1] < 1.5 * n_scored[0]
+
+
+def assert_best_unseen(spark, users, movies, biases, is_seen):
     found = inner_product.best_unseen(
         local_table(spark, enumerate(users), "user_id bigint, factors array<double>"),
         local_table(
             spark,
-            zip(range(300), biases, movies, strict=True),
+            zip(range(len(movies)), biases, movies, strict=True),
             "movie_id bigint, bias double, factors array<double>",
-        ),
+        ).checkpoint(),
         local_table(spark, np.argwhere(is_seen), "user_id bigint, movie_id bigint"),
         k=5,
     )
@@ -143,8 +167,8 @@ def test_first_unseen_entries_of_users_who_have_seen_most(spark, k):
     assert_same_rows(found.collect(), expected)
 
 
-def test_traits_predict_unrated_movies_better_than_the_mean(spark, store):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_traits_predict_unrated_movies_better_than_the_mean(spark, data_folders, store):
+    data_dir = f"{data_folders}/sf0.1"
     found = learning.unrated_movie_model(spark, data_dir, store.folder).toPandas()
     train, listed = usable_rows(data_dir, "ratings"), frame(data_dir, "FROM movies")["movie_id"]
     assert sorted(found["movie_id"]) == sorted(set(listed) - set(train["movie_id"]))
@@ -159,3 +183,9 @@ def test_every_unrated_movie_gets_an_expectation(spark, awkward_data):
     assert expected.keys() == {113, 114, 115, 116}
     assert all(0.5 <= rating <= 5 for rating in expected.values())
     assert expected[114] == expected[115]
+
+
+def test_every_one_of_many_genres_is_learned(spark, many_genres_data):
+    expected = dict(learning.unrated_movie_model(spark, many_genres_data).collect())
+    assert len(expected) == 1_500
+    assert all(rating > 3.3 if movie % 2 else rating < 2.7 for movie, rating in expected.items())

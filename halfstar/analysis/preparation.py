@@ -87,3 +87,9 @@ def require_none(rows: DataFrame, violation: str) -> None:
     n_rows = rows.where(violation).count()
     if n_rows:
         raise DataQualityError(f"{n_rows} rows have {violation}")
+
+
+def refusing(rows: DataFrame, violation: str) -> DataFrame:
+    """The same rows, but a job fails at the first that meets `violation`, before it commits."""
+    failure = F.raise_error(F.lit(f"A row has {violation}")).cast("boolean")
+    return rows.where(F.when(F.expr(violation), failure).otherwise(True))

@@ -16,12 +16,12 @@ PREVIEW_ROWS = 6
 PREVIEW_ORDER = ("user_id", "movie_id", "rated_at", "rating")
 
 
-def group_stats(rows: DataFrame, *by: str) -> DataFrame:
-    """`n_ratings`, `n_rows` and genre-weighted `avg_rating` of ratings that have a `genre_list`."""
+def group_stats(rows: DataFrame, *by: str, weight: str = GENRE_WEIGHT) -> DataFrame:
+    """`n_ratings`, `n_rows` and `avg_rating`, weighted by default by the size of `genre_list`."""
     return rows.groupBy(*by).agg(
         F.expr("count(*) AS n_ratings"),
-        F.expr(f"sum({GENRE_WEIGHT}) AS n_rows"),
-        F.expr(f"sum({GENRE_WEIGHT} * rating) / sum({GENRE_WEIGHT}) AS avg_rating"),
+        F.expr(f"sum({weight}) AS n_rows"),
+        F.expr(f"sum({weight} * rating) / sum({weight}) AS avg_rating"),
     )
 
 

@@ -20,7 +20,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, save_to, n_rows = (arguments.pop(name) for name in ("command", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    result = COMMANDS[command](build_session(), **arguments)
+    function = COMMANDS[command]
+    result = function(build_session(), **_bundle(function, arguments))
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -34,19 +35,39 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        _add_parameters(command, function)
+        _add_parameters(command, _defaults(function))
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=30, help="rows to print otherwise")
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer a function's required parameters as arguments and the others as options."""
-    for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        default = parameter.default
-        if default is parameter.empty:
+def _defaults(function: Callable) -> dict[str, object]:
+    """The default of each parameter after the session."""
+    _, *parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_parameters(command: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
+    """Offer required parameters as arguments, and the others and their fields as options."""
+    for name, default in defaults.items():
+        option = f"--{name.replace('_', '-')}"
+        if default is inspect.Parameter.empty:
             command.add_argument(name)
+        elif hasattr(default, "_fields"):
+            _add_parameters(command, default._asdict())
+        elif isinstance(default, tuple):
+            text = f"default: {len(default)} values from {default[0]} to {default[-1]}"
+            command.add_argument(option, type=type(default[0]), nargs="+", default=default, help=text)
         else:
             kind = str if default is None else type(default)
-            option = f"--{name.replace('_', '-')}"
             command.add_argument(option, type=kind, default=default, help="default: %(default)s")
+
+
+def _bundle(function: Callable, arguments: dict[str, object]) -> dict[str, object]:
+    """A value for each parameter, with the fields of a named tuple put together again."""
+    return {
+        name: default._make(map(arguments.get, default._fields))
+        if hasattr(default, "_fields")
+        else arguments[name]
+        for name, default in _defaults(function).items()
+    }

@@ -1,10 +1,14 @@
 """Aggregates that score predictions. Rows without a prediction are left out."""
 
+import math
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import sql_array, sql_double
+
 
 def rmse(prediction: str = "prediction", label: str = "rating") -> Column:
     """The root mean squared error of a column or SQL expression; null without predictions."""
@@ -27,3 +31,23 @@ def score_each(rows: DataFrame, predictions: Mapping[str, str], label: str) -> D
         for name, prediction in predictions.items()
     ]
     return rows.agg(F.array(*scores).alias("scores")).selectExpr("inline(scores)")
+
+
+def list_quality_columns(n_users: int, k: int) -> list[Column]:
+    """Means over `n_users` lists of up to `k` entries, and the number of movies on any of them.
+
+    An entry has its `position`, `movie_id`, whether it `is_hit`, and its user's `n_relevant`. Each
+    measure is a sum over the hits, so no list is gathered and an empty list counts as zero.
+    """
+    ideal = sql_array(map(sql_double, accumulate(1 / math.log2(n + 2) for n in range(k))))
+    shares = {
+        "precision": f"1D / {k}",
+        "recall": "1D / n_relevant",
+        "ndcg": f"1 / log2(position + 1) / {ideal}[int(least(n_relevant, {k})) - 1]",
+    }
+    means = (
+        f"try_divide(coalesce(sum(if(is_hit, {share}, 0)), 0), {n_users}) AS {name}_at_{k}"
+        for name, share in shares.items()
+    )
+    columns = (f"{n_users}L AS n_users", *means, "count(DISTINCT movie_id) AS n_movies")
+    return list(map(F.expr, columns))

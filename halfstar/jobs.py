@@ -16,6 +16,7 @@ from halfstar.plans import (
     modelling,
     overview,
     rankings,
+    replay,
     report,
     sketches,
     splitting,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     modelling,
     evaluation,
     diagnostics,
+    replay,
     tuning,
     rankings,
     learning,

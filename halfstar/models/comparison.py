@@ -1,5 +1,6 @@
 """The ladder of models from the plain mean to the tuned four-effect model."""
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import sql_array, sql_double
 from halfstar.functions.metrics import rmse
 from halfstar.models.effects import FINAL_LAMBDA, TRIAL_LAMBDA
-from halfstar.models.fitting import ModelFamily, uniform
+from halfstar.models.fitting import ModelFamily, Penalties, uniform
 
 LADDER = {
     "mean rating": (),
@@ -21,8 +22,10 @@ LADDER = {
 }
 
 
-def compare_models(family: ModelFamily, ratings: DataFrame) -> DataFrame:
-    """`step`, `method`, `lam`, `n_scored` and `rmse` of each model in `LADDER`, in one pass.
+def compare_models(
+    family: ModelFamily, ratings: DataFrame, ladder: Mapping[str, Penalties] = LADDER
+) -> DataFrame:
+    """`step`, `method`, `lam`, `n_scored` and `rmse` of each model of a ladder, in one pass.
 
     Only ratings whose user and movie were both fitted are scored, so that the simple models get
     the same rows as the richer ones.
@@ -38,7 +41,7 @@ def compare_models(family: ModelFamily, ratings: DataFrame) -> DataFrame:
             F.expr(f"count({family.prediction(penalties)})").alias("n_scored"),
             rmse(family.prediction(penalties)).alias("rmse"),
         )
-        for step, (method, penalties) in enumerate(LADDER.items(), start=1)
+        for step, (method, penalties) in enumerate(ladder.items(), start=1)
     ]
     return warm.agg(F.array(*steps).alias("steps")).selectExpr("inline(steps)")
 

@@ -150,8 +150,13 @@ class EffectsModel:
         return store.write(name, rows, partition_by=["term"]).drop(*settings)
 
     @classmethod
-    def load(cls, store: Store, catalogue: DataFrame, name: str = MODEL_TABLE) -> "EffectsModel":
-        """Read the newest stored model, to score the movies of `catalogue`."""
+    def load(
+        cls, store: Store, catalogue: DataFrame | None, name: str = MODEL_TABLE
+    ) -> "EffectsModel":
+        """Read the newest stored model, to score the movies of `catalogue`.
+
+        Without one, it scores ratings that carry their own `release_year` and `genre_list`.
+        """
         stored = store.read(name)
 
         def effects(term: str) -> DataFrame:
@@ -161,11 +166,12 @@ class EffectsModel:
                 f"effect AS {term}_effect",
             )
 
+        listed = effects("movie").join(catalogue, "movie_id", "full") if catalogue else effects("movie")
         mean, sizes, movies = concurrently(
             store.spark,
             stored.where("term = 'mean'").first,
             stored.groupBy("term").agg(F.expr(total_bytes(stored.schema))).collect,
-            lambda: lookup(effects("movie").join(catalogue, "movie_id", "full"), "movie_id"),
+            lambda: lookup(listed, "movie_id"),
         )
         tables = {"movie": movies}
         for term in TERMS[1 : mean.n_terms]:

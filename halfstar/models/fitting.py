@@ -10,10 +10,11 @@ rows before the shuffle, so a hot key costs no more than any other.
 
 A term's table keeps the sums and row counts instead of the effects. Models that agree on the
 lambdas of the earlier terms then share a column, and one more lambda costs one more column rather
-than three more passes.
+than three more passes. Likewise each training subset has its own conditional sums.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,8 @@ from pyspark.sql import functions as F
 from halfstar.analysis.preparation import expand_genres, usable, with_movie_age
 from halfstar.functions.features import GENRE_WEIGHT
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.models.effects import (
-    FINAL_LAMBDA,
-    TERM_KEYS,
-    TERMS,
-    EffectsModel,
-    join_terms,
-    term_lookup,
-)
-from halfstar.operators.lookup import FactTable, Lookup, join_lookups, measured_lookup
+from halfstar.models.effects import FINAL_LAMBDA, TERMS, EffectsModel, join_terms, term_lookup
+from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
 from halfstar.sources.scratch import checkpoint
 
 # One lambda per term, in fitting order. A shorter tuple is a model that stops early, and an
@@ -38,6 +32,16 @@ Penalties = tuple[float, ...]
 
 MOVIE_FEATURES = ("release_year", "genre_list")
 
+_GENRE_CODE = "xxhash64(array_size(genre_list), genre_list) AS _genre_code"
+
+
+class _Sums(NamedTuple):
+    """SQL for the rows of one subset, for their weight, and for the values to add up."""
+
+    condition: str
+    weight: str
+    values: Sequence[str]
+
 
 def uniform(lam: float, through: str = "genre") -> Penalties:
     """The same lambda for every term up to and including `through`."""
@@ -63,6 +67,7 @@ class ModelFamily:
             columns themselves, or if they have none and each counts once.
         penalties: The lambdas of each model.
         subsets: SQL conditions on `ratings`, each selecting one training set.
+        subset_key: The one column that the conditions read, if they read any.
     """
 
     def __init__(
@@ -71,11 +76,13 @@ class ModelFamily:
         catalogue: DataFrame | None,
         penalties: Sequence[Penalties],
         subsets: Sequence[str] = ("true",),
+        subset_key: str | None = None,
     ):
         if not all(lam >= 0 for model in penalties for lam in model):
             raise ValueError("A lambda must not be negative")
         self.penalties = list(penalties)
         self._subsets = list(subsets)
+        self._subset_keys = [subset_key] if subset_key else []
         has_genres = catalogue is not None or "genre_list" in ratings.columns
         self._weight = GENRE_WEIGHT if has_genres else "1"
         self._terms = TERMS[: max(map(len, penalties))]
@@ -99,25 +106,29 @@ class ModelFamily:
         """SQL for the number of training rows with the row's key; null if there are none."""
         return f"get({term}_rows, {subset})"
 
-    def model(self, lam: float) -> EffectsModel:
-        """The member fitted on the first subset with `lam` for every term."""
+    def model(self, lam: float, subset: int = 0) -> EffectsModel:
+        """The member fitted on a subset with `lam` for every term."""
         tables = {
             term: table.select(
                 *(name for name in MOVIE_FEATURES if name in table.rows.columns),
-                f"{self._effect(term, uniform(lam), 0)} AS {term}_effect",
-                f"{self.support(term)} AS {term}_rows",
+                f"{self._effect(term, uniform(lam), subset)} AS {term}_effect",
+                f"{self.support(term, subset)} AS {term}_rows",
             )
             for term, table in self._tables.items()
         }
-        return EffectsModel(self._means[0], lam, self._row_counts[0] or 0, tables)
+        return EffectsModel(self._means[subset], lam, self._row_counts[subset] or 0, tables)
 
     def _fit_movies(
         self, ratings: DataFrame, catalogue: DataFrame | None
     ) -> tuple[Lookup, list[float | None], list[int | None]]:
         """The movie table, and the mean and row count of each subset."""
         weight = self._weight if catalogue is None else "1"
-        rows = self._once_per_subset(ratings)
-        totals = self._term_table("movie", rows, weight, [f"{weight} * rating"])
+        # This pass depends on no earlier effect, so each rating is added once for all subsets.
+        parts = ratings.groupBy("movie_id", *self._subset_keys).agg(
+            F.expr(f"sum({weight}) AS n"), F.expr(f"sum({weight} * rating) AS total")
+        )
+        sums = [_Sums(condition, "n", ["total"]) for condition in self._subsets]
+        totals = _totals(parts, "movie", ["movie_id"], sums)
         if catalogue is not None:
             # All ratings of a movie weigh the same, so the catalogue is joined to their totals.
             totals = totals.join(catalogue, "movie_id", "full").selectExpr(
@@ -142,76 +153,76 @@ class ModelFamily:
 
     def _fit_later_terms(self, ratings: DataFrame, movies: Lookup) -> None:
         has_third_pass = "age" in self._terms
-        with FactTable(join_lookups(ratings, movies), sample_from=ratings) as facts:
-            # If that join needs a shuffle, one more by user serves both remaining passes.
+        # If the join needs a shuffle, a number stands in for each list of genre names until the end.
+        is_coded = not movies.is_small and "genre_list" in movies.rows.columns
+        weight = f"{self._weight} AS _weight"
+        if is_coded:
+            coded = movies.select("* EXCEPT (movie_id, genre_list)", weight, _GENRE_CODE)
+            rows = join_lookups(ratings, coded)
+        else:
+            rows = join_lookups(ratings, movies).selectExpr("*", weight)
+        with FactTable(rows, sample_from=ratings) as facts:
+            # One more shuffle, by user, then serves both remaining passes.
             cluster = has_third_pass and not movies.is_small
             users = self._fit_users(facts.clustered_by("user_id") if cluster else facts.rows)
             self._tables["user"] = users
             if not has_third_pass:
                 return
-            cells = self._age_genre_cells(facts.join(users))
+            rows = facts.join(users)
+            if is_coded:
+                lists = movies.rows.selectExpr(_GENRE_CODE, "genre_list").distinct()
+                rows = join_lookups(rows, lookup(lists, "_genre_code"))
+            cells = self._age_genre_cells(rows)
         self._tables["age"] = self._fit_ages(cells)
         if "genre" in self._terms:
             self._tables["genre"] = self._fit_genres(cells)
 
     def _fit_users(self, with_movies: DataFrame) -> Lookup:
-        rows = self._once_per_subset(with_movies)
-        residuals = [f"{self._weight} * {residual}" for residual in self._residuals("user")]
-        return term_lookup("user", self._term_table("user", rows, self._weight, residuals))
+        sums = self._residual_sums("user", weight="_weight")
+        return term_lookup("user", _totals(with_movies, "user", ["user_id"], sums))
 
     def _age_genre_cells(self, with_users: DataFrame) -> DataFrame:
-        """The rows, and the sums of what movie and user leave, per subset, age and genre."""
-        expanded = expand_genres(self._once_per_subset(with_movie_age(with_users)))
-        return checkpoint(_totals(expanded, ["movie_age", "genre"], "1", self._residuals("age")))
+        """The rows, and the sums of what movie and user leave, per age and genre."""
+        expanded = expand_genres(with_movie_age(with_users))
+        sums = self._residual_sums("age", weight="1")
+        return checkpoint(_totals(expanded, "cell", ["movie_age", "genre"], sums))
 
     def _fit_ages(self, cells: DataFrame) -> Lookup:
-        residuals = [f"sums[{i}]" for i in range(len(self._earlier_penalties("age")))]
-        return term_lookup("age", self._term_table("age", cells, "n", residuals))
+        return term_lookup("age", _totals(cells, "age", ["movie_age"], self._cell_sums("age")))
 
     def _fit_genres(self, cells: DataFrame) -> Lookup:
-        residuals = [
-            f"sums[{self._slot('age', earlier)}] - n * {self._effect('age', earlier, '_subset')}"
-            for earlier in self._earlier_penalties("genre")
-        ]
         rows = join_lookups(cells, self._tables["age"])
-        return term_lookup("genre", self._term_table("genre", rows, "n", residuals))
-
-    def _once_per_subset(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row with the index `_subset` of every subset that it belongs to.
-
-        This comes after the joins and right before an aggregation, so the copies are never stored.
-        """
-        if len(self._subsets) == 1:
-            return rows.where(self._subsets[0]).selectExpr("*", "0 AS _subset")
-        indexes = sql_array(f"if({where}, {i}, -1)" for i, where in enumerate(self._subsets))
-        return rows.selectExpr("*", f"explode({indexes}) AS _subset").where("_subset >= 0")
-
-    def _term_table(
-        self, term: str, rows: DataFrame, weight: str, residuals: Sequence[str]
-    ) -> DataFrame:
-        """Per key, the arrays `<term>_rows` by subset, and `<term>_sums` by subset and slot."""
-        key = TERM_KEYS[term]
-        totals = _totals(rows, [key], weight, residuals)
-        if len(self._subsets) == 1:
-            return totals.selectExpr(key, f"array(n) AS {term}_rows", f"sums AS {term}_sums")
-        by_subset = "map_from_entries(collect_list(struct(_subset, struct(n, sums))))"
-        in_order = f"transform(sequence(0, {len(self._subsets) - 1}), i -> by_subset[i])"
-        no_sums = f"array_repeat(double(NULL), {len(residuals)})"
-        all_sums = f"flatten(transform({in_order}, it -> coalesce(it.sums, {no_sums})))"
-        return (
-            totals.groupBy(key)
-            .agg(F.expr(f"{by_subset} AS by_subset"))
-            .selectExpr(key, f"{in_order}.n AS {term}_rows", f"{all_sums} AS {term}_sums")
-        )
+        return term_lookup("genre", _totals(rows, "genre", ["genre"], self._cell_sums("genre")))
+
+    def _residual_sums(self, term: str, weight: str) -> list[_Sums]:
+        """Per subset and slot, what the terms before `term` leave of a training row."""
+        models = self._earlier_penalties(term)
+        return [
+            _Sums(
+                condition,
+                weight,
+                [f"{weight} * (rating - {self.prediction(model, subset)})" for model in models],
+            )
+            for subset, condition in enumerate(self._subsets)
+        ]
+
+    def _cell_sums(self, term: str) -> list[_Sums]:
+        """Per subset and slot, what the terms before `term` leave of all rows of a cell."""
+
+        def residual(earlier: Penalties, subset: int) -> str:
+            total = f"cell_sums[{self._slot('age', earlier, subset)}]"
+            if term == "age":
+                return total
+            return f"{total} - cell_rows[{subset}] * {self._effect('age', earlier, subset)}"
 
-    def _residuals(self, term: str) -> list[str]:
-        """SQL for what the terms before `term` leave of a training row, one per slot."""
         models = self._earlier_penalties(term)
-        return [f"(rating - {self.prediction(earlier, '_subset')})" for earlier in models]
+        return [
+            _Sums("true", f"cell_rows[{subset}]", [residual(model, subset) for model in models])
+            for subset in range(len(self._subsets))
+        ]
 
     def _effect(self, term: str, penalties: Penalties, subset: int | str) -> str:
-        n_slots = len(self._earlier_penalties(term))
-        total = f"get({term}_sums, {subset} * {n_slots} + {self._slot(term, penalties)})"
+        total = f"get({term}_sums, {self._slot(term, penalties, subset)})"
         lam = sql_double(penalties[TERMS.index(term)])
         return f"({total} / ({self.support(term, subset)} + {lam}))"
 
@@ -220,12 +231,19 @@ class ModelFamily:
         depth = TERMS.index(term)
         return list(dict.fromkeys(model[:depth] for model in self.penalties if len(model) > depth))
 
-    def _slot(self, term: str, penalties: Penalties) -> int:
-        return self._earlier_penalties(term).index(penalties[: TERMS.index(term)])
+    def _slot(self, term: str, penalties: Penalties, subset: int | str) -> str:
+        """SQL for the place of a model and subset in a term's sums."""
+        choices = self._earlier_penalties(term)
+        return f"{subset} * {len(choices)} + {choices.index(penalties[: TERMS.index(term)])}"
 
 
-def _totals(rows: DataFrame, keys: list[str], weight: str, values: Sequence[str]) -> DataFrame:
-    """Per key and subset, the sum `n` of the weights and the array `sums` of the values' sums."""
-    sums = sql_array(f"sum({value})" for value in values)
-    by_key = rows.groupBy(*keys, "_subset")
-    return by_key.agg(F.expr(f"sum({weight}) AS n"), F.expr(f"{sums} AS sums"))
+def _totals(rows: DataFrame, name: str, keys: list[str], subsets: Sequence[_Sums]) -> DataFrame:
+    """Per key, the arrays `<name>_rows` by subset and `<name>_sums` by subset and value.
+
+    Both are null for a subset that has no row with the key.
+    """
+    weights = (f"sum(if({part.condition}, {part.weight}, NULL))" for part in subsets)
+    sums = (f"sum(if({part.condition}, {value}, NULL))" for part in subsets for value in part.values)
+    return rows.groupBy(*keys).agg(
+        F.expr(f"{sql_array(weights)} AS {name}_rows"), F.expr(f"{sql_array(sums)} AS {name}_sums")
+    )

@@ -13,10 +13,16 @@ from halfstar.models.fitting import ModelFamily, Penalties, uniform
 from halfstar.operators.ordering import ascending, first_rows
 
 LAMBDA_GRID = tuple(10 + 0.25 * step for step in range(21))
-GRID_MODELS = tuple(uniform(lam) for lam in LAMBDA_GRID)
 PER_EFFECT_GRID = tuple(1.5 * step for step in range(21))
 
 
+def grid_models(grid: Sequence[float] = LAMBDA_GRID) -> list[Penalties]:
+    """The four-effect model of each distinct lambda."""
+    if not grid:
+        raise ValueError("A grid needs at least one lambda")
+    return [uniform(float(lam)) for lam in sorted(set(grid))]
+
+
 def score_models(
     family: ModelFamily, ratings: DataFrame, models: Sequence[Penalties], subset: int | str = 0
 ) -> DataFrame:
@@ -33,15 +39,17 @@ def score_models(
     return family.attach(ratings).selectExpr(f"{scores} AS scores").selectExpr("inline(scores)")
 
 
-def lambda_curve(family: ModelFamily, ratings: DataFrame, subset: int | str = 0) -> DataFrame:
-    """`lam`, `n_rows`, `n_scored`, `rmse` and `is_best` for a family that has `GRID_MODELS`.
+def lambda_curve(
+    family: ModelFamily, ratings: DataFrame, grid: Sequence[float], subset: int | str = 0
+) -> DataFrame:
+    """`lam`, `n_rows`, `n_scored`, `rmse` and `is_best` for a family that has the `grid_models`.
 
     Of lambdas with equal error the smaller is best; without any prediction none is.
     """
-    curve = score_models(family, ratings, GRID_MODELS, subset).selectExpr(
+    curve = score_models(family, ratings, grid_models(grid), subset).selectExpr(
         "penalties[0] AS lam", "n_rows", "n_scored", "rmse"
     )
-    ranked = first_rows(curve, ascending("rmse", "lam"), len(GRID_MODELS))
+    ranked = first_rows(curve, ascending("rmse", "lam"), len(grid))
     return ranked.selectExpr(*curve.columns, "position = 1 AND rmse IS NOT NULL AS is_best")
 
 

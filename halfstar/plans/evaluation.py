@@ -14,7 +14,13 @@ from halfstar.models.effects import FINAL_LAMBDA, TARGET_RMSE, TERMS, EffectsMod
 from halfstar.models.fitting import ModelFamily, fit_model, uniform
 from halfstar.operators.bootstrap import bootstrap_rmse
 from halfstar.operators.sampling import with_tickets
-from halfstar.plans.inputs import DEFAULT_SEED, fit_history, read_catalogue, read_training
+from halfstar.plans.inputs import (
+    DEFAULT_SEED,
+    fit_history,
+    read_catalogue,
+    read_sets,
+    read_training,
+)
 from halfstar.sources.tables import read_subsets, read_table, stack
 
 
@@ -43,9 +49,16 @@ def model_step_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_gains(family, read_table(spark, data_dir, "test_ratings"))
 
 
-def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_final_model(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = FINAL_LAMBDA,
+    train: str = "ratings",
+    validation: str = "validation_ratings",
+) -> DataFrame:
     """Score the final model on the validation set and check it against the target."""
-    scored = fit_history(spark, data_dir).predict(read_table(spark, data_dir, "validation_ratings"))
+    (training, validating), catalogue = read_sets(spark, data_dir, train, validation)
+    scored = fit_model(training, catalogue, lam).predict(validating)
     meets_target = f"coalesce(rmse < {sql_double(TARGET_RMSE)}, false) AS meets_target"
     return scored.agg(*score_columns()).selectExpr("*", meets_target)
 
@@ -80,6 +93,7 @@ def refit_on_development(spark: SparkSession, data_dir: str) -> DataFrame:
         read_catalogue(spark, data_dir),
         [final],
         list(training_sets.values()),
+        subset_key="subset",
     )
     predictions = {name: family.prediction(final, i) for i, name in enumerate(training_sets)}
     validation = family.attach(read_table(spark, data_dir, "validation_ratings"))
@@ -118,7 +132,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each review year from the ratings of all earlier years.
 
-    The models of all years are fitted side by side, so no rating is copied for each later year.
+    The models of all years are fitted in the same three passes, each with its own sums.
     """
     ratings, catalogue = read_training(spark, data_dir)
     dated = ratings.where("rated_at IS NOT NULL").withColumn("review_year", review_year())
@@ -127,7 +141,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "review_year int, n_rows bigint, n_scored bigint, rmse double"
         return local_table(spark, [], schema)
     final = uniform(FINAL_LAMBDA)
-    family = ModelFamily(dated, catalogue, [final], [f"review_year < {year}" for year in years])
+    earlier = [f"review_year < {year}" for year in years]
+    family = ModelFamily(dated, catalogue, [final], earlier, subset_key="review_year")
     fit = f"int(array_position({sql_array(map(str, years))}, review_year)) - 1 AS fit"
     held_out = family.attach(dated.where(f"review_year >= {years[0]}").selectExpr("*", fit))
     return held_out.groupBy("review_year").agg(*score_columns(family.prediction(final, "fit")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.analysis.preparation import usable
+from halfstar.analysis.preparation import usable, with_movie_age
 from halfstar.analysis.statistics import (
     age_curves,
     genre_overview,
@@ -15,7 +15,7 @@ from halfstar.analysis.statistics import (
 from halfstar.operators.counting import with_share
 from halfstar.operators.histogram import log_histogram
 from halfstar.operators.smoothing import loess
-from halfstar.plans.inputs import read_featured, read_training
+from halfstar.plans.inputs import read_featured, read_training, read_weighted
 from halfstar.sources.tables import read_subsets, read_table
 
 MIN_AGES_PER_GENRE = 10
@@ -29,12 +29,13 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean rating and the activity of each user."""
-    return group_stats(read_featured(spark, data_dir), "user_id")
+    return group_stats(read_weighted(spark, data_dir), "user_id", weight="n_genres")
 
 
 def age_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean rating and the number of reviews for each movie age at review time."""
-    return group_stats(read_featured(spark, data_dir), "movie_age").drop("n_ratings")
+    rows = with_movie_age(read_weighted(spark, data_dir, "release_year"))
+    return group_stats(rows, "movie_age", weight="n_genres").drop("n_ratings")
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

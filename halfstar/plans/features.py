@@ -8,7 +8,7 @@ from halfstar.analysis.preparation import (
     early_ratings,
     expand_genres,
     join_movies,
-    require_none,
+    refusing,
     with_movie_age,
     with_movie_features,
 )
@@ -35,12 +35,10 @@ def prepare_features(spark: SparkSession, data_dir: str, output: str | None = No
 
     def prepared(table: str) -> DataFrame:
         rows = with_movie_age(join_lookups(read_table(spark, data_dir, table), features))
-        return expand_genres(rows).select(*PREPARED_COLUMNS)
+        return expand_genres(refusing(rows, "movie_age < 0")).select(*PREPARED_COLUMNS)
 
     sets = {subset: prepared(table) for subset, table in SUBSET_TABLES.items()}
-    stored = stack(Store.at(spark, output).write_all(sets))
-    require_none(stored, "movie_age < 0")
-    return stored.select("subset", *PREPARED_COLUMNS)
+    return stack(Store.at(spark, output).write_all(sets)).select("subset", *PREPARED_COLUMNS)
 
 
 def age_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.analysis.preparation import catalogue_of, join_movies, usable, with_movie_age
+from halfstar.analysis.preparation import (
+    catalogue_of,
+    join_movies,
+    usable,
+    with_movie_age,
+    with_movie_features,
+)
+from halfstar.functions.features import GENRE_WEIGHT
 from halfstar.models.effects import FINAL_LAMBDA, EffectsModel
 from halfstar.models.fitting import fit_model
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_ratings, read_table
 
 DEFAULT_SEED = 1
 
@@ -20,11 +27,38 @@ def read_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return usable(read_table(spark, data_dir, "ratings")), read_catalogue(spark, data_dir)
 
 
+def read_sets(
+    spark: SparkSession, data_dir: str, *tables: str
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Rating tables as `read_ratings` finds them, and the catalogue that models of them need.
+
+    A stored set has its own titles and genres, which need not be those of the folder's movies. If
+    there is one among the tables, all rows get their features and there is no catalogue.
+    """
+    sets = [read_ratings(spark, data_dir, table) for table in tables]
+    if not any("genres" in rows.columns for rows in sets):
+        return sets, read_catalogue(spark, data_dir)
+
+    def featured(rows: DataFrame) -> DataFrame:
+        if "genres" in rows.columns:
+            return with_movie_features(rows).drop("title", "genres")
+        return join_movies(rows, read_catalogue(spark, data_dir))
+
+    return list(map(featured, sets)), None
+
+
 def read_featured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ratings of the history with their years, age and genre list."""
     return with_movie_age(join_movies(*read_training(spark, data_dir)))
 
 
+def read_weighted(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
+    """The usable ratings of the history with `n_genres` and just the named movie features."""
+    ratings, catalogue = read_training(spark, data_dir)
+    weights = catalogue.selectExpr("movie_id", f"{GENRE_WEIGHT} AS n_genres", *features)
+    return join_movies(ratings, weights)
+
+
 def fit_history(
     spark: SparkSession, data_dir: str, lam: float = FINAL_LAMBDA, through: str = "genre"
 ) -> EffectsModel:

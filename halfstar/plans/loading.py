@@ -19,7 +19,7 @@ from halfstar.sources.text import (
 def load_ratings_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ratings file as the typed table `ratings`, and unreadable lines in `quarantine`."""
     store = Store.at(spark, output)
-    lines = read_lines(spark, restore_text_files(store, data_dir, "rating_lines"))
+    lines = read_lines(spark, restore_text_files(spark, data_dir, "rating_lines"))
     tables = {"ratings": parse_ratings(lines), "quarantine": rejected_lines(lines)}
     return store.write_all(tables)["ratings"]
 
@@ -27,14 +27,13 @@ def load_ratings_file(spark: SparkSession, data_dir: str, output: str | None = N
 def load_movies_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the movies file as the typed table `movies`, one row per line."""
     store = Store.at(spark, output)
-    lines = read_lines(spark, restore_text_files(store, data_dir, "movie_lines"))
+    lines = read_lines(spark, restore_text_files(spark, data_dir, "movie_lines"))
     return store.write("movies", parse_movies(lines))
 
 
 def build_rating_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ratings of the text files with their title and genres as `rating_table`."""
-    store = Store.at(spark, output)
-    return load_rating_table(store, *restore_both_files(store, data_dir))
+    return load_rating_table(Store.at(spark, output), *restore_both_files(spark, data_dir))
 
 
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +59,14 @@ def repeated_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rating_table(store: Store, ratings_path: str, movies_path: str) -> DataFrame:
     """Join two text files into `rating_table`, and put unreadable rating lines in `quarantine`.
 
-    A rating appears once for each line of its movie, and once if the movie has no line.
+    A rating appears once for each line of its movie, and once if the movie has no line. The parsed
+    movie lines are stored as `movies`.
     """
     lines = read_lines(store.spark, ratings_path)
     movies = parse_movies(read_lines(store.spark, movies_path))
     tables = {
         "rating_table": join_movies(parse_ratings(lines), movies),
         "quarantine": rejected_lines(lines),
+        "movies": movies,
     }
     return store.write_all(tables)["rating_table"]

@@ -3,46 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.analysis.current_ratings import PAIR, merge_ratings
-from halfstar.models.effects import MODEL_TABLE
-from halfstar.models.fitting import fit_model
-from halfstar.plans.inputs import read_training
-from halfstar.session import concurrently
+from halfstar.analysis.current_ratings import PAIR, current_ratings, merge_ratings
+from halfstar.models.effects import FINAL_LAMBDA, MODEL_TABLE
+from halfstar.models.fitting import ModelFamily, uniform
+from halfstar.plans.inputs import read_catalogue
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table, stack
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into the stored `current_ratings` and say what became of each pair.
+    """Upsert history and feed into the stored `current_ratings` and say what became of each pair.
 
-    The first run in a folder starts the table from the history.
+    The outcome compares the stored rating with the history's, so a second run reports the same.
     """
     table = KeyedTable(Store.at(spark, output), "current_ratings", PAIR)
-    if not table.exists():
-        merge_ratings(table, read_table(spark, data_dir, "ratings"))
-    changes = merge_ratings(table, read_table(spark, data_dir, "rating_feed"))
-    merged = table.read().join(changes.select(*PAIR, "outcome"), list(PAIR), "left")
-    return merged.fillna({"outcome": "kept"})
-
-
-def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    history = read_table(spark, data_dir, "ratings")
+    merge_ratings(table, history)
+    merge_ratings(table, read_table(spark, data_dir, "rating_feed"))
+    before = current_ratings(history).selectExpr(*PAIR, "struct(rating, rated_at) AS before")
+    outcome = """CASE WHEN before IS NULL THEN 'inserted'
+        WHEN before = struct(rating, rated_at) THEN 'kept' ELSE 'updated' END AS outcome"""
+    return table.read().join(before, list(PAIR), "left").selectExpr(*RATING_COLUMNS, outcome)
+
+
+def refresh_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = FINAL_LAMBDA
+) -> DataFrame:
     """Replace the stored `model` by one fitted on history and feed, and show how effects moved.
 
-    The first run in a folder starts from the model of the history. New ratings move the mean and
-    with it every effect, so the refresh is a complete fit.
+    New ratings move the mean and with it every effect, so the refresh is a complete fit. The
+    history's own model comes from the same passes. A folder without a model starts from it, and the
+    old effects are always its effects, so a second run reports the same.
     """
     store = Store.at(spark, output)
-    history, catalogue = read_training(spark, data_dir)
-    combined = history.union(read_table(spark, data_dir, "rating_feed").select(*RATING_COLUMNS))
-
-    def stored_model() -> DataFrame:
-        if not store.has(MODEL_TABLE):
-            fit_model(history, catalogue).save(store)
-        return store.read(MODEL_TABLE).alias("old")
-
-    old, refit = concurrently(spark, stored_model, lambda: fit_model(combined, catalogue))
-    new = refit.save(store).alias("new")
+    tables = ("ratings", "rating_feed")
+    rows = stack({name: read_table(spark, data_dir, name)[RATING_COLUMNS] for name in tables})
+    subsets = ["subset = 'ratings'", "true"]
+    family = ModelFamily(rows, read_catalogue(spark, data_dir), [uniform(lam)], subsets, "subset")
+    history, refreshed = family.model(lam, subset=0), family.model(lam, subset=1)
+    if not store.has(MODEL_TABLE):
+        history.save(store)
+    old, new = history.coefficients().alias("old"), refreshed.save(store).alias("new")
     same_key = F.expr("new.term = old.term AND new.level <=> old.level")
     return new.join(old, same_key, "left").selectExpr(
         "new.term", "new.level", "old.effect AS old_effect", "new.effect AS new_effect"

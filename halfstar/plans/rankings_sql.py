@@ -1,6 +1,6 @@
 """The results of the ranking jobs in plain DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import copies, expanded, final_scores, fit, per_label, scored
+from halfstar.plans.inputs_sql import USABLE, copies, expanded, final_scores, fit, per_label, scored
 
 _RATED_MOVIES = f"""
     WITH rated AS (
@@ -48,3 +48,30 @@ RECOMMEND_UNSEEN_MOVIES = f"""
            movie_id, score
     FROM candidates ANTI JOIN training USING (user_id, movie_id)
     QUALIFY position <= 10"""
+
+RECOMMENDATION_QUALITY = f"""
+    WITH {fit()},
+    history AS (FROM ratings WHERE {USABLE}),
+    relevant AS (
+        SELECT user_id, movie_id, 1 AS hit FROM test_ratings WHERE rating BETWEEN 4 AND 5
+        EXCEPT SELECT user_id, movie_id, 1 FROM history),
+    users AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY ALL),
+    merits AS (
+        SELECT 'popular' AS ranker, movie_id, count(*) AS merit FROM history GROUP BY ALL
+        UNION ALL SELECT 'effect', movie_key, round(movie_effect, 9) FROM movie_effects),
+    lists AS (
+        SELECT *, row_number() OVER (PARTITION BY ranker, user_id ORDER BY merit DESC, movie_id)
+                      AS position
+        FROM (FROM users, merits) ANTI JOIN history USING (user_id, movie_id)
+        QUALIFY position <= 10),
+    rankers AS (SELECT unnest(['popular', 'effect']) AS ranker),
+    per_user AS (
+        SELECT ranker, user_id, n_relevant, count(hit) AS hits,
+               coalesce(sum(hit / log2(position + 1)), 0) AS gain,
+               list_sum([1 / log2(n + 2) FOR n IN range(least(n_relevant, 10))]) AS ideal
+        FROM (FROM rankers, users) LEFT JOIN lists USING (ranker, user_id, n_relevant)
+        LEFT JOIN relevant USING (user_id, movie_id) GROUP BY ranker, user_id, n_relevant)
+    SELECT ranker, count(user_id) AS n_users, avg(hits / 10) AS precision_at_10,
+           avg(hits / n_relevant) AS recall_at_10, avg(gain / ideal) AS ndcg_at_10,
+           (SELECT count(DISTINCT movie_id) FROM lists WHERE ranker = rankers.ranker) AS n_movies
+    FROM rankers LEFT JOIN per_user USING (ranker) GROUP BY ranker"""

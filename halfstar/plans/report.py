@@ -25,32 +25,45 @@ from halfstar.operators.histogram import log_histogram
 from halfstar.operators.profiling import profile, summarise
 from halfstar.plans.features import PREPARED_COLUMNS
 from halfstar.plans.inputs import DEFAULT_SEED
-from halfstar.plans.study import run_study
+from halfstar.plans.study import DEFAULT_DESIGN, StudyDesign, rating_study_end_to_end, run_study
 from halfstar.session import concurrently
 from halfstar.sources.scratch import checkpoint
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
-from halfstar.sources.text import restore_both_files
 
 
 def study_report_data(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    design: StudyDesign = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Write the report's tables and chart series for the archived text files, and list them."""
     store = Store.at(spark, output)
-    return write_report(spark, *restore_both_files(store, data_dir), store.folder, seed)
+    rating_study_end_to_end(spark, data_dir, store.folder, seed, design)
+    return _write_exhibits(store)
 
 
 def write_report(
-    spark: SparkSession, ratings_path: str, movies_path: str, output: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    design: StudyDesign = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Run or resume the study in `output`, and write its exhibits to the subfolder `report`.
 
     All exhibits come from the study's stored split. Returns each `exhibit` with its `n_rows`.
     """
-    run_study(spark, ratings_path, movies_path, output, seed)
-    report = Store(spark, f"{output}/report")
-    exhibits = _exhibits(Store(spark, output))
+    run_study(spark, ratings_path, movies_path, output, seed, design)
+    return _write_exhibits(Store(spark, output))
+
+
+def _write_exhibits(study: Store) -> DataFrame:
+    spark, exhibits = study.spark, _exhibits(study)
+    report = Store(spark, f"{study.folder}/report")
     stored = concurrently(spark, *(partial(report.ensure, *entry) for entry in exhibits.items()))
     bare_rows = {name: table.select() for name, table in zip(exhibits, stored, strict=True)}
     return count_by_label(stack(bare_rows, "exhibit"), "exhibit", list(exhibits), n_rows="count(*)")

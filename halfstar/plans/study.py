@@ -1,30 +1,27 @@
 """The whole study: from two text files to a validated model."""
 
 import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.analysis.preparation import (
-    audit_ages,
-    require_none,
-    usable,
-    with_movie_age,
-    with_movie_features,
-)
-from halfstar.analysis.splits import TEST_FRACTION, VALIDATION_FRACTION, hold_out
+from halfstar.analysis.movie_texts import MovieTexts
+from halfstar.analysis.preparation import audit_ages, require_none, usable, with_movie_age
+from halfstar.analysis.splits import TEST_FRACTION, VALIDATION_FRACTION, hold_out_titled
 from halfstar.functions.literals import local_table
 from halfstar.functions.metrics import score_columns
 from halfstar.models.comparison import LADDER, compare_models
 from halfstar.models.effects import FINAL_LAMBDA, MODEL_TABLE
-from halfstar.models.fitting import ModelFamily
-from halfstar.models.tuning import GRID_MODELS, best_point, lambda_curve
+from halfstar.models.fitting import MOVIE_FEATURES, ModelFamily, uniform
+from halfstar.models.tuning import LAMBDA_GRID, best_point, grid_models, lambda_curve
 from halfstar.plans.inputs import DEFAULT_SEED
 from halfstar.plans.loading import load_rating_table
 from halfstar.session import concurrently
 from halfstar.sources.store import Store
-from halfstar.sources.tables import stack
-from halfstar.sources.text import restore_both_files
+from halfstar.sources.tables import fingerprint_files, stack
+from halfstar.sources.text import LINE_TABLES, restore_both_files
 
 log = logging.getLogger(__name__)
 
@@ -32,66 +29,109 @@ SETS = ("train", "test", "validation")
 RESULT_COLUMNS = ("step", "method", "subset", "lam", "n_scored", "rmse")
 
 
+class StudyDesign(NamedTuple):
+    """The shares that are held out, the final model's lambda, and the lambdas that are swept."""
+
+    validation_fraction: float = VALIDATION_FRACTION
+    test_fraction: float = TEST_FRACTION
+    lam: float = FINAL_LAMBDA
+    grid: Sequence[float] = LAMBDA_GRID
+
+
+DEFAULT_DESIGN = StudyDesign()
+
+
 def rating_study_end_to_end(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    design: StudyDesign = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Run the whole study on the archived text files and return its table of results."""
     store = Store.at(spark, output)
-    return run_study(spark, *restore_both_files(store, data_dir), store.folder, seed)
+    _claim_folder(store, [f"{data_dir}/{name}.parquet" for name in LINE_TABLES], seed, design)
+    return _study(store, lambda: restore_both_files(spark, data_dir), seed, design)
 
 
 def run_study(
-    spark: SparkSession, ratings_path: str, movies_path: str, output: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    design: StudyDesign = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Load, split, audit, compare models, tune and validate, storing each step in `output`.
 
     Returns `results`: the test error of seven models, then the last one's validation error. A
-    second run on the same folder skips the steps that are complete and gives the same tables.
+    second run on the same folder skips the steps that are complete and gives the same tables. It is
+    refused if the files or the settings have changed.
     """
     store = Store(spark, output)
-    _claim_folder(store, (ratings_path, movies_path, seed))
-    if not store.has("rating_table", "quarantine"):
-        load_rating_table(store, ratings_path, movies_path)
+    _claim_folder(store, [ratings_path, movies_path], seed, design)
+    return _study(store, lambda: [ratings_path, movies_path], seed, design)
+
+
+def _claim_folder(store: Store, sources: list[str], seed: int, design: StudyDesign) -> None:
+    """Refuse to resume a study that was started with other files, seed or design."""
+    settings = (sources, fingerprint_files(store.spark, sources), seed, *design[:-1], [*design.grid])
+    schema = """sources array<string>, fingerprint bigint, seed bigint,
+        validation_fraction double, test_fraction double, lam double, grid array<double>"""
+    if not store.has("settings"):
+        store.write("settings", local_table(store.spark, [settings], schema))
+    elif (stored := store.read("settings").first()) != settings:
+        changed = [name for name, new in zip(stored.asDict(), settings) if stored[name] != new]
+        raise ValueError(f"{store.folder} holds a study that differs in {', '.join(changed)}")
+
+
+def _study(
+    store: Store, text_files: Callable[[], list[str]], seed: int, design: StudyDesign
+) -> DataFrame:
+    if not store.has("rating_table", "quarantine", "movies"):
+        load_rating_table(store, *text_files())
+    texts = MovieTexts(store.read("movies"), seed)
     if not store.has("development", "validation"):
-        split = hold_out(usable(store.read("rating_table")), VALIDATION_FRACTION, seed)
+        ratings = usable(store.read("rating_table"))
+        split = hold_out_titled(ratings, texts, design.validation_fraction, seed)
         store.write_all({"development": split.undrawn.union(split.cold), "validation": split.warm})
     if not store.has("train", "test"):
-        split = hold_out(store.read("development"), TEST_FRACTION, seed + 1)
+        split = hold_out_titled(store.read("development"), texts, design.test_fraction, seed + 1)
         store.write_all({"train": split.undrawn, "test": split.warm})
-
-    # A movie may stand on several lines, so features belong to the rows and not to a catalogue.
-    sets = {name: with_movie_features(store.read(name)) for name in SETS}
-    audit = store.ensure("age_audit", lambda: audit_ages(with_movie_age(stack(sets)), SETS))
-    require_none(audit, "n_negative_after > 0")
     if not store.has("lambda_curve", MODEL_TABLE, "results"):
-        _fit_and_score(store, **sets)
+        sets = {name: texts.attach(texts.strip(store.read(name)), MOVIE_FEATURES) for name in SETS}
+        _fit_and_score(store, sets, design)
     best = best_point(store.read("lambda_curve"))
     log.info("The best lambda on the test set is %s, with an RMSE of %s", best.lam, best.rmse)
     return store.read("results")
 
 
-def _claim_folder(store: Store, settings: tuple[str, str, int]) -> None:
-    """Refuse to resume a study that was started with other files or another seed."""
-    schema = "ratings_path string, movies_path string, seed bigint"
-    stored = store.ensure("settings", lambda: local_table(store.spark, [settings], schema)).first()
-    if tuple(stored) != settings:
-        raise ValueError(f"{store.folder} holds a study with other settings: {stored.asDict()}")
+def _fit_and_score(store: Store, sets: dict[str, DataFrame], design: StudyDesign) -> None:
+    """Fit the compared and the swept models together. Validation rows are only ever scored."""
+
+    def check_ages() -> None:
+        audit = store.ensure("age_audit", lambda: audit_ages(with_movie_age(stack(sets)), SETS))
+        require_none(audit, "n_negative_after > 0")
 
+    ladder = LADDER | {"final model": uniform(design.lam)}
+    models = [*ladder.values(), *grid_models(design.grid)]
+    family, _ = concurrently(store.spark, lambda: ModelFamily(sets["train"], None, models), check_ages)
+    final = family.model(design.lam)
+
+    def write_results() -> None:
+        validated = final.predict(sets["validation"]).agg(
+            F.lit(len(ladder) + 1).alias("step"),
+            F.lit("final model").alias("method"),
+            F.lit(float(final.lam)).alias("lam"),
+            *score_columns(),
+        )
+        compared = compare_models(family, sets["test"], ladder)
+        results = stack({"test": compared, "validation": validated.drop("n_rows")})
+        store.write("results", results.select(*RESULT_COLUMNS))
 
-def _fit_and_score(store: Store, train: DataFrame, test: DataFrame, validation: DataFrame) -> None:
-    """Fit the compared and the swept models together. Validation rows are only ever scored."""
-    family = ModelFamily(train, None, [*LADDER.values(), *GRID_MODELS])
-    final = family.model(FINAL_LAMBDA)
-    validated = final.predict(validation).agg(
-        F.lit(len(LADDER) + 1).alias("step"),
-        F.lit("final model").alias("method"),
-        F.lit(final.lam).alias("lam"),
-        *score_columns(),
-    )
-    results = stack({"test": compare_models(family, test), "validation": validated.drop("n_rows")})
     concurrently(
         store.spark,
-        lambda: store.write("lambda_curve", lambda_curve(family, test)),
+        lambda: store.write("lambda_curve", lambda_curve(family, sets["test"], design.grid)),
         lambda: final.save(store),
-        lambda: store.write("results", results.select(*RESULT_COLUMNS)),
+        write_results,
     )

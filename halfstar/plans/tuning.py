@@ -1,35 +1,53 @@
 """Choose how strongly the effects are shrunk."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import local_table, sql_double
 from halfstar.functions.metrics import score_columns
-from halfstar.models.effects import TERMS
+from halfstar.models.effects import TERMS, EffectsModel
 from halfstar.models.fitting import ModelFamily, fit_model
 from halfstar.models.tuning import (
-    GRID_MODELS,
+    LAMBDA_GRID,
     best_point,
+    grid_models,
     lambda_curve,
     search_continuous,
     search_per_effect,
 )
 from halfstar.operators.sampling import assign_folds
-from halfstar.plans.inputs import DEFAULT_SEED, read_training
+from halfstar.plans.inputs import DEFAULT_SEED, read_sets, read_training
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit all four effects for each of 21 lambdas and mark the lowest test error."""
-    family = ModelFamily(*read_training(spark, data_dir), GRID_MODELS)
-    return lambda_curve(family, read_table(spark, data_dir, "test_ratings")).drop("n_rows")
+def lambda_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = LAMBDA_GRID,
+    train: str = "ratings",
+    test: str = "test_ratings",
+) -> DataFrame:
+    """Refit all four effects for each lambda of a grid and mark the lowest test error."""
+    (training, testing), catalogue = read_sets(spark, data_dir, train, test)
+    family = ModelFamily(training, catalogue, grid_models(grid))
+    return lambda_curve(family, testing, grid).drop("n_rows")
 
 
-def tune_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_and_validate(
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = LAMBDA_GRID,
+    train: str = "ratings",
+    test: str = "test_ratings",
+    validation: str = "validation_ratings",
+) -> DataFrame:
     """Choose lambda on the test set, and only then score that model on the validation set."""
-    family = ModelFamily(*read_training(spark, data_dir), GRID_MODELS)
-    best = best_point(lambda_curve(family, read_table(spark, data_dir, "test_ratings")))
-    scored = family.model(best.lam).predict(read_table(spark, data_dir, "validation_ratings"))
+    (training, testing, validating), catalogue = read_sets(spark, data_dir, train, test, validation)
+    family = ModelFamily(training, catalogue, grid_models(grid))
+    best = best_point(lambda_curve(family, testing, grid))
+    scored = family.model(best.lam).predict(validating)
     return scored.agg(*score_columns()).selectExpr(
         f"{sql_double(best.lam)} AS lam",
         f"{sql_double(best.rmse)} AS test_rmse",
@@ -38,14 +56,40 @@ def tune_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[float] = LAMBDA_GRID,
+    train: str = "ratings",
+    test: str = "test_ratings",
+    validation: str = "validation_ratings",
+) -> DataFrame:
+    """Tune lambda, store the model with the best one, and validate the model as it was stored.
+
+    Every run writes a new `lambda_curve`, `model` and `validation_score`.
+    """
+    store = Store.at(spark, output)
+    (training, testing, validating), catalogue = read_sets(spark, data_dir, train, test, validation)
+    family = ModelFamily(training, catalogue, grid_models(grid))
+    best = best_point(store.write("lambda_curve", lambda_curve(family, testing, grid)))
+    coefficients = family.model(best.lam).save(store)
+    scored = EffectsModel.load(store, catalogue).predict(validating)
+    score = store.write("validation_score", scored.agg(*score_columns())).first()
+    return coefficients.drop("n_rows").selectExpr(
+        "*", f"{sql_double(best.lam)} AS lam", f"{sql_double(score.rmse)} AS validation_rmse"
+    )
+
+
 def cross_validate_lambda(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     seed: int = DEFAULT_SEED,
     n_folds: int = 5,
+    grid: Sequence[float] = LAMBDA_GRID,
 ) -> DataFrame:
-    """Score the 21 lambdas by cross-validation, and store each rating's fold in `folds`.
+    """Score a grid of lambdas by cross-validation, and store each rating's fold in `folds`.
 
     The models of all folds and lambdas are fitted side by side. Every rating is then scored by
     the models that left out its fold.
@@ -53,8 +97,8 @@ def cross_validate_lambda(
     ratings, catalogue = read_training(spark, data_dir)
     folds = Store.at(spark, output).write("folds", assign_folds(ratings, n_folds, seed))
     others = [f"fold != {fold}" for fold in range(n_folds)]
-    family = ModelFamily(folds, catalogue, GRID_MODELS, others)
-    return lambda_curve(family, folds, subset="fold").drop("is_best")
+    family = ModelFamily(folds, catalogue, grid_models(grid), others, subset_key="fold")
+    return lambda_curve(family, folds, grid, subset="fold").drop("is_best")
 
 
 def continuous_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:

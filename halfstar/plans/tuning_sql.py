@@ -1,6 +1,6 @@
 """The results of the grid searches in plain DuckDB SQL."""
 
-from halfstar.plans.inputs_sql import RMSE, copies, expanded, fit, scored
+from halfstar.plans.inputs_sql import KEYS, RMSE, copies, expanded, fit, scored
 
 _GRID = f"{[quarters / 4 for quarters in range(40, 61)]}::DOUBLE[]"
 _FITS = fit(copies(expanded("ratings"), _GRID), ("model",) * 4)
@@ -24,3 +24,18 @@ TUNE_AND_VALIDATE = f"""
     SELECT lam, test.rmse AS test_rmse, validation.rmse AS validation_rmse, validation.n_scored
     FROM {_curve("test_ratings")} test JOIN {_curve("validation_ratings")} validation USING (lam)
     ORDER BY test_rmse, lam LIMIT 1"""
+
+_EFFECTS = "".join(
+    f"""
+        UNION ALL
+        SELECT '{term}', {term}_key::VARCHAR, {term}_effect, {term}_model FROM {term}_effects"""
+    for term in KEYS
+)
+
+RELEASE_TUNED_MODEL = f"""
+    WITH {_FITS},
+    best AS ({TUNE_AND_VALIDATE}),
+    effects AS (
+        SELECT 'mean' AS term, NULL::VARCHAR AS level, mu AS effect, lam
+        FROM best LEFT JOIN means ON model = lam {_EFFECTS})
+    SELECT effects.*, validation_rmse FROM effects JOIN best USING (lam)"""

@@ -13,8 +13,8 @@ class KeyedTable:
     """One row per key, stored as a snapshot and the change sets written since.
 
     An upsert writes only its own rows, and repeating it changes nothing. After `max_change_sets`
-    upserts the changes are folded into a new snapshot, which keeps reading cheap. Null is a key
-    like any other.
+    upserts that had rows, the changes are folded into a new snapshot, which keeps reading cheap.
+    Null is a key like any other.
     """
 
     store: Store
@@ -34,7 +34,9 @@ class KeyedTable:
         _, changes = self._latest()
         self.store.write(changes, rows)
         if len(self.store.versions(changes)) >= self.max_change_sets:
-            self.store.write(self.name, self.read())
+            filled = self.store.read_history(changes).select("version").distinct()
+            if filled.count() >= self.max_change_sets:
+                self.store.write(self.name, self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -1,10 +1,13 @@
 """The Parquet tables of a data folder. Each is a file or a folder called `<name>.parquet`."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.store import Store
+
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 LINE_TABLE_SCHEMA = "line_no bigint, line string"
@@ -30,6 +33,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_ratings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Ratings from a table of the data folder, or else from the path `table`.
+
+    That may be plain Parquet or a table that a job has stored, as in `out/split/train`. If it has
+    the columns title and genres, they are read too.
+    """
+    if table in SCHEMAS:
+        return read_table(spark, data_dir, table).select(*RATING_COLUMNS)
+    folder, _, name = table.rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    rows = store.read(name) if store.has(name) else spark.read.parquet(table)
+    return rows.select(*RATING_COLUMNS, *(["title", "genres"] if "genres" in rows.columns else []))
+
+
+def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the names, sizes and times of the files at `paths`. Their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("nvl(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream; files added to its folder later are picked up as well."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -1,14 +1,20 @@
 """Headerless `::`-delimited text files of ratings and movies."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.parsing import movie_fields, rating_fields, rejection_reason
 from halfstar.session import concurrently
-from halfstar.sources.store import Store
-from halfstar.sources.tables import MAX_BYTES_PER_BATCH, read_table
+from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.tables import MAX_BYTES_PER_BATCH, read_table, stream_table
 
 LINE_SCHEMA = "line string"
+LINE_TABLES = ("rating_lines", "movie_lines")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -38,24 +44,34 @@ def parse_movies(lines: DataFrame) -> DataFrame:
     return lines.select(*movie_fields())
 
 
-def restore_text_files(store: Store, data_dir: str, name: str) -> str:
-    """Turn a table of archived lines back into text files in `store` and return their folder.
-
-    Files that an earlier run has restored are used again, so a stream doesn't take them for new.
-    """
-    if not store.has(name):
-        # Text readers drop a byte order mark that opens a file, so there it is written twice.
-        opens_file = f"monotonically_increasing_id() % {2**33} = 0"
-        guard = f"if({opens_file} AND startswith(line, '{BYTE_ORDER_MARK}'), left(line, 1), '')"
-        lines = read_table(store.spark, data_dir, name).selectExpr(f"concat({guard}, line) AS line")
-        lines.write.text(store.next_path(name))
-    return store.current_path(name)
+def restore_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Turn a table of archived lines back into text files, afresh, and return their folder."""
+    folder = scratch_folder(spark, name)
+    opens_file = f"monotonically_increasing_id() % {2**33} = 0"
+    _keep_first_mark(read_table(spark, data_dir, name), opens_file).write.text(folder)
+    return folder
 
 
-def restore_both_files(store: Store, data_dir: str) -> list[str]:
+def restore_both_files(spark: SparkSession, data_dir: str) -> list[str]:
     """The folders of the restored ratings file and movies file."""
-    return concurrently(
-        store.spark,
-        lambda: restore_text_files(store, data_dir, "rating_lines"),
-        lambda: restore_text_files(store, data_dir, "movie_lines"),
-    )
+    steps = (partial(restore_text_files, spark, data_dir, name) for name in LINE_TABLES)
+    return concurrently(spark, *steps)
+
+
+def stream_archived_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The lines that are added to a table of archived lines, ready to be written as text."""
+
+    def mark_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            is_first = np.arange(batch.num_rows) + number == 0
+            yield batch.append_column("is_first", pa.array(is_first))
+
+    lines = stream_table(spark, data_dir, name).select("line")
+    marked = lines.mapInArrow(mark_first, f"{LINE_SCHEMA}, is_first boolean")
+    return _keep_first_mark(marked, "is_first")
+
+
+def _keep_first_mark(lines: DataFrame, opens_file: str) -> DataFrame:
+    """Text readers drop a byte order mark that opens a file, so there it is written twice."""
+    guard = f"if({opens_file} AND startswith(line, '{BYTE_ORDER_MARK}'), left(line, 1), '')"
+    return lines.selectExpr(f"concat({guard}, line) AS line")

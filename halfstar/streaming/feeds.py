@@ -17,18 +17,28 @@ from halfstar.sources.text import (
     parse_ratings,
     read_lines,
     rejected_lines,
-    restore_both_files,
+    restore_text_files,
+    stream_archived_lines,
     stream_lines,
 )
-from halfstar.streaming.sinks import append_stream, upsert_stream
+from halfstar.streaming.sinks import append_files, append_stream, upsert_stream
 
 
 def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Ingest the archived rating files as a stream, adding title and genres."""
+    """Ingest the archived rating lines as a stream of text files, adding title and genres.
+
+    Each line is written to `rating_files` exactly once, so a later run takes in just the new ones.
+    """
     store = Store.at(spark, output)
-    return ingest_rating_files(spark, *restore_both_files(store, data_dir), store.folder)
+    lines = stream_archived_lines(spark, data_dir, "rating_lines")
+    paths = concurrently(
+        spark,
+        lambda: append_files(lines, store, "rating_files", "text"),
+        lambda: restore_text_files(spark, data_dir, "movie_lines"),
+    )
+    return ingest_rating_files(spark, *paths, store.folder)
 
 
 def ingest_rating_files(

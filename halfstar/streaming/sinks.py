@@ -1,21 +1,38 @@
 """Run a stream until it has caught up, with results that a restart neither loses nor doubles."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.literals import local_table
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.store import Store
 
+# The streams accept rows however late, so their state grows and has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_start_lock = threading.Lock()
 
-def append_stream(rows: DataFrame, store: Store, name: str) -> DataFrame:
-    """Append a stream to a Parquet table and return the table.
+
+def append_files(rows: DataFrame, store: Store, name: str, file_format: str) -> str:
+    """Append a stream to a folder of files and return the folder.
 
     Spark's file sink logs the files of each finished batch, and readers ignore all others.
     """
     path = f"{store.folder}/{name}"
-    _catch_up(rows.writeStream.format("parquet").option("path", path), store, name)
-    return store.spark.read.schema(rows.schema).parquet(path)
+    _catch_up(rows.writeStream.format(file_format).option("path", path), store, name)
+    return path
+
+
+def append_stream(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Append a stream to a Parquet table and return the table."""
+    return store.spark.read.schema(rows.schema).parquet(append_files(rows, store, name, "parquet"))
 
 
 def upsert_stream(totals: DataFrame, table: KeyedTable) -> DataFrame:
@@ -31,8 +48,21 @@ def upsert_stream(totals: DataFrame, table: KeyedTable) -> DataFrame:
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
-    query = writer.trigger(availableNow=True).start()
+    query = _start(store.spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with those `STATE_SETTINGS` that the caller has left open. A query copies them."""
+    with _start_lock:
+        open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in open_settings:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)

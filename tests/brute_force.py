@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from halfstar.plans import inputs_sql
 from tests.checks import frame
 
 KEYS = ("movie_id", "user_id", "movie_age", "genre")
@@ -14,7 +13,7 @@ MISSING = "<missing>"
 
 def usable_rows(data_dir: str, table: str) -> pd.DataFrame:
     """The rows of a table whose rating lies on the scale."""
-    return frame(data_dir, f"FROM {table} WHERE {inputs_sql.USABLE}")
+    return frame(data_dir, f"FROM {table} WHERE rating BETWEEN 0.5 AND 5")
 
 
 def expanded_rows(data_dir: str, table: str) -> pd.DataFrame:
@@ -23,12 +22,13 @@ def expanded_rows(data_dir: str, table: str) -> pd.DataFrame:
 
 
 def expand(titled: pd.DataFrame) -> pd.DataFrame:
-    """One row per genre, with age and genre as text. The index still tells the ratings apart."""
+    """One row per genre, with year, age and genre as text. The index tells the ratings apart."""
     released = titled["title"].str.extract(r"\(([0-9]{4})\)")[0].astype(float)
     times = titled["rated_at"].astype(float)
     reviewed = times.fillna(0).to_numpy("int64").astype("M8[s]").astype("M8[Y]").astype(int) + 1970
     age = (reviewed - released).where(times.notna()).clip(lower=0).astype("Int64")
     return titled.assign(
+        review_year=np.where(times.notna(), reviewed.astype(str), MISSING),
         movie_age=age.astype("string").fillna(MISSING),
         genre=titled["genres"].fillna(MISSING).str.split("|"),
     ).explode("genre")
@@ -48,10 +48,11 @@ def predict(
     return prediction
 
 
-def score(train: pd.DataFrame, test: pd.DataFrame, lams: Sequence[float]) -> tuple[int, float]:
+def score(train: pd.DataFrame, test: pd.DataFrame, lams: Sequence[float]) -> tuple:
     """The number of predictions for `test` and their root mean squared error."""
     errors = test["rating"].to_numpy() - predict(train, test, lams)
-    return np.count_nonzero(~np.isnan(errors)), root_mean_square(errors)
+    n_scored = int(np.count_nonzero(~np.isnan(errors)))
+    return n_scored, root_mean_square(errors) if n_scored else None
 
 
 def root_mean_square(errors: Sequence[float]) -> float:

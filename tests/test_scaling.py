@@ -1,13 +1,19 @@
 """Plans stay balanced under hot keys, and results stay the same when nothing is broadcast."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.jobs import JOBS
 from halfstar.operators.lookup import BROADCAST_SETTING, FactTable, join_lookups, lookup
 from halfstar.operators.ordering import ascending, first_rows_per_group, number_rows
+from halfstar.operators.running import with_earlier_totals
 from halfstar.operators.sampling import with_tickets
+from halfstar.plans.inputs import fit_history
 from tests.checks import assert_matches_sql, partition_sizes, plain_sql
+from tests.datasets import awkward_tables, write_tables
 
 N_ROWS = 120_000
 
@@ -94,8 +100,32 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data, capsys):
         "stream_daily_rmse",
     ],
 )
-def test_results_are_the_same_without_broadcasts(spark, as_if_large, awkward_data, capsys, name):
-    result = JOBS[name](spark, awkward_data)
-    plan = plan_of(result, capsys)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert_matches_sql(result, plain_sql(JOBS[name]), awkward_data)
+def test_results_are_the_same_without_broadcasts(spark, as_if_large, awkward_data, planned, name):
+    assert_matches_sql(JOBS[name](spark, awkward_data), plain_sql(JOBS[name]), awkward_data)
+    assert len(planned) > 1
+    assert not any(re.search("CartesianProduct|NestedLoopJoin", plan) for plan in planned)
+
+
+def test_a_large_fit_samples_once_and_shuffles_no_genre_names(
+    spark, as_if_large, tmp_path, planned
+):
+    fit_history(spark, write_tables(tmp_path, awkward_tables()))
+    fit_history(spark, str(tmp_path), through="user")
+    samples = [re.search(r"keys=\[(\w+)", plan)[1] for plan in planned if "Sample " in plan]
+    assert samples.count("movie_id") == samples.count("user_id") == 1
+    cached = re.findall(r"InMemoryRelation \[.*", "\n".join(planned))
+    assert cached and not any("genre_list" in columns for columns in cached)
+
+
+def test_a_backtest_copies_no_rating_per_year(spark, awkward_data, planned):
+    JOBS["yearly_backtest"](spark, awkward_data).collect()
+    assert set(re.findall(r"Generate explode\((\w+)", "\n".join(planned))) == {"genre_list"}
+
+
+@pytest.mark.parametrize("time", ["id", "if(id % 3 = 0, id, 77)"], ids=["distinct", "hot"])
+def test_running_totals_of_one_key_use_many_tasks(spark, as_if_large, time):
+    rows = spark.range(N_ROWS, numPartitions=16).selectExpr(f"{time} AS time")
+    totals = with_earlier_totals(rows, "0", "time", n="1")
+    assert max(partition_sizes(totals)) < N_ROWS / 3
+    times, counts = np.transpose(sorted(totals.collect()))
+    assert np.array_equal(counts, np.searchsorted(times, times))

@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.functions.literals import local_table
 from halfstar.sources.keyed_table import KeyedTable
-from halfstar.sources.scratch import CHECKPOINT_SETTING, scratch_table, shared_folder
+from halfstar.sources.scratch import CHECKPOINT_SETTING, release, scratch_table, shared_folder
 
 
 def test_a_write_replaces_a_table_without_disturbing_its_readers(spark, store):
@@ -50,6 +50,23 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, store):
     assert store.versions("totals") == [1, 2]
 
 
+def test_empty_upserts_cause_no_new_snapshot(spark, store):
+    table = KeyedTable(store, "numbers", ("id",), max_change_sets=2)
+    for n_rows in (3, 0, 0, 4, 0):
+        table.upsert(spark.range(n_rows))
+    assert store.versions("numbers") == [1] and table.read().count() == 4
+
+
+def test_only_scratch_tables_can_be_released(spark, store):
+    table = scratch_table(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in table.inputFiles()]
+    assert all(file.exists() for file in files)
+    release(table)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(store.write("numbers", spark.range(3)))
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     files = scratch_table(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

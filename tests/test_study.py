@@ -1,5 +1,7 @@
 """The whole study and its report, checked from the tables that they store."""
 
+import re
+
 import pytest
 
 from halfstar.analysis.preparation import DataQualityError, require_none
@@ -11,6 +13,7 @@ from halfstar.plans.report import study_report_data
 from halfstar.sources.store import Store
 from tests import brute_force
 from tests.checks import assert_same_rows, query
+from tests.datasets import add_file, single_rating_tables, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +82,29 @@ def test_a_study_is_not_resumed_with_another_seed(spark, awkward_data, finished)
         study.rating_study_end_to_end(spark, awkward_data, finished.folder, seed=2)
 
 
+def test_a_study_is_not_resumed_with_other_data(spark, finished, tmp_path, output):
+    data_dir = write_tables(tmp_path / "data", single_rating_tables())
+    with pytest.raises(ValueError, match="sources"):
+        study.rating_study_end_to_end(spark, data_dir, finished.folder)
+    study.rating_study_end_to_end(spark, data_dir, output)
+    add_file(data_dir, "rating_lines", [(2, "2::1::3.0::0")])
+    for job in (study.rating_study_end_to_end, study_report_data):
+        with pytest.raises(ValueError, match="fingerprint"):
+            job(spark, data_dir, output)
+
+
+def test_a_study_follows_its_design_and_shuffles_no_text(spark, awkward_data, store, planned):
+    design = study.StudyDesign(validation_fraction=0.3, test_fraction=0.4, lam=5, grid=(1, 2))
+    results = study.rating_study_end_to_end(spark, awkward_data, store.folder, design=design)
+    assert [row.lam for row in sorted(results.collect())[-2:]] == [5, 5]
+    assert sorted(row.lam for row in store.read("lambda_curve").collect()) == [1, 2]
+    sizes = [store.read(name).count() for name in study.SETS]
+    assert [size / sum(sizes) for size in sizes] == pytest.approx([0.42, 0.28, 0.3], abs=0.03)
+    ticket_shuffles = [plan for plan in planned if "_copies" in plan]
+    assert len(ticket_shuffles) == 2
+    assert not any(re.search("Exchange .*(title|genres)", plan) for plan in ticket_shuffles)
+
+
 def test_a_broken_rule_stops_the_run(spark):
     with pytest.raises(DataQualityError, match="2 rows"):
         require_none(spark.range(-2, 3).toDF("movie_age"), "movie_age < 0")

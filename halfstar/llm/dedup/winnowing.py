@@ -3,7 +3,7 @@
 A run is long if it has `min_lines` lines or `min_words` words. A line is deleted exactly if it is
 part of a long run that also starts earlier: in a document with a smaller id, or further up in the
 same one. Lines are compared without their outer white space, by two 64-bit hashes. Blank lines are
-skipped when comparing, and go only from the inside of a deleted run.
+skipped when comparing, and go only from between two deleted lines.
 
 1. From each line on, the shortest long run is a window, and its smallest hash is a fingerprint.
    Equal long runs share a window, so they are certain to share a fingerprint.
@@ -56,7 +56,10 @@ def remove_repeated_runs(
 
 
 def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """`doc_id`, `fingerprint`, the lines `around` it that a match can reach, and its `center`."""
+    """`doc_id`, `fingerprint` and its `place` among the lines that are not blank.
+
+    `around` has the lines that a match can reach, with the fingerprint's own at `center`.
+    """
     lines = f"""filter(
         transform(
             transform(split(text, '\n'), line -> btrim(line, '{WHITE_SPACE}')),
@@ -81,6 +84,7 @@ def fingerprints(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         array_distinct(array_compact(transform(lines, (opening, start) -> {window_minimum}))),
         place -> named_struct(
             'fingerprint', lines[place].hash,
+            'place', place,
             'center', {reach},
             'around', transform(
                 slice(lines, place - {reach} + 1, {reach} + {min_lines}),
@@ -108,6 +112,8 @@ def _later_repeats(positions: DataFrame, min_lines: int, min_words: int) -> Data
             "doc_id",
             "fingerprint",
             "xxhash64(up, run.check) AS extension",
+            "place - up AS start",
+            "place + down + 1 AS stop",
             "run[0].number AS first",
             "element_at(run, -1).number AS last",
         )
@@ -116,14 +122,14 @@ def _later_repeats(positions: DataFrame, min_lines: int, min_words: int) -> Data
     classes = with_group_totals(
         scratch_table(extended), ["fingerprint", "extension"], ["doc_id"], earliest=("min", place)
     )
-    return classes.where(f"{place} > earliest").select("doc_id", "first", "last")
+    return classes.where(f"{place} > earliest").select("doc_id", "start", "stop", "first", "last")
 
 
 def _merge_runs(repeats: DataFrame) -> DataFrame:
     """Per document, the sorted array of the maximal runs that its repeats cover."""
-    in_order = Window.partitionBy("doc_id").orderBy("first", "last")
-    covered = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = repeats.withColumn("opens", F.col("first") > covered + 1).withColumn(
+    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = repeats.withColumn("opens", F.col("start") > covered).withColumn(
         "run", F.count_if("opens").over(in_order)
     )
     runs = numbered.groupBy("doc_id", "run").agg(

@@ -22,13 +22,16 @@ def without_repeated_runs(texts, min_lines=3, min_words=50):
     for doc_id in sorted(texts):
         lines = (texts[doc_id] or "").split("\n")
         filled = [(n, line.strip(WHITE_SPACE)) for n, line in enumerate(lines) if words(line)]
-        n_words, removed = [len(words(line)) for _, line in filled], set()
+        n_words, repeated = [len(words(line)) for _, line in filled], set()
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + 2 * min_lines, len(filled)) + 1):
                 run = tuple(line for _, line in filled[start:stop])
                 if run in seen and (len(run) >= min_lines or sum(n_words[start:stop]) >= min_words):
-                    removed.update(range(filled[start][0], filled[stop - 1][0] + 1))
+                    repeated.update(range(start, stop))
                 seen.add(run)
+        removed = {filled[n][0] for n in repeated}.union(
+            *(range(filled[n][0], filled[n + 1][0]) for n in repeated if n + 1 in repeated)
+        )
         results[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return results
 

@@ -17,6 +17,8 @@ SHORTLIST_SHARE = 0.05
 STEPS_PER_SHORTLIST = 16
 TERMS_PER_BLOCK = 64
 
+ROUNDING_SHARES = 5
+
 
 class Pattern(NamedTuple):
     """`repeats` sequences, each of which holds `copies[length]` pieces of each length."""
@@ -35,11 +37,24 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     capacity = len(histogram) - 1
     candidates = full_patterns(capacity)
     fitted = fit_repeats(candidates, np.append(histogram[:-1], 0))
+    # A piece over half the capacity needs a sequence anyway. Patterns without one may have taken the
+    # pieces that would fill it nearly, so they are also tried with fewer repeats.
+    has_long_piece = 2 * candidates[:, 0] > capacity
+    roundings = (
+        rounded(np.where(has_long_piece, fitted, share * fitted))
+        for share in np.linspace(1, 0, ROUNDING_SHARES)
+        for rounded in (np.rint, np.floor)
+    )
+    plans = (_complete(candidates, repeats, histogram) for repeats in roundings)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _complete(candidates: np.ndarray, wanted: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """Repeat each candidate as often as is wanted and possible, and pack the remaining pieces."""
     left, patterns = histogram.copy(), []
-    for chosen in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
+    for chosen in sorted(np.flatnonzero(wanted), key=lambda number: -wanted[number]):
         copies = Counter(length for length in candidates[chosen].tolist() if length)
-        available = min(left[length] // n for length, n in copies.items())
-        if repeats := int(min(round(fitted[chosen]), available)):
+        if repeats := int(min(wanted[chosen], *(left[size] // n for size, n in copies.items()))):
             patterns.append(Pattern(copies, repeats))
             for length, n in copies.items():
                 left[length] -= n * repeats

@@ -97,6 +97,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     longer = np.flatnonzero(lengths > 8)
     n_chunks = (lengths[longer] - 1) // 8
     span, skipped = np.repeat(longer, n_chunks), 8 * (places_of(n_chunks) + 1)
-    chunks = eight_bytes_at[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    n_bytes = np.minimum(lengths[span] - skipped, 8)
+    chunks = eight_bytes_at[starts[span] + skipped] & _LOW_BYTES[n_bytes]
     np.add.at(hashes, span, mix(chunks ^ mix(skipped)))
     return mix(hashes)

@@ -24,7 +24,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(F.expr("count(*) n"), F.expr("min(neighbour) least"))
+    totals = F.count("*").alias("n"), F.min("neighbour").alias("least")
+    nodes = _both_ways(links).groupBy("node").agg(*totals)
     return nodes.where("n > 1 AND least < node").count() == 0
 
 

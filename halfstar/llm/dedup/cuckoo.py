@@ -1,4 +1,4 @@
-"""A cuckoo filter: a compact set that allows deletion and errs only towards yes (Fan et al., 2014)."""
+"""A cuckoo filter (Fan et al., 2014): a compact set with deletion that errs only towards yes."""
 
 import random
 from array import array
@@ -42,7 +42,7 @@ class CuckooFilter:
         self._slots[self._find(fingerprint, row, self._other_row(row, fingerprint))] = EMPTY
 
     def resized(self, keys: Collection[int]) -> "CuckooFilter":
-        """A filter of at least twice the size. Fingerprints cannot be moved, so it needs the keys."""
+        """A filter of at least twice the size. Fingerprints cannot move, so it needs the keys."""
         larger = CuckooFilter(bytes(2 * len(self.to_bytes())))
         return larger if all(map(larger.add, keys)) else larger.resized(keys)
 

@@ -35,7 +35,7 @@ _LIST_SCHEMA = "doc_id bigint, list_id bigint, length bigint, leader bigint, wei
 
 
 class _HotShingles(NamedTuple):
-    """Sorted shingles whose lists are spread over all buckets, with a length and leader for each."""
+    """Sorted shingles whose lists are spread over all buckets, each with a length and a leader."""
 
     shingles: np.ndarray
     lengths: np.ndarray

@@ -111,7 +111,8 @@ class JaccardJoin:
         """Tiles for all pairs of each large group, but for those within its largest component."""
         members = self._members.where(f"group_load > {BLOCK_ENTRIES}")
         joined = members.join(stars, F.expr("doc_id = node"), "left")
-        labelled = scratch_table(joined.select(*members.columns, F.expr("nvl(parent, doc_id) label")))
+        label = "coalesce(parent, doc_id) AS label"
+        labelled = scratch_table(joined.selectExpr(*members.columns, label))
         loads = labelled.groupBy("leader", "label").agg(F.sum("load").alias("label_load"))
         both = labelled.unionByName(loads, allowMissingColumns=True)
         largest = ("max", "struct(label_load, label)")
@@ -132,7 +133,7 @@ class JaccardJoin:
 
 
 def _profiles(sizes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents that share enough to have a link, with their lists and their groups' leaders."""
+    """The documents that share enough to have a link, with their lists and groups' leaders."""
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), F.desc("list_id"))
     ordered = entries.join(sizes, "doc_id").withColumn("rest", F.sum("weight").over(longest_first))
     is_enough = f"rest * {threshold.denominator} >= n_shingles * {threshold.numerator}"

@@ -25,7 +25,7 @@ def with_group_totals(
         *(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    overall = {name: F.expr(f"{function}({name})").over(group) for name, (function, _) in totals.items()}
+    overall = {name: F.expr(f"{totals[name][0]}({name})").over(group) for name in totals}
     return salted.join(slices.withColumns(overall), [*keys, "_slice"]).drop("_slice")
 
 

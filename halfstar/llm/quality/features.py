@@ -45,8 +45,8 @@ def hashed_features(texts: pa.Array, n_features: int) -> Features:
     """A text's tokens, their shapes and its size class, hashed into `n_features` columns.
 
     Tokens are runs of letters and digits, in lower case, and runs of punctuation. A shape is a
-    token's length, the kinds of its outer characters, and whether it repeats the token before. Their
-    value is the root of their share of the text, so long and short texts weigh alike.
+    token's length, the kinds of its outer characters, and whether it repeats the token before.
+    Their value is the root of their share of the text, so long and short texts weigh alike.
     """
     data, offsets = Ragged.from_arrow(texts)
     kinds = translate(data, _KINDS)

@@ -44,7 +44,9 @@ RULES = (
     Rule("odd_words", "try_divide(n_odd_words, n_words)", "> 0.35", "< 0.15"),
     Rule("short_words", "try_divide(n_short_words, n_words)", "< 0.08", "> 0.15"),
     Rule("word_length", "try_divide(word_chars, n_words)", "NOT BETWEEN 2.5 AND 12", "< 9"),
-    Rule("sentences", "try_divide(n_sentence_ends, n_words)", "NOT BETWEEN 0.005 AND 0.5", "> 0.02"),
+    Rule(
+        "sentences", "try_divide(n_sentence_ends, n_words)", "NOT BETWEEN 0.005 AND 0.5", "> 0.02"
+    ),
     Rule("vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", "< 2.5", "> 5"),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", "> 0.4", "< 0.1"),
     Rule("repeated_phrases", "try_divide(n_repeat_words, n_words)", "> 0.4", "< 0.2"),

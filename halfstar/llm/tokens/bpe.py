@@ -32,7 +32,7 @@ def encode_documents(
         columns = {"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": ids.to_arrow()}
         return columns | {"decoded": _decode(ids, definition.value)} if with_decoded else columns
 
-    schema = "doc_id bigint, n_tokens bigint, ids binary" + (", decoded string" if with_decoded else "")
+    schema = f"doc_id bigint, n_tokens bigint, ids binary{', decoded string' * with_decoded}"
     return map_batches(texts_of(documents), encode, schema)
 
 

@@ -77,7 +77,9 @@ class Grammar:
         return cls(terminals, rules.reshape(-1, 2), expansion_lengths, sequence)
 
 
-def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT, min_gain: float = MIN_GAIN_PER_PASS) -> Grammar:
+def compress(
+    ids: np.ndarray, min_count: int = MIN_PAIR_COUNT, min_gain: float = MIN_GAIN_PER_PASS
+) -> Grammar:
     """A grammar for at most `MAX_SHARD_TOKENS` ids.
 
     Passes go on until no pair occurs `min_count` times, or until one shortens the sequence by less

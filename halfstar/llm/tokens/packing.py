@@ -29,11 +29,16 @@ MAX_TOKENS = 1024
 MAX_PLANNED_LENGTHS = 1024
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT_SCHEMA = "slot_size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies int"
+_SLOT_SCHEMA = (
+    "slot_size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies int"
+)
 
 
 def cut_into_pieces(
-    documents: DataFrame, end_id: int, max_tokens: int = MAX_TOKENS, tokenizer_path: str | None = None
+    documents: DataFrame,
+    end_id: int,
+    max_tokens: int = MAX_TOKENS,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Encode the `identified` documents, append `end_id`, and cut those over `max_tokens`.
 
@@ -83,8 +88,8 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     assigned = ranked.join(F.broadcast(slots), in_slot).withColumn("sequence_id", sequence_id)
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return assigned.withColumn("offset", offset).select(placed.alias("row")).select("row.*")
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", offset)
+    return assigned.select(placed.alias("row")).select("row.*")
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     capacity = len(histogram) - 1
     candidates = full_patterns(capacity)
     fitted = fit_repeats(candidates, np.append(histogram[:-1], 0))
-    # A piece over half the capacity needs a sequence anyway. Patterns without one may have taken the
-    # pieces that would fill it nearly, so they are also tried with fewer repeats.
+    # A piece over half the capacity needs a sequence anyway. Patterns without one may have taken
+    # the pieces that would nearly fill it, so they are also tried with fewer repeats.
     has_long_piece = 2 * candidates[:, 0] > capacity
     roundings = (
         rounded(np.where(has_long_piece, fitted, share * fitted))

@@ -36,4 +36,4 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(documents: DataFrame) -> DataFrame:
     """Where each piece goes. Its ids are reduced to a checksum first, so they are not shuffled."""
     pieces = cut_into_pieces(documents, PACKING_END_ID)
-    return place_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
+    return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))

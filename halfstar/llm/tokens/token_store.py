@@ -41,8 +41,9 @@ def write_token_store(
     definition, location = broadcast_tokenizer(spark, tokenizer_path), full_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        encoder = library_encoder(definition.value)
         encoded = (
-            (batch["doc_id"].to_numpy(), library_encoder(definition.value).encode(batch["text"], end_id))
+            (batch["doc_id"].to_numpy(), encoder.encode(batch["text"], end_id))
             for batch in sliced(batches, "text")
         )
         if first := next(encoded, None):
@@ -56,7 +57,8 @@ def write_token_store(
                 "n_tokens": [n_tokens],
             }
 
-    files = scratch_table(map_partitions(identified(texts_of(documents)).orderBy("doc_id"), write, _FILE_SCHEMA))
+    in_order = identified(texts_of(documents)).orderBy("doc_id")
+    files = scratch_table(map_partitions(in_order, write, _FILE_SCHEMA))
     # There is one row for each task that wrote, so one task can add them up.
     up_to_here = F.sum("n_tokens").over(Window.orderBy("first_doc_id"))
     files.withColumn("start", up_to_here - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
@@ -74,12 +76,14 @@ def read_token_store(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            if wanted is None or any((entry["first_doc_id"] <= wanted) & (wanted <= entry["last_doc_id"])):
+            first, last = entry["first_doc_id"], entry["last_doc_id"]
+            if wanted is None or np.any((first <= wanted) & (wanted <= last)):
                 with open_file(f"{location}/{entry['name']}") as source:
                     yield from _read_documents(GrammarFile(source), entry["start"], wanted)
 
     manifest = one_task_per_file(spark.read.parquet(f"{folder}/manifest"))
-    return map_partitions(manifest, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return map_partitions(manifest, read, schema)
 
 
 def _read_documents(file: GrammarFile, start: int, wanted: np.ndarray | None) -> Iterator[Columns]:

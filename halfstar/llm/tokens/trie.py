@@ -48,7 +48,7 @@ class TrieBpe:
     def __init__(self, vocabulary: Vocabulary):
         tokens = vocabulary.tokens
         self._lengths = [len(token) for token in tokens]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
+        self._ranks = {merge[:2]: rank for rank, merge in enumerate(vocabulary.merges)}
 
         # How BPE arrives at each token: (rank, left, right). Some tokens it never arrives at.
         self._origins = {n: (-1, n, n) for n, token in enumerate(tokens) if len(token) == 1}
@@ -57,9 +57,8 @@ class TrieBpe:
             if is_possible and not self._merges_across(left, right, before=rank):
                 self._origins.setdefault(merged, (rank, left, right))
 
-        self._token_by_prefix = dict.fromkeys(
-            (tokens[n][:size] for n in self._origins for size in range(1, self._lengths[n])), NO_TOKEN
-        )
+        prefixes = (tokens[n][:size] for n in self._origins for size in range(1, self._lengths[n]))
+        self._token_by_prefix = dict.fromkeys(prefixes, NO_TOKEN)
         self._token_by_prefix.update((tokens[n], n) for n in self._origins)
         self._would_merge = lru_cache(CACHED_PAIRS)(self._merges_across)
 
@@ -110,7 +109,8 @@ class TrieBpe:
         merged if it outranks the merge that took one of its two sides away.
         """
         while self._ranks.get((left, right), math.inf) >= before:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
+            left_rank, _, left_end = self._origins[left]
+            right_rank, right_start, _ = self._origins[right]
             if left_rank > right_rank:
                 left, before = left_end, left_rank
             elif right_rank >= 0:

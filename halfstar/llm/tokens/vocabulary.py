@@ -40,7 +40,8 @@ class Vocabulary:
         for token, token_id in ids.items():
             if token_id not in by_id:
                 by_id[token_id] = token.translate(as_latin_1).encode("latin-1")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in parsed["model"]["merges"])
+        listed = parsed["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls([by_id.get(n, b"") for n in range(max(by_id) + 1)], merges, special_ids)
 
@@ -69,6 +70,6 @@ def _is_plain_byte_level(parsed: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not parsed.get("normalizer")
         and not any(model.get(option) for option in model_options)
-        and not any(token.get(option) for token in parsed["added_tokens"] for option in token_options)
+        and not any(token.get(name) for token in parsed["added_tokens"] for name in token_options)
         and all(character in model["vocab"] for character in BYTE_CHARACTERS)
     )

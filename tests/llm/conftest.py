@@ -10,7 +10,8 @@ from halfstar.llm.tokens.vocabulary import DEFAULT_TOKENIZER
 
 @pytest.fixture(scope="session")
 def tokenizer_definition():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    with open(path, encoding="utf-8") as file:
         return file.read()
 
 

@@ -33,7 +33,8 @@ def vocabulary(rng, n):
 def prose(seed, n_words=120, words_per_line=40):
     """Sentences of invented words with function words among them."""
     rng = random.Random(seed)
-    words = [rng.choice(FUNCTION_WORDS) if rng.random() < 0.35 else w for w in vocabulary(rng, n_words)]
+    invented = vocabulary(rng, n_words)
+    words = [rng.choice(FUNCTION_WORDS) if rng.random() < 0.35 else word for word in invented]
     for end in range(9, n_words, 10):
         words[end - 9], words[end] = words[end - 9].capitalize(), f"{words[end]}."
     lines = (words[start : start + words_per_line] for start in range(0, n_words, words_per_line))

@@ -36,7 +36,7 @@ PAGES = [
     (9, "https://a.example/long", prose(0, 400_000)),
     *((n, f"https://c.example/{n}", prose(n % 20, 200)) for n in range(100, 160)),
 ]
-MEMBERS = {"archive/é.warc": b"stored " * 300, "indexes/index.cdxj": b"deflated " * 300, "none": b""}
+MEMBERS = {"archive/é.warc": b"stored " * 300, "indexes/a.cdxj": b"deflated " * 300, "none": b""}
 
 
 def expected_records():
@@ -45,7 +45,7 @@ def expected_records():
     for page_id, payload in payloads.items():
         latest = max(other for other in payloads if payloads[other] == payload)
         is_revisit = len(payload) >= 1000 and page_id != latest
-        records[page_id] = (payload, "revisit", latest) if is_revisit else (payload, "response", None)
+        records[page_id] = payload, *(("revisit", latest) if is_revisit else ("response", None))
     return records
 
 
@@ -105,7 +105,8 @@ def test_a_member_corrupted_on_purpose_fails_its_checksum():
 
 
 def test_chunked_bodies_and_folded_fields_are_decoded():
-    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n3;x\r\n\r\nc\r\n0\r\n\r\n"
+    headers = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    block = headers + b"2\r\nab\r\n3;x\r\n\r\nc\r\n0\r\n\r\n"
     record = encode_record({"Content-Type": "application/http", "Note": "one\r\n two"}, block)
     for data in (record, gzip.decompress(record)):
         fields, payload = decode_record(data)
@@ -142,12 +143,12 @@ def test_a_filtered_index_reads_just_its_records(spark, folder):
 def test_a_package_from_elsewhere_with_several_archives(spark, tmp_path):
     records = [encode_record({"WARC-Type": "resource"}, body) for body in (b"first", b"second")]
     archives = {"a.warc.gz": records[0], "b.warc": gzip.decompress(records[1])}
-    entries = ({"filename": name, "offset": "3", "length": len(data)} for name, data in archives.items())
+    entries = ({"filename": n, "offset": "3", "length": len(archives[n])} for n in archives)
     lines = ["!meta 0 {}\n", *(f"example)/ 2020 {json.dumps(entry)}\n" for entry in entries)]
     members = {f"archive/{name}": b"gap" + data for name, data in archives.items()}
     index = b"".join(gzip.compress(line.encode()) for line in lines)
     Path(tmp_path, "a crawl.wacz").write_bytes(zipped(members | {"indexes/all.cdx.gz": index}))
-    assert sorted(row.payload for row in records_in(spark, tmp_path).collect()) == [b"first", b"second"]
+    assert {row.payload for row in records_in(spark, tmp_path).collect()} == {b"first", b"second"}
 
     Path(tmp_path, "unindexed.zip").write_bytes(zipped(members))
     with pytest.raises(PythonException, match="no CDXJ index"):

@@ -23,7 +23,7 @@ def visible(markup):
 
 
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{line(n, 2)}</a>" for n in range(8)) + "</ul>"
-TEASERS = "".join(f"<div><a href='/{n}'>{line(n, 6)}</a><p>{line(n, 20)}</p></div>" for n in range(4))
+TEASERS = "".join(f"<div><a href='/{n}'>{line(n, 6)}</a><p>{line(n, 20)}</div>" for n in range(4))
 NOTICE = f"<p>{line(50, 40)}</p><button>Accept</button>"
 LEGAL = f"<p>&copy; 2020 {line(51, 30)}</p>"
 COMMENTS = "<h3>Have your say</h3>" + "".join(
@@ -56,11 +56,12 @@ LAYOUTS = {
     "nameless": """<div class="qa">{notice}</div><div class="qb">{menu}</div><div class="qc">
         <div class="qd">{headline}<div class="qe">{body}</div><div class="qf">{comments}</div></div>
         <div class="qg">{teasers}</div></div><div class="qh">{legal}</div>""",
-    "nameless in an article": """<div>{menu}</div><article>{headline}{body}<div class="qf">{comments}
-        </div></article><div class="qh">{legal}</div>""",
-    "table": """<table><tr><td colspan=3>{menu}<tr><td class="l">{teasers}<td class="m">{headline}{body}
-        <td class="r">{notice}{legal}<tr><td colspan=3>{legal}</table>""",
-    "in a form": "<form><div>{menu}</div><div class='c'>{headline}{body}</div><div>{menu}</div></form>",
+    "nameless in an article": """<div>{menu}</div><article>{headline}{body}
+        <div class="qf">{comments}</div></article><div class="qh">{legal}</div>""",
+    "table": """<table><tr><td colspan=3>{menu}<tr><td class="l">{teasers}<td class="m">
+        {headline}{body}<td class="r">{notice}{legal}<tr><td colspan=3>{legal}</table>""",
+    "in a form": """<form><div>{menu}</div><div class="c">{headline}{body}</div>
+        <div>{menu}</div></form>""",
 }
 
 
@@ -78,8 +79,8 @@ def test_the_article_is_found(layout, body, headline):
         ("", ""),
         ("plain  text,\n no tags", "plain text, no tags"),
         (f"<nav>{MENU}</nav><footer>{LEGAL}</footer>", ""),
-        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9;&eacute &nosuch; 1 < 2</p>", "<b> &amp; ééé &nosuch; 1 < 2"),
-        ("<title>No</title><p>a<script>x = '</p>'</script>b<style>p {}</STYLE><!-- <p> -->c", "abc"),
+        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9;&eacute &xyz; 1 < 2</p>", "<b> &amp; ééé &xyz; 1 < 2"),
+        ("<title>No</title><p>a<script>x='</p>'</script>b<style>p{}</STYLE><!-- <p> -->c", "abc"),
         ("<P title='a > b' CLASS=x>quoted<svg><text>no</text></svg> bracket", "quoted bracket"),
         ("<p>seen<span hidden>no</span><p style='display: none'>no<p>too", "seen too"),
         ("<p>kept <span class='ad'>an advert</span>text</p>", "kept text"),
@@ -92,13 +93,13 @@ def test_markup_is_read_as_browsers_read_it(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|\w+", "".join(LAYOUTS.values())) + [*"<>&\"/"])))
+@given(st.lists(st.sampled_from([*re.findall(r"<[^>]*>|\w+", str(LAYOUTS)), *'<>&"/'])))
 def test_no_soup_of_tags_breaks_it(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>a. ", "<b>a ", "<p>a.", "<a href=", "<!--", "&#9", "<h1>a"])
+@pytest.mark.parametrize("piece", ["<div>a. ", "<b>a", "<p>a.", "<a href=", "<!--", "&#9", "<h1>a"])
 def test_huge_and_deep_pages_take_linear_time(piece):
     assert len(main_text(piece * 50_000)) <= 3 * 50_000
 

@@ -25,7 +25,7 @@ def run_of_words(start, stop):
 
 
 def tangled_texts():
-    """Near copies on both sides of the threshold, a long chain, exact copies and shared passages."""
+    """Near copies on both sides of the threshold, a chain, exact copies and shared passages."""
     base, passage, long_text = prose(1, 90), prose(2, 60), prose(3, 60_000)
     texts = [
         *ODD_TEXTS,
@@ -71,7 +71,7 @@ def test_components_pairs_and_counts_match_brute_force(spark, similarity, width,
 
     originals = brute_force.components(texts, [pair for pair in links if links[pair] == 1])
     assert dict(join.originals().collect()) == originals
-    between = [(a, b, float(links[a, b])) for a, b in links if (originals[a], originals[b]) == (a, b)]
+    between = [(*ids, float(links[ids])) for ids in links if set(ids) <= set(originals.values())]
     assert_same_rows(join.pairs().collect(), between)
     ends = Counter(end for pair in links for end in pair)
     assert dict(join.link_counts().collect()) == {doc_id: ends[doc_id] for doc_id in texts}
@@ -86,7 +86,7 @@ def test_hot_shingles_are_spread_and_still_count(spark, as_if_large, monkeypatch
 
     monkeypatch.setattr(inverted_lists, "_find_hot_shingles", remember)
     # With one word of their own, texts have a similarity of 16/18. With four it is at most 16/21.
-    texts = {n: f"{run_of_words(0, 20)}{f' own{n}' * (4 if n % 50 == 7 else 1)}" for n in range(3000)}
+    texts = {n: run_of_words(0, 20) + f" own{n}" * (4 if n % 50 == 7 else 1) for n in range(3000)}
     components = JaccardJoin(documents(spark, texts)).components()["doc_id", "component_id"]
     assert dict(components.collect()) == {n: n if n % 50 == 7 else 0 for n in texts}
     assert len(found[0].shingles) == 16

@@ -35,8 +35,8 @@ def n_sequences(patterns):
 
 
 def pieces_of(ids, max_tokens):
-    stops = range(len(ids), 0, -max_tokens)[::-1]
-    return [(n, max(stop - max_tokens, 0), ids[:stop][-max_tokens:]) for n, stop in enumerate(stops)]
+    ends = range(len(ids), 0, -max_tokens)[::-1]
+    return [(n, max(end - max_tokens, 0), ids[:end][-max_tokens:]) for n, end in enumerate(ends)]
 
 
 def assert_gapless(rows, max_tokens):
@@ -89,21 +89,20 @@ def test_patterns_beat_best_fit_where_three_pieces_fill_a_sequence():
 
 def test_sequences_hold_every_token_of_every_document(spark, as_if_large, library_ids):
     exactly_full = "a" + " a" * 62
-    texts = numbered([*ODD_TEXTS, exactly_full, prose(0, 20_000), *(prose(n, n) for n in range(60))])
+    texts = numbered([*ODD_TEXTS, exactly_full, *(prose(n, n) for n in (*range(60), 20_000))])
     placed = place_pieces(cut_into_pieces(documents(spark, texts), 2, max_tokens=64), 64)
     rows = placed.collect()
     assert_gapless(rows, 64)
     joined = {row[0]: np.frombuffer(row.ids, TOKEN_ID) for row in join_sequences(placed).collect()}
-    found = [(*row[:3], joined[row.sequence_id][row.offset :][: row.length].tolist()) for row in rows]
+    found = [(*r[:3], joined[r.sequence_id][r.offset :][: r.length].tolist()) for r in rows]
     expected = [(n, *piece) for n in texts for piece in pieces_of([*library_ids(texts[n]), 2], 64)]
     assert sorted(found) == expected
 
 
 @pytest.mark.parametrize("max_tokens", [1, 2, 5000])
 def test_tiny_and_long_sequences(spark, max_tokens):
-    pieces = spark.range(3000).selectExpr(
-        "id AS doc_id", "0 AS piece", f"id * id % {max_tokens} + 1 AS length", "'x' AS size", "7 AS offset"
-    )
+    length = f"id * id % {max_tokens} + 1 AS length"
+    pieces = spark.range(3000).selectExpr("id doc_id", "0 piece", length, "'x' size", "7 AS offset")
     rows = place_pieces(pieces, max_tokens).collect()
     assert sorted((row.doc_id, row.size) for row in rows) == [(n, "x") for n in range(3000)]
     assert assert_gapless(rows, max_tokens) < 1.03 * sum(row.length for row in rows) / max_tokens

@@ -57,7 +57,8 @@ def _add_parameters(command: argparse.ArgumentParser, defaults: dict[str, object
             _add_parameters(command, default._asdict())
         elif isinstance(default, tuple):
             text = f"default: {len(default)} values from {default[0]} to {default[-1]}"
-            command.add_argument(option, type=type(default[0]), nargs="+", default=default, help=text)
+            kind = type(default[0])
+            command.add_argument(option, type=kind, nargs="+", default=default, help=text)
         else:
             kind = str if default is None else type(default)
             command.add_argument(option, type=kind, default=default, help="default: %(default)s")

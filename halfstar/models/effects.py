@@ -166,7 +166,8 @@ class EffectsModel:
                 f"effect AS {term}_effect",
             )
 
-        listed = effects("movie").join(catalogue, "movie_id", "full") if catalogue else effects("movie")
+        fitted = effects("movie")
+        listed = fitted if catalogue is None else fitted.join(catalogue, "movie_id", "full")
         mean, sizes, movies = concurrently(
             store.spark,
             stored.where("term = 'mean'").first,

@@ -153,7 +153,7 @@ class ModelFamily:
 
     def _fit_later_terms(self, ratings: DataFrame, movies: Lookup) -> None:
         has_third_pass = "age" in self._terms
-        # If the join needs a shuffle, a number stands in for each list of genre names until the end.
+        # If the join needs a shuffle, a number stands in for each list of genres until the end.
         is_coded = not movies.is_small and "genre_list" in movies.rows.columns
         weight = f"{self._weight} AS _weight"
         if is_coded:
@@ -242,8 +242,8 @@ def _totals(rows: DataFrame, name: str, keys: list[str], subsets: Sequence[_Sums
 
     Both are null for a subset that has no row with the key.
     """
-    weights = (f"sum(if({part.condition}, {part.weight}, NULL))" for part in subsets)
-    sums = (f"sum(if({part.condition}, {value}, NULL))" for part in subsets for value in part.values)
+    weights = (f"sum(if({condition}, {weight}, NULL))" for condition, weight, _ in subsets)
+    sums = (f"sum(if({condition}, {x}, NULL))" for condition, _, values in subsets for x in values)
     return rows.groupBy(*keys).agg(
         F.expr(f"{sql_array(weights)} AS {name}_rows"), F.expr(f"{sql_array(sums)} AS {name}_sums")
     )

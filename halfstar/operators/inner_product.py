@@ -1,11 +1,11 @@
 """Each user's unseen movies with the highest factor scores, exactly and without trying them all.
 
 A score is the movie's bias plus the inner product of its factors and the user's, so it is at most
-the bias plus the product of the two lengths. Movies are sorted by that promise into tiers of growing
-size. All users try the small first tier, which gives each a score to beat, and every further tier
-raises it. Such a tier is cut into blocks of movies with similar factors, under a tree of bounding
-boxes. A user descends only into boxes that could beat their score, so the work per user hardly
-grows with the catalogue.
+the bias plus the product of the two lengths. Movies are sorted by that promise into tiers of
+growing size. All users try the small first tier, which gives each a score to beat, and every
+further tier raises it. Such a tier is cut into blocks of movies with similar factors, under a tree
+of bounding boxes. A user descends only into boxes that could beat their score, so the work per user
+hardly grows with the catalogue.
 """
 
 import math
@@ -42,7 +42,8 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) ->
     holds distinct pairs of ids.
     """
     users, movies = users.selectExpr("*", _LENGTH), movies.selectExpr("*", _LENGTH)
-    n_users, typical, rank = users.selectExpr("count(*)", "avg(length)", "max(size(factors))").first()
+    summary = users.selectExpr("count(*)", "avg(length)", "max(size(factors))")
+    n_users, typical, rank = summary.first()
     n_groups = math.ceil(n_users / USERS_PER_GROUP) or 1
     users = users.selectExpr("*", f"pmod(xxhash64(user_id), {n_groups}) AS group")
     first_tier, *later_tiers = _tiers(movies, STRONG_TASTE * (typical or 1), rank or 0)
@@ -82,17 +83,16 @@ def _tiers(movies: DataFrame, taste: float, rank: int) -> list[DataFrame]:
     while ends[-1] < n_movies:
         ends.append(ends[-1] * TIER_GROWTH)
     coordinates = ["bias", *(f"{weight} * factors[{i}]" for i in range(rank))]
-    placed = _with_z_order(ranked, coordinates, reach or 1).selectExpr(
-        *movies.columns, "z_order", f"{' + '.join(f'int(position > {end})' for end in ends)} AS tier"
-    )
+    tier = F.expr(" + ".join(f"int(position > {end})" for end in ends)).alias("tier")
+    placed = _with_z_order(ranked, coordinates, reach or 1).select(*movies.columns, "z_order", tier)
     in_order = number_rows(placed, ascending("tier", "z_order", "movie_id"))
     arranged = _in_blocks(in_order, MOVIES_PER_BLOCK)
     return tiers + [arranged.where(f"tier = {tier}") for tier in range(1, len(ends))]
 
 
 def _in_blocks(numbered: DataFrame, size: int) -> DataFrame:
-    place = "(position - 1)"
-    return numbered.selectExpr("*", f"{place} DIV {size} AS block", f"int({place} % {size}) AS slot")
+    block, slot = f"(position - 1) DIV {size} AS block", f"int((position - 1) % {size}) AS slot"
+    return numbered.selectExpr("*", block, slot)
 
 
 def _with_z_order(rows: DataFrame, coordinates: list[str], reach: float) -> DataFrame:

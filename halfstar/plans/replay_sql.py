@@ -10,7 +10,7 @@ POINT_IN_TIME_EFFECTS = f"""
         FROM ratings WHERE {USABLE} AND rated_at IS NOT NULL),
     with_movie AS (
         SELECT *, count(*) OVER past AS n_movie,
-               coalesce((sum(rating) OVER past - n_movie * mu) / (n_movie + 13.5), 0) AS movie_effect
+               coalesce(sum(rating) OVER past - n_movie * mu, 0) / (n_movie + 13.5) AS movie_effect
         FROM with_mean WINDOW past AS (PARTITION BY movie_id {_EARLIER}))
     SELECT *, count(*) OVER past AS n_user,
            coalesce(sum(rating - mu - movie_effect) OVER past, 0) / (n_user + 13.5) AS user_effect,

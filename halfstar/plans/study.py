@@ -75,7 +75,8 @@ def run_study(
 
 def _claim_folder(store: Store, sources: list[str], seed: int, design: StudyDesign) -> None:
     """Refuse to resume a study that was started with other files, seed or design."""
-    settings = (sources, fingerprint_files(store.spark, sources), seed, *design[:-1], [*design.grid])
+    fingerprint = fingerprint_files(store.spark, sources)
+    settings = (sources, fingerprint, seed, *design._replace(grid=list(design.grid)))
     schema = """sources array<string>, fingerprint bigint, seed bigint,
         validation_fraction double, test_fraction double, lam double, grid array<double>"""
     if not store.has("settings"):
@@ -115,7 +116,9 @@ def _fit_and_score(store: Store, sets: dict[str, DataFrame], design: StudyDesign
 
     ladder = LADDER | {"final model": uniform(design.lam)}
     models = [*ladder.values(), *grid_models(design.grid)]
-    family, _ = concurrently(store.spark, lambda: ModelFamily(sets["train"], None, models), check_ages)
+    family, _ = concurrently(
+        store.spark, lambda: ModelFamily(sets["train"], None, models), check_ages
+    )
     final = family.model(design.lam)
 
     def write_results() -> None:

@@ -59,7 +59,7 @@ def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table that lasts until `release` or the application's end.
+    """Like `checkpoint`, but as a Parquet table, kept until `release` or the application's end.
 
     It costs more to write and less to read. It also has a true size, whereas a checkpoint keeps
     Spark's estimate, which a loop of joins multiplies until planning stalls on its digits.

@@ -117,5 +117,6 @@ def test_the_confidence_interval_matches_a_plain_bootstrap(spark, sample_data):
 
 def test_resampling_does_not_depend_on_the_partitions(spark):
     columns = ("xxhash64(id) AS ticket", "1L AS n_scored", "double(id % 7) AS squared_error")
-    first, second = (bootstrap_rmse(spark.range(0, 9000, 1, n).selectExpr(*columns), 1) for n in (1, 5))
+    layouts = (spark.range(9000, numPartitions=n).selectExpr(*columns) for n in (1, 5))
+    first, second = (bootstrap_rmse(units, seed=1) for units in layouts)
     assert first == second and first.rmse_low < first.rmse < first.rmse_high

@@ -48,7 +48,7 @@ def test_each_year_is_predicted_from_the_years_before(rows_of, train):
 
 def test_each_effect_is_left_out_in_turn(rows_of, train, held_out):
     terms = ("movie", "user", "age", "genre")
-    models = {out: [math.inf if term == out else 13.5 for term in terms] for out in ("none", *terms)}
+    models = {out: [math.inf if t == out else 13.5 for t in terms] for out in ("none", *terms)}
     expected = [(out, *brute_force.score(train, held_out["test"], models[out])) for out in models]
     assert_same_rows(rows_of(evaluation.effect_ablation), expected)
 
@@ -65,14 +65,15 @@ def test_a_whole_genre_list_as_one_key(rows_of, train, held_out):
         once = rows[~rows.index.duplicated()]
         return once.assign(genre=once["genres"].fillna(MISSING))
 
-    sets = {name: unexpanded(rows) for name, rows in held_out.items()}
-    expected = [(n, len(sets[n]), *brute_force.score(unexpanded(train), sets[n], FINAL)) for n in sets]
+    history, sets = unexpanded(train), {name: unexpanded(rows) for name, rows in held_out.items()}
+    expected = [(n, len(sets[n]), *brute_force.score(history, sets[n], FINAL)) for n in sets]
     assert_same_rows(rows_of(evaluation.genre_combination_model), expected)
 
 
 def test_step_gains_have_errors_clustered_by_user(rows_of, train, scored):
     ladder = [[], [0], [1.5], [1.5] * 2, [1.5] * 3, [1.5] * 4, FINAL]
-    squares = [(scored["rating"] - brute_force.predict(train, scored, lams)) ** 2 for lams in ladder]
+    predictions = (brute_force.predict(train, scored, lams) for lams in ladder)
+    squares = [(scored["rating"] - prediction) ** 2 for prediction in predictions]
     expected = []
     for step, (before, after) in enumerate(pairwise(squares), start=2):
         drops = before - after
@@ -148,7 +149,8 @@ def test_top_lists_are_judged_on_liked_unseen_movies(rows_of, train, held_out):
     }
     gains, expected = 1 / np.log2(np.arange(10) + 2), []
     for ranker, merit in merits.items():
-        chart, listed, scores = merit.sort_index().sort_values(ascending=False, kind="stable"), set(), []
+        chart = merit.sort_index().sort_values(ascending=False, kind="stable")
+        listed, scores = set(), []
         for user, liked in test[test["rating"] >= 4].groupby("user_id")["movie_id"]:
             seen = set(history["movie_id"][history["user_id"] == user])
             if relevant := set(liked) - seen:

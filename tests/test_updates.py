@@ -39,7 +39,7 @@ def test_a_stream_resumes_where_it_stopped(spark, awkward_data, tmp_path, output
 
 
 @pytest.mark.parametrize("name", ["load_ratings_file", "load_movies_file", "build_rating_table"])
-def test_a_load_into_the_same_folder_reflects_new_lines(spark, awkward_data, tmp_path, output, name):
+def test_a_load_into_the_same_folder_sees_new_lines(spark, awkward_data, tmp_path, output, name):
     lines = {table: awkward_tables()[table] for table in ("rating_lines", "movie_lines")}
     data_dir = write_tables(tmp_path / "data", {table: lines[table][::2] for table in lines})
     JOBS[name](spark, data_dir, output)

@@ -1,6 +1,7 @@
 """From ratings and movies to the features that the statistics and models use."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,15 @@ def join_movies(
     ratings: DataFrame, movies: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of `movies` to every rating; they are null for an unlisted movie."""
-    listed = lookup(movies.where("movie_id IS NOT NULL"), "movie_id")
-    return join_lookups(ratings, listed, sample_from=sample_from)
+    return join_lookups(ratings, lookup(movies, "movie_id"), sample_from=sample_from)
+
+
+def join_movie_lines(
+    ratings: DataFrame, lines: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Like `join_movies`, for parsed lines, of which any number may belong to one movie."""
+    listed = lookup(lines.where("movie_id IS NOT NULL"), "movie_id")
+    return join_lookups(ratings, replace(listed, keys_repeat=True), sample_from=sample_from)
 
 
 def with_titles(shortlist: DataFrame, movies: DataFrame) -> DataFrame:

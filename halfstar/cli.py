@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from halfstar.jobs import JOBS
 from halfstar.plans.report import write_report
@@ -14,13 +14,17 @@ from halfstar.streaming.feeds import ingest_rating_files
 COMMANDS = {"study": run_study, "report": write_report, "ingest": ingest_rating_files, **JOBS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    commands: Mapping[str, Callable] = COMMANDS,
+    about: str = "Analyse and predict ratings.",
+) -> None:
     """Run the command that `argv` names, then show or save its result."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(commands, about).parse_args(argv))
     command, save_to, n_rows = (arguments.pop(name) for name in ("command", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    function = COMMANDS[command]
+    function = commands[command]
     result = function(build_session(), **_bundle(function, arguments))
     if save_to:
         result.write.parquet(save_to)
@@ -28,10 +32,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Analyse and predict ratings.")
+def _parser(functions: Mapping[str, Callable], about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="halfstar", description=about)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         text = inspect.getdoc(function)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

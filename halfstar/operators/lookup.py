@@ -44,6 +44,7 @@ class Lookup:
     key: str
     n_bytes: int
     null_is_key: bool = False
+    keys_repeat: bool = False
 
     @property
     def is_small(self) -> bool:
@@ -160,7 +161,8 @@ class _Salts:
         """Left-join on key and salt, with the table's rows repeated for every salt of their key."""
         every_salt = "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _lookup_salt"
         fits_per_task = table.n_bytes <= _broadcast_limit(salted.sparkSession) * self._n_partitions
-        strategy = "shuffle_hash" if fits_per_task else "merge"
+        # The rows of one repeated key could outgrow a hash table, whereas a merge join spills them.
+        strategy = "shuffle_hash" if fits_per_task and not table.keys_repeat else "merge"
         right = self._with(table.rows, every_salt).hint(strategy)
         joined = _left_join(salted, right, self._key, table.null_is_key, "_salt = _lookup_salt")
         return joined.drop("_salt", "_lookup_salt")

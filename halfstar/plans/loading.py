@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.analysis.preparation import join_movies
+from halfstar.analysis.preparation import join_movie_lines
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
 from halfstar.sources.text import (
@@ -65,7 +65,7 @@ def load_rating_table(store: Store, ratings_path: str, movies_path: str) -> Data
     lines = read_lines(store.spark, ratings_path)
     movies = parse_movies(read_lines(store.spark, movies_path))
     tables = {
-        "rating_table": join_movies(parse_ratings(lines), movies),
+        "rating_table": join_movie_lines(parse_ratings(lines), movies),
         "quarantine": rejected_lines(lines),
         "movies": movies,
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.analysis.current_ratings import PAIR, current_ratings
-from halfstar.analysis.preparation import join_movies, usable
+from halfstar.analysis.preparation import join_movie_lines, join_movies, usable
 from halfstar.analysis.statistics import genre_stats
 from halfstar.functions.features import review_week
 from halfstar.operators.deduplication import distinct_stream
@@ -49,7 +49,7 @@ def ingest_rating_files(
     lines = stream_lines(spark, ratings_path)
     movies = parse_movies(read_lines(spark, movies_path))
     arrived = parse_ratings(read_lines(spark, ratings_path))
-    titled = join_movies(parse_ratings(lines), movies, sample_from=arrived)
+    titled = join_movie_lines(parse_ratings(lines), movies, sample_from=arrived)
     table, _ = concurrently(
         spark,
         lambda: append_stream(titled, store, "ingested_ratings"),

@@ -21,10 +21,10 @@ _SPARK_TYPE_NAMES = {
 }
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB that holds the tables of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE TABLE {name} AS FROM '{files}'")
@@ -65,9 +65,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB query."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, tables) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from halfstar.plans import (
     loading,
     maintenance,
     modelling,
+    neighbourhood,
     overview,
     rankings,
     replay,
@@ -41,6 +43,7 @@ JOB_MODULES = (
     tuning,
     rankings,
     learning,
+    neighbourhood,
     maintenance,
     feeds,
     scoring,
@@ -57,9 +60,14 @@ def _is_job(member: object, module_name: str) -> bool:
     )
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if _is_job(member, module.__name__)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of these modules by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(member, module.__name__)
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)

@@ -1,9 +1,12 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, tokenize, pack.
 
-Documents are rows with `doc_id` and `text`, web pages rows with `page_id`, `url` and `html`. Every
-operator reads only the columns that it needs, so the names of other columns never matter. A null
-text counts as an empty one, texts are always read whole, and an empty table gives an empty result.
+Documents are rows with `doc_id` and `text`, web pages rows with `page_id`, `url` and `html`. These
+rules hold for every operator:
 
-Operators that judge a text by itself return a row for every input row. Those that relate documents
-to each other first apply `tables.identified`, which defines missing and repeated ids.
+- A null text counts as an empty one, and a text of any length is read whole.
+- An empty table gives an empty result with the usual columns.
+- Other columns are ignored, whatever their names and values.
+- An operator that judges a text by itself returns a row for every input row, repeated or not. One
+  that relates documents to each other first applies `tables.identified`: rows without an id go, and
+  rows that share an id count as one document with the greatest of their texts.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.groups import with_group_totals
-from halfstar.sources.scratch import scratch_table
+from halfstar.sources.scratch import release, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = scratch_table(links.select("node", "parent").distinct())
     while not _are_stars(links):
-        links = _small_star(_large_star(links))
+        for step in (_large_star, _small_star):
+            superseded, links = links, scratch_table(step(links))
+            release(superseded)
     return links
 
 
@@ -33,12 +35,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the least node that it knows."""
     known = with_group_totals(_both_ways(links), ["node"], ["neighbour"], low=("min", "neighbour"))
     larger = known.where("neighbour > node")
-    moved = larger.select(F.col("neighbour"), F.least("node", "low")).toDF("node", "parent")
-    return scratch_table(moved)
+    return larger.select("neighbour", F.least("node", "low")).toDF("node", "parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and all its parents over to the least of these."""
     known = with_group_totals(links, ["node"], ["parent"], low=("min", "parent"))
     moved = known.selectExpr("if(parent = low, node, parent)", "low").toDF("node", "parent")
-    return scratch_table(moved.distinct())
+    return moved.distinct()

@@ -125,7 +125,11 @@ class DigestIndex:
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The `groups` of an index of just these documents."""
+    """The `groups` of an index of just these documents. Null and empty texts form one group.
+
+    Rows without an id are left out, and rows that share one count once, with their greatest text.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return DigestIndex.empty(documents.sparkSession).insert(documents).groups()
 
 

@@ -36,7 +36,12 @@ BLOCK_ENTRIES = 2**18
 
 
 class JaccardJoin:
-    """The links between the `identified` documents, as components, as pairs or as counts."""
+    """The links between documents, as components, as pairs or as counts.
+
+    A similarity of exactly `min_similarity` links. Null and empty texts link with nothing.
+    Rows without an id are left out, and rows that share one count once, with their greatest text.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
 
     def __init__(
         self,

@@ -32,10 +32,13 @@ MIN_WORDS = 50
 def remove_repeated_runs(
     documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Each `identified` document's `doc_id`, new `text`, `n_lines`, `n_removed_lines` and `runs`.
+    """Each document's `doc_id`, new `text`, `n_lines`, `n_removed_lines` and `runs`.
 
     `runs` has the `first` and `last` line of each deleted run, counted from 0. A null or empty
     text has one blank line and stays empty. A document that loses every line stays, as empty.
+
+    Rows without an id are left out, and rows that share one count once, with their greatest text.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = identified(texts_of(documents))
     positions = scratch_table(fingerprints(texts, min_lines, min_words))

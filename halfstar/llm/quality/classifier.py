@@ -50,6 +50,9 @@ class OrdinalModel:
 
         The tail is the chance of `min_grade` or better, and a row is kept if that reaches
         `min_probability`. A null text is graded as an empty one. Nothing is shuffled.
+
+        Repeated rows and rows without an id each get their own result. Long texts are read whole,
+        other columns are ignored, and an empty table gives no rows.
         """
         score = F.col("score")
         scored = documents.select("doc_id", self._score(documents.sparkSession).alias("score"))

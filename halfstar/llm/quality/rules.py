@@ -60,7 +60,10 @@ def judge_documents(
 
     A verdict has the `text_signals`, the `votes`, the names of the `objections` among them,
     `base_failed`, `quality_probability` and `kept`. On a null or empty text all rules abstain and
-    the base check fails. Repeated rows each count, and ids are only passed on.
+    the base check fails. A probability of exactly `min_probability` is enough.
+
+    Repeated rows and rows without an id each get their own result. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"At most {MAX_RULES} rules can vote, not {len(rules)}")

@@ -10,8 +10,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with a null text made empty."""
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """Just `doc_id` and `text`. A null text is made empty, and broken UTF-8 becomes U+FFFD."""
+    text = "make_valid_utf8(coalesce(string(text), '')) AS text"
+    return documents.selectExpr("bigint(doc_id) AS doc_id", text)
 
 
 def pages_of(pages: DataFrame) -> DataFrame:

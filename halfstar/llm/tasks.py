@@ -1,9 +1,10 @@
 """Run this package's Python code inside Spark tasks, on batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from contextlib import closing
 from importlib import resources
 from typing import Any
 
@@ -15,13 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import run_offsets
-from halfstar.sources.scratch import hadoop_path, new_folder
+from halfstar.sources.scratch import hadoop_path, scratch_folder
 
 Columns = Mapping[str, Any]
 
 # Work on texts needs some tens of times their size in temporary arrays.
 BATCH_BYTES = 2 * 2**20
 
+_shipping_lock = threading.Lock()
+_supplied_applications: set[str] = set()
+
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -75,12 +79,18 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, whether or not it is installed there."""
-    _ship_once(spark.sparkContext.applicationId)
-
-
-@cache
-def _ship_once(application_id: str) -> None:
-    spark = SparkSession.active()
+    application_id = spark.sparkContext.applicationId
+    with _shipping_lock:
+        if application_id not in _supplied_applications:
+            location = f"{scratch_folder(spark, 'code')}/halfstar-{application_id}.zip"
+            file_system, path = hadoop_path(spark, location)
+            with closing(file_system.create(path)) as stream:
+                stream.write(_zipped_sources())
+            spark.sparkContext.addPyFile(location)
+            _supplied_applications.add(application_id)
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         folders = [("halfstar", resources.files("halfstar"))]
@@ -90,10 +100,4 @@ def _ship_once(application_id: str) -> None:
                     folders.append((f"{prefix}/{item.name}", item))
                 elif item.name.endswith(".py"):
                     archive.writestr(f"{prefix}/{item.name}", item.read_bytes())
-    location = f"{new_folder(spark, 'code')}/halfstar-{application_id}.zip"
-    file_system, path = hadoop_path(spark, location)
-    stream = file_system.create(path)
-    stream.write(content.getvalue())
-    stream.close()
-    file_system.deleteOnExit(path.getParent())
-    spark.sparkContext.addPyFile(location)
+    return content.getvalue()

@@ -2,7 +2,6 @@
 
 Ids are a binary column of little-endian unsigned 32-bit integers. They equal those of the
 tokenizers library, which also turns the string of a special token in a text into that token.
-Every input row gives one output row, whatever its id. A null or empty text has no ids.
 """
 
 from functools import lru_cache
@@ -21,9 +20,11 @@ from halfstar.llm.tokens.vocabulary import TOKEN_ID, Vocabulary, broadcast_token
 def encode_documents(
     documents: DataFrame, tokenizer_path: str | None = None, with_decoded: bool = False
 ) -> DataFrame:
-    """`doc_id`, `n_tokens` and `ids` of each document.
+    """`doc_id`, `n_tokens` and `ids` of each document; a null or empty text has no ids.
 
     `with_decoded` adds the text `decoded` from the ids, which verifies them in the same pass.
+    Repeated rows and rows without an id each get their own result. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 

@@ -40,10 +40,13 @@ def cut_into_pieces(
     max_tokens: int = MAX_TOKENS,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Encode the `identified` documents, append `end_id`, and cut those over `max_tokens`.
+    """Encode the documents, append `end_id`, and cut those over `max_tokens`.
 
     Gives `doc_id`, `piece`, `start`, `length` and the binary `ids`. All pieces of a document but
     the first are full. A null or empty text is one piece that holds the end id.
+
+    Rows without an id are left out, and rows that share one count once, with their greatest text.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 

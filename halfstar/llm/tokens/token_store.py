@@ -33,9 +33,11 @@ def write_token_store(
     tokenizer_path: str | None = None,
     shard_tokens: int = MAX_SHARD_TOKENS,
 ) -> None:
-    """Encode the `identified` documents, each followed by `end_id`, into a new `folder`.
+    """Encode the documents, each followed by `end_id`, into a new `folder`.
 
     A null or empty text is stored as the end id alone, and a long one runs over several shards.
+    Rows without an id are left out, and rows that share one count once, with their greatest text.
+    Long texts are read whole, other columns are ignored, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
     definition, location = broadcast_tokenizer(spark, tokenizer_path), full_uri(spark, folder)

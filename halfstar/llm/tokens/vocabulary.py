@@ -51,6 +51,8 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 
     The default is `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give the path of a tokenizer file, or name its folder in TOKENIZER_DIR")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     with open(path, encoding="utf-8") as file:
         definition = file.read()

@@ -46,11 +46,14 @@ def write_archives(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     max_package_bytes: int = MAX_PACKAGE_BYTES,
 ) -> None:
-    """Write one record per `identified` page into a new `folder`, dated `captured_at` or now.
+    """Write one record per page into a new `folder`, dated `captured_at` or now.
 
     The payload is the html in UTF-8, or empty for null. Of equal payloads with `min_revisit_bytes`,
     that of the largest `page_id` is a response and the others revisit it. White space and control
     characters in a url are percent-encoded, and a missing url becomes `urn:page:<page_id>`.
+
+    Rows without an id are left out, and rows that share one count once, with their greatest html.
+    Long pages are kept whole, other columns are ignored, and an empty table gives no packages.
     """
     location = full_uri(pages.sparkSession, folder)
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)

@@ -11,8 +11,10 @@ they sit in the same element.
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ LEAD_CHARS = 300
 LEAD_CHARS_WITHOUT_HEADLINE = 5000
 WEAK_CLAIM = 0.2
 
+# An article element without the headline is believed if it has this share of the page's text, or
+# twice as much if there are others.
+MIN_DECLARED_SHARE = 0.3
+
 # A table cell with this much text is part of the page's layout and not of a table of data.
 LAYOUT_CELL_CHARS = 300
 
@@ -59,10 +65,13 @@ def extract_pages(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: `page_id`, `url`, the main `text` and its `n_chars`, without a shuffle.
 
     Null or empty html, and a page that has only furniture, give an empty text.
+    Repeated rows and rows without an id each get their own result. Long pages are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        texts = [main_text(html, threshold) for html in batch["html"].to_pylist()]
+        sources = batch["html"].cast(pa.large_binary()).to_pylist()
+        texts = [main_text(html.decode(errors="replace"), threshold) for html in sources]
         sizes = [len(text) for text in texts]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": sizes}
 
@@ -72,13 +81,14 @@ def extract_pages(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of a page's article, headline included, in order and joined by spaces."""
-    nodes = _nodes(*parse_blocks(html, skips_inline=is_advert))
-    headline = _headline(nodes)
-    article = _declared_article(headline, nodes)
-    nodes = [node for node in nodes if article is None or article.holds(node.number)]
+    blocks, elements = parse_blocks(html, skips_inline=is_advert)
+    nodes = _nodes(blocks, elements)
     if not nodes:
         return ""
-    is_bounded = article is not None and article.tag == "article"
+    headline = _headline(nodes)
+    scope = _declared_scope(headline, nodes, elements)
+    nodes = [node for node in nodes if scope.holds(node.number) or node is headline]
+    is_bounded = scope.tag == "article"
     chosen = _select(nodes, headline, threshold, is_bounded)
     return " ".join(node.block.text for node in chosen)
 
@@ -123,15 +133,28 @@ def _headline(nodes: list[_Node]) -> _Node | None:
     return next((node for node, length in sections if length >= most / 2), None)
 
 
-def _declared_article(headline: _Node | None, nodes: list[_Node]) -> Element | None:
-    """The innermost article or main element that holds the headline and the text after it."""
-    following = headline and next((n for n in nodes if n.number > headline.number), headline)
-    element = headline and headline.block.element
-    while element:
-        if (element.tag == "article" or is_main(element)) and element.holds(following.number):
-            return element
-        element = element.parent
-    return None
+def _declared_scope(headline: _Node | None, nodes: list[_Node], elements: list[Element]) -> Element:
+    """The article or main element to search, or else the whole page.
+
+    Teasers and comments are article elements too, but they lack the headline and hold little text.
+    """
+    numbers = [node.number for node in nodes]
+    prose = [0, *accumulate(node.block.prose_length for node in nodes)]
+
+    def length(element: Element) -> float:
+        first, stop = bisect_left(numbers, element.first), bisect_left(numbers, element.stop)
+        return prose[stop] - prose[first]
+
+    articles = [element for element in elements if element.tag == "article"]
+    if headline:
+        following = next((n for n in numbers if n > headline.number), headline.number)
+        for article in reversed(articles):
+            if article.holds(headline.number) and article.holds(following):
+                return article
+    largest = max(articles, key=length, default=None)
+    if largest and length(largest) > MIN_DECLARED_SHARE * min(len(articles), 2) * prose[-1]:
+        return largest
+    return next((main for main in filter(is_main, elements) if length(main)), elements[0])
 
 
 def _path_ratios(nodes: list[_Node]) -> np.ndarray:

@@ -6,6 +6,7 @@ import io
 import json
 import zipfile
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -82,14 +83,14 @@ def test_members_are_found_in_either_kind_of_directory(monkeypatch, is_zip64):
     assert content[data_offset(source, members[0]) :].startswith(MEMBERS["archive/é.warc"])
 
 
-def test_a_member_beyond_four_gigabytes_is_found(tmp_path):
-    with open(tmp_path / "sparse.zip", "wb") as file:
-        file.seek(5 * 2**30)
-        with zipfile.ZipFile(file, "w") as container:
-            container.writestr("far", b"away")
-    with pa.OSFile(str(tmp_path / "sparse.zip")) as source:
-        (member,) = read_directory(source)
-        assert (member.header_offset, *stream_member(source, member)) == (5 * 2**30, b"away")
+def test_a_member_beyond_four_gigabytes_is_found():
+    gap, tail = 5 * 2**30, io.BytesIO()
+    sink = SimpleNamespace(write=tail.write, flush=tail.flush, tell=lambda: gap + tail.tell())
+    with zipfile.ZipFile(sink, "w") as container:
+        container.writestr("far", b"away" * 20_000)
+    source = SimpleNamespace(size=sink.tell, read_at=lambda n, at: tail.getvalue()[at - gap :][:n])
+    (member,) = read_directory(source)
+    assert (member.header_offset, *stream_member(source, member)) == (gap, b"away" * 20_000)
 
 
 @pytest.mark.parametrize("content", [b"", b"no archive at all", zipped(MEMBERS)[:-5]], ids=len)

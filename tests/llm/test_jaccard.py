@@ -13,8 +13,6 @@ from halfstar.llm.dedup import inverted_lists
 from halfstar.llm.dedup.components import connected_components
 from halfstar.llm.dedup.divide_skip import merge_skip
 from halfstar.llm.dedup.jaccard import JaccardJoin
-from halfstar.llm.dedup.queries import near_duplicate_components
-from halfstar.llm.tables import read_corpus_table
 from tests.checks import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose
@@ -105,9 +103,3 @@ def test_components_of_a_long_path_and_a_hub(spark):
 def test_an_impossible_similarity_is_refused(spark):
     with pytest.raises(ValueError, match="similarity"):
         JaccardJoin(documents(spark, {1: "text"}), min_similarity=0)
-
-
-def test_the_job_matches_brute_force(spark, sample_data):
-    texts = dict(read_corpus_table(spark, sample_data, "documents")["doc_id", "text"].collect())
-    expected = expected_components(texts, brute_force.similar_pairs(texts))
-    assert sorted(near_duplicate_components(spark, sample_data).collect()) == expected

@@ -82,3 +82,10 @@ def test_one_huge_group_is_spread_over_the_tasks(spark, as_if_large):
     ranked = with_group_ranks(rows, "key", ["id"])
     assert sorted(row.rank for row in ranked.collect()) == [0] * 10 + list(range(39_990))
     assert max(*partition_sizes(totals), *partition_sizes(ranked)) < 20_000
+
+
+def test_broken_utf_8_is_replaced(spark):
+    # A lone lead byte, put there on purpose.
+    rows = spark.range(1).selectExpr("id AS doc_id", "string(X'61C320') AS text")
+    assert encode_documents(rows, with_decoded=True).first().decoded == "a\ufffd "
+    assert extract_pages(as_pages(rows)).first().text == "a\ufffd"

@@ -26,6 +26,7 @@ LENGTHS = {
     "thirds": lambda rng: rng.integers(33, 53, 50_000),
     "short": lambda rng: rng.integers(1, 20, 50_000),
     "long tail": lambda rng: rng.lognormal(3.5, 0.8, 50_000).astype(int) % CAPACITY + 1,
+    "two peaks": lambda rng: rng.choice([41, 76], 50_000) + rng.integers(4, size=50_000),
     "few": lambda rng: rng.integers(1, CAPACITY + 1, 9),
 }
 

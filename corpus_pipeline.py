@@ -10,6 +10,7 @@ passed on. No documents in gives no rows out.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.cli import main
 from halfstar.llm.dedup.exact import exact_duplicates
 from halfstar.llm.dedup.jaccard import JaccardJoin
 from halfstar.llm.quality.queries import fit_on_labels
@@ -74,3 +75,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows their size when it chooses how to join."""
     ids = scratch_table(rejected.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main(commands={"run": run}, about="Filter, deduplicate and pack a corpus.")

@@ -55,12 +55,12 @@ def build_inverted_lists(texts: DataFrame, width: int) -> tuple[DataFrame, DataF
     An entry puts `doc_id` on the list `list_id`, which stands for `weight` shingles. All entries of
     a list agree on its `length` and on its `leader`, which is one of its documents.
     """
-    surveyed, totals = measured_table(_survey(texts, width), n="coalesce(sum(n_shingles), 0)")
+    measured, totals = measured_table(_measure_sets(texts, width), n="coalesce(sum(n_shingles), 0)")
     n_buckets = max(
         MIN_BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession),
         -(-totals["n"] // POSTINGS_PER_BUCKET),
     )
-    hot_shingles = _find_hot_shingles(surveyed, min_length=totals["n"] / n_buckets / 4)
+    hot_shingles = _find_hot_shingles(measured, min_length=totals["n"] / n_buckets / 4)
     hot = texts.sparkSession.sparkContext.broadcast(hot_shingles)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -72,25 +72,25 @@ def build_inverted_lists(texts: DataFrame, width: int) -> tuple[DataFrame, DataF
     entries = parts.groupBy("doc_id", "list_id", "length", "leader").agg(
         F.sum("weight").alias("weight")
     )
-    return surveyed.select("doc_id", "n_shingles"), entries
+    return measured.select("doc_id", "n_shingles"), entries
 
 
-def _survey(texts: DataFrame, width: int) -> DataFrame:
+def _measure_sets(texts: DataFrame, width: int) -> DataFrame:
     """The size of every document's set, and the set itself for a sample of the documents."""
 
-    def survey(batch: pa.RecordBatch) -> Columns:
+    def measure(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], width)
         is_sampled = mix(batch["doc_id"].to_numpy()) % DOCUMENTS_PER_SAMPLE == 0
         shingles = sets.values[np.repeat(is_sampled, sets.lengths)].view(np.int64)
         sample = pa.ListArray.from_arrays(offsets_of(sets.lengths * is_sampled), shingles)
         return {"doc_id": batch["doc_id"], "n_shingles": sets.lengths, "sample": sample}
 
-    return map_batches(texts, survey, "doc_id bigint, n_shingles bigint, sample array<bigint>")
+    return map_batches(texts, measure, "doc_id bigint, n_shingles bigint, sample array<bigint>")
 
 
-def _find_hot_shingles(surveyed: DataFrame, min_length: float) -> _HotShingles:
+def _find_hot_shingles(measured: DataFrame, min_length: float) -> _HotShingles:
     hottest = (
-        surveyed.selectExpr("doc_id", "explode(sample) AS shingle")
+        measured.selectExpr("doc_id", "explode(sample) AS shingle")
         .groupBy("shingle")
         .agg((F.count("*") * DOCUMENTS_PER_SAMPLE).alias("length"), F.min("doc_id"))
         .where(F.col("length") >= max(min_length, 4 * DOCUMENTS_PER_SAMPLE))

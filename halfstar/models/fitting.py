@@ -14,6 +14,8 @@ than three more passes. Likewise each training subset has its own conditional su
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +34,9 @@ Penalties = tuple[float, ...]
 
 MOVIE_FEATURES = ("release_year", "genre_list")
 
+# Spark compiles a wider aggregation into code that runs several times slower than two scans.
+MAX_SUMS_PER_SCAN = 42
+
 _GENRE_CODE = "xxhash64(array_size(genre_list), genre_list) AS _genre_code"
 
 
@@ -242,6 +247,16 @@ def _totals(rows: DataFrame, name: str, keys: list[str], subsets: Sequence[_Sums
 
     Both are null for a subset that has no row with the key.
     """
+    batches = list(batched(subsets, max(1, MAX_SUMS_PER_SCAN // (1 + len(subsets[0].values)))))
+    if len(batches) > 1:
+        parts = (
+            _totals(rows, name, keys, batch).withColumn("batch", F.lit(number))
+            for number, batch in enumerate(batches)
+        )
+        arrays = f"{name}_rows", f"{name}_sums"
+        in_order = F.sort_array(F.collect_list(F.struct("batch", *arrays)))
+        joined = (F.flatten(in_order[array]).alias(array) for array in arrays)
+        return reduce(DataFrame.union, parts).groupBy(*keys).agg(*joined)
     weights = (f"sum(if({condition}, {weight}, NULL))" for condition, weight, _ in subsets)
     sums = (f"sum(if({condition}, {x}, NULL))" for condition, _, values in subsets for x in values)
     return rows.groupBy(*keys).agg(

@@ -56,7 +56,7 @@ def read_weighted(spark: SparkSession, data_dir: str, *features: str) -> DataFra
     """The usable ratings of the history with `n_genres` and just the named movie features."""
     ratings, catalogue = read_training(spark, data_dir)
     weights = catalogue.selectExpr("movie_id", f"{GENRE_WEIGHT} AS n_genres", *features)
-    return join_movies(ratings, weights)
+    return join_movies(ratings, weights).fillna({"n_genres": 1})
 
 
 def fit_history(

@@ -25,6 +25,8 @@ from halfstar.llm.dedup.inverted_lists import build_inverted_lists
 from halfstar.llm.groups import with_group_totals
 from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.tasks import Columns, map_groups
+from halfstar.llm.text import let_sql
+from halfstar.operators.lookup import join_lookups, lookup
 from halfstar.sources.scratch import measured_table, scratch_table
 
 SHINGLE_WORDS = 5
@@ -34,6 +36,8 @@ MIN_SIMILARITY = 0.8
 BLOCK_DOCUMENTS = 512
 BLOCK_ENTRIES = 2**18
 
+_IN_LARGE_GROUP = f"group_load > {BLOCK_ENTRIES}"
+
 
 class JaccardJoin:
     """The links between documents, as components, as pairs or as counts.
@@ -56,16 +60,8 @@ class JaccardJoin:
         texts = identified(texts_of(documents))
         self._sizes, entries = build_inverted_lists(texts, shingle_words)
         self._profiles = _mark_copies(_profiles(self._sizes, entries, self._threshold))
-
-        members = self._profiles.where("doc_id = original_id").selectExpr(
-            "explode(leaders) AS leader",
-            "doc_id",
-            "n_shingles",
-            "lists",
-            f"greatest(size(lists), {BLOCK_ENTRIES // block_documents}) AS load",
-        )
         self._members, measures = measured_table(
-            with_group_totals(members, ["leader"], ["doc_id"], group_load=("sum", "load")),
+            _members(self._profiles, self._threshold, BLOCK_ENTRIES // block_documents),
             largest="coalesce(max(group_load), 0)",
         )
         self._has_large_groups = measures["largest"] > BLOCK_ENTRIES
@@ -76,13 +72,8 @@ class JaccardJoin:
         A pair that is already known to be connected is not compared, so even a huge group of near
         copies takes time in proportion to its size.
         """
-        # Each document joins two blocks of its group, which connects most of what belongs together.
-        blocks = ", ".join(_block_sql("group_load", seed) for seed in (1, 2))
-        overlapping = self._members.selectExpr(
-            "*", "doc_id AS label", f"explode(array_distinct(array({blocks}))) AS tile"
-        )
         copies = self._profiles.where("doc_id > original_id").select("doc_id", "original_id")
-        stars = connected_components(self._connect(overlapping).union(copies))
+        stars = connected_components(self._connect(self._overlapping_tiles()).union(copies))
         if self._has_large_groups:
             stars = connected_components(stars.union(self._connect(self._unsettled_tiles(stars))))
         return self._sizes.join(stars, F.expr("doc_id = node"), "left").selectExpr(
@@ -112,16 +103,31 @@ class JaccardJoin:
         totals = with_group_totals(rows, ["original_id"], ["doc_id"], n=("sum", "nvl(count, 1)"))
         return totals.where("doc_id IS NOT NULL").selectExpr("doc_id", "n - 1 AS n_links")
 
+    def _overlapping_tiles(self) -> DataFrame:
+        """Each member in two blocks, and its group's pivot in all. That connects most copies."""
+        blocks = ", ".join(_block_sql("group_load", seed) for seed in (1, 2))
+        members = self._members.selectExpr("*", "doc_id AS label")
+        tiles = members.selectExpr("*", f"explode(array_distinct(array({blocks}))) AS tile")
+        if not self._has_large_groups:
+            return tiles
+        pivots = lookup(members.where(f"is_pivot AND {_IN_LARGE_GROUP}"), "leader")
+        places = tiles.where(_IN_LARGE_GROUP).select("leader", "tile").distinct()
+        return tiles.unionByName(join_lookups(places, pivots).where("is_pivot"))
+
     def _unsettled_tiles(self, stars: DataFrame) -> DataFrame:
         """Tiles for all pairs of each large group, but for those within its largest component."""
-        members = self._members.where(f"group_load > {BLOCK_ENTRIES}")
+        members = self._members.where(_IN_LARGE_GROUP)
         joined = members.join(stars, F.expr("doc_id = node"), "left")
         label = "coalesce(parent, doc_id) AS label"
         labelled = scratch_table(joined.selectExpr(*members.columns, label))
         loads = labelled.groupBy("leader", "label").agg(F.sum("load").alias("label_load"))
-        both = labelled.unionByName(loads, allowMissingColumns=True)
-        largest = ("max", "struct(label_load, label)")
-        marked = with_group_totals(both, ["leader"], ["doc_id", "label"], largest=largest)
+        marked = with_group_totals(
+            labelled.drop("group_load").unionByName(loads, allowMissingColumns=True),
+            ["leader"],
+            ["doc_id", "label"],
+            group_load=("sum", "label_load"),
+            largest=("max", "struct(label_load, label)"),
+        )
         return _tiles(
             marked.where("doc_id IS NOT NULL").selectExpr(
                 *labelled.columns,
@@ -138,16 +144,21 @@ class JaccardJoin:
 
 
 def _profiles(sizes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents that share enough to have a link, with their lists and groups' leaders."""
+    """The documents that share enough to have a link, with their `lists` and their `groups`.
+
+    A group has its `leader` and the `rest`: the weight of the lists from the leader's first on.
+    """
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), F.desc("list_id"))
     ordered = entries.join(sizes, "doc_id").withColumn("rest", F.sum("weight").over(longest_first))
     is_enough = f"rest * {threshold.denominator} >= n_shingles * {threshold.numerator}"
     profiles = ordered.groupBy("doc_id", "n_shingles").agg(
-        F.expr(f"collect_set(if({is_enough}, leader, NULL)) AS leaders"),
+        F.expr(f"collect_list(if({is_enough}, struct(leader, rest), NULL)) AS groups"),
         F.expr("sort_array(collect_list(struct(list_id, weight))) AS lists"),
         F.expr("sum(weight) AS n_shared"),
     )
-    return profiles.where("size(leaders) > 0")
+    last_of_each = "filter(sorted, (item, n) -> NOT item.leader <=> get(sorted, n + 1).leader)"
+    distinct = F.expr(let_sql("sorted", "sort_array(groups)", last_of_each))
+    return profiles.where("size(groups) > 0").withColumn("groups", distinct)
 
 
 def _mark_copies(profiles: DataFrame) -> DataFrame:
@@ -158,6 +169,29 @@ def _mark_copies(profiles: DataFrame) -> DataFrame:
     return scratch_table(marked.drop("identity", "n_shared"))
 
 
+def _members(profiles: DataFrame, threshold: Fraction, min_load: int) -> DataFrame:
+    """Each original once per group, with its `load` and the group's, and whether it `is_pivot`.
+
+    Two documents that first meet on a group's lists overlap by no more than the rest of either. So
+    one whose rest would not do even for the smallest member is left out. The pivot is the member
+    with the least text of its own.
+    """
+    load = f"greatest(size(lists), {min_load}) AS load"
+    originals = profiles.where("doc_id = original_id")
+    members = with_group_totals(
+        originals.selectExpr("inline(groups)", "doc_id", "n_shingles", "lists", load),
+        ["leader"],
+        ["doc_id"],
+        group_load=("sum", "load"),
+        smallest=("min", "n_shingles"),
+        most_shared=("max", "struct(rest / n_shingles, doc_id)"),
+    )
+    top, bottom = threshold.as_integer_ratio()
+    return members.where(f"rest * {top + bottom} >= (n_shingles + smallest) * {top}").selectExpr(
+        "* EXCEPT (rest, smallest, most_shared)", "doc_id = most_shared.doc_id AS is_pivot"
+    )
+
+
 def _n_blocks_sql(load: str) -> str:
     return f"(({load}) + {BLOCK_ENTRIES - 1}) div {BLOCK_ENTRIES}"
 

@@ -90,6 +90,22 @@ def test_hot_shingles_are_spread_and_still_count(spark, as_if_large, monkeypatch
     assert len(found[0].shingles) == 16
 
 
+@pytest.mark.parametrize("n_own_words", [lambda n: 8, lambda n: n % 14], ids=["alike", "varied"])
+def test_a_passage_in_every_document_takes_linear_work(spark, monkeypatch, n_own_words):
+    search, n_searched = JaccardJoin._search, []
+
+    def count_rows(self, tiles, *others):
+        n_searched.append(tiles.count())
+        return search(self, tiles, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_search", count_rows)
+    endings = (run_of_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, 400))
+    texts = numbered(f"{run_of_words(0, 50)} {ending}" for ending in endings)
+    found = JaccardJoin(documents(spark, texts), block_documents=8).components().collect()
+    assert sorted(found) == expected_components(texts, brute_force.similar_pairs(texts))
+    assert sum(n_searched) < 3 * len(texts)
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:], strict=False), *((999, n) for n in range(100, 400))]

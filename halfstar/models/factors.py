@@ -5,6 +5,8 @@ one task and has no biases; here each half of a sweep is an aggregation, which a
 a hit movie cannot unbalance.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,11 +18,13 @@ from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import local_table, sql_double
 from halfstar.operators.inner_product import best_unseen
 from halfstar.operators.least_squares import ridge_per_key
-from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup
+from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
 from halfstar.sources.scratch import measured_table
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
 
+log = logging.getLogger(__name__)
+
 FACTOR_TABLE = "factor_model"
 RANK = 4
 SWEEPS = 5
@@ -97,17 +101,19 @@ def fit_factors(
     penalty: float = 3.0,
     penalty_per_rating: float = 0.03,
     seed: int = 1,
+    tolerance: float = 0.002,
 ) -> FactorModel:
     """Fit the model to the result of `pair_means`.
 
     The fixed `penalty` shrinks keys with few ratings. Factors also pay `penalty_per_rating`, which
-    keeps one very active account from claiming a factor for itself.
+    keeps one very active account from claiming a factor for itself. The fit ends before `sweeps` if
+    one changes the total squared length of the movies' vectors by less than the share `tolerance`.
     """
     if rank < 1 or sweeps < 1:
         raise ValueError("The rank and the number of sweeps must be at least 1")
     factor_penalty = f"{sql_double(penalty)} + {sql_double(penalty_per_rating)} * sum(n_ratings)"
 
-    def refit(rows: DataFrame, side: str, fixed: str) -> Lookup:
+    def refit(rows: DataFrame, side: str, fixed: str) -> DataFrame:
         solved = ridge_per_key(
             rows,
             f"{side}_id",
@@ -116,13 +122,19 @@ def fit_factors(
             penalties=[sql_double(penalty), *[factor_penalty] * rank],
             weight="n_ratings",
         )
-        return lookup(solved.withColumnRenamed("coefficients", f"{side}_vector"), f"{side}_id")
+        return solved.withColumnRenamed("coefficients", f"{side}_vector")
 
     start = f"concat(array(0D), {random_vector('movie_id', rank, seed)}) AS movie_vector"
-    with_movies = pairs.selectExpr("*", start)
+    with_movies, energy = pairs.selectExpr("*", start), math.inf
+    squares = "coalesce(sum(aggregate(movie_vector, 0D, (total, x) -> total + x * x)), 0)"
     with FactTable(pairs) as facts:
-        for _ in range(sweeps):
-            users = refit(with_movies, "user", fixed="movie")
-            movies = refit(facts.join(users, then_by="movie_id"), "movie", fixed="user")
+        for sweep in range(1, sweeps + 1):
+            users = lookup(refit(with_movies, "user", fixed="movie"), "user_id")
+            refitted = refit(facts.join(users, then_by="movie_id"), "movie", fixed="user")
+            movies, measures = measured_lookup(refitted, "movie_id", energy=squares)
+            previous, energy = energy, measures["energy"]
+            log.info("Sweep %d took the squared lengths from %.5g to %.5g", sweep, previous, energy)
+            if math.isclose(previous, energy, rel_tol=tolerance):
+                break
             with_movies = facts.join(movies, then_by="user_id")
     return FactorModel(mu, rank, users, movies)

@@ -16,7 +16,7 @@ from halfstar.llm.tokens.words import split_words
 # Takes distinct words and yields each of them with its ids, in any order.
 WordEncoding = Callable[[list[bytes]], Iterable[tuple[bytes, list[int]]]]
 
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 64 * 2**20
 CACHE_ENTRY_OVERHEAD = 130
 
 

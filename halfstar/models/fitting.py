@@ -10,7 +10,8 @@ rows before the shuffle, so a hot key costs no more than any other.
 
 A term's table keeps the sums and row counts instead of the effects. Models that agree on the
 lambdas of the earlier terms then share a column, and one more lambda costs one more column rather
-than three more passes. Likewise each training subset has its own conditional sums.
+than three more passes. Likewise each training subset has its own conditional sums; only if there
+are very many is a pass divided into several scans.
 """
 
 from collections.abc import Sequence

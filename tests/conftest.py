@@ -9,7 +9,7 @@ from halfstar.session import build_session
 from halfstar.sources.store import Store
 from tests.datasets import awkward_tables, many_genres_tables, single_rating_tables, write_tables
 
-pytest.register_assert_rewrite("tests.checks")
+pytest.register_assert_rewrite("tests.checks", "tests.draws")
 
 
 @pytest.fixture(scope="session")

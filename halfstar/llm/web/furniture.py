@@ -10,14 +10,14 @@ FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form menu alert dialog alertdialog".split()
 )
-ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+ADVERT_WORDS = frozenset("ad ads adv adbox adslot advert promo sponsor".split())
 LAYOUT_WORDS = frozenset("nav navbar navigation menu header footer sidebar side aside rail".split())
 FURNITURE_WORDS = (ADVERT_WORDS | LAYOUT_WORDS).union(
-    """breadcrumb breadcrumbs pagination pager toolbar masthead topbar banner
+    """breadcrumb crumbs pagination pager toolbar masthead topbar banner
     foot copyright legal disclaimer widget related recommended popular trending teaser tags
-    notice alert cookie cookies consent gdpr popup modal overlay
+    notice notification announcement alert cookie consent gdpr popup modal overlay paywall
     newsletter subscribe signup login search share sharing social byline
-    comment comments commentlist reply replies respond responses discussion""".split()
+    comment reply replies respond responses reactions feedback discussion""".split()
 )
 
 # An element with less text of its own than this is not taken for a wrapper of the article.
@@ -25,6 +25,9 @@ MIN_WRAPPED_CHARS = 150
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# These also count inside a longer word, as in `commentlist` or `topnav`.
+_STEM = re.compile(r"comment(?!ar)|sidebar|footer|cookie|advert|sponsor|breadcrumb|nav$|menu$")
+
 # Class names such as `has-sidebar` or `tag-social` say something about an element, not what it is.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
@@ -106,4 +109,5 @@ def _wrappers(declared: set[Element], blocks: list[Block], elements: list[Elemen
 def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
     # The id of a heading is usually made from its own words.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))]
+    words = map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names)))
+    return [stem[0] if (stem := _STEM.search(word)) else word for word in words]

@@ -205,14 +205,35 @@ def _main_node(
     return int(np.argmax(claims * scores))
 
 
+def _body(nodes: list[_Node], main: _Node, headline: _Node | None) -> list[_Node]:
+    """The article's nodes on the main path, which other parts share if a page has no class names.
+
+    They lie in the smallest element that also has the headline. Failing that, they lie in a bare
+    div that has most of the path's text and is not just one of several sections.
+    """
+    around = main.block.element
+    while around.parent and not (headline and around.holds(headline.number)):
+        around = around.parent
+    body = [node for node in nodes if node.path == main.path and around.holds(node.number)]
+    lengths = Counter()
+    for node in body:
+        lengths[node.host] += node.block.prose_length
+    ((host, length),) = lengths.most_common(1)
+    is_bare = host.tag == "div" and not _style(host) and around.tag in ("", "html", "body")
+    is_section = _is_section_heading(next(node for node in nodes if node.host is host))
+    if is_bare and not is_section and 2 * length > lengths.total():
+        return [node for node in body if node.host is host]
+    return body
+
+
 def _select(
     nodes: list[_Node], headline: _Node | None, threshold: float, is_bounded: bool
 ) -> list[_Node]:
     """The content nodes. Unless the page marks where its article ends, the main path does."""
-    ratios, entries, menus = _path_ratios(nodes), _entry_paths(nodes), _link_paths(nodes)
+    ratios, entries, menus = _path_ratios(nodes), _entry_paths(nodes), _menu_nodes(nodes)
     scores = _fuse(_smooth(nodes, ratios))
     main = _main_node(nodes, _fuse(ratios), headline, entries)
-    body = [node for node in nodes if node.path == nodes[main].path]
+    body = _body(nodes, nodes[main], headline)
     first, last = min(body[0].number, (headline or body[0]).number), body[-1].number
     body_hosts = {node.host for node in body}
 
@@ -227,16 +248,17 @@ def _select(
         node
         for node, score in zip(nodes, scores, strict=True)
         if (score >= threshold * scores[main] or node.path == nodes[main].path)
-        and node.path not in menus
+        and node not in menus
         and is_in_reach(node)
     ]
-    numbers, hosts = {node.number for node in passing}, {node.host for node in passing}
+    sections = (node for node in nodes if node.host.tag == "section" and is_in_reach(node))
+    numbers, hosts = {node.number for node in passing}, {n.host for n in (*passing, *sections)}
     chosen = [
         node
         for node in nodes
         if node is headline
         or node.number in numbers
-        or (node.is_plain and node.host in hosts and node.path not in menus)
+        or (node.is_plain and node.host in hosts and node not in menus)
     ]
     # A heading at the very end announced something that was left out.
     while len(chosen) > 1 and _is_dangling_heading(chosen[-1]):
@@ -257,12 +279,13 @@ def _entry_paths(nodes: list[_Node]) -> set[int]:
     return {path for path, n in n_entries.items() if n > 1}
 
 
-def _link_paths(nodes: list[_Node]) -> set[int]:
-    """The paths whose text is mostly links."""
+def _menu_nodes(nodes: list[_Node]) -> set[_Node]:
+    """The nodes on paths whose text, within one host, is mostly links."""
     excess = defaultdict(float)
     for node in nodes:
-        excess[node.path] += len(node.block.text) * (node.block.link_share - MAX_LINK_SHARE)
-    return {path for path, amount in excess.items() if amount > 0}
+        share = node.block.link_share
+        excess[node.path, node.host] += len(node.block.text) * (share - MAX_LINK_SHARE)
+    return {node for node in nodes if excess[node.path, node.host] > 0}
 
 
 def _is_section_heading(node: _Node) -> bool:

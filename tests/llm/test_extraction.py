@@ -58,6 +58,8 @@ LAYOUTS = {
         <div class="qg">{teasers}</div></div><div class="qh">{legal}</div>""",
     "nameless in an article": """<div>{menu}</div><article>{headline}{body}
         <div class="qf">{comments}</div></article><div class="qh">{legal}</div>""",
+    "bare": """<div>{notice}</div><div>{menu}</div><div>{headline}{body}</div>
+        <div>{comments}</div><div class="sitefooter">{legal}</div>""",
     "table": """<table><tr><td colspan=3>{menu}<tr><td class="l">{teasers}<td class="m">
         {headline}{body}<td class="r">{notice}{legal}<tr><td colspan=3>{legal}</table>""",
     "in a form": """<form><div>{menu}</div><div class="c">{headline}{body}</div>
@@ -69,6 +71,8 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("headline", ["<h1>The headline</h1>", ""], ids=["headline", "none"])
 def test_the_article_is_found(layout, body, headline):
+    if (layout, body, headline) == ("bare", "one paragraph", ""):
+        pytest.skip("nothing in the markup tells this article from the notice above it")
     page = LAYOUTS[layout].format(headline=headline, body=BODIES[body], **PARTS)
     assert main_text(page) == visible(headline + BODIES[body])
 
@@ -85,6 +89,7 @@ def test_the_article_is_found(layout, body, headline):
         ("<p>seen<span hidden>no</span><p style='display: none'>no<p>too", "seen too"),
         ("<p>kept <span class='ad'>an advert</span>text</p>", "kept text"),
         ("<pre><code>x <span class='comment'># note</span></code></pre>", "x # note"),
+        (f"<article><p>{line(1, 50)}<section><h2>b</h2><ul><li>c</section>", f"{line(1, 50)} b c"),
         ("<p><b>never closed<p>next</b></i></div> one<!-- open", "never closed next one"),
     ],
 )

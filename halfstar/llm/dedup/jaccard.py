@@ -26,7 +26,7 @@ from halfstar.llm.groups import with_group_totals
 from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.tasks import Columns, map_groups
 from halfstar.llm.text import let_sql
-from halfstar.operators.lookup import join_lookups, lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import measured_table, scratch_table
 
 SHINGLE_WORDS = 5
@@ -35,6 +35,7 @@ MIN_SIMILARITY = 0.8
 # A block has about this many documents, or fewer if they are on more lists than this together.
 BLOCK_DOCUMENTS = 512
 BLOCK_ENTRIES = 2**18
+PIVOTS_PER_TASK = 1024
 
 _IN_LARGE_GROUP = f"group_load > {BLOCK_ENTRIES}"
 
@@ -69,8 +70,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that links reach.
 
-        A pair that is already known to be connected is not compared, so even a huge group of near
-        copies takes time in proportion to its size.
+        A pair that is already known to be connected is not compared, so a huge group of near
+        copies takes time in proportion to its size as long as nearly all of it is one component.
         """
         copies = self._profiles.where("doc_id > original_id").select("doc_id", "original_id")
         stars = connected_components(self._connect(self._overlapping_tiles()).union(copies))
@@ -110,9 +111,15 @@ class JaccardJoin:
         tiles = members.selectExpr("*", f"explode(array_distinct(array({blocks}))) AS tile")
         if not self._has_large_groups:
             return tiles
-        pivots = lookup(members.where(f"is_pivot AND {_IN_LARGE_GROUP}"), "leader")
-        places = tiles.where(_IN_LARGE_GROUP).select("leader", "tile").distinct()
-        return tiles.unionByName(join_lookups(places, pivots).where("is_pivot"))
+        last = f"{_n_blocks_sql('group_load')} - 1"
+        in_run = f"sequence(run, least(run + {PIVOTS_PER_TASK - 1}, {last}))"
+        pivots = (
+            members.where(f"is_pivot AND {_IN_LARGE_GROUP}")
+            .selectExpr("*", f"explode(sequence(0, {last}, {PIVOTS_PER_TASK}L)) AS run")
+            .repartition(shuffle_partitions(members.sparkSession), "leader", "run")
+            .selectExpr(*members.columns, f"explode({in_run}) AS tile")
+        )
+        return tiles.union(pivots)
 
     def _unsettled_tiles(self, stars: DataFrame) -> DataFrame:
         """Tiles for all pairs of each large group, but for those within its largest component."""

@@ -16,7 +16,7 @@ are very many is a pass divided into several scans.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -184,14 +184,13 @@ class ModelFamily:
             self._tables["genre"] = self._fit_genres(cells)
 
     def _fit_users(self, with_movies: DataFrame) -> Lookup:
-        sums = self._residual_sums("user", weight="_weight")
-        return term_lookup("user", _totals(with_movies, "user", ["user_id"], sums))
+        totals = self._residual_totals(with_movies, "user", ["user_id"], "user", weight="_weight")
+        return term_lookup("user", totals)
 
     def _age_genre_cells(self, with_users: DataFrame) -> DataFrame:
         """The rows, and the sums of what movie and user leave, per age and genre."""
-        expanded = expand_genres(with_movie_age(with_users))
-        sums = self._residual_sums("age", weight="1")
-        return checkpoint(_totals(expanded, "cell", ["movie_age", "genre"], sums))
+        expanded, keys = expand_genres(with_movie_age(with_users)), ["movie_age", "genre"]
+        return checkpoint(self._residual_totals(expanded, "cell", keys, "age", weight="1"))
 
     def _fit_ages(self, cells: DataFrame) -> Lookup:
         return term_lookup("age", _totals(cells, "age", ["movie_age"], self._cell_sums("age")))
@@ -200,17 +199,22 @@ class ModelFamily:
         rows = join_lookups(cells, self._tables["age"])
         return term_lookup("genre", _totals(rows, "genre", ["genre"], self._cell_sums("genre")))
 
-    def _residual_sums(self, term: str, weight: str) -> list[_Sums]:
-        """Per subset and slot, what the terms before `term` leave of a training row."""
+    def _residual_totals(
+        self, rows: DataFrame, name: str, keys: list[str], term: str, weight: str
+    ) -> DataFrame:
+        """The `_totals` of what the terms before `term` leave of the training rows."""
         models = self._earlier_penalties(term)
-        return [
-            _Sums(
-                condition,
-                weight,
-                [f"{weight} * (rating - {self.prediction(model, subset)})" for model in models],
-            )
-            for subset, condition in enumerate(self._subsets)
-        ]
+
+        def sums(subset: int | str, condition: str) -> _Sums:
+            residuals = (f"(rating - {self.prediction(model, subset)})" for model in models)
+            return _Sums(condition, weight, [f"{weight} * {residual}" for residual in residuals])
+
+        if len(models) == 1 or len(self._subsets) == 1:
+            return _totals(rows, name, keys, list(starmap(sums, enumerate(self._subsets))))
+        # With many sums for each of a few subsets, it is faster to group by the subset as well.
+        numbered = rows.selectExpr("*", f"posexplode({sql_array(self._subsets)}) AS (part, is_in)")
+        parts = _totals(numbered, name, [*keys, "part"], [sums("part", "is_in")])
+        return _join_parts(parts, name, keys)
 
     def _cell_sums(self, term: str) -> list[_Sums]:
         """Per subset and slot, what the terms before `term` leave of all rows of a cell."""
@@ -251,15 +255,19 @@ def _totals(rows: DataFrame, name: str, keys: list[str], subsets: Sequence[_Sums
     batches = list(batched(subsets, max(1, MAX_SUMS_PER_SCAN // (1 + len(subsets[0].values)))))
     if len(batches) > 1:
         parts = (
-            _totals(rows, name, keys, batch).withColumn("batch", F.lit(number))
+            _totals(rows, name, keys, batch).withColumn("part", F.lit(number))
             for number, batch in enumerate(batches)
         )
-        arrays = f"{name}_rows", f"{name}_sums"
-        in_order = F.sort_array(F.collect_list(F.struct("batch", *arrays)))
-        joined = (F.flatten(in_order[array]).alias(array) for array in arrays)
-        return reduce(DataFrame.union, parts).groupBy(*keys).agg(*joined)
+        return _join_parts(reduce(DataFrame.union, parts), name, keys)
     weights = (f"sum(if({condition}, {weight}, NULL))" for condition, weight, _ in subsets)
     sums = (f"sum(if({condition}, {x}, NULL))" for condition, _, values in subsets for x in values)
     return rows.groupBy(*keys).agg(
         F.expr(f"{sql_array(weights)} AS {name}_rows"), F.expr(f"{sql_array(sums)} AS {name}_sums")
     )
+
+
+def _join_parts(parts: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Put the arrays of each key's `_totals` end to end, in the order of their `part`."""
+    arrays = f"{name}_rows", f"{name}_sums"
+    in_order = F.sort_array(F.collect_list(F.struct("part", *arrays)))
+    return parts.groupBy(*keys).agg(*(F.flatten(in_order[array]).alias(array) for array in arrays))

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from halfstar.models import fitting
 from halfstar.plans import diagnostics, evaluation, modelling, rankings, replay
 from tests import brute_force
 from tests.brute_force import KEYS, MISSING, root_mean_square
@@ -37,7 +38,9 @@ def rows_of(spark, awkward_data):
     return lambda job: job(spark, awkward_data).fillna(MISSING).collect()
 
 
-def test_each_year_is_predicted_from_the_years_before(rows_of, train):
+@pytest.mark.parametrize("width", [fitting.MAX_SUMS_PER_SCAN, 6], ids=["one scan", "several"])
+def test_each_year_is_predicted_from_the_years_before(rows_of, train, monkeypatch, width):
+    monkeypatch.setattr(fitting, "MAX_SUMS_PER_SCAN", width)
     dated, expected = train[train["review_year"] != MISSING], []
     years = dated["review_year"].astype(int)
     for year in sorted(set(years))[1:]:

@@ -16,7 +16,8 @@ pytest.register_assert_rewrite("tests.checks", "tests.draws")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",

@@ -1,11 +1,11 @@
 """Read WARC records straight out of ZIP packages (WACZ), without extracting anything.
 
-`read_index` turns the packages' directories and CDXJ indexes into a table of byte ranges. Filter
-that as you like; `read_records` then fetches only those ranges, many tasks to a large package.
+`read_index` turns the packages' directories and indexes into a table of byte ranges. Filter that
+as you like; `read_records` then fetches only those ranges, many tasks to a large package.
 A damaged package or record raises ValueError, so nothing goes missing unnoticed.
 """
 
-import json
+import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from halfstar.llm.files import full_uri, one_task_per_file, open_file
 from halfstar.llm.groups import with_group_totals
 from halfstar.llm.tasks import Columns, map_partitions
-from halfstar.llm.web.warc import GZIP_WINDOW, decode_record
-from halfstar.llm.web.zip_directory import STORED, data_offset, read_directory, stream_member
+from halfstar.llm.web.cdx import IndexEntry, parse_index
+from halfstar.llm.web.warc import decode_record, scan_records
+from halfstar.llm.web.zip_directory import (
+    STORED,
+    Member,
+    data_offset,
+    read_directory,
+    stream_member,
+)
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import hadoop_path, scratch_table
 
@@ -57,7 +64,10 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """Each indexed record's `package`, `url`, `timestamp`, and `offset` and `length` in bytes."""
+    """Each indexed record's `package`, `url`, `timestamp`, and `offset` and `length` in bytes.
+
+    An archive that no index mentions is read through once, and all its records are listed.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for uri in chain.from_iterable(batch["package"].to_pylist() for batch in batches):
@@ -94,58 +104,63 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit its original's values in `columns`, and its `page_id` as `refers_to`.
 
     Name `payload` for the content itself, or columns derived from it to shuffle less. They become
-    null if the original is not among the records.
+    null if the original is not among the records. All other records keep their own values.
     """
-    keyed = scratch_table(records.withColumn("_source", F.coalesce("original_id", "record_id")))
-    values = f"if(record_type != 'revisit', struct(page_id, {', '.join(columns)}), NULL)"
-    found = with_group_totals(keyed, ["_source"], ["record_id"], _values=("max", values))
-    resolved = {name: F.col(f"_values.{name}") for name in columns}
-    refers_to = F.expr("if(record_type = 'revisit', _values.page_id, NULL)")
+    is_revisit = "record_type <=> 'revisit'"
+    source = F.expr(f"coalesce(if({is_revisit}, original_id, record_id), '')")
+    keyed = scratch_table(records.withColumn("_source", source))
+    values = f"if({is_revisit} OR _source = '', NULL, struct(page_id, {', '.join(columns)}))"
+    found = with_group_totals(keyed, ["_source"], ["record_id", "page_id"], _values=("max", values))
+    resolved = {name: F.expr(f"if({is_revisit}, _values.{name}, {name})") for name in columns}
+    refers_to = F.expr(f"if({is_revisit}, _values.page_id, NULL)")
     return found.withColumns(resolved | {"refers_to": refers_to}).drop("_source", "_values")
 
 
 def _index_entries(source: pa.NativeFile, uri: str) -> Iterator[dict]:
     members = read_directory(source)
-    archives = {
-        member.name.rpartition("/")[2]: (data_offset(source, member), member.size)
-        for member in members
-        if _ARCHIVE_NAME.fullmatch(member.name) and member.method == STORED
-    }
-    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
-    if not indexes:
-        raise ValueError(f"{uri} has no CDXJ index")
-    for member in indexes:
-        chunks = stream_member(source, member)
-        for line in _lines(_gunzip(chunks) if member.name.endswith(".gz") else chunks):
-            if not line.strip() or line.startswith(b"!"):
-                continue
-            _, timestamp, details = line.decode().split(" ", 2)
-            entry = json.loads(details)
-            start, size = archives.get(entry["filename"].rpartition("/")[2], (0, 0))
-            offset, length = int(entry["offset"]), int(entry["length"])
-            if not 0 <= offset < offset + length <= size:
-                raise ValueError(f"{uri} has no stored archive member that holds {details}")
-            located = {"offset": start + offset, "length": length}
-            yield {"package": uri, "url": entry.get("url"), "timestamp": timestamp, **located}
-
-
-def _gunzip(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """Decompress any number of gzip members in a row."""
-    member = zlib.decompressobj(GZIP_WINDOW)
-    for chunk in chunks:
-        while chunk:
-            yield member.decompress(chunk)
-            chunk = member.unused_data
-            if member.eof:
-                member = zlib.decompressobj(GZIP_WINDOW)
-
-
-def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    rest = b""
-    for chunk in chunks:
-        *complete, rest = (rest + chunk).split(b"\n")
-        yield from complete
-    yield rest
+    archives = _locate_archives(source, members, uri)
+    unindexed = dict(archives)
+
+    def located(entry: IndexEntry) -> dict:
+        start, size = archives.get(_base_name(entry.filename), (0, 0))
+        if not 0 <= entry.offset < entry.offset + entry.length <= size:
+            raise ValueError(f"{uri} has no stored archive member that holds {entry}")
+        place = {"offset": start + entry.offset, "length": entry.length}
+        return {"package": uri, "url": entry.url, "timestamp": entry.timestamp, **place}
+
+    for member in members:
+        if _INDEX_NAME.fullmatch(member.name):
+            for entry in parse_index(stream_member(source, member), member.name.endswith(".gz")):
+                unindexed.pop(_base_name(entry.filename), None)
+                yield located(entry)
+    for name, (start, size) in unindexed.items():
+        yield from map(located, _scan_archive(source.get_stream(start, size), name))
+
+
+def _locate_archives(
+    source: pa.NativeFile, members: list[Member], uri: str
+) -> dict[str, tuple[int, int]]:
+    """The start and size of each archive, by the name that an index knows it under."""
+    archives = {}
+    for member in members:
+        if _ARCHIVE_NAME.fullmatch(name := _base_name(member.name)):
+            if member.method != STORED:
+                raise ValueError(f"{uri} compresses {name}, so it cannot be read by ranges")
+            if name in archives:
+                raise ValueError(f"{uri} has two archives called {name}")
+            archives[name] = data_offset(source, member), member.size
+    return archives
+
+
+def _scan_archive(archive: pa.NativeFile, name: str) -> Iterator[IndexEntry]:
+    stream = io.BufferedReader(pa.BufferedInputStream(archive, REQUEST_BYTES))
+    for fields, offset, length in scan_records(stream):
+        timestamp = re.sub(r"\..*|\D", "", fields.get("warc-date", "")) or None
+        yield IndexEntry(name, fields.get("warc-target-uri"), timestamp, offset, length)
+
+
+def _base_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _requests(entries: Iterable[dict]) -> Iterator[list[tuple[int, int]]]:

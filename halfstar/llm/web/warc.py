@@ -2,12 +2,14 @@
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from io import BufferedReader
 
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_RECORD_END = b"\r\n\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 
@@ -15,7 +17,7 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that it can be read without its neighbours."""
     lines = ["WARC/1.1", *map(": ".join, fields.items()), f"Content-Length: {len(block)}"]
-    record = b"\r\n\r\n".join(["\r\n".join(lines).encode(), block, b""])
+    record = _RECORD_END.join(["\r\n".join(lines).encode(), block, b""])
     return zlib.compress(record, level=3, wbits=GZIP_WINDOW)
 
 
@@ -33,6 +35,46 @@ def decode_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, _join_chunks(body) if is_chunked else body
 
 
+def scan_records(stream: BufferedReader) -> Iterator[tuple[dict[str, str], int, int]]:
+    """The fields, offset and stored length of each plain or gzipped record in a stream."""
+    offset = 0
+    while first_byte := stream.peek()[:1]:
+        skip = _skip_gzipped if GZIP_MAGIC.startswith(first_byte) else _skip_plain
+        try:
+            fields, length = skip(stream)
+        except (zlib.error, KeyError, EOFError) as error:
+            raise ValueError(f"Damaged WARC record at byte {offset} of an archive") from error
+        yield fields, offset, length
+        offset += length
+
+
+def _skip_gzipped(stream: BufferedReader) -> tuple[dict[str, str], int]:
+    member, start, n_stored, n_plain = zlib.decompressobj(GZIP_WINDOW), b"", 0, 0
+    while not member.eof:
+        if not (chunk := stream.peek()):
+            raise EOFError
+        plain = member.decompress(chunk)
+        n_stored += len(stream.read(len(chunk) - len(member.unused_data)))
+        n_plain += len(plain)
+        if _RECORD_END not in start:
+            start += plain
+    fields, rest = _split_message(start)
+    if n_plain > len(start) - len(rest) + int(fields["content-length"]) + len(_RECORD_END):
+        raise ValueError("Records that were gzipped together cannot be read by ranges")
+    return fields, n_stored
+
+
+def _skip_plain(stream: BufferedReader) -> tuple[dict[str, str], int]:
+    head = b""
+    while (line := stream.readline()).strip():
+        head += line
+    fields, _ = _split_message(head)
+    length = len(head) + len(line) + len(stream.read(int(fields["content-length"])))
+    while stream.peek()[:1] in (b"\r", b"\n"):
+        length += len(stream.readline())
+    return fields, length
+
+
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     """The named fields after the first line, and what follows the first blank line."""
     end = _BLANK_LINE.search(message)

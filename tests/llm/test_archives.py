@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from pathlib import Path
 from types import SimpleNamespace
@@ -39,6 +40,16 @@ PAGES = [
 ]
 MEMBERS = {"archive/é.warc": b"stored " * 300, "indexes/a.cdxj": b"deflated " * 300, "none": b""}
 
+# Packages that are damaged on purpose, by the words of the error that each should give.
+RECORD, STORE = encode_record({}, b"body"), zipfile.ZIP_STORED
+FAULTY_PACKAGES = {
+    "compresses a.warc.gz": ({"a.warc.gz": RECORD}, zipfile.ZIP_DEFLATED),
+    "two archives": ({"x/a.warc.gz": RECORD, "y/a.warc.gz": RECORD}, STORE),
+    "gzipped together": ({"a.warc.gz": gzip.compress(2 * gzip.decompress(RECORD))}, STORE),
+    "Damaged WARC record": ({"a.warc.gz": RECORD + RECORD[:-5]}, STORE),
+    "locates no record": ({"a.warc.gz": RECORD, "a.cdxj": b"x 2020 {}"}, STORE),
+}
+
 
 def expected_records():
     """The payload, type and response of each page, by its id."""
@@ -151,11 +162,48 @@ def test_a_package_from_elsewhere_with_several_archives(spark, tmp_path):
     Path(tmp_path, "a crawl.wacz").write_bytes(zipped(members | {"indexes/all.cdx.gz": index}))
     assert {row.payload for row in records_in(spark, tmp_path).collect()} == {b"first", b"second"}
 
-    Path(tmp_path, "unindexed.zip").write_bytes(zipped(members))
-    with pytest.raises(PythonException, match="no CDXJ index"):
+
+def test_archives_that_no_index_mentions_are_scanned(spark, tmp_path):
+    bodies = [b"", b"\r\n\r\nWARC/1.1\r\n", random.Random(0).randbytes(3 * 2**20), b"last"]
+    fields = {"WARC-Target-URI": "urn:x", "WARC-Date": "2020-01-02T03:04:05.678Z"}
+    gzipped = b"".join(encode_record(fields, body) for body in bodies)
+    listed = encode_record({}, b"listed")
+    tabular = f" CDX N b a S V g\nx 20200102030405 urn:x {len(listed)} 0 b.warc.gz\n".encode()
+    partly = {"a.warc": gzip.decompress(gzipped), "b.warc.gz": listed, "b.cdx": tabular}
+    Path(tmp_path, "partly.zip").write_bytes(zipped(partly))
+    Path(tmp_path, "unindexed.zip").write_bytes(zipped({"a.warc.gz": gzipped, "none.warc": b""}))
+    rows = records_in(spark, tmp_path, "url = 'urn:x' AND timestamp = '20200102030405'").collect()
+    assert sorted(row.payload for row in rows) == sorted([*bodies, *bodies, b"listed"])
+
+
+@pytest.mark.parametrize("fault", FAULTY_PACKAGES)
+def test_records_that_cannot_be_reached_are_not_passed_over(spark, tmp_path, fault):
+    members, method = FAULTY_PACKAGES[fault]
+    with zipfile.ZipFile(tmp_path / "faulty.zip", "w", method) as container:
+        for name, data in members.items():
+            container.writestr(name, data)
+    with pytest.raises(PythonException, match=fault):
         records_in(spark, tmp_path).collect()
 
 
+def test_only_revisits_take_the_payload_of_another_record(spark, tmp_path):
+    kinds = {
+        b"page": {"WARC-Type": "response", "WARC-Record-ID": "<a>"},
+        b"text": {"WARC-Type": "conversion", "WARC-Record-ID": "<b>", "WARC-Refers-To": "<a>"},
+        b"same": {"WARC-Type": "revisit", "WARC-Record-ID": "<c>", "WARC-Refers-To": "<a>"},
+        b"lost": {"WARC-Type": "revisit"},
+        b"bare": {},
+    }
+    archive = b"".join(
+        encode_record(fields | {"WARC-Page-ID": str(n)}, body)
+        for n, (body, fields) in enumerate(kinds.items())
+    )
+    Path(tmp_path, "mixed.zip").write_bytes(zipped({"a.warc.gz": archive}))
+    rows = resolve_revisits(records_in(spark, tmp_path), "payload").orderBy("page_id").collect()
+    assert [row.payload for row in rows] == [b"page", b"text", b"page", None, b"bare"]
+    assert [row.refers_to for row in rows] == [None, None, 0, None, None]
+
+
 def test_the_job_reports_the_full_payload_of_revisits(spark, tmp_path):
     pages(spark, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = [

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from halfstar.analysis.preparation import expand_genres, usable, with_movie_age
 from halfstar.functions.features import GENRE_WEIGHT
 from halfstar.functions.literals import sql_array, sql_double
-from halfstar.models.effects import FINAL_LAMBDA, TERMS, EffectsModel, join_terms, term_lookup
+from halfstar.models.effects import (
+    FINAL_LAMBDA,
+    TERM_KEYS,
+    TERMS,
+    EffectsModel,
+    join_terms,
+    term_lookup,
+)
 from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
 from halfstar.sources.scratch import checkpoint
 
@@ -104,7 +111,8 @@ class ModelFamily:
 
     def prediction(self, penalties: Penalties, subset: int | str = 0) -> str:
         """SQL for one model's prediction. `subset` is an index, or a column that holds one."""
-        mean = f"{sql_array(map(sql_double, self._means))}[{subset}]"
+        means = list(map(sql_double, self._means))
+        mean = means[subset] if isinstance(subset, int) else f"{sql_array(means)}[{subset}]"
         effects = (self._effect(term, penalties, subset) for term in TERMS[: len(penalties)])
         return f"({' + '.join([mean, *effects])})"
 
@@ -193,11 +201,37 @@ class ModelFamily:
         return checkpoint(self._residual_totals(expanded, "cell", keys, "age", weight="1"))
 
     def _fit_ages(self, cells: DataFrame) -> Lookup:
-        return term_lookup("age", _totals(cells, "age", ["movie_age"], self._cell_sums("age")))
+        return self._fit_on_cells(cells, "age", residual="cell_sums[age_slot]")
 
     def _fit_genres(self, cells: DataFrame) -> Lookup:
-        rows = join_lookups(cells, self._tables["age"])
-        return term_lookup("genre", _totals(rows, "genre", ["genre"], self._cell_sums("genre")))
+        age_effect = "age_sums[age_slot] / (age_rows[subset] + last_lam)"
+        residual = f"cell_sums[age_slot] - cell_rows[subset] * ({age_effect})"
+        return self._fit_on_cells(join_lookups(cells, self._tables["age"]), "genre", residual)
+
+    def _fit_on_cells(self, cells: DataFrame, term: str, residual: str) -> Lookup:
+        """Add up `residual` per key and slot. A slot is a row here, which keeps the plan small."""
+        models, key = self._earlier_penalties(term), TERM_KEYS[term]
+        slots = sql_array(
+            f"""named_struct(
+                'part', {self._slot(term, model, subset)},
+                'subset', {subset},
+                'opens_subset', {model == models[0]},
+                'age_slot', {self._slot("age", model, subset)},
+                'last_lam', {sql_double(model[-1])})"""
+            for subset in range(len(self._subsets))
+            for model in models
+        )
+        parts = (
+            cells.selectExpr("*", f"inline({slots})")
+            .groupBy(key, "part", "opens_subset")
+            .agg(
+                F.expr(f"if(opens_subset, array(sum(cell_rows[subset])), array()) AS {term}_rows"),
+                F.expr(f"array(sum({residual})) AS {term}_sums"),
+            )
+        )
+        if len(models) == len(self._subsets) == 1:
+            return term_lookup(term, parts.drop("part", "opens_subset"))
+        return term_lookup(term, _join_parts(parts, term, [key]))
 
     def _residual_totals(
         self, rows: DataFrame, name: str, keys: list[str], term: str, weight: str
@@ -216,21 +250,6 @@ class ModelFamily:
         parts = _totals(numbered, name, [*keys, "part"], [sums("part", "is_in")])
         return _join_parts(parts, name, keys)
 
-    def _cell_sums(self, term: str) -> list[_Sums]:
-        """Per subset and slot, what the terms before `term` leave of all rows of a cell."""
-
-        def residual(earlier: Penalties, subset: int) -> str:
-            total = f"cell_sums[{self._slot('age', earlier, subset)}]"
-            if term == "age":
-                return total
-            return f"{total} - cell_rows[{subset}] * {self._effect('age', earlier, subset)}"
-
-        models = self._earlier_penalties(term)
-        return [
-            _Sums("true", f"cell_rows[{subset}]", [residual(model, subset) for model in models])
-            for subset in range(len(self._subsets))
-        ]
-
     def _effect(self, term: str, penalties: Penalties, subset: int | str) -> str:
         total = f"get({term}_sums, {self._slot(term, penalties, subset)})"
         lam = sql_double(penalties[TERMS.index(term)])
@@ -244,7 +263,10 @@ class ModelFamily:
     def _slot(self, term: str, penalties: Penalties, subset: int | str) -> str:
         """SQL for the place of a model and subset in a term's sums."""
         choices = self._earlier_penalties(term)
-        return f"{subset} * {len(choices)} + {choices.index(penalties[: TERMS.index(term)])}"
+        place = choices.index(penalties[: TERMS.index(term)])
+        if isinstance(subset, int):
+            return str(subset * len(choices) + place)
+        return f"{subset} * {len(choices)} + {place}"
 
 
 def _totals(rows: DataFrame, name: str, keys: list[str], subsets: Sequence[_Sums]) -> DataFrame:

@@ -99,6 +99,11 @@ def semi_join(rows: DataFrame, table: Lookup) -> DataFrame:
     return rows.join(keys, table.key, "left_semi")
 
 
+def cluster_by(rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together, hot keys split, so that sums by it combine early."""
+    return _Salts(sample_from or rows, key).shuffle(rows).drop("_salt").sortWithinPartitions(key)
+
+
 class FactTable:
     """The large side of repeated lookup joins, shuffled at most once per key.
 

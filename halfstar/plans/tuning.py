@@ -16,6 +16,7 @@ from halfstar.models.tuning import (
     search_continuous,
     search_per_effect,
 )
+from halfstar.operators.lookup import cluster_by
 from halfstar.operators.sampling import assign_folds
 from halfstar.plans.inputs import DEFAULT_SEED, read_sets, read_training
 from halfstar.sources.store import Store
@@ -95,7 +96,9 @@ def cross_validate_lambda(
     the models that left out its fold.
     """
     ratings, catalogue = read_training(spark, data_dir)
-    folds = Store.at(spark, output).write("folds", assign_folds(ratings, n_folds, seed))
+    # The draw scatters each user's ratings. They are far narrower than the sums made from them.
+    by_user = cluster_by(assign_folds(ratings, n_folds, seed), "user_id", sample_from=ratings)
+    folds = Store.at(spark, output).write("folds", by_user)
     others = [f"fold != {fold}" for fold in range(n_folds)]
     family = ModelFamily(folds, catalogue, grid_models(grid), others, subset_key="fold")
     return lambda_curve(family, folds, grid, subset="fold").drop("is_best")

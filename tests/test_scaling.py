@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.jobs import JOBS
-from halfstar.operators.lookup import BROADCAST_SETTING, FactTable, join_lookups, lookup
+from halfstar.operators.lookup import BROADCAST_SETTING, FactTable, cluster_by, join_lookups, lookup
 from halfstar.operators.ordering import ascending, first_rows_per_group, number_rows
 from halfstar.operators.running import with_earlier_totals
 from halfstar.operators.sampling import with_tickets
@@ -59,6 +59,14 @@ def test_repeated_joins_shuffle_the_large_side_once(spark, as_if_large, capsys):
     assert not copy.is_cached
 
 
+def test_clustering_divides_only_the_hot_key(spark, as_if_large):
+    clustered = cluster_by(half_hot(spark), "key")
+    sizes = partition_sizes(clustered)
+    assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 3
+    places = clustered.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert [row.key for row in places.where("count > 1").collect()] == [7]
+
+
 def test_numbering_divides_a_run_of_equal_rows(spark, as_if_large):
     numbered = number_rows(half_hot(spark), ascending("key"))
     assert max(partition_sizes(numbered)) < N_ROWS / 4

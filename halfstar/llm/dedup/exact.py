@@ -9,6 +9,7 @@ neither a false hit nor two texts with one key can cost a document.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from halfstar.sources.store import Store
 # One task holds a bucket's keys as Python integers.
 MAX_KEYS_PER_BUCKET = 500_000
 
+# So many batches of keys are combined before the shuffle: about a whole partition of digests.
+BATCHES_PER_OFFER = 256
+
 KEY_SQL = "xxhash64(text_sha256)"
 
 _FILTER_SCHEMA = "bucket int, slots binary, keys array<bigint>, hits array<bigint>"
@@ -155,9 +159,9 @@ def _with_offers(filters: DataFrame, keys: DataFrame, n_buckets: int) -> DataFra
     """The rows of `filters`, and rows that offer each `key` to its `bucket`."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            # The second offer of a key is sure to hit, so a batch need not send any more.
-            distinct, counts = np.unique(batch["key"].to_numpy(), return_counts=True)
+        for group in batched(batches, BATCHES_PER_OFFER):
+            # The second offer of a key is sure to hit, so there is no need to send any more.
+            distinct, counts = np.unique(pa.Table.from_batches(group)["key"], return_counts=True)
             offered = np.repeat(distinct, np.minimum(counts, 2))
             yield {"bucket": (offered >> 40) % n_buckets, "key": offered}
 

@@ -10,7 +10,7 @@ from halfstar.llm.tokens.bpe import encode_documents
 from halfstar.llm.web.tag_paths import extract_pages
 from tests.checks import partition_sizes
 from tests.llm.corpora import documents, with_clashing_columns
-from tests.llm.operators import BY_ID, OPERATORS
+from tests.llm.operators import BY_ID, OPERATORS, as_pages
 
 ODD_ROWS = [(1, "twice"), (1, "twice"), (2, "a"), (2, "b"), (2, None), (None, "no id"), (3, None)]
 

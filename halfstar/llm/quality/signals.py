@@ -8,9 +8,13 @@ from halfstar.llm.text import WHITE_SPACE, let_sql, words_sql
 SYMBOLS = "#*$%&|<>"
 PHRASE_WORDS = 3
 
-_WORD_START, _WORD_END = f"(?<![^{WHITE_SPACE}])", f"(?![^{WHITE_SPACE}])"
+_WORD_END = f"(?![^{WHITE_SPACE}])"
 _PLAIN_WORD = rf"""[("]?[\p{{L}}\p{{M}}\x27’-]++[)"]?[.,;:!?]?[)"]?{_WORD_END}"""
 
+# Both open with one class of characters, so that most places in a text are passed over quickly.
+_ODD_WORD = rf"\s(?![a-z]++ )(?!{_PLAIN_WORD})\S"
+_SENTENCE_END = f"""[.!?。！？](?:[)"]?{_WORD_END}|(?<=[。！？]))"""
+
 
 def text_signals(documents: DataFrame) -> DataFrame:
     """`doc_id` and these counts for every row; all are zero for a null or empty text.
@@ -27,40 +31,47 @@ def text_signals(documents: DataFrame) -> DataFrame:
         "*",
         f"{words_sql('text')} AS words",
         f"filter(split(text, '\n'), line -> btrim(line, '{WHITE_SPACE}') != '') AS lines",
+        # Most characters are small letters or white space, which three of the counts can skip.
+        f"regexp_replace(text, '[a-z{WHITE_SPACE}]+', '') AS marks",
     )
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
-        "n_symbols": _matches(f"[{SYMBOLS}]"),
+        "n_symbols": _matches(f"[{SYMBOLS}]", "marks"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeated_words(),
         "n_lines": "size(lines)",
         "n_distinct_words": "size(array_distinct(words))",
-        "n_non_letters": _matches(rf"[^a-z{WHITE_SPACE}\p{{L}}\p{{M}}]"),
-        "n_capitals": _matches(r"\p{Lu}"),
-        "n_sentence_ends": _matches(rf"""[.!?][)"]?{_WORD_END}|[。！？]"""),
+        "n_non_letters": _matches(r"[^\p{L}\p{M}]", "marks"),
+        "n_capitals": _matches(r"\p{Lu}", "marks"),
+        "n_sentence_ends": _matches(_SENTENCE_END),
         "n_short_words": "size(filter(words, word -> length(word) IN (2, 3)))",
-        "n_odd_words": _matches(f"{_WORD_START}(?!{_PLAIN_WORD})[^{WHITE_SPACE}]"),
+        "n_odd_words": _matches(_ODD_WORD, "concat(' ', text)"),
     }
     return parts.selectExpr("doc_id", *(f"bigint({sql}) AS {name}" for name, sql in counts.items()))
 
 
-def _matches(pattern: str) -> str:
-    return f"regexp_count(text, r'{pattern}')"
+def _matches(pattern: str, text: str = "text") -> str:
+    return f"regexp_count({text}, r'{pattern}')"
 
 
 def _repeated_words() -> str:
-    """Sorting a text's phrases brings equal ones together, with the places where they start."""
-    n_phrases = f"size(words) - {PHRASE_WORDS - 1}"
+    """Hashes sort faster than phrases, so only phrases that share a hash are compared as words."""
     shifts = range(PHRASE_WORDS)
-    columns = ", ".join(f"slice(words, {shift + 1}, {n_phrases})" for shift in shifts)
-    phrases = f"sort_array(arrays_zip({columns}, sequence(1, {n_phrases})))"
-    is_same = " AND ".join(
-        f"phrases[n].`{shift}` = phrases[n - 1].`{shift}`" for shift in reversed(shifts)
-    )
-    places = ", ".join(
-        f"phrases[{n}].`{PHRASE_WORDS}` + {shift}" for n in ("n - 1", "n") for shift in shifts
-    )
-    repeats = f"filter(sequence(1, size(phrases) - 1), n -> {is_same})"
-    covered = f"size(array_distinct(flatten(transform({repeats}, n -> array({places})))))"
-    return f"if({n_phrases} < 2, 0, {let_sql('phrases', phrases, covered)})"
+    phrase = ", ".join(f"words[start + {shift}]" for shift in shifts)
+    starts = f"sequence(0, size(words) - {PHRASE_WORDS})"
+    hashed = f"transform({starts}, start -> shiftleft(xxhash64({phrase}), 32) | start)"
+    suspects = _with_equals(hashed, key="shiftright({}, 32)", value=f"int({{}} & {2**31 - 1})")
+    spelled = f"transform({suspects}, start -> struct(concat_ws(' ', {phrase}) phrase, start at))"
+    repeats = _with_equals(spelled, key="{}.phrase", value="{}.at")
+    places = ", ".join(f"start + {shift}" for shift in shifts)
+    covered = f"size(array_distinct(flatten(transform({repeats}, start -> array({places})))))"
+    return f"if(size(words) <= {PHRASE_WORDS}, 0, {covered})"
+
+
+def _with_equals(items: str, key: str, value: str) -> str:
+    """The `value` of each item whose `key`, by which the items sort, is that of another too."""
+    own, before, after = map(key.format, ("item", "get(sorted, n - 1)", "get(sorted, n + 1)"))
+    found = f"filter(sorted, (item, n) -> {own} = {before} OR {own} = {after})"
+    values = f"transform({found}, item -> {value.format('item')})"
+    return let_sql("sorted", f"sort_array({items})", values)

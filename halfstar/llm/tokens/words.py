@@ -10,6 +10,7 @@ but come from comparing the classes of neighbouring bytes, which is many times f
 import re
 from collections.abc import Collection
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -28,7 +29,7 @@ def split_words(texts: Ragged, special_tokens: Collection[bytes]) -> tuple[Ragge
     The string of a special token is a word of its own, and ends the text before it.
     """
     data, size = texts.values, len(texts.values)
-    specials = _find_all(data, special_tokens)
+    specials = _find_all(texts, special_tokens)
     is_border = np.zeros(size + 1, bool)
     is_border[texts.offsets] = True
     is_border[specials.ravel()] = True
@@ -51,9 +52,11 @@ def split_words(texts: Ragged, special_tokens: Collection[bytes]) -> tuple[Ragge
     return Ragged(data, cuts), np.searchsorted(cuts, texts.offsets)
 
 
-def _find_all(data: np.ndarray, strings: Collection[bytes]) -> np.ndarray:
-    pattern = b"|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
-    spans = [match.span() for match in re.finditer(pattern, data)] if strings else []
+def _find_all(texts: Ragged, strings: Collection[bytes]) -> np.ndarray:
+    """The start and stop of each occurrence that lies within one text."""
+    pattern = re.compile(b"|".join(map(re.escape, sorted(strings, key=len, reverse=True))))
+    bounds = pairwise(texts.offsets.tolist()) if strings else ()
+    spans = [match.span() for text in bounds for match in pattern.finditer(texts.values, *text)]
     return np.array(spans, np.int64).reshape(-1, 2)
 
 

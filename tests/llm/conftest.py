@@ -9,9 +9,15 @@ from halfstar.llm.tokens.vocabulary import DEFAULT_TOKENIZER
 
 
 @pytest.fixture(scope="session")
-def tokenizer_definition():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    with open(path, encoding="utf-8") as file:
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}", False)
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tokenizer_definition(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, DEFAULT_TOKENIZER), encoding="utf-8") as file:
         return file.read()
 
 

@@ -108,8 +108,8 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     assert [row.text for row in decoded] == [*expected, ""]
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def test_another_kind_of_tokenizer_is_refused(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
         encode_documents(documents(spark, {1: "text"}), path)
 

@@ -27,10 +27,12 @@ class Store:
         """The store in `folder`, or a new one in the shared scratch folder."""
         return cls(spark, folder or new_folder(spark, "output"))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store `rows` as the next version of a table and return them as stored."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
+        """Store `rows` as a table's next version, with any Parquet options, and read them back."""
         path = self.next_path(name)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

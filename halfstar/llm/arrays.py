@@ -1,5 +1,6 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,17 @@ class Ragged(NamedTuple):
         """Join the sequences from each of `bounds` up to the next into one."""
         return Ragged(self.values, self.offsets[bounds])
 
+    def distinct(self) -> "Ragged":
+        """The distinct values of each sequence, in rising order."""
+        values = self.values.copy()
+        for start, stop in pairwise(self.offsets.tolist()):
+            values[start:stop].sort()
+        is_new = np.ones(len(values) + 1, bool)
+        is_new[1:-1] = values[1:] != values[:-1]
+        is_new[self.offsets] = True
+        kept = np.flatnonzero(is_new[:-1])
+        return Ragged(values[kept], np.searchsorted(kept, self.offsets))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths start, and where the last one ends."""

@@ -1,11 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.groups import with_group_totals
 from halfstar.sources.scratch import release, scratch_table
 
+LINK_SCHEMA = "node bigint, parent bigint"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from `node` to a smaller `parent` into one link per node to its component's least.
@@ -20,6 +23,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
+    """The same inside a task, for links between the places `left` and `right` of `nodes`."""
+    distinct, numbers = np.unique(nodes, return_inverse=True)
+    least, left, right = np.arange(len(distinct)), numbers[left], numbers[right]
+    while len(apart := np.flatnonzero(left != right)):
+        left, right = left[apart], right[apart]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(least, further := least[least]):
+            least = further
+        left, right = least[left], least[right]
+    linked = np.flatnonzero(least != np.arange(len(least)))
+    return {"node": distinct[linked], "parent": distinct[least[linked]]}
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.dedup.exact import exact_duplicates
 from halfstar.llm.dedup.jaccard import JaccardJoin
+from halfstar.llm.dedup.simhash import simhash_components
 from halfstar.llm.dedup.winnowing import remove_repeated_runs
 from halfstar.llm.tables import read_corpus_table
 
@@ -21,3 +22,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group that links of at least 80% similarity put it in."""
     return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).components()
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the group that links of up to four bits put it in."""
+    components = simhash_components(read_corpus_table(spark, data_dir, "documents"))
+    in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return components.selectExpr("doc_id", in_hex, "component_id")

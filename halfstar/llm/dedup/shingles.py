@@ -1,7 +1,5 @@
 """The sets of word shingles of a batch of texts, as 64-bit hashes."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
@@ -29,7 +27,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
     starts = np.repeat(padded_offsets[:-1], counts) + places_of(counts)
-    return _distinct(Ragged(mix(sums[starts]), offsets_of(counts)))
+    return Ragged(mix(sums[starts]), offsets_of(counts)).distinct()
 
 
 def _word_hashes(texts: Ragged) -> Ragged:
@@ -41,14 +39,3 @@ def _word_hashes(texts: Ragged) -> Ragged:
     starts = np.flatnonzero(is_in_word & ~continues[:-1])
     stops = np.flatnonzero(is_in_word & ~continues[1:]) + 1
     return Ragged(hash_spans(data, starts, stops - starts), np.searchsorted(starts, texts.offsets))
-
-
-def _distinct(bags: Ragged) -> Ragged:
-    values = bags.values
-    for start, stop in pairwise(bags.offsets.tolist()):
-        values[start:stop].sort()
-    is_new = np.ones(len(values) + 1, bool)
-    is_new[1:-1] = values[1:] != values[:-1]
-    is_new[bags.offsets] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return Ragged(values[kept], np.searchsorted(kept, bags.offsets))

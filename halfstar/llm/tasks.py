@@ -1,6 +1,7 @@
 """Run this package's Python code inside Spark tasks, on batches of bounded size."""
 
 import io
+import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import run_offsets
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import hadoop_path, scratch_folder
 
 Columns = Mapping[str, Any]
@@ -28,7 +30,9 @@ _supplied_applications: set[str] = set()
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
 ) -> DataFrame:
     """Give `work` the Arrow batches of each partition; it yields the columns of `schema`."""
     ship_package(rows.sparkSession)
@@ -61,6 +65,15 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_buckets(
+    rows: DataFrame, key: str, min_buckets: float, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply `work` to buckets of whole groups, for groups too small to take one at a time."""
+    n_buckets = max(math.ceil(min_buckets), shuffle_partitions(rows.sparkSession))
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({key}), {n_buckets}) AS bucket")
+    return map_groups(dealt, ["bucket"], work, schema)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even slices with about `BATCH_BYTES` in one column."""
     for batch in batches:
@@ -72,9 +85,9 @@ def sliced(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.Reco
                 yield batch.slice(start, stop - start)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema written as in SQL."""
-    return to_arrow_schema(StructType.fromDDL(schema))
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    """The Arrow form of a schema, which may be written as in SQL."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -5,6 +5,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import xxhash
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -51,6 +53,18 @@ def similar_pairs(texts, threshold=Fraction(4, 5), width=5):
     return {pair: value for pair, value in similarities.items() if value >= threshold}
 
 
+def simhash(text, width=4):
+    found = words(lower(text))
+    runs = [found[n : n + width] for n in range(max(len(found) - width, 0) + 1) if found]
+    hashes = [xxhash.xxh64(" ".join(run).encode(), seed=42).intdigest() for run in runs]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def near_pairs(fingerprints, max_distance=4):
+    pairs = combinations(fingerprints.items(), 2)
+    return [(m, n) for (m, a), (n, b) in pairs if (a ^ b).bit_count() <= max_distance]
+
+
 def components(nodes, links):
     """The least node that each node can reach."""
     least = {node: node for node in nodes}

@@ -3,7 +3,7 @@
 import codecs
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from halfstar.llm.tokens.words import split_words
 # Takes distinct words and yields each of them with its ids, in any order.
 WordEncoding = Callable[[list[bytes]], Iterable[tuple[bytes, list[int]]]]
 
+# Takes texts and gives all their words in a row, and the number of words before each text.
+Splitting = Callable[[Ragged], tuple[Ragged, np.ndarray]]
+
 CACHE_BYTES = 64 * 2**20
 CACHE_ENTRY_OVERHEAD = 130
 
@@ -23,15 +26,21 @@ CACHE_ENTRY_OVERHEAD = 130
 class Encoder:
     """Encodes texts word by word, and remembers words up to `CACHE_BYTES` for later batches."""
 
-    def __init__(self, encode_words: WordEncoding, special_ids: dict[bytes, int]):
+    def __init__(
+        self,
+        encode_words: WordEncoding,
+        special_ids: dict[bytes, int],
+        split: Splitting | None = None,
+    ):
         self._encode_words = encode_words
+        self._split = split or partial(split_words, special_tokens=special_ids)
         self._specials = {token: array("I", [n]).tobytes() for token, n in special_ids.items()}
         self._known = dict(self._specials)
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by `end_id` if there is one."""
-        words, words_before = split_words(Ragged.from_arrow(texts), self._specials)
+        words, words_before = self._split(Ragged.from_arrow(texts))
         coded = words.to_arrow().dictionary_encode()
         distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = Ragged.from_arrow(distinct.take(coded.indices), TOKEN_ID).joined(words_before)
@@ -59,8 +68,11 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def library_encoder(definition: str) -> Encoder:
-    """This process's encoder that gets the ids of each word from the tokenizers library."""
+def library_encoder(definition: str, with_specials: bool = True) -> Encoder:
+    """This process's encoder that gets the ids of each word from the tokenizers library.
+
+    Without specials, their strings in a text are plain text.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenize = tokenizer.model.tokenize
 
@@ -69,5 +81,5 @@ def library_encoder(definition: str) -> Encoder:
             characters, _ = codecs.charmap_decode(word, "strict", BYTE_CHARACTERS)
             yield word, [token.id for token in tokenize(characters)]
 
-    specials = tokenizer.get_added_tokens_decoder()
+    specials = tokenizer.get_added_tokens_decoder() if with_specials else {}
     return Encoder(encode_words, {token.content.encode(): n for n, token in specials.items()})

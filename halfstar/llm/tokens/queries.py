@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm.tables import read_corpus_table
+from halfstar.llm.tables import identified, read_corpus_table, texts_of
+from halfstar.llm.tokens.alignment import align_documents
 from halfstar.llm.tokens.bpe import encode_documents
+from halfstar.llm.tokens.link_counts import count_linked_ids, score_alignments
 from halfstar.llm.tokens.packing import cut_into_pieces, place_pieces
 from halfstar.llm.tokens.token_store import read_token_store, write_token_store
+from halfstar.llm.tokens.vocabulary import ID_COMPRESSION
 from halfstar.sources.store import Store
 
 PACKING_END_ID = 2
@@ -28,6 +31,19 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and tell how typical of the corpus its links are.
+
+    The `alignments` are stored, and so are the `linked_ids` with their numbers of documents.
+    """
+    store = Store.at(spark, output)
+    texts = identified(texts_of(read_corpus_table(spark, data_dir, "documents")))
+    alignments = store.write("alignments", align_documents(texts), compression=ID_COMPRESSION)
+    scored = score_alignments(alignments, store.write("linked_ids", count_linked_ids(alignments)))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and give each piece's place and checksum."""
     return packing_layout(read_corpus_table(spark, data_dir, "documents"))

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast
@@ -13,6 +14,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids travel between tasks as binary values of this type.
 TOKEN_ID = np.dtype("<u4")
 
+# The codec for stored ids. Half of their bytes are zeros, which Snappy does little about.
+ID_COMPRESSION = "zstd"
+
 # The bytes that stand for themselves in a vocabulary file. The others get characters from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _UNPRINTABLE = tuple(byte for byte in range(256) if byte not in _PRINTABLE)
@@ -46,16 +50,17 @@ class Vocabulary:
         return cls([by_id.get(n, b"") for n in range(max(by_id) + 1)], merges, special_ids)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send the content of a tokenizer file to the executors, which need no copy of their own.
-
-    The default is `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
-    """
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The file at `path`, or else the one of that name in the folder that `TOKENIZER_DIR` names."""
     if not path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a tokenizer file, or name its folder in TOKENIZER_DIR")
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name))
+
+
+def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
+    """Send the content of a tokenizer file to the executors, which need no copy of their own."""
+    path = tokenizer_file(path, DEFAULT_TOKENIZER)
+    definition = path.read_text(encoding="utf-8")
     if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return spark.sparkContext.broadcast(definition)

@@ -2,9 +2,11 @@
 
 from halfstar.llm.dedup.exact import exact_duplicates
 from halfstar.llm.dedup.jaccard import JaccardJoin
+from halfstar.llm.dedup.simhash import simhash_components
 from halfstar.llm.dedup.winnowing import remove_repeated_runs
 from halfstar.llm.quality.classifier import fit_ordinal_model
 from halfstar.llm.quality.rules import judge_documents
+from halfstar.llm.tokens.alignment import align_documents
 from halfstar.llm.tokens.bpe import encode_documents
 from halfstar.llm.tokens.packing import cut_into_pieces, place_pieces
 from halfstar.llm.tokens.token_store import read_token_store, write_token_store
@@ -39,11 +41,13 @@ BY_ID = {
     "exact dedup": lambda rows, _: exact_duplicates(rows),
     "token store": through_token_store,
     "jaccard join": lambda rows, _: JaccardJoin(rows).components(),
+    "simhash": lambda rows, _: simhash_components(rows),
 }
 BY_ROW = {
     "extraction": lambda rows, _: extract_pages(as_pages(rows)),
     "rules": lambda rows, _: judge_documents(rows)[0],
     "classifier": graded,
     "bpe": lambda rows, _: encode_documents(rows, with_decoded=True),
+    "alignment": lambda rows, _: align_documents(rows),
 }
 OPERATORS = BY_ID | BY_ROW

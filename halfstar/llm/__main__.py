@@ -5,7 +5,9 @@ from halfstar.jobs import jobs_in
 from halfstar.llm.dedup import queries as dedup
 from halfstar.llm.quality import queries as quality
 from halfstar.llm.tokens import queries as tokens
+from halfstar.llm.vectors import queries as vectors
 from halfstar.llm.web import queries as web
 
 if __name__ == "__main__":
-    main(commands=jobs_in(web, quality, dedup, tokens), about="Prepare text corpora for training.")
+    jobs = jobs_in(web, quality, dedup, tokens, vectors)
+    main(commands=jobs, about="Prepare text corpora for training.")

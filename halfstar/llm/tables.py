@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `pages` or `labels`, each a file or folder called `<name>.parquet`."""
+    """Read `documents`, `pages`, `labels` or `embeddings` from `<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,27 +1,39 @@
-"""Recognise the parts that a page itself declares not to be its article."""
+"""What the tags and names of a page say about the parts that are not its article.
+
+A tag or role has a fixed meaning, so what it declares to be furniture is set aside. A class name or
+id means whatever its author had in mind, so it only gives a weight by which scores are lowered.
+"""
 
 import re
 from collections import Counter
 
-from halfstar.llm.web.html_blocks import HEADINGS, Block, Element
+from halfstar.llm.web.html_blocks import HEADINGS, PAGE_TAGS, Block, Element
+
+# The weights of a part that is very likely furniture, and of one that may well not be.
+UNLIKELY, DOUBTFUL = 0.02, 0.5
 
-# Tags, ARIA roles, and words in class names and ids that pages use for such parts.
+# Tags, ARIA roles, and words in class names and ids that pages use for furniture.
 FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form menu alert dialog alertdialog".split()
 )
 ADVERT_WORDS = frozenset("ad ads adv adbox adslot advert promo sponsor".split())
-LAYOUT_WORDS = frozenset("nav navbar navigation menu header footer sidebar side aside rail".split())
-FURNITURE_WORDS = (ADVERT_WORDS | LAYOUT_WORDS).union(
-    """breadcrumb crumbs pagination pager toolbar masthead topbar banner
-    foot copyright legal disclaimer widget related recommended popular trending teaser tags
-    notice notification announcement alert cookie consent gdpr popup modal overlay paywall
-    newsletter subscribe signup login search share sharing social byline
-    comment reply replies respond responses reactions feedback discussion""".split()
+PLAIN_WORDS = ADVERT_WORDS.union(
+    """nav navbar navigation menu breadcrumb crumbs pagination pager toolbar
+    header masthead topbar banner footer foot copyright sidebar aside teaser trending tags byline
+    notice notification cookie consent gdpr popup modal newsletter subscribe signup login
+    share sharing comment reply replies respond""".split()
 )
+# These also name sections of a text, and the next ones boxes around anything.
+TOPIC_WORDS = frozenset(
+    """related recommended popular legal disclaimer announcement search social side rail
+    responses reactions feedback discussion""".split()
+)
+BOX_WORDS = frozenset("widget paywall overlay alert".split())
+FURNITURE_WORDS = PLAIN_WORDS | TOPIC_WORDS | BOX_WORDS
 
-# An element with less text of its own than this is not taken for a wrapper of the article.
-MIN_WRAPPED_CHARS = 150
+# Words that pages use for the article and the elements around it.
+CONTENT_WORDS = frozenset("article blog body content entry main page post story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -31,9 +43,11 @@ _STEM = re.compile(r"comment(?!ar)|sidebar|footer|cookie|advert|sponsor|breadcru
 # Class names such as `has-sidebar` or `tag-social` say something about an element, not what it is.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader |leave a )?(comments?|replies|reply)[\W\d]*")
+
 
 def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
-    """The numbers of the blocks that lie in no furniture.
+    """The numbers of the blocks that no tag or role declares to be furniture.
 
     The headings in an article's own header belong to the article.
     """
@@ -45,11 +59,9 @@ def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     for element in elements:
         in_article, in_header, in_furniture = states[element.parent]
         if element in furniture and not in_furniture:
-            is_header = "header" in (element.tag, *_name_words(element.tag, element.attributes))
-            in_header = in_article and is_header
+            in_header = in_article and element.tag == "header"
             in_furniture = not in_header
-        in_article = in_article or element.tag == "article" or is_main(element)
-        states[element] = in_article, in_header, in_furniture
+        states[element] = in_article or declares_content(element), in_header, in_furniture
 
     def is_free(element: Element) -> bool:
         _, in_header, in_furniture = states[element]
@@ -58,56 +70,85 @@ def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     return [number for number, block in enumerate(blocks) if is_free(block.element)]
 
 
-def is_main(element: Element) -> bool:
-    """Whether the page declares this element to be its main part."""
-    return element.tag == "main" or element.attributes.get("role") == "main"
+def declares_content(element: Element) -> bool:
+    """Whether the page declares this element to be an article or its main part."""
+    return element.tag == "article" or _is_main(element)
 
 
 def is_advert(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether a tag's class or id declares an advert."""
-    return not ADVERT_WORDS.isdisjoint(_name_words(tag, attributes))
+    """Whether a tag's class or id names an advert."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return not ADVERT_WORDS.isdisjoint(name_words(names))
+
+
+def furniture_words(element: Element, opening: Block) -> frozenset[str]:
+    """The words that name an element as furniture, given its first block.
+
+    An id that merely spells out the element's heading names nothing.
+    """
+    heading = opening.text if opening.element.tag in HEADINGS else ""
+    if element.tag in PAGE_TAGS or not (heading or element.attributes):
+        return frozenset()
+    words, of_id = (name_words(element.attributes.get(name, "")) for name in ("class", "id"))
+    is_anchor = element.tag in HEADINGS or (len(of_id) > 1 and of_id == name_words(heading))
+    if opening.element.tag != "h1" and _COMMENTS_HEADING.fullmatch(heading):
+        words.append("comment")
+    return FURNITURE_WORDS.intersection(words if is_anchor else words + of_id)
+
+
+def name_weight(element: Element, opening: Block, words: frozenset[str]) -> float:
+    """How much an element's `furniture_words` lower the scores of its text."""
+    if not words:
+        return 1.0
+    is_by_id = words.isdisjoint(name_words(element.attributes.get("class", "")))
+    is_section = element.tag == "section" or (is_by_id and opening.is_title)
+    harmless = BOX_WORDS | TOPIC_WORDS if is_section else BOX_WORDS
+    return DOUBTFUL if words <= harmless else UNLIKELY
+
+
+def has_content_name(element: Element) -> bool:
+    """Whether one of an element's class names speaks of content and of no furniture."""
+    names = map(name_words, element.attributes.get("class", "").split())
+    return any(CONTENT_WORDS.intersection(x) and FURNITURE_WORDS.isdisjoint(x) for x in names)
+
+
+def name_words(names: str) -> list[str]:
+    """The lower-case words in class names or an id."""
+    words = map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))) if names else ()
+    return [stem[0] if (stem := _STEM.search(word)) else word for word in words]
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag == "main" or element.attributes.get("role") == "main"
 
 
 def _is_declared(element: Element) -> bool:
-    return element.tag not in ("html", "body") and (
-        element.tag in FURNITURE_TAGS
-        or element.attributes.get("role") in FURNITURE_ROLES
-        or not FURNITURE_WORDS.isdisjoint(_name_words(element.tag, element.attributes))
+    return element.tag not in PAGE_TAGS and (
+        element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
     )
 
 
 def _wrappers(declared: set[Element], blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The declared elements that hold the article after all.
+    """The declared elements that were left unclosed, or are a form around the whole page.
 
-    They may be left unclosed, be a form around the whole page, or be named after their layout.
-    They hold the main element, or else far more text of their own than lies outside all furniture.
+    They hold the main element. Or they have most of the page's prose and its headline, while no
+    article lies outside the furniture.
     """
     nearest, wrappers = {None: None}, set()
     for element in elements:
         nearest[element] = element if element in declared else nearest[element.parent]
-    outer = nearest[next(filter(is_main, elements), None)]
+    outer = nearest[next(filter(_is_main, elements), None)]
     while outer:
         wrappers.add(outer)
         outer = nearest[outer.parent]
 
-    own_text = Counter()
+    prose = Counter()
     for block in blocks:
-        own_text[nearest[block.element]] += block.prose_length
-    with_headline = {nearest[block.element] for block in blocks if block.element.tag == "h1"}
-    with_furniture = {nearest[element.parent] for element in declared}
-    for element in declared:
-        if own_text[element] >= max(MIN_WRAPPED_CHARS, 4 * own_text[None]):
-            names = FURNITURE_WORDS.intersection(_name_words(element.tag, element.attributes))
-            is_layout = element.tag == "div" and element in with_furniture and names <= LAYOUT_WORDS
-            if None not in with_headline and (
-                element in with_headline or element.tag == "form" or is_layout
-            ):
+        prose[nearest[block.element]] += block.prose_length * (block.element.tag not in HEADINGS)
+    with_article = {nearest[e] for e in elements if e.tag in ("h1", "article") and e.size}
+    if None not in with_article:
+        for element, length in prose.most_common(1):
+            is_page_form = element and element.tag == "form" and 2 * element.size > len(blocks)
+            if length > 4 * prose[None] and (element in with_article or is_page_form):
                 wrappers.add(element)
     return wrappers
-
-
-def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
-    # The id of a heading is usually made from its own words.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    words = map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names)))
-    return [stem[0] if (stem := _STEM.search(word)) else word for word in words]

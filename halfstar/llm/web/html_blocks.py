@@ -11,11 +11,12 @@ TagTest = Callable[[str, dict[str, str]], bool]
 # Groups of tags, as the HTML standard treats them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_STRUCTURE = HEADINGS | frozenset(
-    "p pre blockquote ul ol li dl dt dd figure figcaption hgroup "
+    "section p pre blockquote ul ol li dl dt dd figure figcaption hgroup "
     "table caption thead tbody tfoot tr th td".split()
 )
+PAGE_TAGS = frozenset(["", "html", "body"])
 _BLOCKS = TEXT_STRUCTURE | frozenset(
-    "html body div main article section header footer nav aside address center form fieldset "
+    "html body div main article header footer nav aside address center form fieldset "
     "legend details summary dialog menu hr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -58,6 +59,11 @@ class Element:
     first: int
     stop: int = 0
 
+    @property
+    def size(self) -> int:
+        """The number of blocks inside the element."""
+        return self.stop - self.first
+
     def holds(self, number: int) -> bool:
         """Whether that block lies inside the element."""
         return self.first <= number < self.stop
@@ -76,6 +82,11 @@ class Block:
         """The number of characters outside links."""
         return len(self.text) * max(0.0, 1 - self.link_share)
 
+    @property
+    def is_title(self) -> bool:
+        """Whether this heads a text or one of its sections, rather than naming a link or author."""
+        return self.element.tag in ("h1", "h2", "h3") and self.link_share < 0.5
+
 
 def parse_blocks(html: str, skips_inline: TagTest) -> tuple[list[Block], list[Element]]:
     """A page's non-empty blocks, and its block elements with parents before their children.

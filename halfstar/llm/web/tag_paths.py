@@ -1,70 +1,34 @@
 """Extract the main text of web pages by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
 The paragraphs of an article hang from the same path of tags, and that path carries much text and
-much punctuation, in all and per node. Menus, teasers and notices do not. So text length and
-punctuation are added up per path, each block's four ratios are smoothed with those of neighbours on
-related paths, and their geometric mean is held against a share of the best path's.
-
-That finds the paragraphs. The headings, lists and quotations between them are taken along because
-they sit in the same element.
+much punctuation, in all and per node. Menus, teasers and notices do not. So both are added up per
+path, which gives every node four ratios. These are weighted (`placement`), smoothed by the distance
+between paths, and fused into a score (`path_scores`). The nodes that reach a threshold drawn from
+the page's own scores are content, and so is all that lies between them and is not furniture.
 """
 
-import math
-import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from itertools import accumulate
+from operator import mul
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.tables import pages_of
 from halfstar.llm.tasks import Columns, map_batches
-from halfstar.llm.web.furniture import is_advert, is_main, unfurnished
-from halfstar.llm.web.html_blocks import HEADINGS, TEXT_STRUCTURE, Block, Element, parse_blocks
-
-THRESHOLD = 0.3
-SMOOTHING_RADIUS = 2
-MAX_LINK_SHARE = 0.5
-
-# The article starts soon after its headline, and comments on it come later. A path's claim to be
-# the main one halves when this many characters come between the headline and its first block.
-LEAD_CHARS = 300
-LEAD_CHARS_WITHOUT_HEADLINE = 5000
-WEAK_CLAIM = 0.2
-
-# An article element without the headline is believed if it has this share of the page's text, or
-# twice as much if there are others.
-MIN_DECLARED_SHARE = 0.3
-
-# A table cell with this much text is part of the page's layout and not of a table of data.
-LAYOUT_CELL_CHARS = 300
-
-_PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
-_DIGITS = re.compile(r"\d+")
+from halfstar.llm.web.html_blocks import HEADINGS
+from halfstar.llm.web.outline import Node, Outline
+from halfstar.llm.web.path_scores import fuse, page_threshold, path_ratios, smooth
+from halfstar.llm.web.placement import Placement, find_peak
 
-
-@dataclass(eq=False, slots=True)
-class _Node:
-    """A block that may be content.
-
-    Its `host` is the nearest element that groups it with other blocks and is more than a list,
-    table or quotation. It `is_plain` if nothing but such text structure lies in between.
-    """
-
-    number: int
-    block: Block
-    path: int
-    host: Element
-    is_plain: bool
+# A content node has at least this share of the page's typical high score.
+THRESHOLD = 0.35
 
 
 def extract_pages(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: `page_id`, `url`, the main `text` and its `n_chars`, without a shuffle.
 
-    Null or empty html, and a page that has only furniture, give an empty text.
+    Null or empty html, and a page that has only furniture, give an empty text. A score equal to
+    the threshold is enough. Of two separate texts with equal claims, the first is the article.
+
     Repeated rows and rows without an id each get their own result. Long pages are read whole,
     other columns are ignored, and an empty table gives no rows.
     """
@@ -81,216 +45,41 @@ def extract_pages(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of a page's article, headline included, in order and joined by spaces."""
-    blocks, elements = parse_blocks(html, skips_inline=is_advert)
-    nodes = _nodes(blocks, elements)
-    if not nodes:
+    outline = Outline(html)
+    ratios = path_ratios(outline.nodes)
+    peak = find_peak(outline, fuse(ratios))
+    if not peak:
         return ""
-    headline = _headline(nodes)
-    scope = _declared_scope(headline, nodes, elements)
-    nodes = [node for node in nodes if scope.holds(node.number) or node is headline]
-    is_bounded = scope.tag == "article"
-    chosen = _select(nodes, headline, threshold, is_bounded)
+    placement = Placement(outline, peak)
+    scores = score_nodes(outline.nodes, ratios, placement)
+    least = page_threshold(scores.values(), threshold)
+    content = {node for node, score in scores.items() if score >= least}
+    chosen = _span(outline.nodes, content, placement.furniture())
     return " ".join(node.block.text for node in chosen)
 
 
-def _nodes(blocks: list[Block], elements: list[Element]) -> list[_Node]:
-    paths, path_ids, places = {None: 0}, {}, {}
-    for element in elements:
-        is_cell = _is_layout_cell(element, blocks)
-        step = paths[element.parent], element.tag, element.first if is_cell else _style(element)
-        paths[element] = path_ids.setdefault(step, len(path_ids) + 1)
-        is_structure = element.tag in TEXT_STRUCTURE
-        if is_cell or not element.parent or (not is_structure and element.stop - element.first > 1):
-            places[element] = element, True
-        else:
-            host, is_plain = places[element.parent]
-            places[element] = host, is_plain and is_structure
-    free = ((number, blocks[number]) for number in unfurnished(blocks, elements))
-    return [_Node(n, block, paths[block.element], *places[block.element]) for n, block in free]
-
-
-def _is_layout_cell(element: Element, blocks: list[Block]) -> bool:
-    n_blocks = element.stop - element.first
-    if element.tag != "td" or not n_blocks:
-        return False
-    return n_blocks > 1 or len(blocks[element.first].text) >= LAYOUT_CELL_CHARS
-
-
-def _style(element: Element) -> str:
-    """What tells containers with the same tag apart: the first class or the id, less numbers."""
-    names = element.attributes.get("class") or element.attributes.get("id", "")
-    return "" if element.tag in TEXT_STRUCTURE else _DIGITS.sub("", "".join(names.split()[:1]))
-
-
-def _headline(nodes: list[_Node]) -> _Node | None:
-    """The first-level heading with the most text under it; others name the site or a teaser."""
-    sections, current = [], [None, 0.0]
-    for node in nodes:
-        if node.block.element.tag == "h1":
-            sections.append(current := [node, 0.0])
-        current[1] += node.block.prose_length
-    most = max((length for _, length in sections), default=0)
-    return next((node for node, length in sections if length >= most / 2), None)
-
-
-def _declared_scope(headline: _Node | None, nodes: list[_Node], elements: list[Element]) -> Element:
-    """The article or main element to search, or else the whole page.
-
-    Teasers and comments are article elements too, but they lack the headline and hold little text.
-    """
-    numbers = [node.number for node in nodes]
-    prose = [0, *accumulate(node.block.prose_length for node in nodes)]
-
-    def length(element: Element) -> float:
-        first, stop = bisect_left(numbers, element.first), bisect_left(numbers, element.stop)
-        return prose[stop] - prose[first]
-
-    articles = [element for element in elements if element.tag == "article"]
-    if headline:
-        following = next((n for n in numbers if n > headline.number), headline.number)
-        for article in reversed(articles):
-            if article.holds(headline.number) and article.holds(following):
-                return article
-    largest = max(articles, key=length, default=None)
-    if largest and length(largest) > MIN_DECLARED_SHARE * min(len(articles), 2) * prose[-1]:
-        return largest
-    return next((main for main in filter(is_main, elements) if length(main)), elements[0])
+def score_nodes(
+    nodes: list[Node], ratios: list[list[float]], placement: Placement
+) -> dict[Node, float]:
+    """Weight, smooth and fuse the ratios. A headline is worth as much as the text that it heads."""
+    weights, closeness = placement.weights(), placement.closeness()
+    smoothed = [smooth(list(map(mul, own, weights)), nodes, closeness) for own in ratios]
+    scores = dict(zip(nodes, fuse(smoothed), strict=True))
+    if placement.headline:
+        scores[placement.headline] = scores[placement.peak]
+    return scores
 
 
-def _path_ratios(nodes: list[_Node]) -> np.ndarray:
-    """Per node, its path's length and punctuation per host and per block.
-
-    The sections of one text count as one host, whereas every comment is a host of its own.
-    """
-    sections = {node.host for node in nodes if _is_section_heading(node)}
-    hosts = {(node.path, None if node.host in sections else node.host) for node in nodes}
-    paths = np.array([node.path for node in nodes])
-    lengths = np.bincount(paths, [node.block.prose_length for node in nodes])
-    marks = np.bincount(paths, [len(_PUNCTUATION.findall(node.block.text)) + 0.5 for node in nodes])
-    n_hosts = np.bincount([path for path, _ in hosts])
-    divisors = n_hosts[paths], np.bincount(paths)[paths]
-    return np.column_stack([total[paths] / n for total in (lengths, marks) for n in divisors])
-
-
-def _smooth(nodes: list[_Node], ratios: np.ndarray) -> np.ndarray:
-    """A Gaussian mean over neighbours on the same path, or side by side in the same host."""
-    paths = np.array([node.path for node in nodes])
-    hosts = np.array([id(node.host) if node.is_plain else -node.number for node in nodes])
-    sums, weights = ratios.copy(), np.ones((len(nodes), 1))
-    for distance in range(1, SMOOTHING_RADIUS + 1):
-        earlier, later = slice(None, -distance), slice(distance, None)
-        is_related = (paths[earlier] == paths[later]) | (hosts[earlier] == hosts[later])
-        weight = is_related[:, None] * math.exp(-(distance**2) / 2)
-        for target, source in ((earlier, later), (later, earlier)):
-            sums[target] += weight * ratios[source]
-            weights[target] += weight
-    return sums / weights
-
-
-def _fuse(ratios: np.ndarray) -> np.ndarray:
-    return ratios.prod(axis=1) ** (1 / ratios.shape[1])
-
-
-def _main_node(
-    nodes: list[_Node], scores: np.ndarray, headline: _Node | None, entries: set[int]
-) -> int:
-    """The place of the node whose path has the best claim to hold the article's paragraphs."""
-    start = nodes.index(headline) + 1 if headline else 0
-    lengths = np.array([node.block.prose_length for node in nodes[start:]])
-    lead = LEAD_CHARS if headline else LEAD_CHARS_WITHOUT_HEADLINE
-    claims = np.full(len(nodes), WEAK_CLAIM)
-    claims[start:] = 1 / (1 + (np.cumsum(lengths) - lengths) / lead)
-    claims[[node.path in entries for node in nodes]] *= WEAK_CLAIM
-    claims[[node.block.element.tag in HEADINGS for node in nodes]] *= WEAK_CLAIM**4
-    return int(np.argmax(claims * scores))
-
-
-def _body(nodes: list[_Node], main: _Node, headline: _Node | None) -> list[_Node]:
-    """The article's nodes on the main path, which other parts share if a page has no class names.
-
-    They lie in the smallest element that also has the headline. Failing that, they lie in a bare
-    div that has most of the path's text and is not just one of several sections.
-    """
-    around = main.block.element
-    while around.parent and not (headline and around.holds(headline.number)):
-        around = around.parent
-    body = [node for node in nodes if node.path == main.path and around.holds(node.number)]
-    lengths = Counter()
-    for node in body:
-        lengths[node.host] += node.block.prose_length
-    ((host, length),) = lengths.most_common(1)
-    is_bare = host.tag == "div" and not _style(host) and around.tag in ("", "html", "body")
-    is_section = _is_section_heading(next(node for node in nodes if node.host is host))
-    if is_bare and not is_section and 2 * length > lengths.total():
-        return [node for node in body if node.host is host]
-    return body
-
-
-def _select(
-    nodes: list[_Node], headline: _Node | None, threshold: float, is_bounded: bool
-) -> list[_Node]:
-    """The content nodes. Unless the page marks where its article ends, the main path does."""
-    ratios, entries, menus = _path_ratios(nodes), _entry_paths(nodes), _menu_nodes(nodes)
-    scores = _fuse(_smooth(nodes, ratios))
-    main = _main_node(nodes, _fuse(ratios), headline, entries)
-    body = _body(nodes, nodes[main], headline)
-    first, last = min(body[0].number, (headline or body[0]).number), body[-1].number
-    body_hosts = {node.host for node in body}
-
-    def is_in_reach(node: _Node) -> bool:
-        return (
-            first <= node.number <= last
-            or (node.is_plain and node.host in body_hosts)
-            or (is_bounded and node.path not in entries)
-        )
-
-    passing = [
-        node
-        for node, score in zip(nodes, scores, strict=True)
-        if (score >= threshold * scores[main] or node.path == nodes[main].path)
-        and node not in menus
-        and is_in_reach(node)
-    ]
-    sections = (node for node in nodes if node.host.tag == "section" and is_in_reach(node))
-    numbers, hosts = {node.number for node in passing}, {n.host for n in (*passing, *sections)}
-    chosen = [
-        node
-        for node in nodes
-        if node is headline
-        or node.number in numbers
-        or (node.is_plain and node.host in hosts and node not in menus)
-    ]
+def _span(nodes: list[Node], content: set[Node], furniture: set[Node]) -> list[Node]:
+    """The content nodes and those between them that are not furniture."""
+    places = [place for place, node in enumerate(nodes) if node in content]
+    between = nodes[places[0] : places[-1] + 1] if places else []
+    chosen = [node for node in between if node in content or node not in furniture]
     # A heading at the very end announced something that was left out.
     while len(chosen) > 1 and _is_dangling_heading(chosen[-1]):
         chosen.pop()
     return chosen
 
 
-def _entry_paths(nodes: list[_Node]) -> set[int]:
-    """The paths in repeated entries that each open with a label, as comments and teasers do."""
-    members = defaultdict(list)
-    for node in nodes:
-        members[node.host].append(node)
-    n_entries = Counter()
-    for label, *others in members.values():
-        paths = {node.path for node in others}
-        if paths and label.path not in paths and not _is_section_heading(label):
-            n_entries.update([label.path, *paths])
-    return {path for path, n in n_entries.items() if n > 1}
-
-
-def _menu_nodes(nodes: list[_Node]) -> set[_Node]:
-    """The nodes on paths whose text, within one host, is mostly links."""
-    excess = defaultdict(float)
-    for node in nodes:
-        share = node.block.link_share
-        excess[node.path, node.host] += len(node.block.text) * (share - MAX_LINK_SHARE)
-    return {node for node in nodes if excess[node.path, node.host] > 0}
-
-
-def _is_section_heading(node: _Node) -> bool:
-    return node.block.element.tag in ("h1", "h2", "h3") and not node.block.link_share
-
-
-def _is_dangling_heading(node: _Node) -> bool:
+def _is_dangling_heading(node: Node) -> bool:
     return node.block.element.tag in HEADINGS and node.host.holds(node.number + 1)

@@ -42,6 +42,9 @@ BODIES = {
         f"<section><h2>{line(n, 3)}</h2><p>{line(n, 50)}</p><p>{line(9 + n, 10)}</p></section>"
         for n in range(3)
     ),
+    "wrapped": f"""<div><p>Brief.</p></div><p>{line(1, 60)}</p><div><pre>x = 1</pre></div>
+        <ul><li><a href="/y">{line(2, 5)}</a></ul><p>{line(3, 50)}</p>
+        <div class="frame"><div><table><tr><td>1<td>2</table></div></div>""",
     "line breaks": "<br><br>".join(line(n, 40) for n in range(3)),
 }
 LAYOUTS = {
@@ -71,12 +74,88 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("headline", ["<h1>The headline</h1>", ""], ids=["headline", "none"])
 def test_the_article_is_found(layout, body, headline):
-    if (layout, body, headline) == ("bare", "one paragraph", ""):
-        pytest.skip("nothing in the markup tells this article from the notice above it")
     page = LAYOUTS[layout].format(headline=headline, body=BODIES[body], **PARTS)
     assert main_text(page) == visible(headline + BODIES[body])
 
 
+PARAGRAPHS = [f"<p>{line(n, 50)}</p>" for n in range(3)]
+ARTICLE_PARTS = [
+    "<div><pre>x = 1</pre></div>",
+    "<div><table><tr><td>1<td>2</table></div>",
+    "<div><ul><li>one<li>two</ul></div>",
+    "<div><h2>A heading</h2></div><p>Short.</p>",
+    "<div><p>Short.</p></div>",
+    "<div class='code'><div>main.py</div><pre>print(1, 2, 3, 4)</pre></div>",
+    f"<div class='box'><div>Note</div><p>{line(9, 20)}</p></div>",
+    f"<figure><img src='x'><figcaption>{line(9, 5)}</figcaption></figure>",
+    f"<details><summary>More</summary><p>{line(9, 10)}</p></details>",
+    f"<table><tr><td>a<td><p>{line(8, 10)}</p><p>{line(9, 10)}</p></table>",
+    "<ul><li><a href='/x'>a link</a></li></ul>",
+    f"<ol>{'<li>item' * 40}</ol>",
+    f"<section><h2>Sources</h2>{MENU}</section>",
+    f"<section id='discussion'><h2>{line(8, 2)}</h2><p>{line(9, 30)}</p></section>",
+    f"<section id='discussion'><p>{line(9, 30)}</p></section>",
+    f"<section id='related-work'><h2>{line(8, 2)}</h2><p>{line(9, 30)}</p></section>",
+    f"<div class='section' id='cookie-dough'><h2>Cookie dough</h2><p>{line(9, 10)}</p></div>",
+    f"<div class='paywall'><p>{line(9, 20)}</p></div>",
+]
+OTHER_PARTS = [
+    f"<div class='c1'><div><b>reader</b> wrote</div><p>{line(9, 70)}</p></div>",
+    f"<div class='c1'><div><b>reader</b> wrote</div><p>{line(9, 400)}</p></div>",
+    f"<div class='c1'><h3>Have your say</h3><div><b>reader</b><p>{line(9, 30)}</p></div></div>",
+    f"<div class='c1'><p>{line(9, 30)}</p><p>reader, 3 days ago</p></div>",
+    f"<div class='c1'><p><b>reader</b> wrote: {line(9, 30)}</p></div>",
+    f"<ol><li><div>reader says:</div><p>{line(9, 30)}</p></li></ol>",
+    f"<section><h2>1 Comment</h2><p>{line(9, 30)}</p></section>",
+    f"<section id='discussion'>{COMMENTS}</section>",
+    f"<section class='related'><h2>Read on</h2>{MENU}</section>",
+    f"<article><p>{line(9, 30)}</p></article>",
+    f"<div class='ad in-article'><p>{line(9, 90)}</p></div>",
+    f"<div>{MENU}</div>",
+]
+SITE = f"<div><h1>Site</h1></div><div>{MENU}</div>{{}}<div class='qh'>{LEGAL}</div>"
+
+
+@pytest.mark.parametrize("part", ARTICLE_PARTS, ids=range(len(ARTICLE_PARTS)))
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_every_part_of_an_article_is_kept_wherever_it_stands(tag, part):
+    for place in range(len(PARAGRAPHS) + 1):
+        body = "".join(["<h1>The headline</h1>", *PARAGRAPHS[:place], part, *PARAGRAPHS[place:]])
+        assert main_text(SITE.format(f"<{tag}>{body}</{tag}>")) == visible(body)
+
+
+@pytest.mark.parametrize("part", OTHER_PARTS, ids=range(len(OTHER_PARTS)))
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_comments_and_links_at_the_end_of_an_article_are_left_out(tag, part):
+    body = "".join(["<h1>The headline</h1>", *PARAGRAPHS])
+    assert main_text(SITE.format(f"<{tag}>{body}{part}</{tag}>")) == visible(body)
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article class='post comments-open'><h2>Headline</h2>{}</article>",
+        "<article class='comments-open'><h2>Headline</h2>{}</article>",
+        "<article><h1>Headline</h1><div class='article-body paywall'>{}</div></article>",
+        "<article><h1>Headline</h1><div class='share-enabled'>{}</div></article>",
+        "<article><div class='entry-header'><h2>Headline</h2></div><div>{}</div></article>",
+        "<div><h1>Headline</h1><div class='widget Blog'>{}</div></div>",
+        "<div class='widget Blog'><h3>Headline</h3>{}</div>",
+        "<div class='sidebar-left'><h1>Headline</h1>{}</div>",
+        "<div class='a'><h1>Headline</h1><p>In short.</p></div><div class='b'>{}</div>",
+        "<div class='a'><h1>Headline</h1>{0}</div><div class='b'>{0}</div>",
+    ],
+)
+def test_no_name_or_wrapper_costs_the_article(article):
+    article = article.format("".join(PARAGRAPHS))
+    assert main_text(SITE.format(article)) == main_text(article) == visible(article)
+
+
+def test_of_two_equal_texts_the_first_is_the_article():
+    first, second = (f"<article><p>{letter * 9}.</p></article>" for letter in "ab")
+    assert (main_text(first + second), main_text(second + first)) == ("aaaaaaaaa.", "bbbbbbbbb.")
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

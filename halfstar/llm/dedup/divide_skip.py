@@ -18,8 +18,8 @@ PROBE_COST = 0.002
 def merge_skip(
     lists: list[list[int]], weights: list[int], threshold: int
 ) -> Iterator[tuple[int, int]]:
-    """The values that are on sorted, non-empty lists of at least this total weight, with it."""
-    heap = [(values[0], number) for number, values in enumerate(lists)]
+    """The values that are on sorted lists of at least this total weight, with it."""
+    heap = [(values[0], number) for number, values in enumerate(lists) if values]
     heapify(heap)
     while heap:
         smallest, popped, weight = heap[0][0], [], 0
@@ -48,13 +48,19 @@ class SimilarityIndex:
 
     Document `i` has `sizes[i]` elements and is on the lists `list_ids[i]`, each of which stands for
     as many of them as the matching entry of `weights`. Its other elements it shares with none.
+    The first `n_hosts` are searched against all documents, and the others only against those.
     """
 
     def __init__(
-        self, sizes: np.ndarray, list_ids: Ragged, weights: np.ndarray, threshold: Fraction
+        self,
+        sizes: np.ndarray,
+        list_ids: Ragged,
+        weights: np.ndarray,
+        threshold: Fraction,
+        n_hosts: int,
     ):
-        self._sizes, self._threshold = sizes, threshold
-        self._smallest = int(sizes.min())
+        self._sizes, self._threshold, self.n_hosts = sizes, threshold, n_hosts
+        self._sizes_below = {stop: sorted(sizes[:stop].tolist()) for stop in (n_hosts, len(sizes))}
         _, first, numbers = np.unique(list_ids.values, return_index=True, return_inverse=True)
         self._weights = weights[first]
         self._lists_of = np.split(numbers, list_ids.offsets[1:-1])
@@ -75,9 +81,15 @@ class SimilarityIndex:
     def search(self, document: int) -> dict[int, int]:
         """The documents still indexed that are similar to this one, with the overlap of each."""
         size, threshold = int(self._sizes[document]), self._threshold
-        required = self._required(size, max(self._smallest, math.ceil(threshold * size)))
+        stop = len(self._sizes) if document < self.n_hosts else self.n_hosts
+        sizes = self._sizes_below[stop]
+        smallest = bisect_left(sizes, math.ceil(threshold * size))
+        if smallest == len(sizes):
+            return {}
+        required = self._required(size, sizes[smallest])
         short, long = self._divide(self._lists_of[document], required)
-        lists = [self._lists[number] for number in short.tolist()]
+        whole_lists = (self._lists[number] for number in short.tolist())
+        lists = [members[: bisect_left(members, stop)] for members in whole_lists]
         on_short = required - int(self._weights[long].sum())
         merged = list(merge_skip(lists, self._weights[short].tolist(), on_short))
         if not merged:

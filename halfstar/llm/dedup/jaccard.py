@@ -5,9 +5,8 @@ compared by 64-bit hashes. A null or wordless text has an empty set and links wi
 
 Take each document's inverted lists from the shortest to the longest, for as long as the remaining
 ones could still make up the required overlap. Two linked documents have one of those first lists
-in common, so they meet in the group of its leader. Most documents have no such list and are done.
-Each group is searched with DivideSkip. Groups too large for one task are cut into blocks, and a
-task gets a tile of at most two blocks.
+in common, so they meet in a group of its leader. Most documents have no such list and are done.
+The groups are divided by set size and cut into `tiles`, each of which is searched with DivideSkip.
 """
 
 from collections.abc import Callable
@@ -19,25 +18,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Ragged, offsets_of
-from halfstar.llm.dedup.components import connected_components
+from halfstar.llm.dedup.components import LINK_SCHEMA, connected_components
 from halfstar.llm.dedup.divide_skip import SimilarityIndex
 from halfstar.llm.dedup.inverted_lists import build_inverted_lists
+from halfstar.llm.dedup.tiles import (
+    BLOCK_LOAD,
+    IN_LARGE_GROUP,
+    covering_tiles,
+    group_members,
+    overlapping_tiles,
+)
 from halfstar.llm.groups import with_group_totals
 from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.tasks import Columns, map_groups
 from halfstar.llm.text import let_sql
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import measured_table, scratch_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# A block has about this many documents, or fewer if they are on more lists than this together.
+# A block has about this many documents, or fewer if they are on very many lists.
 BLOCK_DOCUMENTS = 512
-BLOCK_ENTRIES = 2**18
-PIVOTS_PER_TASK = 1024
 
-_IN_LARGE_GROUP = f"group_load > {BLOCK_ENTRIES}"
+_HOSTS_FIRST = [("is_host", "descending")]
 
 
 class JaccardJoin:
@@ -61,11 +64,12 @@ class JaccardJoin:
         texts = identified(texts_of(documents))
         self._sizes, entries = build_inverted_lists(texts, shingle_words)
         self._profiles = _mark_copies(_profiles(self._sizes, entries, self._threshold))
+        originals = self._profiles.where("doc_id = original_id")
         self._members, measures = measured_table(
-            _members(self._profiles, self._threshold, BLOCK_ENTRIES // block_documents),
-            largest="coalesce(max(group_load), 0)",
+            group_members(originals, self._threshold, BLOCK_LOAD // block_documents),
+            in_large_groups=f"count_if({IN_LARGE_GROUP})",
         )
-        self._has_large_groups = measures["largest"] > BLOCK_ENTRIES
+        self._has_large_groups = measures["in_large_groups"] > 0
 
     def components(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that links reach.
@@ -74,9 +78,10 @@ class JaccardJoin:
         copies takes time in proportion to its size as long as nearly all of it is one component.
         """
         copies = self._profiles.where("doc_id > original_id").select("doc_id", "original_id")
-        stars = connected_components(self._connect(self._overlapping_tiles()).union(copies))
+        tiles = overlapping_tiles(self._members.selectExpr("*", "doc_id AS label"))
+        stars = connected_components(self._connect(tiles).union(copies))
         if self._has_large_groups:
-            stars = connected_components(stars.union(self._connect(self._unsettled_tiles(stars))))
+            stars = self._settle(stars)
         return self._sizes.join(stars, F.expr("doc_id = node"), "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(parent, doc_id) AS component_id"
         )
@@ -88,9 +93,9 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two `originals`: `left_id`, the larger `right_id` and `similarity`."""
-        members = self._members.selectExpr("*", "true AS is_open", "group_load AS open_load")
+        tiles = covering_tiles(self._members.selectExpr("*", "true AS is_open"))
         schema = "left_id bigint, right_id bigint, similarity double"
-        return self._search(_tiles(members), _all_links, schema).distinct()
+        return self._search(tiles, _all_links, schema).distinct()
 
     def link_counts(self) -> DataFrame:
         """Per document: `doc_id` and `n_links`, the number of others that it links with."""
@@ -104,50 +109,32 @@ class JaccardJoin:
         totals = with_group_totals(rows, ["original_id"], ["doc_id"], n=("sum", "nvl(count, 1)"))
         return totals.where("doc_id IS NOT NULL").selectExpr("doc_id", "n - 1 AS n_links")
 
-    def _overlapping_tiles(self) -> DataFrame:
-        """Each member in two blocks, and its group's pivot in all. That connects most copies."""
-        blocks = ", ".join(_block_sql("group_load", seed) for seed in (1, 2))
-        members = self._members.selectExpr("*", "doc_id AS label")
-        tiles = members.selectExpr("*", f"explode(array_distinct(array({blocks}))) AS tile")
-        if not self._has_large_groups:
-            return tiles
-        last = f"{_n_blocks_sql('group_load')} - 1"
-        in_run = f"sequence(run, least(run + {PIVOTS_PER_TASK - 1}, {last}))"
-        pivots = (
-            members.where(f"is_pivot AND {_IN_LARGE_GROUP}")
-            .selectExpr("*", f"explode(sequence(0, {last}, {PIVOTS_PER_TASK}L)) AS run")
-            .repartition(shuffle_partitions(members.sparkSession), "leader", "run")
-            .selectExpr(*members.columns, f"explode({in_run}) AS tile")
-        )
-        return tiles.union(pivots)
-
-    def _unsettled_tiles(self, stars: DataFrame) -> DataFrame:
-        """Tiles for all pairs of each large group, but for those within its largest component."""
-        members = self._members.where(_IN_LARGE_GROUP)
+    def _settle(self, stars: DataFrame) -> DataFrame:
+        """Search all pairs of each large group, but for those within its largest component."""
+        members = self._members.where(IN_LARGE_GROUP).drop("group_load", "is_pivot")
         joined = members.join(stars, F.expr("doc_id = node"), "left")
         label = "coalesce(parent, doc_id) AS label"
         labelled = scratch_table(joined.selectExpr(*members.columns, label))
-        loads = labelled.groupBy("leader", "label").agg(F.sum("load").alias("label_load"))
+        loads = labelled.groupBy("group_id", "label").agg(F.sum("load").alias("label_load"))
         marked = with_group_totals(
-            labelled.drop("group_load").unionByName(loads, allowMissingColumns=True),
-            ["leader"],
+            labelled.unionByName(loads, allowMissingColumns=True),
+            ["group_id"],
             ["doc_id", "label"],
-            group_load=("sum", "label_load"),
+            n_labels=("sum", "int(label_load IS NOT NULL)"),
             largest=("max", "struct(label_load, label)"),
+        ).where("doc_id IS NOT NULL AND n_labels > 1")
+        unsettled, counts = measured_table(
+            marked.selectExpr(*labelled.columns, "label != largest.label AS is_open"), n="count(*)"
         )
-        return _tiles(
-            marked.where("doc_id IS NOT NULL").selectExpr(
-                *labelled.columns,
-                "label != largest.label AS is_open",
-                "group_load - largest.label_load AS open_load",
-            )
-        )
+        if not counts["n"]:
+            return stars
+        return connected_components(stars.union(self._connect(covering_tiles(unsettled))))
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
-        return self._search(tiles, _spanning_links, "node bigint, parent bigint")
+        return self._search(tiles, _spanning_links, LINK_SCHEMA)
 
     def _search(self, tiles: DataFrame, search: Callable, schema: str) -> DataFrame:
-        return map_groups(tiles, ["leader", "tile"], partial(search, self._threshold), schema)
+        return map_groups(tiles, ["group_id", "tile"], partial(search, self._threshold), schema)
 
 
 def _profiles(sizes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -176,63 +163,17 @@ def _mark_copies(profiles: DataFrame) -> DataFrame:
     return scratch_table(marked.drop("identity", "n_shared"))
 
 
-def _members(profiles: DataFrame, threshold: Fraction, min_load: int) -> DataFrame:
-    """Each original once per group, with its `load` and the group's, and whether it `is_pivot`.
-
-    Two documents that first meet on a group's lists overlap by no more than the rest of either. So
-    one whose rest would not do even for the smallest member is left out. The pivot is the member
-    with the least text of its own.
-    """
-    load = f"greatest(size(lists), {min_load}) AS load"
-    originals = profiles.where("doc_id = original_id")
-    members = with_group_totals(
-        originals.selectExpr("inline(groups)", "doc_id", "n_shingles", "lists", load),
-        ["leader"],
-        ["doc_id"],
-        group_load=("sum", "load"),
-        smallest=("min", "n_shingles"),
-        most_shared=("max", "struct(rest / n_shingles, doc_id)"),
-    )
-    top, bottom = threshold.as_integer_ratio()
-    return members.where(f"rest * {top + bottom} >= (n_shingles + smallest) * {top}").selectExpr(
-        "* EXCEPT (rest, smallest, most_shared)", "doc_id = most_shared.doc_id AS is_pivot"
-    )
-
-
-def _n_blocks_sql(load: str) -> str:
-    return f"(({load}) + {BLOCK_ENTRIES - 1}) div {BLOCK_ENTRIES}"
-
-
-def _block_sql(load: str, seed: int) -> str:
-    return f"pmod(xxhash64({seed}, leader, doc_id), {_n_blocks_sql(load)})"
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Copy members into tiles so that each that `is_open` meets all others of its group.
-
-    Open members fill the first blocks. A tile pairs one of those with itself or any later one.
-    """
-    closed_load = "group_load - open_load"
-    n_open = _n_blocks_sql("open_load")
-    block = f"if(is_open, {_block_sql('open_load', 0)}, {n_open} + {_block_sql(closed_load, 0)})"
-    n_partners = f"{n_open} + if(is_open, {_n_blocks_sql(closed_load)}, 0)"
-    paired = members.where("open_load > 0").selectExpr(
-        "*", f"{block} AS block", f"explode(sequence(0, {n_partners} - 1)) AS partner"
-    )
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return paired.withColumn("tile", F.shiftleft(low, 32) + high)
-
-
 def _index(tile: pa.Table, threshold: Fraction) -> SimilarityIndex:
     lists = tile["lists"].combine_chunks()
     list_ids, weights = (column.to_numpy() for column in lists.flatten().flatten())
     offsets = offsets_of(lists.value_lengths().to_numpy())
-    sizes = tile["n_shingles"].to_numpy()
-    return SimilarityIndex(sizes, Ragged(list_ids, offsets), weights, threshold)
+    sizes, n_hosts = tile["n_shingles"].to_numpy(), int(tile["is_host"].to_numpy().sum())
+    return SimilarityIndex(sizes, Ragged(list_ids, offsets), weights, threshold, n_hosts)
 
 
 def _spanning_links(threshold: Fraction, tile: pa.Table) -> Columns:
     """Link the labels in each component of a tile to their least. Found documents are unindexed."""
+    tile = tile.sort_by(_HOSTS_FIRST)
     index, labels = _index(tile, threshold), tile["label"].to_pylist()
     unseen, links = set(range(tile.num_rows)), {"node": [], "parent": []}
     while unseen:
@@ -250,17 +191,17 @@ def _spanning_links(threshold: Fraction, tile: pa.Table) -> Columns:
 
 
 def _all_links(threshold: Fraction, tile: pa.Table) -> Columns:
-    """The links from each document of a tile into the block that is its partner there."""
-    tile = tile.sort_by("doc_id")
+    """The links from each host of a tile into the block that is its partner there."""
+    tile = tile.sort_by(_HOSTS_FIRST)
     index, links = _index(tile, threshold), {"left_id": [], "right_id": [], "similarity": []}
     ids, sizes, blocks, partners = (
         tile[name].to_pylist() for name in ("doc_id", "n_shingles", "block", "partner")
     )
-    for left in range(tile.num_rows):
+    for left in range(index.n_hosts):
         index.remove(left)
         for right, overlap in index.search(left).items():
             if blocks[right] == partners[left]:
-                links["left_id"].append(ids[left])
-                links["right_id"].append(ids[right])
+                links["left_id"].append(min(ids[left], ids[right]))
+                links["right_id"].append(max(ids[left], ids[right]))
                 links["similarity"].append(overlap / (sizes[left] + sizes[right] - overlap))
     return links

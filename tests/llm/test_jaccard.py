@@ -90,22 +90,60 @@ def test_hot_shingles_are_spread_and_still_count(spark, as_if_large, monkeypatch
     assert len(found[0].shingles) == 16
 
 
-@pytest.mark.parametrize("n_own_words", [lambda n: 8, lambda n: n % 14], ids=["alike", "varied"])
-def test_a_passage_in_every_document_takes_linear_work(spark, monkeypatch, n_own_words):
-    search, n_searched = JaccardJoin._search, []
+@pytest.fixture
+def n_searched(monkeypatch):
+    """The number of rows that each search has been given."""
+    search, counts = JaccardJoin._search, []
 
     def count_rows(self, tiles, *others):
-        n_searched.append(tiles.count())
+        counts.append(tiles.count())
         return search(self, tiles, *others)
 
     monkeypatch.setattr(JaccardJoin, "_search", count_rows)
-    endings = (run_of_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, 400))
-    texts = numbered(f"{run_of_words(0, 50)} {ending}" for ending in endings)
+    return counts
+
+
+def templated_texts(n_texts, n_own_words, fragments):
+    """Texts that open with the same 50 words, and fragments of those with the given lengths."""
+    endings = (run_of_words(1000 * n, 1000 * n + n_own_words(n)) for n in range(1, n_texts + 1))
+    texts = [f"{run_of_words(0, 50)} {ending}" for ending in endings]
+    return numbered([*texts, *(run_of_words(0, length) for length in fragments)])
+
+
+@pytest.mark.parametrize("n_own_words", [lambda n: 8, lambda n: n % 14], ids=["alike", "varied"])
+@pytest.mark.parametrize("fragments", [(), (10, 25, 38, 42, 46, 49)], ids=["whole", "fragments"])
+def test_a_passage_in_every_document_takes_linear_work(spark, n_searched, n_own_words, fragments):
+    texts = templated_texts(399, n_own_words, fragments)
     found = JaccardJoin(documents(spark, texts), block_documents=8).components().collect()
     assert sorted(found) == expected_components(texts, brute_force.similar_pairs(texts))
     assert sum(n_searched) < 3 * len(texts)
 
 
+def test_fragments_do_not_bring_unlinked_documents_into_the_search(spark, n_searched):
+    texts = templated_texts(16_000, lambda n: 8, (10, 25, 37, 47))
+    components = JaccardJoin(documents(spark, texts)).components()
+    assert dict(components["doc_id", "component_id"].collect()) == {n: n for n in texts}
+    assert sum(n_searched) < 10
+
+
+def test_documents_that_only_link_with_one_fragment_never_meet_each_other(spark, n_searched):
+    texts = templated_texts(400, lambda n: 8, [50])
+    pairs = JaccardJoin(documents(spark, texts), block_documents=8).pairs().collect()
+    assert_same_rows(pairs, [(n, max(texts), 46 / 54) for n in texts if n != max(texts)])
+    assert sum(n_searched) < 1.2 * len(texts)
+
+
+def test_links_across_classes_of_sizes_and_blocks_are_all_found(spark):
+    rng = random.Random(1)
+    spans = [(start, start + rng.randint(5, 130)) for start in rng.choices(range(25), k=250)]
+    texts = numbered(edited(run_of_words(*span), rng.randint(0, 2), span[1]) for span in spans)
+    links = brute_force.similar_pairs(texts)
+    join = JaccardJoin(documents(spark, texts), block_documents=4)
+    assert sorted(join.components().collect()) == expected_components(texts, links)
+    copies = {right for (_, right), similarity in links.items() if similarity == 1}
+    assert {row[:2] for row in join.pairs().collect()} == set(filter(copies.isdisjoint, links))
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:], strict=False), *((999, n) for n in range(100, 400))]

@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from halfstar.plans import (
+    curation,
     diagnostics,
     evaluation,
     exploration,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     loading,
     splitting,
     features,
+    curation,
     overview,
     exploration,
     sketches,

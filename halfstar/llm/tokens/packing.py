@@ -19,16 +19,13 @@ from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.tasks import Columns, map_batches
 from halfstar.llm.tokens.encoder import library_encoder
 from halfstar.llm.tokens.patterns import Pattern, plan_patterns
-from halfstar.llm.tokens.vocabulary import broadcast_tokenizer
+from halfstar.llm.tokens.vocabulary import ID_COMPRESSION, TOKEN_ID, broadcast_tokenizer
 from halfstar.sources.scratch import scratch_table
 
 MAX_TOKENS = 1024
 
-# Patterns grow with the square of the number of lengths, so longer sequences are planned in steps
-# of several tokens, with each piece rounded up to whole steps.
-MAX_PLANNED_LENGTHS = 1024
-
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PART = ("doc_id", "piece", "length", "ids")
 _SLOT_SCHEMA = (
     "slot_size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies int"
 )
@@ -73,40 +70,80 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     Pieces have `doc_id`, `piece` and a `length` from 1 to `max_tokens`, else this raises
     ValueError. Other columns are carried along. Equally long pieces are told apart by their ids.
     """
-    step = -(-max_tokens // MAX_PLANNED_LENGTHS)
-    capacity = max_tokens // step
-    size = f"if(length BETWEEN 1 AND {max_tokens}, least(ceil(length / {step}), {capacity}), 0)"
-    sized = scratch_table(pieces.selectExpr("struct(*) AS row", f"bigint({size}) AS size"))
-
-    histogram = np.zeros(capacity + 1, np.int64)
-    for planned_size, n_pieces in sized.groupBy("size").count().collect():
-        histogram[planned_size] = n_pieces
+    sized = scratch_table(pieces.selectExpr("struct(*) AS row", "bigint(length) AS size"))
+    assigned, _ = _assign(sized, ["row.doc_id", "row.piece"], max_tokens)
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    offset = F.sum("size").over(in_sequence) - F.col("size")
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", offset)
+    return assigned.select(placed.alias("row")).select("row.*")
+
+
+def join_sequences(placed: DataFrame) -> DataFrame:
+    """The sequences of placed pieces: `sequence_id`, `n_tokens` and the binary `ids`.
+
+    The arrays `doc_ids`, `pieces` and `lengths` tell what lies in a sequence, in its order.
+    """
+    return _sequences(_grouped(placed, "offset"))
+
+
+def build_sequences(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Pack the result of `cut_into_pieces` straight into sequences as `join_sequences` gives them.
+
+    The plan is made from the lengths alone. A full piece is a sequence as it stands, so only the
+    ids of shorter pieces are shuffled. Sequence ids are distinct, but have gaps.
+    """
+    numbered = pieces.selectExpr(*_PART, "length AS size", "monotonically_increasing_id() serial")
+    sized = scratch_table(numbered, compression=ID_COMPRESSION)
+    is_full = F.col("size").eqNullSafe(max_tokens)
+    assigned, n_planned = _assign(sized.where(~is_full), ["doc_id", "piece"], max_tokens)
+    alone = sized.where(is_full).select(
+        (F.col("serial") + n_planned).alias("sequence_id"), F.array(F.struct(*_PART)).alias("parts")
+    )
+    return _sequences(_grouped(assigned, "-size")).union(_sequences(alone))
+
+
+def split_sequences(sequences: DataFrame) -> DataFrame:
+    """The pieces in sequences: `doc_id`, `piece`, `ids`, `sequence_id` and `offset`."""
+    ends = "aggregate(lengths, array(0L), (at, n) -> array_append(at, element_at(at, -1) + n))"
+    parts = sequences.selectExpr("*", f"slice({ends}, 1, size(lengths)) AS offsets").selectExpr(
+        "sequence_id", "ids", "inline(arrays_zip(doc_ids, pieces, lengths, offsets))"
+    )
+    ids = f"substring(ids, {TOKEN_ID.itemsize} * offsets + 1, {TOKEN_ID.itemsize} * lengths) AS ids"
+    named = parts.withColumnsRenamed({"doc_ids": "doc_id", "pieces": "piece"})
+    return named.selectExpr("doc_id", "piece", ids, "sequence_id", "offsets AS offset")
+
+
+def _assign(sized: DataFrame, identity: list[str], max_tokens: int) -> tuple[DataFrame, int]:
+    """Stored rows with a `size`, each with its `sequence_id`, and the number of sequences."""
+    checked = F.expr(f"if(size BETWEEN 1 AND {max_tokens}, size, 0)")
+    histogram = np.zeros(max_tokens + 1, np.int64)
+    for size, n_pieces in sized.groupBy(checked).count().collect():
+        histogram[size] = n_pieces
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {max_tokens}")
-    slots = local_table(pieces.sparkSession, _slots(plan_patterns(histogram)), _SLOT_SCHEMA)
+    plan = plan_patterns(histogram)
+    slots = local_table(sized.sparkSession, _slots(plan), _SLOT_SCHEMA)
 
-    ranked = with_group_ranks(sized, "size", ["row.doc_id", "row.piece"])
+    ranked = with_group_ranks(sized, "size", identity)
     in_slot = F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")
     assigned = ranked.join(F.broadcast(slots), in_slot).withColumn("sequence_id", sequence_id)
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", offset)
-    return assigned.select(placed.alias("row")).select("row.*")
+    return assigned, sum(pattern.repeats for pattern in plan)
 
 
-def join_sequences(placed: DataFrame) -> DataFrame:
-    """The sequences themselves: `sequence_id`, `doc_ids`, `offsets` and the binary `ids`."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        placed.groupBy("sequence_id")
-        .agg(in_order)
-        .selectExpr(
-            "sequence_id",
-            "pieces.doc_id AS doc_ids",
-            "pieces.offset AS offsets",
-            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-        )
+def _grouped(pieces: DataFrame, order: str) -> DataFrame:
+    parts = F.sort_array(F.collect_list(F.struct(F.expr(order), *_PART)))
+    return pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+
+
+def _sequences(grouped: DataFrame) -> DataFrame:
+    return grouped.selectExpr(
+        "sequence_id",
+        "aggregate(parts.length, 0L, (total, n) -> total + n) AS n_tokens",
+        "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
+        "parts.doc_id AS doc_ids",
+        "parts.piece AS pieces",
+        "parts.length AS lengths",
     )
 
 

@@ -19,6 +19,9 @@ TERMS_PER_BLOCK = 64
 
 ROUNDING_SHARES = 5
 
+# A fit's patterns and its matrix both grow with the square of the number of its lengths.
+LENGTHS_PER_FIT = 1024
+
 
 class Pattern(NamedTuple):
     """`repeats` sequences, each of which holds `copies[length]` pieces of each length."""
@@ -35,8 +38,8 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     leave over are packed by best fit.
     """
     capacity = len(histogram) - 1
-    candidates = full_patterns(capacity)
-    fitted = fit_repeats(candidates, np.append(histogram[:-1], 0))
+    fits = [_fit_family(lengths, histogram) for lengths in _families(histogram)]
+    candidates, fitted = map(np.concatenate, zip(*fits, strict=True))
     # A piece over half the capacity needs a sequence anyway. Patterns without one may have taken
     # the pieces that would nearly fill it, so they are also tried with fewer repeats.
     has_long_piece = 2 * candidates[:, 0] > capacity
@@ -49,6 +52,26 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
+def _families(histogram: np.ndarray) -> list[np.ndarray]:
+    """Deal the lengths that occur into families that are each small enough for one fit.
+
+    Two lengths that fill a sequence stay together. The rest is shuffled, so that every family has
+    about the shape of the whole histogram and many triples that fill a sequence.
+    """
+    capacity, lengths = len(histogram) - 1, np.flatnonzero(histogram[:-1])
+    n_families = max(1, -(-len(lengths) // LENGTHS_PER_FIT))
+    pairs, pair_of = np.unique(np.minimum(lengths, capacity - lengths), return_inverse=True)
+    family_of = np.random.default_rng(0).permutation(len(pairs))[pair_of] % n_families
+    return [lengths[family_of == family] for family in range(n_families)]
+
+
+def _fit_family(lengths: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of these lengths that the fit uses, and their repeats."""
+    patterns = full_patterns(len(histogram) - 1, lengths)
+    repeats = fit_repeats(patterns, histogram)
+    return patterns[repeats > 0], repeats[repeats > 0]
+
+
 def _complete(candidates: np.ndarray, wanted: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
     """Repeat each candidate as often as is wanted and possible, and pack the remaining pieces."""
     left, patterns = histogram.copy(), []
@@ -61,11 +84,16 @@ def _complete(candidates: np.ndarray, wanted: np.ndarray, histogram: np.ndarray)
     return patterns + best_fit_decreasing(left)
 
 
-def full_patterns(capacity: int) -> np.ndarray:
-    """All ways to fill a sequence with two or three pieces; a length of zero is no piece."""
-    shortest, middle = np.triu_indices(capacity // 2 + 1)
+def full_patterns(capacity: int, lengths: np.ndarray | None = None) -> np.ndarray:
+    """All ways to fill a sequence with two or three pieces; a length of zero is no piece.
+
+    If rising `lengths` are given, only those are used.
+    """
+    lengths = np.arange(capacity) if lengths is None else np.append(0, lengths)
+    shortest, middle = (lengths[places] for places in np.triu_indices(len(lengths)))
     longest = capacity - shortest - middle
-    return np.column_stack([longest, middle, shortest])[(longest >= middle) & (middle > 0)]
+    is_pattern = (longest >= middle) & (middle > 0) & np.isin(longest, lengths)
+    return np.column_stack([longest, middle, shortest])[is_pattern]
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -75,10 +103,12 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     place afterwards. This is the active-set method of Lawson and Hanson. It uses at most one
     pattern per length, which keeps the loss from rounding small.
     """
-    fit = _ActiveSet(patterns, histogram)
-    columns = np.ascontiguousarray(patterns.T)
+    lengths = np.unique(np.append(patterns, 0))
+    numbered = np.searchsorted(lengths, patterns)
+    fit = _ActiveSet(numbered, histogram[lengths], weights=lengths / len(histogram))
+    columns = np.ascontiguousarray(numbered.T)
     negligible = TOLERANCE * fit.gains(columns).max(initial=0)
-    for _ in range(len(histogram)):
+    for _ in lengths:
         gains = fit.gains(columns)
         if gains.max(initial=0) <= negligible:
             break
@@ -100,12 +130,11 @@ class _ActiveSet:
     The terms are kept aside and added in blocks, which is much faster than one by one.
     """
 
-    def __init__(self, patterns: np.ndarray, histogram: np.ndarray):
+    def __init__(self, patterns: np.ndarray, histogram: np.ndarray, weights: np.ndarray):
         n_slots = len(histogram)
         self.members, self.repeats = np.zeros(n_slots, int), np.zeros(n_slots)
         self.is_used = np.zeros(n_slots, bool)
-        self._patterns, self._histogram = patterns, histogram
-        self._weights = np.arange(n_slots) / n_slots
+        self._patterns, self._histogram, self._weights = patterns, histogram, weights
         self._lengths = np.zeros((n_slots, patterns.shape[1]), int)
         self._inverse = np.zeros((n_slots, n_slots))
         self._terms, self._scales = np.zeros((TERMS_PER_BLOCK, n_slots)), []

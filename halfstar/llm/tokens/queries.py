@@ -46,10 +46,5 @@ def aligned_tokens(spark: SparkSession, data_dir: str, output: str | None = None
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and give each piece's place and checksum."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece goes. Its ids are reduced to a checksum first, so they are not shuffled."""
-    pieces = cut_into_pieces(documents, PACKING_END_ID)
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"), PACKING_END_ID)
     return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))

@@ -8,7 +8,12 @@ from halfstar.llm.quality.classifier import fit_ordinal_model
 from halfstar.llm.quality.rules import judge_documents
 from halfstar.llm.tokens.alignment import align_documents
 from halfstar.llm.tokens.bpe import encode_documents
-from halfstar.llm.tokens.packing import cut_into_pieces, place_pieces
+from halfstar.llm.tokens.packing import (
+    build_sequences,
+    cut_into_pieces,
+    place_pieces,
+    split_sequences,
+)
 from halfstar.llm.tokens.token_store import read_token_store, write_token_store
 from halfstar.llm.web.archive_reader import list_packages, read_index, read_records
 from halfstar.llm.web.archive_writer import write_archives
@@ -38,6 +43,7 @@ BY_ID = {
     "line dedup": lambda rows, _: remove_repeated_runs(rows),
     "archives": through_archives,
     "packing": lambda rows, _: place_pieces(cut_into_pieces(rows, 2, 16), 16),
+    "sequences": lambda rows, _: split_sequences(build_sequences(cut_into_pieces(rows, 2, 16), 16)),
     "exact dedup": lambda rows, _: exact_duplicates(rows),
     "token store": through_token_store,
     "jaccard join": lambda rows, _: JaccardJoin(rows).components(),

@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from halfstar.llm.tables import read_corpus_table
-from halfstar.llm.tokens.packing import cut_into_pieces, join_sequences, place_pieces
+from halfstar.llm.tokens.packing import (
+    build_sequences,
+    cut_into_pieces,
+    join_sequences,
+    place_pieces,
+    split_sequences,
+)
 from halfstar.llm.tokens.patterns import (
     best_fit_decreasing,
     fit_repeats,
@@ -100,6 +106,46 @@ def test_sequences_hold_every_token_of_every_document(spark, as_if_large, librar
     assert sorted(found) == expected
 
 
+def test_built_sequences_split_back_into_every_piece(spark, as_if_large, library_ids):
+    texts = numbered([*ODD_TEXTS, "a" + " a" * 62, *(prose(n, n) for n in (*range(60), 5000))])
+    sequences = build_sequences(cut_into_pieces(documents(spark, texts), 2, max_tokens=64), 64)
+    rows = split_sequences(sequences).selectExpr("*", "length(ids) div 4 AS length").collect()
+    found = [(row.doc_id, row.piece, np.frombuffer(row.ids, TOKEN_ID).tolist()) for row in rows]
+    expected = [(n, *piece) for n in texts for piece in pieces_of([*library_ids(texts[n]), 2], 64)]
+    assert sorted(found) == [(doc_id, piece, ids) for doc_id, piece, _, ids in expected]
+    assert assert_gapless(rows, 64) <= 1.02 * sum(row.length for row in rows) / 64
+    assert sequences.where("4 * n_tokens != length(ids)").isEmpty()
+
+
+def test_long_sequences_are_planned_with_exact_lengths(spark):
+    pieces = spark.range(200_000).selectExpr("id AS doc_id", "0 AS piece", "17 AS length")
+    filled = place_pieces(pieces, 8192).groupBy("sequence_id").sum("length").collect()
+    assert len(filled) == 416 and max(n_tokens for _, n_tokens in filled) <= 8192
+
+
+def test_patterns_beat_best_fit_with_more_lengths_than_one_fit_takes():
+    lengths = np.random.default_rng(3).integers(2100, 3360, 10**6)
+    histogram, fewest = np.bincount(lengths, minlength=8193), lengths.sum() / 8192
+    patterns = plan_patterns(histogram)
+    assert sum(sum(copies.elements()) * repeats for copies, repeats in patterns) == lengths.sum()
+    assert n_sequences(patterns) < 1.02 * fewest
+    assert n_sequences(best_fit_decreasing(histogram)) > 1.1 * fewest
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_small_plans_are_within_one_sequence_of_the_best_of_all_layouts(seed):
+    def fewest(lengths, filled):
+        if not lengths:
+            return len(filled)
+        first, *others = lengths
+        options = ([*filled[:n], used + first, *filled[n + 1 :]] for n, used in enumerate(filled))
+        fitting = [option for option in options if max(option) <= 20]
+        return min(fewest(others, option) for option in [*fitting, [*filled, first]])
+
+    lengths = np.random.default_rng(seed).integers(3, 15, 9).tolist()
+    assert n_sequences(plan_patterns(np.bincount(lengths, minlength=21))) - fewest(lengths, []) <= 1
+
+
 @pytest.mark.parametrize("max_tokens", [1, 2, 5000])
 def test_tiny_and_long_sequences(spark, max_tokens):
     length = f"id * id % {max_tokens} + 1 AS length"

@@ -20,6 +20,11 @@ N_FEATURES = 2**18
 MAX_TRAINING_ROWS = 10_000
 L2_PENALTY = 0.02
 
+# A few rare words can decide a grade, and a penalty that tames all other words would smother them.
+# So a feature whose G statistic against the grades exceeds this may weigh so many times more.
+MIN_EVIDENCE = 20
+FREEDOM_OF_EVIDENT_FEATURES = 10
+
 # The grades that `grades_from_labels` gives.
 JUNK_GRADE, TOXIC_GRADE, CLEAN_GRADE = range(3)
 
@@ -144,5 +149,17 @@ def fit_ordinal_model(
         Ragged.from_arrow(table["values"].combine_chunks(), np.dtype(np.float32)).values,
     )
     labels = table["grade"].to_numpy()
-    weights, thresholds = fit_cumulative_link(features, labels, n_features, n_grades, l2)
-    return OrdinalModel(weights.astype(np.float32), tuple(thresholds.tolist()))
+    is_evident = _evidence(features.columns, labels, n_features, n_grades) > MIN_EVIDENCE
+    scales = np.where(is_evident, FREEDOM_OF_EVIDENT_FEATURES, 1).astype(np.float32)
+    scaled = features._replace(values=features.values * scales[features.columns.values])
+    weights, thresholds = fit_cumulative_link(scaled, labels, n_features, n_grades, l2)
+    return OrdinalModel((weights * scales).astype(np.float32), tuple(thresholds.tolist()))
+
+
+def _evidence(columns: Ragged, grades: np.ndarray, n_features: int, n_grades: int) -> np.ndarray:
+    """For each feature, the G statistic for its occurring more often in some grades than others."""
+    cells = np.repeat(grades.astype(np.int64), columns.lengths) * n_features + columns.values
+    counts = np.bincount(cells, minlength=n_grades * n_features).reshape(n_grades, n_features)
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(len(cells), 1)
+    excess = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
+    return 2 * (counts * np.log(excess)).sum(axis=0)

@@ -5,7 +5,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import Ragged, hash_spans, mix, owners_of, run_offsets, translate
+from halfstar.llm.arrays import (
+    Ragged,
+    hash_spans,
+    mix,
+    offsets_of,
+    owners_of,
+    places_of,
+    run_offsets,
+    translate,
+)
 from halfstar.llm.text import LOWER_CASE_TABLE, WHITE_SPACE
 
 _WHITE, _PUNCTUATION, _LOWER, _UPPER, _DIGIT = range(5)
@@ -42,11 +51,12 @@ class Features(NamedTuple):
 
 
 def hashed_features(texts: pa.Array, n_features: int) -> Features:
-    """A text's tokens, their shapes and its size class, hashed into `n_features` columns.
+    """A text's tokens, their shapes and its size classes, hashed into `n_features` columns.
 
     Tokens are runs of letters and digits, in lower case, and runs of punctuation. A shape is a
     token's length, the kinds of its outer characters, and whether it repeats the token before.
-    Their value is the root of their share of the text, so long and short texts weigh alike.
+    Their value is the root of their share of the text, so long and short texts weigh alike. A
+    text is in every size class that it reaches, so one longer than any seen counts as the longest.
     """
     data, offsets = Ragged.from_arrow(texts)
     kinds = translate(data, _KINDS)
@@ -70,8 +80,9 @@ def hashed_features(texts: pa.Array, n_features: int) -> Features:
     rows, columns = np.divmod(cells[runs[:-1]], n_features)
     values = np.sqrt(np.diff(runs) / n_tokens[rows])
 
-    size_classes = mix(-1 - np.log2(n_tokens + 1).astype(np.int64)) % np.uint64(n_features)
+    n_sizes = np.log2(n_tokens + 1).astype(np.int64) + 1
+    size_classes = mix(-1 - places_of(n_sizes)) % np.uint64(n_features)
     bounds = np.searchsorted(rows, np.arange(len(offsets)))
-    columns = np.insert(columns.astype(np.int32), bounds[:-1], size_classes)
-    values = np.insert(values.astype(np.float32), bounds[:-1], 1)
-    return Features(Ragged(columns, bounds + np.arange(len(offsets))), values)
+    columns = np.insert(columns.astype(np.int32), bounds[:-1].repeat(n_sizes), size_classes)
+    values = np.insert(values.astype(np.float32), bounds[:-1].repeat(n_sizes), 1)
+    return Features(Ragged(columns, bounds + offsets_of(n_sizes)), values)

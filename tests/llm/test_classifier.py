@@ -1,11 +1,15 @@
 """The ordinal model recovers known parameters and grades documents that it has not seen."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.functions.literals import local_table
-from halfstar.llm.arrays import Ragged
+from halfstar.llm.arrays import Ragged, hash_spans, mix
 from halfstar.llm.quality import classifier
 from halfstar.llm.quality.classifier import OrdinalModel, fit_ordinal_model, grades_from_labels
 from halfstar.llm.quality.cumulative_link import fit_cumulative_link
@@ -24,6 +28,38 @@ def graded_text(seed):
     return " ".join(word if n % 4 <= seed % 4 else f"{word}$$" for n, word in enumerate(words))
 
 
+def plain_features(text, n_features):
+    """A dense row, from one token at a time."""
+
+    def kind(byte):
+        character = bytes([byte])
+        return 3 if character.isupper() else 4 if character.isdigit() else 1 + is_letter(character)
+
+    def is_letter(character):
+        return character.islower() or not character.isascii()
+
+    def hashed(number):
+        return int(mix(np.array([number]))[0]) % n_features
+
+    word = rb"A-Za-z0-9\x80-\xff"
+    tokens, counts = re.findall(rb"[%s]+|[^%s\s]+" % (word, word), (text or "").encode()), Counter()
+    for before, token in zip([b"", *tokens], tokens, strict=False):
+        span = np.frombuffer(token.lower(), np.uint8), np.array([0]), np.array([len(token)])
+        outline = (min(len(token) - 1, 12) * 8 + kind(token[0])) * 8 + kind(token[-1])
+        shape = 2 * outline + (before.lower() == token.lower())
+        counts.update([int(hash_spans(*span)[0]) % n_features, hashed(shape)])
+    row = np.zeros(n_features)
+    row[list(counts)] = [math.sqrt(n / len(tokens)) for n in counts.values()]
+    for size_class in range((len(tokens) + 1).bit_length()):
+        row[hashed(-1 - size_class)] += 1
+    return row
+
+
+def plain_chances(score, thresholds):
+    """The probability of each grade."""
+    return -np.diff([1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = documents(spark, {n: graded_text(n) for n in range(200)})
@@ -39,6 +75,36 @@ def test_weights_and_thresholds_are_recovered():
     np.testing.assert_allclose(np.concatenate(found), [*weights, *thresholds], atol=0.06)
 
 
+def test_no_small_change_improves_the_plain_likelihood():
+    rng = np.random.default_rng(1)
+    values, grades = rng.normal(size=(60, 3)), rng.integers(3, size=60)
+    columns = Ragged(np.tile([0, 1, 2], 60), 3 * np.arange(61))
+    features = Features(columns, values.ravel())
+    best = np.concatenate(fit_cumulative_link(features, grades, 3, n_grades=3, l2=2))
+
+    def loss(parameters):
+        weights, thresholds = parameters[:3], parameters[3:]
+        rows = [*zip(values @ weights, grades, strict=True), (0, 0), (0, 1), (0, 2)]
+        return weights @ weights - sum(math.log(plain_chances(x, thresholds)[y]) for x, y in rows)
+
+    assert all(loss(best + 0.02 * step) > loss(best) for step in (*np.eye(5), *-np.eye(5)))
+
+
+def test_scores_and_probabilities_equal_a_plain_version(spark, model):
+    texts = numbered([*ODD_TEXTS, "Go go 4U" + "x" * 30, *map(graded_text, range(900, 904))])
+    for row in model.grade(documents(spark, texts), min_grade=2).collect():
+        score = plain_features(texts[row.doc_id], len(model.weights)) @ model.weights
+        chances = plain_chances(score, model.thresholds)
+        assert row[1:4] == pytest.approx((score, chances @ range(4), chances[2:].sum()), abs=1e-4)
+
+
+def test_a_probability_of_exactly_the_minimum_is_enough(spark):
+    undecided, table = OrdinalModel(np.zeros(8, np.float32), (0.0,)), documents(spark, {1: "text"})
+    for least, is_kept in ((0.5, True), (math.nextafter(0.5, 1), False)):
+        assert undecided.grade(table, min_probability=least).first().kept == is_kept
+        assert undecided.select(table, min_probability=least).count() == is_kept
+
+
 def test_features_do_not_depend_on_the_neighbours_in_a_batch():
     texts, weights = [*ODD_TEXTS, "end", "end", junk(0)], np.random.default_rng(0).normal(size=999)
     alone = [hashed_features(pa.array([text], pa.string()), 999).dot(weights)[0] for text in texts]
@@ -108,3 +174,12 @@ def test_held_out_labels_are_predicted(spark, sample_data):
     held_out = model.grade(texts).join(grades.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert (held_out["kept"] == (held_out["grade"] > 0)).mean() > 0.97
     assert held_out.groupby("grade")["expected_grade"].mean().is_monotonic_increasing
+
+
+def test_a_few_thousand_labels_tell_toxic_from_clean(spark, data_folders):
+    texts = read_corpus_table(spark, f"{data_folders}/sf0.1", "documents")
+    grades = grades_from_labels(read_corpus_table(spark, f"{data_folders}/sf0.1", "labels"))
+    model = fit_ordinal_model(texts, grades.where("doc_id % 3 != 0"))
+    held_out = model.grade(texts, min_grade=2).join(grades.where("doc_id % 3 = 0"), "doc_id")
+    share_kept = held_out.toPandas().groupby("grade")["kept"].mean()
+    assert share_kept[1] < 0.1 and share_kept[2] > 0.99

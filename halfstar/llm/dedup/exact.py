@@ -7,6 +7,7 @@ filter is new for certain. Only texts whose key hits are bucketed by content and
 neither a false hit nor two texts with one key can cost a document.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -33,6 +34,7 @@ MAX_KEYS_PER_BUCKET = 500_000
 # So many batches of keys are combined before the shuffle: about a whole partition of digests.
 BATCHES_PER_OFFER = 256
 
+DIGEST_SQL = f"sha2({lower_case_sql('text')}, 256)"
 KEY_SQL = "xxhash64(text_sha256)"
 
 _FILTER_SCHEMA = "bucket int, slots binary, keys array<bigint>, hits array<bigint>"
@@ -138,21 +140,31 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _digests(texts: DataFrame) -> DataFrame:
-    hashed = texts.selectExpr("doc_id", f"sha2({lower_case_sql('text')}, 256) AS text_sha256")
+    hashed = texts.selectExpr("doc_id", f"{DIGEST_SQL} AS text_sha256")
     return scratch_table(hashed.selectExpr("*", f"{KEY_SQL} AS key"))
 
 
 def _contents(texts: DataFrame, digests: DataFrame, hits: DataFrame) -> DataFrame:
-    """`doc_id` and the lowered text, as `content`, of the documents whose key is among `hits`."""
+    """`doc_id`, `text_sha256` and the lowered `content` of the documents whose key is in `hits`."""
     both = digests.select("doc_id", "key").unionByName(hits, allowMissingColumns=True)
     marked = with_group_totals(both, ["key"], ["doc_id"], is_hit=("max", "doc_id IS NULL"))
     suspects = scratch_table(marked.where("is_hit AND doc_id IS NOT NULL").select("doc_id"))
     found = texts.join(suspects, "doc_id", "left_semi")
-    return scratch_table(found.selectExpr("doc_id", f"{lower_case_sql('text')} AS content"))
+    content = f"{lower_case_sql('text')} AS content"
+    return scratch_table(found.selectExpr("doc_id", f"{DIGEST_SQL} AS text_sha256", content))
 
 
 def _compare(contents: DataFrame, **totals: tuple[str, str]) -> DataFrame:
-    return with_group_totals(contents, ["content"], ["doc_id"], **totals).drop("content")
+    """Totals over equal contents. Once no digest is seen to have two, it stands for its content.
+
+    Copies are dropped in two steps, so that no task gets one from every partition.
+    """
+    n_slices = math.isqrt(shuffle_partitions(contents.sparkSession))
+    sliced = contents.select("text_sha256", "content", F.spark_partition_id() % n_slices).distinct()
+    variants = sliced.groupBy("text_sha256", "content").agg(F.count("*").alias("n"))
+    shared = variants.groupBy("text_sha256").agg(F.expr("sum(n) > max(n) AS is_shared"))
+    key = "content" if shared.where("is_shared").count() else "text_sha256"
+    return with_group_totals(contents, [key], ["doc_id"], **totals).drop("content", "text_sha256")
 
 
 def _with_offers(filters: DataFrame, keys: DataFrame, n_buckets: int) -> DataFrame:

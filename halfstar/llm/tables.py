@@ -1,8 +1,13 @@
 """The tables of a corpus folder, and the rule for rows whose id is missing or repeated."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The tables that are known to have one row per id, with the name and type of that id.
+_unique_ids: WeakKeyDictionary[DataFrame, list[tuple[str, str]]] = WeakKeyDictionary()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `pages`, `labels` or `embeddings` from `<name>.parquet`."""
@@ -12,7 +17,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`. A null text is made empty, and broken UTF-8 becomes U+FFFD."""
     text = "make_valid_utf8(coalesce(string(text), '')) AS text"
-    return documents.selectExpr("bigint(doc_id) AS doc_id", text)
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", text)
+    if documents in _unique_ids:
+        _unique_ids[texts] = _unique_ids[documents]
+    return texts
 
 
 def pages_of(pages: DataFrame) -> DataFrame:
@@ -30,9 +38,14 @@ def identified(
     Rows are compared by the columns in `prefer`. Ids are nearly always unique, so they are counted
     first, and whole rows are shuffled only if one does repeat.
     """
+    id_column = rows.select(key).dtypes
+    if _unique_ids.get(rows) == id_column:
+        return rows
     named = rows.where(F.col(key).isNotNull())
-    if named.select(key).groupBy(key).count().where("count > 1").count() == 0:
-        return named
-    packed = named.select(F.struct("*").alias("row"))
-    order = Window.partitionBy(f"row.{key}").orderBy(*(F.desc(f"row.{name}") for name in prefer))
-    return packed.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
+    if named.select(key).groupBy(key).count().where("count > 1").count():
+        packed = named.select(F.struct("*").alias("row"))
+        order = Window.partitionBy(f"row.{key}").orderBy(*(F.desc(f"row.{x}") for x in prefer))
+        placed = packed.withColumn("place", F.row_number().over(order))
+        named = placed.where("place = 1").select("row.*")
+    _unique_ids[named] = id_column
+    return named

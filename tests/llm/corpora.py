@@ -77,5 +77,6 @@ def pages(spark, rows):
 
 def with_clashing_columns(rows):
     """Add columns that are named like those which the operators make along the way."""
-    names = "row place count kept score key size rank lines words runs node length _slice n_words"
+    names = """row place count kept score key size rank lines words runs node length _slice n_words
+        fingerprint parent bucket ids steps piece serial label"""
     return rows.withColumns(dict.fromkeys(names.split(), F.lit("extra")))

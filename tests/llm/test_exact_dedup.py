@@ -68,3 +68,9 @@ def test_an_index_that_outgrows_its_buckets_gets_more(spark, monkeypatch):
     grown = small.insert(documents(spark, [row for n, row in enumerate(rows) if n % 4]))
     assert grown.n_buckets > small.n_buckets
     assert sorted(grown.groups().collect()) == expected_groups(TEXTS)
+
+
+def test_texts_are_told_apart_even_if_their_digests_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(exact, "DIGEST_SQL", "string(length(text))")
+    groups = exact_duplicates(documents(spark, {1: "ab", 2: "cd", 3: "AB", 4: "efg", 5: "efg"}))
+    assert dict(groups["doc_id", "keep_id"].collect()) == {1: 3, 2: 2, 3: 3, 4: 5, 5: 5}

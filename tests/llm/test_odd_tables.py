@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 
 from halfstar.llm.groups import with_group_ranks, with_group_totals
-from halfstar.llm.tables import identified
+from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.tokens.bpe import encode_documents
 from halfstar.llm.web.tag_paths import extract_pages
-from tests.checks import partition_sizes
+from tests.checks import assert_same_rows, partition_sizes
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.llm.operators import BY_ID, OPERATORS, as_pages
 
@@ -22,9 +22,11 @@ def test_an_empty_table_gives_an_empty_result(spark, output, name):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_ids_and_clashing_columns(spark, output, name):
-    result = OPERATORS[name](with_clashing_columns(documents(spark, ODD_ROWS)), output)
-    expected = [1, 2, 3] if name in BY_ID else [doc_id for doc_id, _ in ODD_ROWS]
-    assert Counter(row[0] for row in result.collect()) == Counter(expected)
+    rows = OPERATORS[name](with_clashing_columns(documents(spark, ODD_ROWS)), output).collect()
+    plain = [(1, "twice"), (2, "b"), (3, None)] if name in BY_ID else ODD_ROWS
+    assert Counter(row[0] for row in rows) == Counter(doc_id for doc_id, _ in plain)
+    without_nulls = documents(spark, [(doc_id, text or "") for doc_id, text in plain])
+    assert_same_rows(rows, OPERATORS[name](without_nulls, f"{output}-plain").collect())
 
 
 def test_of_rows_with_one_id_the_greatest_text_stays(spark):
@@ -32,6 +34,13 @@ def test_of_rows_with_one_id_the_greatest_text_stays(spark):
     assert sorted(found) == [(1, "twice"), (2, "b"), (3, None)]
 
 
+def test_ids_that_are_known_to_be_unique_are_not_counted_again(spark):
+    texts = texts_of(identified(documents(spark, ODD_ROWS)))
+    assert identified(texts) is texts
+    as_text = spark.range(2).selectExpr("repeat('0', id + 1) AS doc_id", "'a' AS text")
+    assert identified(texts_of(identified(as_text))).collect() == [(0, "a")]
+
+
 def test_one_huge_group_is_spread_over_the_tasks(spark, as_if_large):
     rows = spark.range(40_000).selectExpr("id", "if(id < 39990, 0, id) AS key")
     totals = with_group_totals(rows, ["key"], ["id"], n=("sum", "1"), last=("max", "id"))

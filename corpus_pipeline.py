@@ -8,49 +8,84 @@ classifier alone looks at no ids. A null text counts as an empty one, and nulls
 passed on. No documents in gives no rows out.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.cli import main
 from halfstar.llm.dedup.exact import exact_duplicates
 from halfstar.llm.dedup.jaccard import JaccardJoin
+from halfstar.llm.quality.classifier import CLEAN_GRADE
 from halfstar.llm.quality.queries import fit_on_labels
 from halfstar.llm.quality.rules import judge_documents
 from halfstar.llm.tables import identified, read_corpus_table
-from halfstar.llm.tokens.queries import packing_layout
+from halfstar.llm.tokens.packing import MAX_TOKENS, build_sequences, cut_into_pieces
+from halfstar.llm.tokens.queries import PACKING_END_ID
 from halfstar.sources.scratch import scratch_table
 from halfstar.sources.store import Store
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or that the rules together call junk."""
+class Settings(NamedTuple):
+    """What the classifier lets through, and the form of the sequences.
+
+    A document needs `min_grade` with at least `min_probability`. Grade 0 is junk, 1 is well written
+    but toxic, and 2 is clean.
+    """
+
+    min_grade: int = CLEAN_GRADE
+    min_probability: float = 0.5
+    max_tokens: int = MAX_TOKENS
+    end_id: int = PACKING_END_ID
+
+
+DEFAULTS = Settings()
+
+
+def apply_quality_rules(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Drop documents that are empty, short or repetitive, or that the rules together call junk."""
     docs = identified(docs)
     verdicts, _ = judge_documents(docs)
     return _without(docs, verdicts.where("NOT kept"))
 
 
-def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are probably of the lowest grade.
+def apply_quality_classifier(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Drop documents that are probably below the wanted grade: by default junk and toxic ones.
 
-    The model learns from the folder's own documents, which still have the junk to learn from.
+    The model learns from the folder's own documents, which still have the junk to learn from. If
+    none of those is labelled, all documents stay. An empty text is graded like any other.
     """
-    return fit_on_labels(spark, sf_dir).select(docs)
+    model = fit_on_labels(spark, sf_dir)
+    if not model.weights.any():
+        return docs
+    return model.select(docs, settings.min_grade, settings.min_probability)
 
 
-def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
+def drop_exact_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Of documents with the same text, empty or not, keep the one with the largest id."""
     docs = identified(docs)
     return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Of each group of similar documents, keep the one with the smallest id. Empty ones stay."""
     docs = identified(docs)
     return _without(docs, JaccardJoin(docs).components().where("doc_id != component_id"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return packing_layout(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give the training sequences with their token ids. An empty text adds just the end id."""
+    pieces = cut_into_pieces(docs, settings.end_id, settings.max_tokens)
+    return build_sequences(pieces, settings.max_tokens)
 
 
 STAGES = [
@@ -62,12 +97,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is stored under its name."""
     store = Store.at(spark, output)
     rows = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = store.write(name, stage(spark, rows, sf_dir))
+        rows = store.write(name, stage(spark, rows, sf_dir, settings))
     return rows
 
 

@@ -1,48 +1,88 @@
 """Each stage of the pipeline drops what it should, and passes the rest on unchanged."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from corpus_pipeline import Settings, apply_quality_classifier
 from halfstar.functions.literals import local_table
 from halfstar.llm.tables import read_corpus_table
+from halfstar.llm.tokens.packing import split_sequences
+from halfstar.llm.tokens.vocabulary import TOKEN_ID
 from tests.llm.corpora import documents, edited, junk, prose, with_clashing_columns
 
 CLEAN = {n: prose(n, 300) for n in range(100)}
 BY_RULES = {100 + n: text for n, text in enumerate([None, "", "Too short.", *map(junk, range(20))])}
-# Made-up adverts that break no rule. Only the labels tell that they are junk.
-BY_CLASSIFIER = {200 + n: prose(200 + n).replace(".", " buy cheap pills.") for n in range(30)}
+# Made-up adverts and a made-up insult, which break no rule. Only the labels tell what they are.
+ADVERTS = {200 + n: prose(200 + n).replace(".", " buy cheap pills.") for n in range(30)}
+TOXIC = {250 + n: prose(250 + n, 300).replace(".", " grumbleworm.", 2) for n in range(30)}
 EXACT_COPIES = {300: CLEAN[0], 301: CLEAN[0].replace("the", "THE")}
 NEAR_COPIES = {400 + n: edited(CLEAN[1], 2, n) for n in range(3)}
-CORPUS = CLEAN | BY_RULES | BY_CLASSIFIER | EXACT_COPIES | NEAR_COPIES
+CORPUS = CLEAN | BY_RULES | ADVERTS | TOXIC | EXACT_COPIES | NEAR_COPIES
 
+KEPT_OF_ODD_ROWS = {
+    "quality_rules": [1, 3],
+    "quality_classifier": [1, 1, 3, None],
+    "exact_dedup": [1, 3, 5],
+    "jaccard_join": [1, 3, 4, 5],
+    "packing": [1, 3, 4, 5],
+}
 
-@pytest.fixture(scope="module")
-def corpus_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
+
+def write_corpus(spark, folder, labelled):
     table = documents(spark, CORPUS).selectExpr("*", "string(NULL) AS lang", "'web' AS source")
     table.write.parquet(str(folder / "documents.parquet"))
-    labels = [(n, int(n in CLEAN), 0) for n in (*CLEAN, *BY_RULES, *BY_CLASSIFIER) if n % 3]
+    labels = [(n, int(n in CLEAN | TOXIC), int(n in TOXIC)) for n in labelled]
     schema = "doc_id bigint, quality int, toxic int"
     local_table(spark, labels, schema).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus_dir, store):
-    pieces = corpus_pipeline.run(spark, corpus_dir, store.folder).collect()
-    dropped = [BY_RULES, BY_CLASSIFIER, {0, 300}, NEAR_COPIES]
+@pytest.fixture(scope="module")
+def corpus_dir(spark, tmp_path_factory):
+    labelled = [n for n in CLEAN | BY_RULES | ADVERTS | TOXIC if n % 3]
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), labelled)
+
+
+def test_every_stage_takes_effect_and_the_sequences_decode(spark, corpus_dir, store, tokenizer):
+    corpus_pipeline.run(spark, corpus_dir, store.folder, Settings(max_tokens=600))
+    dropped = [BY_RULES, ADVERTS | TOXIC, {0, 300}, NEAR_COPIES]
     remaining = read_corpus_table(spark, corpus_dir, "documents").collect()
     for (name, _), ids in zip(corpus_pipeline.STAGES[:-1], dropped, strict=True):
         remaining = [row for row in remaining if row.doc_id not in ids]
         assert sorted(store.read(name).collect()) == sorted(remaining)
-    assert {piece.doc_id for piece in pieces} == {row.doc_id for row in remaining}
+
+    sequences, ids = store.read("packing"), defaultdict(list)
+    for piece in sorted(split_sequences(sequences).collect()):
+        ids[piece.doc_id] += np.frombuffer(piece.ids, TOKEN_ID).tolist()
+    decoded = {doc_id: (tokenizer.decode(own[:-1]), own[-1]) for doc_id, own in ids.items()}
+    assert decoded == {row.doc_id: (row.text, 2) for row in remaining}
+    longest, most_pieces = sequences.selectExpr("max(n_tokens)", "max(size(pieces))").first()
+    assert longest == 600 and most_pieces > 1
+
+
+def test_toxic_documents_stay_at_the_lower_grade(spark, corpus_dir):
+    table = documents(spark, CLEAN | ADVERTS | TOXIC)
+    kept = apply_quality_classifier(spark, table, corpus_dir, Settings(min_grade=1))
+    assert dict(kept.collect()) == CLEAN | TOXIC
+
+
+def test_without_labels_the_classifier_drops_nothing(spark, tmp_path):
+    table, unlabelled = documents(spark, CLEAN), write_corpus(spark, tmp_path, [])
+    assert dict(apply_quality_classifier(spark, table, unlabelled).collect()) == CLEAN
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     rows = [(1, CLEAN[1]), (1, CLEAN[1]), (None, CLEAN[2]), (3, prose(3, 50_000))]
-    table = with_clashing_columns(documents(spark, rows))
+    table = with_clashing_columns(documents(spark, [*rows, (4, None), (5, "")]))
     result = stage(spark, table, corpus_dir)
-    kept = [row.doc_id for row in result.collect() if name != "packing" or row.piece == 0]
-    assert sorted(kept, key=str) == ([1, 1, 3, None] if name == "quality_classifier" else [1, 3])
-    assert name == "packing" or result.columns == table.columns
+    if name == "packing":
+        kept = split_sequences(result).where("piece = 0").collect()
+    else:
+        kept = result.collect()
+        assert result.columns == table.columns and set(kept) <= set(table.collect())
+    assert sorted((row.doc_id for row in kept), key=str) == KEPT_OF_ODD_ROWS[name]
     assert stage(spark, table.limit(0), corpus_dir).collect() == []

@@ -14,10 +14,12 @@ from halfstar.llm.quality.cumulative_link import fit_cumulative_link
 from halfstar.llm.quality.features import Features, hashed_features
 from halfstar.llm.tables import texts_of
 from halfstar.llm.tasks import Columns, map_batches, ship_package, sliced
+from halfstar.sources.scratch import scratch_table
 from halfstar.sources.store import Store
 
 N_FEATURES = 2**18
 MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_BYTES = 64 * 2**20
 L2_PENALTY = 0.02
 
 # A few rare words can decide a grade, and a penalty that tames all other words would smother them.
@@ -113,13 +115,14 @@ def fit_ordinal_model(
     max_rows: int = MAX_TRAINING_ROWS,
     n_features: int = N_FEATURES,
     l2: float = L2_PENALTY,
+    max_bytes: int = MAX_TRAINING_BYTES,
 ) -> OrdinalModel:
     """Learn from `ratings`, which give a `doc_id` a `grade` from 0 to `n_grades - 1`.
 
     The fit uses the whole texts of a repeatable random sample of at most `max_rows` rated
-    documents, whose features are collected. Ratings with a null or unknown id or grade are ignored.
-    A repeated id counts once, with its lowest grade and its greatest text. With nothing to learn
-    from, all grades are equally likely.
+    documents. Their features are collected, and the sample ends early if those exceed `max_bytes`.
+    Ratings with a null or unknown id or grade are ignored. A repeated id counts once, with its
+    lowest grade and its greatest text. With nothing to learn from, all grades are equally likely.
     """
     grades = (
         ratings.selectExpr("bigint(doc_id) AS doc_id", "int(grade) AS grade")
@@ -129,7 +132,8 @@ def fit_ordinal_model(
     )
     texts = texts_of(documents)
     known = grades.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = known.orderBy(row_hash(["doc_id"], 0, "training"), "doc_id").limit(max_rows)
+    drawn = row_hash(["doc_id"], 0, "training"), "doc_id"
+    sample = known.orderBy(*drawn).limit(max_rows)
     examples = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -143,7 +147,11 @@ def fit_ordinal_model(
 
     schema = "doc_id bigint, grade int, columns binary, values binary"
     described = map_batches(examples.agg(F.max("text").alias("text")), describe, schema)
-    table = described.toArrow().sort_by("doc_id")
+    described = scratch_table(described)
+    sizes = described.select("doc_id", 2 * F.length("values")).orderBy(*drawn).toArrow()
+    fitting = sizes.filter(np.cumsum(sizes[1].to_numpy()) <= max_bytes).select(["doc_id"])
+    chosen = F.broadcast(documents.sparkSession.createDataFrame(fitting))
+    table = described.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     features = Features(
         Ragged.from_arrow(table["columns"].combine_chunks(), np.dtype(np.int32)),
         Ragged.from_arrow(table["values"].combine_chunks(), np.dtype(np.float32)).values,

@@ -7,7 +7,7 @@ id means whatever its author had in mind, so it only gives a weight by which sco
 import re
 from collections import Counter
 
-from halfstar.llm.web.html_blocks import HEADINGS, PAGE_TAGS, Block, Element
+from halfstar.llm.web.html_blocks import HEADINGS, PAGE_TAGS, TEXT_STRUCTURE, Block, Element
 
 # The weights of a part that is very likely furniture, and of one that may well not be.
 UNLIKELY, DOUBTFUL = 0.02, 0.5
@@ -20,17 +20,18 @@ FURNITURE_ROLES = frozenset(
 ADVERT_WORDS = frozenset("ad ads adv adbox adslot advert promo sponsor".split())
 PLAIN_WORDS = ADVERT_WORDS.union(
     """nav navbar navigation menu breadcrumb crumbs pagination pager toolbar
-    header masthead topbar banner footer foot copyright sidebar aside teaser trending tags byline
+    masthead topbar copyright sidebar aside teaser trending tags byline
     notice notification cookie consent gdpr popup modal newsletter subscribe signup login
     share sharing comment reply replies respond""".split()
 )
-# These also name sections of a text, and the next ones boxes around anything.
+# These also name the sections of a text, the ends of a table or figure, and boxes around anything.
 TOPIC_WORDS = frozenset(
     """related recommended popular legal disclaimer announcement search social side rail
     responses reactions feedback discussion""".split()
 )
+END_WORDS = frozenset("header banner footer foot".split())
 BOX_WORDS = frozenset("widget paywall overlay alert".split())
-FURNITURE_WORDS = PLAIN_WORDS | TOPIC_WORDS | BOX_WORDS
+FURNITURE_WORDS = PLAIN_WORDS | TOPIC_WORDS | END_WORDS | BOX_WORDS
 
 # Words that pages use for the article and the elements around it.
 CONTENT_WORDS = frozenset("article blog body content entry main page post story text".split())
@@ -49,17 +50,18 @@ _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader |leave a )?(comments?|replies|
 def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     """The numbers of the blocks that no tag or role declares to be furniture.
 
-    The headings in an article's own header belong to the article.
+    The headings in a header are kept, unless it is the header of the whole page.
     """
     declared = set(filter(_is_declared, elements))
     furniture = declared - _wrappers(declared, blocks, elements)
 
-    # Per element: whether it is in an article, in that article's header, in any other furniture.
+    # Per element: whether it is in an article, in a part's header, in any other furniture.
     states = {None: (False, False, False)}
     for element in elements:
         in_article, in_header, in_furniture = states[element.parent]
         if element in furniture and not in_furniture:
-            in_header = in_article and element.tag == "header"
+            heads_part = in_article or element.parent.size < len(blocks)
+            in_header = heads_part and element.tag == "header"
             in_furniture = not in_header
         states[element] = in_article or declares_content(element), in_header, in_furniture
 
@@ -100,6 +102,10 @@ def name_weight(element: Element, opening: Block, words: frozenset[str]) -> floa
     """How much an element's `furniture_words` lower the scores of its text."""
     if not words:
         return 1.0
+    is_heading = element.size == 1 and opening.element.tag in HEADINGS - {"h1"}
+    is_text = is_heading or element.tag in TEXT_STRUCTURE - {"p", "section"}
+    if is_text and words.isdisjoint(PLAIN_WORDS):
+        return 1.0
     is_by_id = words.isdisjoint(name_words(element.attributes.get("class", "")))
     is_section = element.tag == "section" or (is_by_id and opening.is_title)
     harmless = BOX_WORDS | TOPIC_WORDS if is_section else BOX_WORDS

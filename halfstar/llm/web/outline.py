@@ -29,7 +29,10 @@ _SENTENCE_ENDS = tuple(".!?:…。！？：")
 _WROTE = r"\b(wrote|writes|says|replied|commented)\b"
 _SIGNATURE = re.compile(rf"{_WROTE}|\bago\b|\bat \d+:\d\d")
 _OPENING_SIGNATURE = re.compile(rf"(\S+ ){{1,3}}{_WROTE}:")
-_CAPTION = re.compile(r"(?i)note|tip|warning|example|summary|update|figure|table|listing")
+_CAPTION = re.compile(
+    r"(?i)(note|tip|warning|example|summary|update|figure|table|listing|step|part|chapter)s?\b"
+    r"|\d+[.)]?$|\d+[.)] "
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -68,12 +71,9 @@ class Outline:
         self.menus = set(filter(self._is_menu, self.elements))
 
         self.signed = set(filter(self._is_signed, self.elements))
-        labelled = self.signed.union(filter(self._is_labelled, self.containers))
-        shapes = Counter(map(_shape, labelled))
-        self.repeated = {element for element in labelled if shapes[_shape(element)] > 1}
-        # A single box under a minor heading is rather a subsection.
-        unheaded = {box for box in labelled if openings[box].element.tag not in HEADINGS}
-        self.entries = self.signed | self.repeated | unheaded
+        self.entries = self.signed.union(filter(self._is_labelled, self.containers))
+        shapes = Counter(map(_shape, self.entries))
+        self.repeated = {entry for entry in self.entries if shapes[_shape(entry)] > 1}
         self.nodes = self._nodes(unfurnished(self.blocks, elements))
 
     def prose(self, element: Element) -> float:
@@ -96,8 +96,16 @@ class Outline:
         return found
 
     def _find_containers(self) -> set[Element]:
-        """Cells count if one in their row holds several blocks, for then a table is the layout."""
-        rows = {cell.parent for cell in self.elements if cell.tag == "td" and cell.size > 1}
+        """Cells count where a table is the layout.
+
+        Then a cell in their row holds several blocks, and that row has a menu or any headline.
+        """
+        cells = [element for element in self.elements if element.tag == "td"]
+        rows = {cell.parent for cell in cells if cell.size > 1}
+        with_menu = {cell.parent for cell in cells if self._is_mostly_links(cell) and cell.size > 1}
+        headline = next((e.first for e in reversed(self.elements) if e.tag == "h1"), None)
+        if headline is not None:
+            rows = {row for row in rows if row in with_menu or row.holds(headline)}
         return {
             element
             for element in self.elements
@@ -109,7 +117,10 @@ class Outline:
 
     def _is_menu(self, element: Element) -> bool:
         is_part = element in self.containers or element.tag in LISTS or bool(self.words[element])
-        return is_part and self.prose(element) < (1 - MAX_LINK_SHARE) * self._length(element)
+        return is_part and self._is_mostly_links(element)
+
+    def _is_mostly_links(self, element: Element) -> bool:
+        return self.prose(element) < (1 - MAX_LINK_SHARE) * self._length(element)
 
     def _is_signed(self, element: Element) -> bool:
         if element.tag not in _ENTRY_TAGS:
@@ -129,6 +140,7 @@ class Outline:
         first, second = self.blocks[element.first : element.first + 2]
         return (
             _is_label(first, first.text)
+            and (first.element.tag not in HEADINGS or first.link_share > 0)
             and 2 * len(first.text) < self._length(element)
             and second.element.tag not in _NOT_PARAGRAPHS
             and _shape(first.element) != _shape(second.element)

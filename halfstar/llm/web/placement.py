@@ -127,7 +127,8 @@ class Placement:
         outer = next((title for title in reversed(titles) if title.block.element.tag == "h1"), None)
         if not outer or core.holds(outer.number) or (own and core.tag == "article"):
             return own
-        in_header = outer.block.element in outline.within(named)
+        headers = named.union(element for element in outline.elements if element.tag == "header")
+        in_header = outer.block.element in outline.within(headers - self._ancestors)
         is_apart = in_header or self._has_menu(outer.number + 1, start.number)
         return own if is_apart and self._holds_all(self._around(outer, start)) else outer
 
@@ -177,10 +178,29 @@ def _first_weights(outline: Outline) -> dict[Node, float]:
         factors[entry] *= UNLIKELY if entry in outline.repeated else FAR
     products = outline.along_paths(factors)
 
-    declared = {e for e in outline.elements if declares_content(e) and products[e] > UNLIKELY}
-    inside = outline.within(declared & with_headline or declared)
-    elsewhere = UNLIKELY if declared & with_headline else DOUBTFUL if declared else 1.0
+    declared = {e for e in outline.elements if declares_content(e) and products[e] > FAR}
+    scope, elsewhere = _declared_scope(outline, declared, with_headline)
+    inside = outline.within(scope)
     return {
         node: products[node.block.element] * (1 if node.block.element in inside else elsewhere)
         for node in outline.nodes
     }
+
+
+def _declared_scope(
+    outline: Outline, declared: set[Element], with_headline: set[Element]
+) -> tuple[set[Element], float]:
+    """The article or main elements to believe, and the weight of the text outside them.
+
+    Teasers and comments are article elements too, but they come in numbers or open with a link.
+    """
+    articles = {element for element in declared if element.tag == "article"}
+    if articles & with_headline:
+        return articles & with_headline, UNLIKELY
+    if len(articles) == 1:
+        (opening,) = (outline.blocks[article.first] for article in articles)
+        if opening.is_title or not (with_headline or opening.link_share):
+            return articles, FAR
+    if declared & with_headline:
+        return declared & with_headline, UNLIKELY
+    return declared, DOUBTFUL if declared else 1.0

@@ -97,6 +97,15 @@ ARTICLE_PARTS = [
     f"<section id='discussion'><p>{line(9, 30)}</p></section>",
     f"<section id='related-work'><h2>{line(8, 2)}</h2><p>{line(9, 30)}</p></section>",
     f"<div class='section' id='cookie-dough'><h2>Cookie dough</h2><p>{line(9, 10)}</p></div>",
+    f"<div><h4>Minor heading</h4><p>{line(9, 20)}</p></div>" * 3,
+    f"<div class='item'><div>Step 1</div><p>{line(9, 20)}</p></div>" * 3,
+    f"<div class='faq'><div>Why?</div><p>{line(9, 20)}</p></div>" * 3,
+    "<h2 class='section-header'>One</h2><div class='card-header'><h3>Two</h3></div><p>Short.</p>",
+    "<section><header><h2>A heading</h2></header><p>Short.</p></section>",
+    "<table class='side-by-side'><tr class='header'><th>a<tr><td>1</table>",
+    f"<table><tr><td>a<td><p>{line(8, 200)}</p><p>{line(9, 200)}</p></table>",
+    f"<blockquote><p>{line(9, 20)}</p><p>as someone wrote</p></blockquote>",
+    f"<div><p>Consider this:</p><blockquote>{line(9, 300)}</blockquote></div>",
     f"<div class='paywall'><p>{line(9, 20)}</p></div>",
 ]
 OTHER_PARTS = [
@@ -151,6 +160,12 @@ def test_no_name_or_wrapper_costs_the_article(article):
     assert main_text(SITE.format(article)) == main_text(article) == visible(article)
 
 
+@pytest.mark.parametrize("headline", ["<h1>Headline</h1>", "<h2>Headline</h2>", ""])
+def test_a_declared_article_is_not_outweighed_by_a_longer_text_after_it(headline):
+    article = f"<article>{headline}{PARAGRAPHS[0]}</article>"
+    assert main_text(f"<main>{article}<div><p>{line(9, 300)}</p></div></main>") == visible(article)
+
+
 def test_of_two_equal_texts_the_first_is_the_article():
     first, second = (f"<article><p>{letter * 9}.</p></article>" for letter in "ab")
     assert (main_text(first + second), main_text(second + first)) == ("aaaaaaaaa.", "bbbbbbbbb.")

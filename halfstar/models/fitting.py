@@ -247,8 +247,16 @@ class ModelFamily:
             return _totals(rows, name, keys, list(starmap(sums, enumerate(self._subsets))))
         # With many sums for each of a few subsets, it is faster to group by the subset as well.
         numbered = rows.selectExpr("*", f"posexplode({sql_array(self._subsets)}) AS (part, is_in)")
-        parts = _totals(numbered, name, [*keys, "part"], [sums("part", "is_in")])
-        return _join_parts(parts, name, keys)
+        parts = _totals(numbered.where("is_in"), name, [*keys, "part"], [sums("part", "true")])
+        # A key that is missing from a subset keeps its slots there, as nulls.
+        widths = {f"{name}_rows": 1, f"{name}_sums": len(models)}
+        arrays = (
+            f"""flatten(transform(sequence(0, {len(self._subsets) - 1}),
+                part -> coalesce(by_part[part].{array}, array_repeat(NULL, {width})))) AS {array}"""
+            for array, width in widths.items()
+        )
+        by_part = F.map_from_entries(F.collect_list(F.struct("part", F.struct(*widths))))
+        return parts.groupBy(*keys).agg(by_part.alias("by_part")).selectExpr(*keys, *arrays)
 
     def _effect(self, term: str, penalties: Penalties, subset: int | str) -> str:
         total = f"get({term}_sums, {self._slot(term, penalties, subset)})"

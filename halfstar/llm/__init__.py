@@ -1,7 +1,7 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, tokenize, pack.
 
 Documents are rows with `doc_id` and `text`, web pages rows with `page_id`, `url` and `html`. These
-rules hold for every operator:
+rules hold for every operator on them; `vectors.whitening` states those for embeddings:
 
 - A null text counts as an empty one, and a text of any length is read whole.
 - An empty table gives an empty result with the usual columns.

@@ -51,6 +51,14 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def shuffle_strategy(self) -> str:
+        """The hint for a shuffled join: a hash table only if each task's share is known to fit."""
+        spark = self.rows.sparkSession
+        fits_per_task = self.n_bytes <= _broadcast_limit(spark) * shuffle_partitions(spark)
+        # The rows of one repeated key could outgrow a hash table, whereas a merge join spills them.
+        return "shuffle_hash" if fits_per_task and not self.keys_repeat else "merge"
+
     def select(self, *expressions: str) -> "Lookup":
         """The key and the given SQL expressions, which must be no wider than the present row."""
         return replace(self, rows=self.rows.selectExpr(self.key, *expressions))
@@ -93,6 +101,12 @@ def join_lookups(
     return joined
 
 
+def join_by_id(rows: DataFrame, table: Lookup) -> DataFrame:
+    """Left-join `table` to `rows` whose keys are unique, so that none needs to be split."""
+    strategy = "broadcast" if table.is_small else table.shuffle_strategy
+    return _left_join(rows, table.rows.hint(strategy), table.key, table.null_is_key)
+
+
 def semi_join(rows: DataFrame, table: Lookup) -> DataFrame:
     """Of `rows` that have no hot key, those whose key occurs in `table`."""
     keys = table.rows.select(table.key).hint("broadcast" if table.is_small else "merge")
@@ -165,10 +179,7 @@ class _Salts:
     def join(self, salted: DataFrame, table: Lookup) -> DataFrame:
         """Left-join on key and salt, with the table's rows repeated for every salt of their key."""
         every_salt = "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _lookup_salt"
-        fits_per_task = table.n_bytes <= _broadcast_limit(salted.sparkSession) * self._n_partitions
-        # The rows of one repeated key could outgrow a hash table, whereas a merge join spills them.
-        strategy = "shuffle_hash" if fits_per_task and not table.keys_repeat else "merge"
-        right = self._with(table.rows, every_salt).hint(strategy)
+        right = self._with(table.rows, every_salt).hint(table.shuffle_strategy)
         joined = _left_join(salted, right, self._key, table.null_is_key, "_salt = _lookup_salt")
         return joined.drop("_salt", "_lookup_salt")
 

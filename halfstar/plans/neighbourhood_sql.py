@@ -45,3 +45,25 @@ NEIGHBOUR_MODEL_PREDICTIONS = f"""
            baseline + coalesce(shift, 0) AS prediction
     FROM test LEFT JOIN movie_effects USING (movie_id) LEFT JOIN user_effects USING (user_id)
     LEFT JOIN corrections USING (user_id, movie_id), (SELECT avg(rating) AS mu FROM history)"""
+
+NEIGHBOUR_RECOMMENDATIONS = f"""
+    WITH {_MODEL},
+    listed AS (
+        FROM neighbours QUALIFY row_number() OVER (
+            PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other_id) <= 10),
+    candidates AS (
+        SELECT user_id, other_id, count(*) AS n_neighbours,
+               sum(similarity * x) / (1 + sum(similarity)) AS shift,
+               first(movie_id ORDER BY round(similarity * x, 9) DESC, movie_id) AS because_of
+        FROM residuals JOIN listed USING (movie_id)
+        GROUP BY user_id, other_id HAVING max(round(similarity * x, 9)) > 0),
+    unrated AS (FROM candidates ANTI JOIN others USING (user_id, other_id))
+    SELECT user_id,
+           (row_number() OVER (
+               PARTITION BY user_id ORDER BY round(movie_effect + shift, 9) DESC, movie_id))::INT
+               AS position,
+           movie_id,
+           (SELECT avg(rating) FROM history) + movie_effect + user_effect + shift AS prediction,
+           n_neighbours, because_of
+    FROM unrated JOIN movie_effects ON other_id = movie_id JOIN user_effects USING (user_id)
+    QUALIFY position <= 10"""

@@ -11,7 +11,8 @@ skipped when comparing, and go only from between two deleted lines.
 3. Each match is extended to the left and to the right. Positions that still agree form a class, in
    which all but the earliest are repeats. Classes stand in for pairs, so a line that is in every
    document costs no more than any other.
-4. Overlapping repeats are merged into maximal runs and cut out.
+4. Overlapping repeats are merged into maximal runs and cut out. The table of runs is measured, and
+   the texts are shuffled only if it is too large to broadcast.
 
 Everything is a Spark SQL expression.
 """
@@ -23,6 +24,7 @@ from halfstar.functions.literals import sql_array
 from halfstar.llm.groups import with_group_totals
 from halfstar.llm.tables import identified, texts_of
 from halfstar.llm.text import WHITE_SPACE, let_sql
+from halfstar.operators.lookup import join_by_id, lookup
 from halfstar.sources.scratch import scratch_table
 
 MIN_LINES = 3
@@ -43,7 +45,7 @@ def remove_repeated_runs(
     texts = identified(texts_of(documents))
     positions = scratch_table(fingerprints(texts, min_lines, min_words))
     repeats = _later_repeats(positions, min_lines, min_words)
-    cut = texts.join(_merge_runs(repeats).hint("shuffle_hash"), "doc_id", "left").selectExpr(
+    cut = join_by_id(texts, lookup(_merge_runs(repeats), "doc_id")).selectExpr(
         "doc_id", "split(text, '\n') AS lines", "coalesce(runs, array()) AS runs"
     )
     kept_lines = """flatten(zip_with(

@@ -7,6 +7,7 @@ import pytest
 from halfstar.llm.dedup.queries import texts_without_repeated_runs
 from halfstar.llm.dedup.winnowing import fingerprints, remove_repeated_runs
 from halfstar.llm.tables import read_corpus_table
+from halfstar.operators.lookup import BROADCAST_SETTING
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 
@@ -43,6 +44,18 @@ def test_texts_made_of_few_lines(spark, as_if_large, min_lines, min_words):
     assert dict(found["doc_id", "text"].collect()) == expected
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "join"),
+    [(10**6, "BroadcastHashJoin"), (1000, "ShuffledHashJoin"), (10, "SortMergeJoin")],
+)
+def test_the_size_of_the_runs_decides_how_they_meet_the_texts(spark, as_if_large, max_bytes, join):
+    spark.conf.set(BROADCAST_SETTING, max_bytes)
+    texts = numbered([f"line {n}\n{PASSAGE}" for n in range(40)])
+    found = remove_repeated_runs(documents(spark, texts))["doc_id", "text"]
+    assert dict(found.collect()) == brute_force.without_repeated_runs(texts)
+    assert join in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_window_minima_become_fingerprints(spark):
     text = "\n".join(f"line {n}" for n in range(6000))
     selected = fingerprints(documents(spark, {1: text}), min_lines=9, min_words=100).count()

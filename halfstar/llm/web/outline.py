@@ -1,12 +1,18 @@
 """A page as text nodes on tag paths, and what its structure says about each part."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from halfstar.llm.web.furniture import furniture_words, is_advert, name_weight, unfurnished
+from halfstar.llm.web.furniture import (
+    UNLIKELY,
+    furniture_words,
+    is_advert,
+    name_weight,
+    unfurnished,
+)
 from halfstar.llm.web.html_blocks import (
     HEADINGS,
     PAGE_TAGS,
@@ -25,10 +31,11 @@ _NOT_PARAGRAPHS = frozenset("li dt dd td th caption figcaption summary pre".spli
 _DIGITS = re.compile(r"\d+")
 _SENTENCE_ENDS = tuple(".!?:…。！？：")
 
-# How a comment says who wrote it and when, and how a box says that it belongs to the article.
+# How a comment gives its author or time or invites a reply, and how a box of the article is named.
 _WROTE = r"\b(wrote|writes|says|replied|commented)\b"
 _SIGNATURE = re.compile(rf"{_WROTE}|\bago\b|\bat \d+:\d\d")
 _OPENING_SIGNATURE = re.compile(rf"(\S+ ){{1,3}}{_WROTE}:")
+_REPLY = re.compile(r"(?i)(^|\W )reply\b|^(\S+ ){0,2}reply$")
 _CAPTION = re.compile(
     r"(?i)(note|tip|warning|example|summary|update|figure|table|listing|step|part|chapter)s?\b"
     r"|\d+[.)]?$|\d+[.)] "
@@ -55,7 +62,7 @@ class Outline:
     - `containers` are the elements that divide the page, as opposed to structuring a text.
     - `menus` are the containers, lists and named parts that are mostly links.
     - `entries` have a label, as comments and teasers do. They are `signed` if it tells of an
-      author, and `repeated` if a sibling looks the same.
+      author or invites a reply, and `repeated` if a sibling looks the same.
     """
 
     def __init__(self, html: str):
@@ -67,7 +74,7 @@ class Outline:
         openings = {element: self.blocks[element.first] for element in self.elements}
         self.words = {e: furniture_words(e, opening) for e, opening in openings.items()}
         self.name_weights = {e: name_weight(e, openings[e], self.words[e]) for e in openings}
-        self.containers = self._find_containers()
+        self.containers = self._find_containers() | self._page_sections()
         self.menus = set(filter(self._is_menu, self.elements))
 
         self.signed = set(filter(self._is_signed, self.elements))
@@ -112,6 +119,27 @@ class Outline:
             if element.tag not in TEXT_STRUCTURE or (element.tag == "td" and element.parent in rows)
         }
 
+    def _page_sections(self) -> set[Element]:
+        """The sections that lay out the page: one with the headline, and those beside it.
+
+        They are a text's own if they lie in an article, or if any other shares the class of the
+        first or opens with a title, without being named as furniture.
+        """
+        with_headline = with_ancestors(e for e in self.elements if e.tag == "h1")
+        by_parent, found = defaultdict(list), set()
+        for element in self.elements:
+            if element.tag == "section" and element.parent.tag != "article":
+                by_parent[element.parent].append(element)
+        for sections in by_parent.values():
+            headed = next(filter(with_headline.__contains__, sections), None)
+            others = (e for e in sections if e is not headed and self.name_weights[e] > UNLIKELY)
+            if headed and not any(
+                self.blocks[other.first].is_title or _style(other) == _style(headed)
+                for other in others
+            ):
+                found.update(sections)
+        return found
+
     def _length(self, element: Element) -> int:
         return self._chars[element.stop] - self._chars[element.first]
 
@@ -128,6 +156,8 @@ class Outline:
         first, last = self.blocks[element.first], self.blocks[element.stop - 1]
         if element.tag == "div" and _OPENING_SIGNATURE.match(first.text):
             return True
+        if element.size > 1 and last.link_share > MAX_LINK_SHARE and _REPLY.search(last.text):
+            return not first.is_title
         return element.size > 1 and any(
             _is_label(block, block.text.removesuffix(":")) and _SIGNATURE.search(block.text)
             for block in (first, last)

@@ -29,6 +29,7 @@ LEGAL = f"<p>&copy; 2020 {line(51, 30)}</p>"
 COMMENTS = "<h3>Have your say</h3>" + "".join(
     f"<div><div><b>reader{n}</b> wrote</div><p>{line(60 + n, 70)}</p></div>" for n in range(9)
 )
+UNSIGNED = "".join(f"<li><p>{line(70 + n, 40)}</p><a href='#'>Reply</a></li>" for n in range(4))
 PARTS = {"menu": MENU, "teasers": TEASERS, "notice": NOTICE, "legal": LEGAL, "comments": COMMENTS}
 
 BODIES = {
@@ -107,6 +108,7 @@ ARTICLE_PARTS = [
     f"<blockquote><p>{line(9, 20)}</p><p>as someone wrote</p></blockquote>",
     f"<div><p>Consider this:</p><blockquote>{line(9, 300)}</blockquote></div>",
     f"<div class='paywall'><p>{line(9, 20)}</p></div>",
+    f"<div><p>{line(9, 20)}</p><p>and there came no reply</p></div>",
 ]
 OTHER_PARTS = [
     f"<div class='c1'><div><b>reader</b> wrote</div><p>{line(9, 70)}</p></div>",
@@ -114,6 +116,8 @@ OTHER_PARTS = [
     f"<div class='c1'><h3>Have your say</h3><div><b>reader</b><p>{line(9, 30)}</p></div></div>",
     f"<div class='c1'><p>{line(9, 30)}</p><p>reader, 3 days ago</p></div>",
     f"<div class='c1'><p><b>reader</b> wrote: {line(9, 30)}</p></div>",
+    f"<ol>{UNSIGNED}</ol>",
+    f"<div class='c1'><p>{line(9, 30)}</p><a href='#'>Like</a> | <a href='#'>Reply</a></div>",
     f"<ol><li><div>reader says:</div><p>{line(9, 30)}</p></li></ol>",
     f"<section><h2>1 Comment</h2><p>{line(9, 30)}</p></section>",
     f"<section id='discussion'>{COMMENTS}</section>",
@@ -153,6 +157,10 @@ def test_comments_and_links_at_the_end_of_an_article_are_left_out(tag, part):
         "<div class='sidebar-left'><h1>Headline</h1>{}</div>",
         "<div class='a'><h1>Headline</h1><p>In short.</p></div><div class='b'>{}</div>",
         "<div class='a'><h1>Headline</h1>{0}</div><div class='b'>{0}</div>",
+        "<section class='a'><h1>Headline</h1><p>In short.</section><section class='b'>{}</section>",
+        "<section class='a'><h1>Headline</h1>{0}</section><section class='b'>{0}</section>",
+        "<main><section id='a'><h1>Headline</h1>{}</section><section><h2>End</h2><p>Done.</main>",
+        "<main><section><h1>Headline</h1>{}</section><section><p>Done.</main>",
     ],
 )
 def test_no_name_or_wrapper_costs_the_article(article):
@@ -166,6 +174,15 @@ def test_a_declared_article_is_not_outweighed_by_a_longer_text_after_it(headline
     assert main_text(f"<main>{article}<div><p>{line(9, 300)}</p></div></main>") == visible(article)
 
 
+@pytest.mark.parametrize("body", BODIES)
+@pytest.mark.parametrize("wrapper", ["body", "main", "div"])
+def test_sections_may_lay_out_the_page(wrapper, body):
+    article = f"<section class='qd'><h1>The headline</h1>{BODIES[body]}</section>"
+    remarks = f"<div><span>reader</span><p>{line(9, 40)}</p></div>" * 4
+    rest = f"<section class='qf'>{remarks}</section><section class='qh'>{LEGAL}</section>"
+    assert main_text(f"<nav>{MENU}</nav><{wrapper}>{article}{rest}</{wrapper}>") == visible(article)
+
+
 def test_of_two_equal_texts_the_first_is_the_article():
     first, second = (f"<article><p>{letter * 9}.</p></article>" for letter in "ab")
     assert (main_text(first + second), main_text(second + first)) == ("aaaaaaaaa.", "bbbbbbbbb.")

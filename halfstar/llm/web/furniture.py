@@ -1,7 +1,8 @@
 """What the tags and names of a page say about the parts that are not its article.
 
-A tag or role has a fixed meaning, so what it declares to be furniture is set aside. A class name or
-id means whatever its author had in mind, so it only gives a weight by which scores are lowered.
+A tag, role or microdata type has a fixed meaning, so what it declares to be furniture is set aside.
+A class name or id means whatever its author had in mind, so it only gives a weight by which scores
+are lowered.
 """
 
 import re
@@ -12,10 +13,14 @@ from halfstar.llm.web.html_blocks import HEADINGS, PAGE_TAGS, TEXT_STRUCTURE, Bl
 # The weights of a part that is very likely furniture, and of one that may well not be.
 UNLIKELY, DOUBTFUL = 0.02, 0.5
 
-# Tags, ARIA roles, and words in class names and ids that pages use for furniture.
+# Tags, ARIA roles, schema.org types, and words in class names and ids that pages use for furniture.
 FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
 FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search form menu alert dialog alertdialog".split()
+    """navigation banner contentinfo complementary search form menu alert dialog alertdialog
+    comment""".split()
+)
+FURNITURE_TYPES = frozenset(
+    "SiteNavigationElement WPSideBar WPFooter WPAdBlock Comment UserComments".split()
 )
 ADVERT_WORDS = frozenset("ad ads adv adbox adslot advert promo sponsor".split())
 PLAIN_WORDS = ADVERT_WORDS.union(
@@ -130,7 +135,10 @@ def _is_main(element: Element) -> bool:
 
 def _is_declared(element: Element) -> bool:
     return element.tag not in PAGE_TAGS and (
-        element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
+        element.tag in FURNITURE_TAGS
+        or element.attributes.get("role") in FURNITURE_ROLES
+        or element.attributes.get("itemtype", "").rpartition("/")[2] in FURNITURE_TYPES
+        or element.attributes.get("itemprop") == "comment"
     )
 
 

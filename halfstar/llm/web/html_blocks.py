@@ -169,7 +169,8 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             element, block_depth = Element(tag, attributes, outer.element, len(self.blocks)), depth
             self.elements.append(element)
-        is_link = outer.is_link or (tag == "a" and "href" in attributes)
+        # The links in a listing are cross-references, and do not make it a menu.
+        is_link = outer.is_link or (tag == "a" and "href" in attributes and element.tag != "pre")
         is_skipped = tag not in _BLOCKS and self._skips_inline(tag, attributes)
         is_hidden = outer.is_hidden or is_skipped or _hides(tag, attributes)
         self._stack.append(_Open(tag, element, block_depth, is_link, is_hidden))

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from halfstar.llm.web.furniture import (
     UNLIKELY,
@@ -29,11 +29,14 @@ _ENTRY_TAGS = frozenset("div article section li".split())
 _NOT_PARAGRAPHS = frozenset("li dt dd td th caption figcaption summary pre".split())
 
 _DIGITS = re.compile(r"\d+")
+_SECTION_NAME = re.compile(r"(?i)sect(ion)?\b|chapter")
 _SENTENCE_ENDS = tuple(".!?:…。！？：")
 
 # How a comment gives its author or time or invites a reply, and how a box of the article is named.
 _WROTE = r"\b(wrote|writes|says|replied|commented)\b"
-_SIGNATURE = re.compile(rf"{_WROTE}|\bago\b|\bat \d+:\d\d")
+_WHEN = r"\bago\b|\bat \d+:\d\d( ?[ap]\.?m\b)?"
+# In a sentence of the article these are followed by further words, other than those of a date.
+_SIGNATURE = re.compile(rf"(?<![\w-])(?>{_WROTE}|{_WHEN})(?!,? (?!(on|at|by|in) [^a-z])[a-z])")
 _OPENING_SIGNATURE = re.compile(rf"(\S+ ){{1,3}}{_WROTE}:")
 _REPLY = re.compile(r"(?i)(^|\W )reply\b|^(\S+ ){0,2}reply$")
 _CAPTION = re.compile(
@@ -62,7 +65,8 @@ class Outline:
     - `containers` are the elements that divide the page, as opposed to structuring a text.
     - `menus` are the containers, lists and named parts that are mostly links.
     - `entries` have a label, as comments and teasers do. They are `signed` if it tells of an
-      author or invites a reply, and `repeated` if a sibling looks the same.
+      author or invites a reply, and `repeated` if a sibling looks the same. The turns of a
+      dialogue are no entries.
     """
 
     def __init__(self, html: str):
@@ -74,13 +78,16 @@ class Outline:
         openings = {element: self.blocks[element.first] for element in self.elements}
         self.words = {e: furniture_words(e, opening) for e, opening in openings.items()}
         self.name_weights = {e: name_weight(e, openings[e], self.words[e]) for e in openings}
-        self.containers = self._find_containers() | self._page_sections()
-        self.menus = set(filter(self._is_menu, self.elements))
+        parts = self._find_containers() | self._page_sections()
 
         self.signed = set(filter(self._is_signed, self.elements))
-        self.entries = self.signed.union(filter(self._is_labelled, self.containers))
+        labelled = set(filter(self._is_labelled, parts))
+        self.entries = self.signed | (labelled - self._turns(labelled))
         shapes = Counter(map(_shape, self.entries))
         self.repeated = {entry for entry in self.entries if shapes[_shape(entry)] > 1}
+
+        self.containers = parts - self._text_divisions() - set(filter(self._frames_listing, parts))
+        self.menus = set(filter(self._is_menu, self.elements))
         self.nodes = self._nodes(unfurnished(self.blocks, elements))
 
     def prose(self, element: Element) -> float:
@@ -140,6 +147,42 @@ class Outline:
                 found.update(sections)
         return found
 
+    def _text_divisions(self) -> set[Element]:
+        """The divs that stand for the sections of a text, as in generated manuals.
+
+        They are siblings that open with subheadings of one level, and one is named as a section.
+        """
+        with_comments, by_level = with_ancestors(self.signed), defaultdict(list)
+        for element in self.elements:
+            level = self.blocks[element.first].element.tag
+            if element.tag == "div" and level in HEADINGS and level != "h1":
+                is_furniture = self.name_weights[element] == UNLIKELY or element in with_comments
+                if not (is_furniture or element in self.entries or self._is_mostly_links(element)):
+                    by_level[element.parent, level].append(element)
+        return {
+            element
+            for siblings in by_level.values()
+            if any(_SECTION_NAME.search(_style(sibling)) for sibling in siblings)
+            for element in siblings
+        }
+
+    def _frames_listing(self, element: Element) -> bool:
+        is_listing = element.size == 1 and self.blocks[element.first].element.tag == "pre"
+        return is_listing and element.tag == "div"
+
+    def _turns(self, labelled: set[Element]) -> set[Element]:
+        """The like siblings that are labelled, without links, by a few speakers who take turns."""
+        by_shape, found = defaultdict(list), set()
+        for element in filter(labelled.__contains__, self.elements):
+            by_shape[_shape(element)].append(element)
+        for siblings in by_shape.values():
+            labels = [self.blocks[element.first] for element in siblings]
+            speakers = [label.text for label in labels]
+            take_turns = len(speakers) > 1 and all(a != b for a, b in pairwise(speakers))
+            if take_turns and 2 * len(set(speakers)) <= len(speakers) + 1:
+                found.update(() if any(label.link_share for label in labels) else siblings)
+        return found
+
     def _length(self, element: Element) -> int:
         return self._chars[element.stop] - self._chars[element.first]
 

@@ -16,6 +16,9 @@ MIN_SCORE = 0.5
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
 
+# Preformatted text is mostly code, whose commas and semicolons are no sign of prose.
+_SENTENCE_END = re.compile(r"[.!?](?!\S)|[。！？؟।]")
+
 
 def path_ratios(nodes: Sequence[Node]) -> list[list[float]]:
     """Four ratios for each node: its path's text and punctuation, per host and per block.
@@ -25,7 +28,8 @@ def path_ratios(nodes: Sequence[Node]) -> list[list[float]]:
     lengths, marks, n_blocks = Counter(), Counter(), Counter(node.path for node in nodes)
     for node in nodes:
         lengths[node.path] += node.block.prose_length
-        marks[node.path] += len(_PUNCTUATION.findall(node.block.text)) + BASE_MARKS
+        counted = _SENTENCE_END if node.block.element.tag == "pre" else _PUNCTUATION
+        marks[node.path] += len(counted.findall(node.block.text)) + BASE_MARKS
     n_hosts = Counter(path for path, _ in {(node.path, node.host) for node in nodes})
     return [
         [totals[node.path] / counts[node.path] for node in nodes]

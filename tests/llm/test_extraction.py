@@ -32,6 +32,16 @@ COMMENTS = "<h3>Have your say</h3>" + "".join(
 UNSIGNED = "".join(f"<li><p>{line(70 + n, 40)}</p><a href='#'>Reply</a></li>" for n in range(4))
 PARTS = {"menu": MENU, "teasers": TEASERS, "notice": NOTICE, "legal": LEGAL, "comments": COMMENTS}
 
+LISTING = f"<div class='example'><pre>{'call(a, b.c, d); ' * 40}</pre></div>"
+FUNCTIONS = "".join(
+    f"<div class='sect2'><h3>f{n}</h3><pre>f{n}(a, b);</pre><p>{line(n, 25)}</p></div>"
+    for n in range(6)
+)
+INTERVIEW = "".join(
+    f"<div class='turn'><b>{speaker}</b><p>{line(n, 25)}</p></div>"
+    for n, speaker in enumerate(["Host", "Guest"] * 3)
+)
+
 BODIES = {
     "one paragraph": f"<p>{line(1, 60)}</p>",
     "rich": f"""<p class="lead">{line(1, 30)}</p><h2>{line(2, 3)}</h2><p>{line(3, 80)} <a href="/x">
@@ -47,6 +57,10 @@ BODIES = {
         <ul><li><a href="/y">{line(2, 5)}</a></ul><p>{line(3, 50)}</p>
         <div class="frame"><div><table><tr><td>1<td>2</table></div></div>""",
     "line breaks": "<br><br>".join(line(n, 40) for n in range(3)),
+    "listings": f"<p>{line(1, 40)}</p>{LISTING}<p>{line(2, 30)}</p>{LISTING}<p>{line(3, 9)}</p>",
+    "manual": f"""<p>{line(1, 12)}</p><div class="synopsis"><h2>Usage</h2>{LISTING}</div>
+        <div class="sect1"><h2>Functions</h2>{FUNCTIONS}</div>""",
+    "interview": f"<p>{line(1, 60)}</p><p>{line(2, 40)}</p>{INTERVIEW}",
 }
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header>{headline}
@@ -109,6 +123,12 @@ ARTICLE_PARTS = [
     f"<div><p>Consider this:</p><blockquote>{line(9, 300)}</blockquote></div>",
     f"<div class='paywall'><p>{line(9, 20)}</p></div>",
     f"<div><p>{line(9, 20)}</p><p>and there came no reply</p></div>",
+    "<div><p>Two years ago we found this:</p><pre>x = 1</pre></div>",
+    "<div><p>The train leaves at 9:30 am from these stations:</p><ul><li>one<li>two</ul></div>",
+    "<ul><li><p>The tool writes two files:</p><ul><li>one<li>two</ul></ul>",
+    "<ul><li><p>Choose [reads-and-writes|reads]:</p><ul><li>one<li>two</ul></ul>",
+    LISTING,
+    INTERVIEW,
 ]
 OTHER_PARTS = [
     f"<div class='c1'><div><b>reader</b> wrote</div><p>{line(9, 70)}</p></div>",
@@ -125,6 +145,14 @@ OTHER_PARTS = [
     f"<article><p>{line(9, 30)}</p></article>",
     f"<div class='ad in-article'><p>{line(9, 90)}</p></div>",
     f"<div>{MENU}</div>",
+    f"<div class='c1'><p>{line(9, 30)}</p><p>reader wrote on 3 May</p></div>",
+    f"<div class='c1'><p>{line(9, 30)}</p><p>posted at 9:30 pm by Reader</p></div>",
+    f"<div itemprop='comment'><p>{line(9, 30)}</p></div>",
+    f"<div itemscope itemtype='https://schema.org/Comment'><p>{line(9, 30)}</p></div>",
+    f"<div role='comment'><p>{line(9, 30)}</p></div>",
+    f"<div class='section'>{COMMENTS}</div>",
+    f"<div class='section'><h2>Read on</h2>{MENU}</div>",
+    INTERVIEW.replace("</b>", "</b> wrote"),
 ]
 SITE = f"<div><h1>Site</h1></div><div>{MENU}</div>{{}}<div class='qh'>{LEGAL}</div>"
 
@@ -183,6 +211,13 @@ def test_sections_may_lay_out_the_page(wrapper, body):
     assert main_text(f"<nav>{MENU}</nav><{wrapper}>{article}{rest}</{wrapper}>") == visible(article)
 
 
+def test_a_listing_does_not_crowd_out_the_few_words_that_introduce_it():
+    linked = f"<div><pre>{'<a href=#x>some_function</a>(); ' * 20}</pre></div>"
+    for listing in (LISTING, linked):
+        body = f"<h4>Example</h4><p>{line(1, 9)}</p>{listing}"
+        assert main_text(f"<div><div>{MENU}</div>{body}</div>") == visible(body)
+
+
 def test_of_two_equal_texts_the_first_is_the_article():
     first, second = (f"<article><p>{letter * 9}.</p></article>" for letter in "ab")
     assert (main_text(first + second), main_text(second + first)) == ("aaaaaaaaa.", "bbbbbbbbb.")

@@ -42,6 +42,11 @@ def test_ratios_worked_by_hand():
     assert list(found) == list(map(pytest.approx, expected))
 
 
+def test_in_preformatted_text_only_the_ends_of_sentences_are_punctuation():
+    page = "<pre>f(a.b, c); Done. Why?</pre><p>f(a.b, c); Done. Why?</p>"
+    assert path_ratios(Outline(page).nodes)[-1] == [2.5, 5.5]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("body", ["rich", "wrapped"])
 def test_scores_equal_those_from_all_pairs_of_paths(layout, body):

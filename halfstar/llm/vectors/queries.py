@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import sql_array, sql_double
 from halfstar.llm.tables import read_corpus_table
-from halfstar.llm.vectors.whitening import (
-    Totals,
-    identity_error,
-    sum_vectors,
-    usable_vectors,
-    whiten,
-)
+from halfstar.llm.vectors.deviation import DEVIATION_TERMS, deviation_sql, with_deviation_terms
+from halfstar.llm.vectors.whitening import identity_error, sum_vectors, usable_vectors, whiten
 
 N_COMPONENTS = 32
 
@@ -26,29 +21,26 @@ def whitened_embeddings(
 
     A row also has the number `n` of embeddings, the share of the variance that its component has
     `explained`, and the `identity_error` of the whole result. `deviation` is the exact squared
-    distance of the coded embedding from the mean, times n squared; it is null beyond 64 bits.
+    distance of the coded embedding from the mean, times n squared. It is null beyond 64 bits,
+    which tens of millions of rows reach; `wide_deviation` has the same number as a decimal.
     """
     vectors, dimension = usable_vectors(read_corpus_table(spark, data_dir, "embeddings"))
     code = f"floor({STEPS_PER_UNIT} * entry) + {sql_double(CODE_OF_ZERO)}"
     coded = vectors.selectExpr("vec_id", f"transform(vector, entry -> {code}) AS vector")
     totals = sum_vectors(coded, dimension)
-    labelled = coded.selectExpr("*", f"nvl({_deviation_sql(totals)}, -1) AS deviation")
-    whitened, whitening = whiten(labelled, totals, n_components, ["vec_id", "deviation"])
+    labelled = with_deviation_terms(coded, totals)
+    whitened, whitening = whiten(labelled, totals, n_components, ["vec_id", *DEVIATION_TERMS])
 
     shares = f"CAST({sql_array(map(sql_double, whitening.explained))} AS array<double>)"
-    return whitened.selectExpr("vec_id", "deviation", "posexplode(vector)").selectExpr(
+    rows = whitened.selectExpr("vec_id", "vector", f"{deviation_sql(totals)} AS wide_deviation")
+    rows = rows.selectExpr("*", "try_cast(wide_deviation AS bigint) AS deviation")
+    return rows.selectExpr("* EXCEPT (vector)", "posexplode(vector)").selectExpr(
         "vec_id",
         "pos + 1 AS component",
         f"{totals.n}L AS n",
-        "nullif(deviation, -1) AS deviation",
+        "deviation",
         "col AS whitened",
         f"{shares}[pos] AS explained",
         f"{sql_double(identity_error(whitened, len(whitening.variances)))} AS identity_error",
+        "wide_deviation",
     )
-
-
-def _deviation_sql(totals: Totals) -> str:
-    sums = f"try_cast({sql_array(map(sql_double, totals.sums))} AS array<bigint>)"
-    gap = f"try_subtract(try_multiply({totals.n}L, try_cast(x AS bigint)), total)"
-    gaps = f"zip_with(vector, {sums}, (x, total) -> {gap})"
-    return f"aggregate({gaps}, 0L, (squares, gap) -> try_add(squares, try_multiply(gap, gap)))"

@@ -8,8 +8,10 @@ import pytest
 from halfstar.functions.literals import local_table
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.vectors import blocks
+from halfstar.llm.vectors.deviation import deviation_sql, with_deviation_terms
 from halfstar.llm.vectors.queries import whitened_embeddings
 from halfstar.llm.vectors.whitening import (
+    Totals,
     Whitening,
     identity_error,
     sum_vectors,
@@ -114,6 +116,24 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     assert [(row.deviation, row.whitened) for row in rows] == [(None, 1), (None, -1)]
 
 
+@pytest.mark.parametrize("n", [7, 60_000_001, 8_000_000_011])
+def test_deviations_are_exact_among_any_number_of_vectors(spark, n):
+    rng = np.random.default_rng(n)
+    centre = np.array([1_000_000, -1_000_000, 0, 3] * 16)
+    matrix = centre + rng.integers(-200, 200, (20, 64))
+    sums = n * centre + rng.integers(-3 * n, 3 * n, 64)
+    vectors = embeddings(spark, enumerate(matrix.astype(float))).toDF("vec_id", "vector")
+    totals = Totals(n, sums.astype(float))
+    found = with_deviation_terms(vectors, totals).selectExpr("vec_id", deviation_sql(totals))
+    expected = ((n * matrix.astype(object) - sums.astype(object)) ** 2).sum(axis=1)
+    assert dict(found.collect()) == dict(enumerate(expected))
+
+
+def test_the_wide_deviation_goes_on_where_64_bits_end(spark, tmp_path):
+    rows = run_job(spark, tmp_path, enumerate([[2.0**24], [-(2.0**24)]] * 2))
+    assert {(row.deviation, row.wide_deviation) for row in rows} == {(None, 2**64)}
+
+
 def test_the_job_matches_numpy(spark, sample_data):
     table = read_corpus_table(spark, sample_data, "embeddings")
     ids, vectors = zip(*sorted(table["vec_id", "embedding"].collect()), strict=True)
@@ -121,11 +141,13 @@ def test_the_job_matches_numpy(spark, sample_data):
     result = whitened_embeddings(spark, sample_data)
     found = result.toPandas().pivot(index="vec_id", columns="component")
 
-    assert " ".join(dict(result.dtypes).values()) == "bigint int bigint bigint double double double"
+    types = "bigint int bigint bigint double double double decimal(38,0)"
+    assert " ".join(dict(result.dtypes).values()) == types
     assert tuple(found.index) == ids and list(found["n"].columns) == list(range(1, 33))
     assert_whitened(found["whitened"].to_numpy(), coded)
     deviations = ((len(ids) * coded - coded.sum(axis=0)) ** 2).sum(axis=1)
     assert (found["deviation"].T == deviations).all(axis=None)
+    assert (found["wide_deviation"].map(int).T == deviations).all(axis=None)
     variances = np.linalg.eigvalsh(np.cov(coded.T, bias=True))[::-1]
     assert np.allclose(found["explained"], variances[:32] / variances.sum(), rtol=1e-9)
     assert (found["n"] == len(ids)).all(axis=None)

@@ -29,7 +29,7 @@ _ENTRY_TAGS = frozenset("div article section li".split())
 _NOT_PARAGRAPHS = frozenset("li dt dd td th caption figcaption summary pre".split())
 
 _DIGITS = re.compile(r"\d+")
-_SECTION_NAME = re.compile(r"(?i)sect(ion)?\b|chapter")
+_SECTION_NAME = re.compile(r"(?i)sect(ion)?\b|chapter|appendix")
 _SENTENCE_ENDS = tuple(".!?:…。！？：")
 
 # How a comment gives its author or time or invites a reply, and how a box of the article is named.
@@ -78,16 +78,15 @@ class Outline:
         openings = {element: self.blocks[element.first] for element in self.elements}
         self.words = {e: furniture_words(e, opening) for e, opening in openings.items()}
         self.name_weights = {e: name_weight(e, openings[e], self.words[e]) for e in openings}
+        self.signed = set(filter(self._is_signed, self.elements))
         parts = self._find_containers() | self._page_sections()
+        self.containers = parts - self._text_divisions() - set(filter(self._frames_listing, parts))
+        self.menus = set(filter(self._is_menu, self.elements))
 
-        self.signed = set(filter(self._is_signed, self.elements))
-        labelled = set(filter(self._is_labelled, parts))
+        labelled = set(filter(self._is_labelled, self.containers))
         self.entries = self.signed | (labelled - self._turns(labelled))
         shapes = Counter(map(_shape, self.entries))
         self.repeated = {entry for entry in self.entries if shapes[_shape(entry)] > 1}
-
-        self.containers = parts - self._text_divisions() - set(filter(self._frames_listing, parts))
-        self.menus = set(filter(self._is_menu, self.elements))
         self.nodes = self._nodes(unfurnished(self.blocks, elements))
 
     def prose(self, element: Element) -> float:
@@ -148,23 +147,32 @@ class Outline:
         return found
 
     def _text_divisions(self) -> set[Element]:
-        """The divs that stand for the sections of a text, as in generated manuals.
+        """The divs that stand for the chapters and sections of a text, as in generated manuals.
 
-        They are siblings that open with subheadings of one level, and one is named as a section.
+        They are siblings that open with headings of one level, and one is named as a section. A
+        first-level heading may name the site or the whole text, so it takes two named ones.
         """
-        with_comments, by_level = with_ancestors(self.signed), defaultdict(list)
+        with_comments, by_level, found = with_ancestors(self.signed), defaultdict(list), set()
         for element in self.elements:
-            level = self.blocks[element.first].element.tag
-            if element.tag == "div" and level in HEADINGS and level != "h1":
+            if element.tag == "div" and (level := self._opening_heading(element)):
                 is_furniture = self.name_weights[element] == UNLIKELY or element in with_comments
-                if not (is_furniture or element in self.entries or self._is_mostly_links(element)):
+                if not (is_furniture or self._is_mostly_links(element)):
                     by_level[element.parent, level].append(element)
-        return {
-            element
-            for siblings in by_level.values()
-            if any(_SECTION_NAME.search(_style(sibling)) for sibling in siblings)
-            for element in siblings
-        }
+        for (_, level), siblings in by_level.items():
+            named = [element for element in siblings if _SECTION_NAME.search(_style(element))]
+            if level == "h1":
+                found.update(named if len(named) > 1 else ())
+            elif named:
+                found.update(siblings)
+        return found
+
+    def _opening_heading(self, element: Element) -> str | None:
+        """The tag of the heading that opens an element, at once or after a line with links."""
+        block = self.blocks[element.first]
+        if block.link_share and block.element.tag not in HEADINGS and element.size > 1:
+            block = self.blocks[element.first + 1]
+        is_heading = block.element.tag in HEADINGS and block.link_share < MAX_LINK_SHARE
+        return block.element.tag if is_heading else None
 
     def _frames_listing(self, element: Element) -> bool:
         is_listing = element.size == 1 and self.blocks[element.first].element.tag == "pre"

@@ -218,6 +218,19 @@ def test_a_listing_does_not_crowd_out_the_few_words_that_introduce_it():
         assert main_text(f"<div><div>{MENU}</div>{body}</div>") == visible(body)
 
 
+@pytest.mark.parametrize("level", ["h1", "h2"])
+@pytest.mark.parametrize("panel", ["", "<div class='nav-panel'>Next: <a href='#'>Index</a></div>"])
+def test_a_book_keeps_all_its_chapters_however_unequal(level, panel):
+    def chapter(name, n_paragraphs):
+        text = "".join(f"<p>{line(n, 50)}</p>" for n in range(n_paragraphs))
+        section = f"<div class='section'>{{0}}<h3>Section</h3>{text}</div>"
+        return f"<div class='{name}'>{{0}}<{level}>Chapter</{level}>{section}</div>"
+
+    chapters = chapter("chapter", 1) + chapter("chapter", 2) + chapter("appendix", 40)
+    book = f"<div class='book'><h1>Book</h1>{PARAGRAPHS[0]}{chapters}</div>"
+    assert main_text(SITE.format(book.format(panel))) == visible(book.format(""))
+
+
 def test_of_two_equal_texts_the_first_is_the_article():
     first, second = (f"<article><p>{letter * 9}.</p></article>" for letter in "ab")
     assert (main_text(first + second), main_text(second + first)) == ("aaaaaaaaa.", "bbbbbbbbb.")

@@ -22,12 +22,12 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_TYPES = frozenset(
     "SiteNavigationElement WPSideBar WPFooter WPAdBlock Comment UserComments".split()
 )
-ADVERT_WORDS = frozenset("ad ads adv adbox adslot advert promo sponsor".split())
+ADVERT_WORDS = frozenset("ad ads adv adbox adsbygoogle adslot advert promo sponsor".split())
 PLAIN_WORDS = ADVERT_WORDS.union(
     """nav navbar navigation menu breadcrumb crumbs pagination pager toolbar
     masthead topbar copyright sidebar aside teaser trending tags byline
     notice notification cookie consent gdpr popup modal newsletter subscribe signup login
-    share sharing comment reply replies respond""".split()
+    share sharing comment disqus reply replies respond""".split()
 )
 # These also name the sections of a text, the ends of a table or figure, and boxes around anything.
 TOPIC_WORDS = frozenset(
@@ -49,13 +49,19 @@ _STEM = re.compile(r"comment(?!ar)|sidebar|footer|cookie|advert|sponsor|breadcru
 # Class names such as `has-sidebar` or `tag-social` say something about an element, not what it is.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
-_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader |leave a )?(comments?|replies|reply)[\W\d]*")
+# The whole captions with which pages announce comments and adverts.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(\d+ |reader |leave a )?(comments?|replies|reply|kommentare|commentaires|comentarios)"
+    r"[\W\d]*|\d+ (comments?|responses?|thoughts?|replies) (on|to) [\"“].*"
+)
+_ADVERT_LABEL = re.compile(r"(?i)advertisement|sponsored( content| links)?")
 
 
 def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     """The numbers of the blocks that no tag or role declares to be furniture.
 
-    The headings in a header are kept, unless it is the header of the whole page.
+    The headings in a header are kept, unless it is the header of the whole page. So is the footer
+    of a quotation or figure, which names its source.
     """
     declared = set(filter(_is_declared, elements))
     furniture = declared - _wrappers(declared, blocks, elements)
@@ -77,6 +83,34 @@ def unfurnished(blocks: list[Block], elements: list[Element]) -> list[int]:
     return [number for number, block in enumerate(blocks) if is_free(block.element)]
 
 
+def wrap_loose_comments(blocks: list[Block], elements: list[Element]) -> list[Element]:
+    """The non-empty elements, with a new section around comments that only a heading sets apart.
+
+    These run to the end of their parent. If a heading of the same or a higher level follows, the
+    text is taken for one about comments.
+    """
+    elements, top_level, starts = [element for element in elements if element.size], {}, {}
+    for element in reversed(elements):
+        opening, parent = blocks[element.first], element.parent
+        if (level := opening.element.tag) in HEADINGS and level < top_level.get(parent, "h7"):
+            if not _COMMENTS_HEADING.fullmatch(opening.text):
+                top_level[parent] = level
+            elif element is opening.element and level != "h1" and element.first > parent.first:
+                starts[parent] = element
+
+    sections, wrapped = {}, []
+    for element in elements:
+        if starts.get(parent := element.parent) is element:
+            sections[parent] = Element("section", {}, parent, element.first, parent.stop)
+            wrapped.append(sections[parent])
+        element.parent = sections.get(parent, parent)
+        wrapped.append(element)
+    for number, block in enumerate(blocks) if sections else ():
+        if block.element in sections and sections[block.element].holds(number):
+            block.element = sections[block.element]
+    return wrapped
+
+
 def declares_content(element: Element) -> bool:
     """Whether the page declares this element to be an article or its main part."""
     return element.tag == "article" or _is_main(element)
@@ -94,11 +128,17 @@ def furniture_words(element: Element, opening: Block) -> frozenset[str]:
     An id that merely spells out the element's heading names nothing.
     """
     heading = opening.text if opening.element.tag in HEADINGS else ""
+    label = element.attributes.get("aria-label", "")
+    # A caption speaks for the advert below it, but not for a whole text that starts with one.
+    caption = opening.text if element.tag in ("div", "p") and element.size <= 2 else ""
+    if _ADVERT_LABEL.fullmatch(label or caption):
+        return frozenset(["advert"])
     if element.tag in PAGE_TAGS or not (heading or element.attributes):
         return frozenset()
     words, of_id = (name_words(element.attributes.get(name, "")) for name in ("class", "id"))
     is_anchor = element.tag in HEADINGS or (len(of_id) > 1 and of_id == name_words(heading))
-    if opening.element.tag != "h1" and _COMMENTS_HEADING.fullmatch(heading):
+    is_part = element.tag not in HEADINGS and opening.element.tag != "h1"
+    if is_part and any(map(_COMMENTS_HEADING.fullmatch, (heading, label))):
         words.append("comment")
     return FURNITURE_WORDS.intersection(words if is_anchor else words + of_id)
 
@@ -134,6 +174,8 @@ def _is_main(element: Element) -> bool:
 
 
 def _is_declared(element: Element) -> bool:
+    if element.tag == "footer" and element.parent.tag in ("blockquote", "figure"):
+        return False
     return element.tag not in PAGE_TAGS and (
         element.tag in FURNITURE_TAGS
         or element.attributes.get("role") in FURNITURE_ROLES

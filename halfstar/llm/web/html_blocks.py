@@ -8,6 +8,9 @@ from html import unescape
 
 TagTest = Callable[[str, dict[str, str]], bool]
 
+# Text with a greater share of links leads elsewhere rather than saying something.
+MAX_LINK_SHARE = 0.5
+
 # Groups of tags, as the HTML standard treats them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_STRUCTURE = HEADINGS | frozenset(
@@ -71,11 +74,15 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text that flows without a break, its innermost block element, and how much of it links."""
+    """Text that flows without a break, its innermost block element, and how much of it links.
+
+    `words_before_time` is None unless the text has a time element.
+    """
 
     text: str
     element: Element
     link_share: float
+    words_before_time: int | None
 
     @property
     def prose_length(self) -> float:
@@ -85,7 +92,7 @@ class Block:
     @property
     def is_title(self) -> bool:
         """Whether this heads a text or one of its sections, rather than naming a link or author."""
-        return self.element.tag in ("h1", "h2", "h3") and self.link_share < 0.5
+        return self.element.tag in ("h1", "h2", "h3") and self.link_share < MAX_LINK_SHARE
 
 
 def parse_blocks(html: str, skips_inline: TagTest) -> tuple[list[Block], list[Element]]:
@@ -142,6 +149,7 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._words_before_time: int | None = None
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_hidden:
@@ -155,6 +163,8 @@ class _TreeBuilder:
             self.add_text(" ")
         elif tag == "a":
             self.end("a")
+        elif tag == "time" and self._words_before_time is None:
+            self._words_before_time = len("".join(self._pieces).split())
         elif tag in _BLOCKS:
             self._flush()
             ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
@@ -194,8 +204,9 @@ class _TreeBuilder:
 
     def _flush(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._stack[-1].element, self._link_chars / len(text)))
-        self._pieces, self._link_chars = [], 0
+            element, link_share = self._stack[-1].element, self._link_chars / len(text)
+            self.blocks.append(Block(text, element, link_share, self._words_before_time))
+        self._pieces, self._link_chars, self._words_before_time = [], 0, None
 
 
 def _hides(tag: str, attributes: dict[str, str]) -> bool:

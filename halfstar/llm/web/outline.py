@@ -12,37 +12,23 @@ from halfstar.llm.web.furniture import (
     is_advert,
     name_weight,
     unfurnished,
+    wrap_loose_comments,
 )
 from halfstar.llm.web.html_blocks import (
     HEADINGS,
+    MAX_LINK_SHARE,
     PAGE_TAGS,
     TEXT_STRUCTURE,
     Block,
     Element,
     parse_blocks,
 )
-
-MAX_LINK_SHARE = 0.5
+from halfstar.llm.web.signatures import NOT_PARAGRAPHS, is_label, is_signed
 
 LISTS = frozenset("ul ol dl table".split())
-_ENTRY_TAGS = frozenset("div article section li".split())
-_NOT_PARAGRAPHS = frozenset("li dt dd td th caption figcaption summary pre".split())
 
 _DIGITS = re.compile(r"\d+")
 _SECTION_NAME = re.compile(r"(?i)sect(ion)?\b|chapter|appendix")
-_SENTENCE_ENDS = tuple(".!?:…。！？：")
-
-# How a comment gives its author or time or invites a reply, and how a box of the article is named.
-_WROTE = r"\b(wrote|writes|says|replied|commented)\b"
-_WHEN = r"\bago\b|\bat \d+:\d\d( ?[ap]\.?m\b)?"
-# In a sentence of the article these are followed by further words, other than those of a date.
-_SIGNATURE = re.compile(rf"(?<![\w-])(?>{_WROTE}|{_WHEN})(?!,? (?!(on|at|by|in) [^a-z])[a-z])")
-_OPENING_SIGNATURE = re.compile(rf"(\S+ ){{1,3}}{_WROTE}:")
-_REPLY = re.compile(r"(?i)(^|\W )reply\b|^(\S+ ){0,2}reply$")
-_CAPTION = re.compile(
-    r"(?i)(note|tip|warning|example|summary|update|figure|table|listing|step|part|chapter)s?\b"
-    r"|\d+[.)]?$|\d+[.)] "
-)
 
 
 @dataclass(eq=False, slots=True)
@@ -71,14 +57,14 @@ class Outline:
 
     def __init__(self, html: str):
         self.blocks, elements = parse_blocks(html, skips_inline=is_advert)
-        self.elements = [element for element in elements if element.size]
+        self.elements = wrap_loose_comments(self.blocks, elements)
         self._chars = [0, *accumulate(len(block.text) for block in self.blocks)]
         self._prose = [0, *accumulate(block.prose_length for block in self.blocks)]
 
         openings = {element: self.blocks[element.first] for element in self.elements}
         self.words = {e: furniture_words(e, opening) for e, opening in openings.items()}
         self.name_weights = {e: name_weight(e, openings[e], self.words[e]) for e in openings}
-        self.signed = set(filter(self._is_signed, self.elements))
+        self.signed = {element for element in self.elements if is_signed(element, self.blocks)}
         parts = self._find_containers() | self._page_sections()
         self.containers = parts - self._text_divisions() - set(filter(self._frames_listing, parts))
         self.menus = set(filter(self._is_menu, self.elements))
@@ -87,7 +73,7 @@ class Outline:
         self.entries = self.signed | (labelled - self._turns(labelled))
         shapes = Counter(map(_shape, self.entries))
         self.repeated = {entry for entry in self.entries if shapes[_shape(entry)] > 1}
-        self.nodes = self._nodes(unfurnished(self.blocks, elements))
+        self.nodes = self._nodes(unfurnished(self.blocks, self.elements))
 
     def prose(self, element: Element) -> float:
         """The number of characters in an element that are not in links."""
@@ -201,29 +187,16 @@ class Outline:
     def _is_mostly_links(self, element: Element) -> bool:
         return self.prose(element) < (1 - MAX_LINK_SHARE) * self._length(element)
 
-    def _is_signed(self, element: Element) -> bool:
-        if element.tag not in _ENTRY_TAGS:
-            return False
-        first, last = self.blocks[element.first], self.blocks[element.stop - 1]
-        if element.tag == "div" and _OPENING_SIGNATURE.match(first.text):
-            return True
-        if element.size > 1 and last.link_share > MAX_LINK_SHARE and _REPLY.search(last.text):
-            return not first.is_title
-        return element.size > 1 and any(
-            _is_label(block, block.text.removesuffix(":")) and _SIGNATURE.search(block.text)
-            for block in (first, last)
-        )
-
     def _is_labelled(self, element: Element) -> bool:
         """Whether a short label leads to a paragraph, from which its markup sets it apart."""
         if element.size < 2 or element.tag in PAGE_TAGS:
             return False
         first, second = self.blocks[element.first : element.first + 2]
         return (
-            _is_label(first, first.text)
+            is_label(first, first.text)
             and (first.element.tag not in HEADINGS or first.link_share > 0)
             and 2 * len(first.text) < self._length(element)
-            and second.element.tag not in _NOT_PARAGRAPHS
+            and second.element.tag not in NOT_PARAGRAPHS
             and _shape(first.element) != _shape(second.element)
         )
 
@@ -257,11 +230,6 @@ def with_ancestors(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _is_label(block: Block, text: str) -> bool:
-    is_structure = block.is_title or block.element.tag in _NOT_PARAGRAPHS
-    return not (is_structure or text.endswith(_SENTENCE_ENDS) or _CAPTION.match(text))
-
-
 def _style(element: Element) -> str:
     """What tells containers with the same tag apart: the first class or the id, less numbers."""
     names = element.attributes.get("class") or element.attributes.get("id", "")

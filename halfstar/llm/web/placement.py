@@ -175,7 +175,11 @@ def _first_weights(outline: Outline) -> dict[Node, float]:
         ):
             factors[element] = DOUBTFUL
     for entry in (outline.repeated | outline.signed) - with_headline:
-        factors[entry] *= UNLIKELY if entry in outline.repeated else FAR
+        if entry in outline.repeated:
+            factors[entry] *= UNLIKELY
+        elif not (entry.first and outline.blocks[entry.first - 1].element.tag == "h1"):
+            # Right after the headline, a signature is that of the article's own author.
+            factors[entry] *= FAR
     products = outline.along_paths(factors)
 
     declared = {e for e in outline.elements if declares_content(e) and products[e] > FAR}

@@ -129,6 +129,12 @@ ARTICLE_PARTS = [
     "<ul><li><p>Choose [reads-and-writes|reads]:</p><ul><li>one<li>two</ul></ul>",
     LISTING,
     INTERVIEW,
+    f"<blockquote><p>{line(9, 20)}</p><footer>A. Writer</footer></blockquote>",
+    f"<div><p>As someone writes:</p><blockquote>{line(9, 20)}</blockquote></div>",
+    f"<ul>{f'<li><time>1990</time><p>{line(9, 20)}</p>' * 3}</ul>",
+    f"<div><p>Update <time>3 May</time></p><p>{line(9, 20)}</p></div>",
+    f"<h2>Comments</h2><p>{line(8, 20)}</p><h2>Strings</h2><p>{line(9, 20)}</p>",
+    f"<h2>5 thoughts on gardens</h2><p>{line(9, 20)}</p>",
 ]
 OTHER_PARTS = [
     f"<div class='c1'><div><b>reader</b> wrote</div><p>{line(9, 70)}</p></div>",
@@ -153,6 +159,15 @@ OTHER_PARTS = [
     f"<div class='section'>{COMMENTS}</div>",
     f"<div class='section'><h2>Read on</h2>{MENU}</div>",
     INTERVIEW.replace("</b>", "</b> wrote"),
+    f"<div><p><b>reader</b> <time>3 May</time></p><p>{line(9, 30)}</p></div>",
+    f"<div><h4>reader</h4><time>3 May</time><p>{line(9, 30)}</p></div>" * 3,
+    f"<ul>{f'<li><cite>reader</cite><time>3 May</time><p>{line(9, 30)}</p>' * 3}</ul>",
+    f"<h2>Comments</h2><p>{line(8, 30)}</p>{line(9, 30)}<h2>Leave a reply</h2><p>Be kind.</p>",
+    f"<h3>2 comments</h3><div><p>{line(8, 30)}</p></div><div><p>{line(9, 30)}</p></div>",
+    f"<div><h2>3 thoughts on “The headline”</h2><p>{line(9, 30)}</p></div>",
+    f"<section aria-label='Comments'><p>{line(9, 30)}</p></section>",
+    f"<div aria-label='Advertisement'><p>{line(9, 30)}</p></div>",
+    f"<div><p>Advertisement</p><p>{line(9, 12)}</p></div>",
 ]
 SITE = f"<div><h1>Site</h1></div><div>{MENU}</div>{{}}<div class='qh'>{LEGAL}</div>"
 
@@ -182,6 +197,7 @@ def test_comments_and_links_at_the_end_of_an_article_are_left_out(tag, part):
         "<article><div class='entry-header'><h2>Headline</h2></div><div>{}</div></article>",
         "<div><h1>Headline</h1><div class='widget Blog'>{}</div></div>",
         "<div class='widget Blog'><h3>Headline</h3>{}</div>",
+        "<div><h1>Headline</h1><div><p>By someone <time>3 May</time></p>{}</div></div>",
         "<div class='sidebar-left'><h1>Headline</h1>{}</div>",
         "<div class='a'><h1>Headline</h1><p>In short.</p></div><div class='b'>{}</div>",
         "<div class='a'><h1>Headline</h1>{0}</div><div class='b'>{0}</div>",

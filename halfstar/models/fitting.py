@@ -167,7 +167,7 @@ class ModelFamily:
 
     def _fit_later_terms(self, ratings: DataFrame, movies: Lookup) -> None:
         has_third_pass = "age" in self._terms
-        # If the join needs a shuffle, a number stands in for each list of genres until the end.
+        # Unless the movies are broadcast, a number stands in for each list of genres until the end.
         is_coded = not movies.is_small and "genre_list" in movies.rows.columns
         weight = f"{self._weight} AS _weight"
         if is_coded:
@@ -176,13 +176,15 @@ class ModelFamily:
         else:
             rows = join_lookups(ratings, movies).selectExpr("*", weight)
         with FactTable(rows, sample_from=ratings) as facts:
-            # One more shuffle, by user, then serves both remaining passes.
-            cluster = has_third_pass and not movies.is_small
+            # If that join shuffles, one more shuffle, by user, serves both remaining passes.
+            cluster = has_third_pass and not (movies.is_small or movies.is_read_by_tasks)
             users = self._fit_users(facts.clustered_by("user_id") if cluster else facts.rows)
             self._tables["user"] = users
             if not has_third_pass:
                 return
-            rows = facts.join(users)
+            # Read together, the tables' wide arrays cross from Python to Spark only once.
+            together = is_coded and not cluster
+            rows = join_lookups(ratings, coded, users) if together else facts.join(users)
             if is_coded:
                 lists = movies.rows.selectExpr(_GENRE_CODE, "genre_list").distinct()
                 rows = join_lookups(rows, lookup(lists, "_genre_code"))

@@ -2,12 +2,13 @@
 
 Per-user and per-movie tables grow with the data, and Spark's estimate of an aggregate's size says
 little. So a lookup table is computed once and measured. If it is small it is broadcast and the
-large table stays where it is. If not, both are shuffled, with each hot key spread over many tasks.
+large table stays where it is. It also stays for a table of middle size, from whose files each task
+reads the keys that it needs. Beyond that both are shuffled, each hot key spread over many tasks.
 """
 
 from collections import deque
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,17 +18,21 @@ from pyspark.sql.types import (
     AtomicType,
     BinaryType,
     DataType,
+    LongType,
     NumericType,
     StringType,
     StructType,
 )
 
 from halfstar.functions.literals import local_table
+from halfstar.operators.side_table import SideTable, with_values
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import measured_checkpoint
+from halfstar.sources.scratch import is_open_to_arrow, measured_checkpoint
 
 BROADCAST_SETTING = "spark.halfstar.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+SIDE_TABLE_SETTING = "spark.halfstar.maxSideTableBytes"
+DEFAULT_MAX_SIDE_TABLE_BYTES = 8 * 2**30
 HOT_KEY_SAMPLE_FRACTION = 0.01
 ROW_OVERHEAD_BYTES = 24
 REMEMBERED_SAMPLES = 64
@@ -51,6 +56,23 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def is_read_by_tasks(self) -> bool:
+        """Whether the table is too large to broadcast, but can be joined as a `side_table`."""
+        spark = self.rows.sparkSession
+        return (
+            _broadcast_limit(spark) < self.n_bytes <= _side_table_limit(spark)
+            and self.rows.schema[self.key].dataType == LongType()
+            and len(self.rows.columns) > 1
+            and not (self.null_is_key or self.keys_repeat)
+            and is_open_to_arrow(spark)
+        )
+
+    @cached_property
+    def side_table(self) -> SideTable:
+        """The table as files that tasks can read, written on first use."""
+        return SideTable.of(self.rows, self.key, self.n_bytes)
+
     @property
     def shuffle_strategy(self) -> str:
         """The hint for a shuffled join: a hash table only if each task's share is known to fit."""
@@ -89,9 +111,14 @@ def join_lookups(
     Hot keys are looked for in `sample_from`, by default in `rows`. A stream cannot be sampled, so
     pass a batch read of its source; otherwise only the size of a micro-batch bounds its hot keys.
     """
-    joined, sampled = rows, sample_from or rows
-    for table in lookups:
-        if table.is_small:
+    joined, sampled, waiting = rows, sample_from or rows, deque(lookups)
+    while waiting:
+        side_tables = []
+        while waiting and _can_read(joined, waiting[0]):
+            side_tables.append(waiting.popleft().side_table)
+        if side_tables:
+            joined = with_values(joined, side_tables)
+        elif (table := waiting.popleft()).is_small:
             joined = _left_join(joined, F.broadcast(table.rows), table.key, table.null_is_key)
         elif sampled.isStreaming:
             joined = _left_join(joined, table.rows.hint("merge"), table.key, table.null_is_key)
@@ -192,6 +219,16 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def _side_table_limit(spark: SparkSession) -> int:
+    # A session that limits its broadcasts wants no larger table sent to every task either.
+    default = spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_SIDE_TABLE_BYTES))
+    return int(spark.conf.get(SIDE_TABLE_SETTING, default))
+
+
+def _can_read(rows: DataFrame, table: Lookup) -> bool:
+    return table.is_read_by_tasks and not rows.isStreaming and (table.key, "bigint") in rows.dtypes
+
+
 def _left_join(
     left: DataFrame, right: DataFrame, key: str, null_is_key: bool, *conditions: str
 ) -> DataFrame:

@@ -13,6 +13,12 @@ def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of consecutive numbers with these starts and lengths, end to end."""
+    shifts = (starts + lengths - np.cumsum(lengths)).repeat(lengths)
+    return shifts + np.arange(len(shifts))
+
+
 def times(vectors: str, matrix: np.ndarray) -> Column:
     """Each row's array `vectors` multiplied from the right by a small `matrix`."""
 

@@ -9,6 +9,9 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +87,21 @@ def measured_table(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[
     return scratch_table(observed), observation.get
 
 
+def is_open_to_arrow(spark: SparkSession) -> bool:
+    """Whether Arrow reaches the shared folder too, so that tasks can use `open_parquet`."""
+    try:
+        file_system, path = FileSystem.from_uri(shared_folder(spark))
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (ArrowException, OSError):
+        return False
+
+
+def open_parquet(uri: str) -> ParquetFile:
+    """Open one of the `inputFiles` of a scratch table."""
+    file_system, path = FileSystem.from_uri(uri)
+    return ParquetFile(path, filesystem=file_system)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location on any storage that Spark can reach."""
     context = spark.sparkContext

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from halfstar.operators.lookup import BROADCAST_SETTING
+from halfstar.operators.lookup import BROADCAST_SETTING, SIDE_TABLE_SETTING
 from halfstar.session import build_session
 from halfstar.sources.store import Store
 from tests.datasets import awkward_tables, many_genres_tables, single_rating_tables, write_tables
@@ -46,6 +46,14 @@ def as_if_large(spark):
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def as_if_middle_sized(spark, as_if_large):
+    """Plan as for tables that fit no broadcast, but that tasks can read from the shared folder."""
+    spark.conf.set(SIDE_TABLE_SETTING, 2**30)
+    yield
+    spark.conf.unset(SIDE_TABLE_SETTING)
+
+
 @pytest.fixture(scope="session")
 def data_folders():
     if "TEST_DATA_DIR" not in os.environ:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from halfstar.operators import runs
 from halfstar.operators.lookup import BROADCAST_SETTING, SIDE_TABLE_SETTING
 from halfstar.session import build_session
 from halfstar.sources.store import Store
@@ -54,6 +55,13 @@ def as_if_middle_sized(spark, as_if_large):
     spark.conf.unset(SIDE_TABLE_SETTING)
 
 
+@pytest.fixture
+def in_short_runs(monkeypatch):
+    """Treat any table as long enough for passes in runs, and any busy key as oversized."""
+    for name, size in {"MIN_ROWS": 0, "ROWS_PER_RUN": 64, "MAX_ROWS_PER_KEY": 20}.items():
+        monkeypatch.setattr(runs, name, size)
+
+
 @pytest.fixture(scope="session")
 def data_folders():
     if "TEST_DATA_DIR" not in os.environ:

@@ -11,7 +11,7 @@ from halfstar.models.effects import TERM_KEYS, EffectsModel
 from halfstar.models.fitting import fit_model
 from halfstar.operators.bootstrap import bootstrap_rmse
 from halfstar.plans.evaluation import rmse_confidence_interval
-from halfstar.plans.inputs import fit_history, read_catalogue
+from halfstar.plans.inputs import fit_history, read_catalogue, read_training
 from halfstar.plans.modelling import converged_effects, fit_final_model, predict_ratings
 from halfstar.plans.modelling_sql import PREDICT_RATINGS
 from halfstar.sources.tables import RATING_SCHEMA
@@ -120,3 +120,16 @@ def test_resampling_does_not_depend_on_the_partitions(spark):
     layouts = (spark.range(9000, numPartitions=n).selectExpr(*columns) for n in (1, 5))
     first, second = (bootstrap_rmse(units, seed=1) for units in layouts)
     assert first == second and first.rmse_low < first.rmse < first.rmse_high
+
+
+def test_a_joint_fit_of_many_ratings_expands_none(spark, awkward_data, planned, request):
+    def fit():
+        model = joint.fit_jointly(*read_training(spark, awkward_data), tolerance=0.03)
+        return model.coefficients().collect()
+
+    expected = fit()
+    assert sum("Expand" in plan for plan in planned) > 1
+    planned.clear()
+    request.getfixturevalue("in_short_runs")
+    assert_same_rows(fit(), expected)
+    assert not any("Expand" in plan for plan in planned)

@@ -2,24 +2,27 @@
 
 The model is fitted by alternating least squares. MLlib's version gathers all ratings of a user in
 one task and has no biases; here each half of a sweep is an aggregation, which a shared account or
-a hit movie cannot unbalance.
+a hit movie cannot unbalance. Many ratings are stored once by user and once by movie, so that a
+sweep shuffles one row of sums per key and no rating.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import usable
-from halfstar.analysis.statistics import tally
 from halfstar.functions.features import MIDDLE_RATING, clip_to_scale
 from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import local_table, sql_double
 from halfstar.operators.inner_product import best_unseen
-from halfstar.operators.least_squares import ridge_per_key
+from halfstar.operators.least_squares import ridge_per_key, solve_per_key
 from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
-from halfstar.sources.scratch import measured_table
+from halfstar.operators.runs import Runs, pair_table
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
 
@@ -29,6 +32,8 @@ FACTOR_TABLE = "factor_model"
 RANK = 4
 SWEEPS = 5
 
+_PRODUCT = "product_{}_{}"
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -87,10 +92,10 @@ class FactorModel:
 
 
 def pair_means(ratings: DataFrame) -> tuple[DataFrame, float]:
-    """The `tally` of each pair of user and movie, materialised, and the mean over the pairs."""
-    pairs = tally(usable(ratings), "user_id", "movie_id")
-    pairs, overall = measured_table(pairs, mu="avg(avg_rating)")
-    return pairs, overall["mu"] or MIDDLE_RATING
+    """`n_ratings` and `avg_rating` per user and movie, stored, and the mean over these pairs."""
+    tally = F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating")
+    pairs = pair_table(usable(ratings), "user_id", "movie_id", *tally)
+    return pairs, pairs.selectExpr("avg(avg_rating)").first()[0] or MIDDLE_RATING
 
 
 def fit_factors(
@@ -112,29 +117,60 @@ def fit_factors(
     if rank < 1 or sweeps < 1:
         raise ValueError("The rank and the number of sweeps must be at least 1")
     factor_penalty = f"{sql_double(penalty)} + {sql_double(penalty_per_rating)} * sum(n_ratings)"
+    penalties = [sql_double(penalty), *[factor_penalty] * rank]
+    facts, runs = FactTable(pairs), Runs(pairs)
 
-    def refit(rows: DataFrame, side: str, fixed: str) -> DataFrame:
+    def regress(rows: DataFrame, side: str, fixed: str) -> DataFrame:
         solved = ridge_per_key(
             rows,
             f"{side}_id",
             features=["1D", *(f"{fixed}_vector[{i}]" for i in range(1, rank + 1))],
             target=f"avg_rating - {sql_double(mu)} - {fixed}_vector[0]",
-            penalties=[sql_double(penalty), *[factor_penalty] * rank],
+            penalties=penalties,
             weight="n_ratings",
         )
         return solved.withColumnRenamed("coefficients", f"{side}_vector")
 
+    def refit(side: str, fixed: str, vectors: Lookup) -> DataFrame:
+        if not runs.suit(vectors):
+            return regress(facts.join(vectors, then_by=f"{side}_id"), side, fixed)
+        sums = _normal_equations(runs, f"{side}_id", vectors, mu, rank)
+        solved = solve_per_key(sums, f"{side}_id", _PRODUCT.format, penalties)
+        return solved.withColumnRenamed("coefficients", f"{side}_vector")
+
     start = f"concat(array(0D), {random_vector('movie_id', rank, seed)}) AS movie_vector"
-    with_movies, energy = pairs.selectExpr("*", start), math.inf
     squares = "coalesce(sum(aggregate(movie_vector, 0D, (total, x) -> total + x * x)), 0)"
-    with FactTable(pairs) as facts:
+    energy = math.inf
+    with facts, runs:
+        movies = None
+        if runs.suit():
+            ids = runs.by("movie_id").select("movie_id").distinct()
+            movies = lookup(ids.selectExpr("*", start), "movie_id")
         for sweep in range(1, sweeps + 1):
-            users = lookup(refit(with_movies, "user", fixed="movie"), "user_id")
-            refitted = refit(facts.join(users, then_by="movie_id"), "movie", fixed="user")
+            if movies is None:
+                users = lookup(regress(pairs.selectExpr("*", start), "user", "movie"), "user_id")
+            else:
+                users = lookup(refit("user", "movie", movies), "user_id")
+            refitted = refit("movie", "user", users)
             movies, measures = measured_lookup(refitted, "movie_id", energy=squares)
             previous, energy = energy, measures["energy"]
             log.info("Sweep %d took the squared lengths from %.5g to %.5g", sweep, previous, energy)
             if math.isclose(previous, energy, rel_tol=tolerance):
                 break
-            with_movies = facts.join(movies, then_by="user_id")
     return FactorModel(mu, rank, users, movies)
+
+
+def _normal_equations(pairs: Runs, key: str, fixed: Lookup, mu: float, rank: int) -> DataFrame:
+    """Per key, partial sums of `n_ratings` and of each `_PRODUCT` of features and target."""
+    places = [(i, j) for i in range(rank + 1) for j in range(i, rank + 2)]
+
+    def terms(vectors: Iterator, counts: np.ndarray, means: np.ndarray) -> Iterator[np.ndarray]:
+        bias, *factors = vectors
+        operands = [1.0, *factors, means - mu - bias]
+        yield counts
+        for i in range(rank + 1):
+            weighted = counts * operands[i]
+            yield from (weighted * operand for operand in operands[i:])
+
+    names = ["n_ratings", *(_PRODUCT.format(*place) for place in places)]
+    return pairs.sums(key, ["n_ratings", "avg_rating"], fixed, terms, names)

@@ -1,6 +1,6 @@
 """One small ridge regression per key, without gathering any key's rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,23 @@ def ridge_per_key(
     shuffle. They are positive definite, so Gauss-Jordan elimination needs no pivoting and is mere
     column arithmetic.
     """
-    n = len(features)
     operands = [*features, target]
+    return solve_per_key(
+        rows, key, lambda i, j: f"({weight}) * ({operands[i]}) * ({operands[j]})", penalties
+    )
+
+
+def solve_per_key(
+    rows: DataFrame, key: str, product: Callable[[int, int], str], penalties: Sequence[str]
+) -> DataFrame:
+    """Like `ridge_per_key`, from SQL for the weighted `product` of operands i <= j, or sums of it.
+
+    The operands are one feature for each penalty, and then the target.
+    """
+    n = len(penalties)
 
     def product_sum(i: int, j: int) -> str:
-        total = f"sum(({weight}) * ({operands[min(i, j)]}) * ({operands[max(i, j)]}))"
+        total = f"sum({product(min(i, j), max(i, j))})"
         return f"{total} + {penalties[i]}" if i == j else total
 
     def eliminated(i: int, j: int, pivot: int) -> str:

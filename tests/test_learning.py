@@ -7,6 +7,7 @@ from halfstar.functions.literals import local_table
 from halfstar.models.factors import FactorModel, fit_factors, pair_means
 from halfstar.operators import inner_product
 from halfstar.operators.least_squares import ridge_per_key
+from halfstar.operators.lookup import FactTable
 from halfstar.operators.spectrum import leading_singular_values
 from halfstar.operators.unseen import first_unseen
 from halfstar.plans import learning
@@ -189,3 +190,15 @@ def test_every_one_of_many_genres_is_learned(spark, many_genres_data):
     expected = dict(learning.unrated_movie_model(spark, many_genres_data).collect())
     assert len(expected) == 1_500
     assert all(rating > 3.3 if movie % 2 else rating < 2.7 for movie, rating in expected.items())
+
+
+def test_sweeps_over_many_ratings_join_none(spark, awkward_data, request, monkeypatch):
+    def fit():
+        model = fit_factors(*pair_means(read_table(spark, awkward_data, "ratings")), sweeps=2)
+        vectors = model.movies.rows.union(model.users.rows).collect()
+        return [(key, *vector) for key, vector in vectors]
+
+    with_joins = fit()
+    request.getfixturevalue("in_short_runs")
+    monkeypatch.delattr(FactTable, "join")
+    assert_same_rows(fit(), with_joins)

@@ -19,10 +19,12 @@ from halfstar.analysis.preparation import usable
 from halfstar.functions.features import MIDDLE_RATING, clip_to_scale
 from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import local_table, sql_double
+from halfstar.operators.catalogue_scan import scan_for_best
 from halfstar.operators.inner_product import best_unseen
 from halfstar.operators.least_squares import ridge_per_key, solve_per_key
 from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
 from halfstar.operators.runs import Runs, pair_table
+from halfstar.sources.scratch import scratch_table
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
 
@@ -60,13 +62,30 @@ class FactorModel:
 
     def recommend(self, seen: DataFrame, k: int) -> DataFrame:
         """Every user's `k` highest-scoring movies outside the distinct pairs `seen`."""
-        users = self.users.rows.selectExpr("user_id", f"slice(user_vector, 2, {self.rank}) factors")
+        runs = Runs(seen)
+        if not runs.suit(self.users, self.movies):
+            return self._visit_blocks(self.users.rows, seen, k)
+        busiest = runs.oversized("user_id")
+        is_busy = F.col("user_id").isin(busiest)
+        best = scan_for_best(self.users, self.movies, runs, k, without=busiest).selectExpr(
+            "user_id", "position", "movie_id", f"{sql_double(self.mu)} + bias + score AS score"
+        )
+        served = seen.where(~is_busy).select("user_id").distinct()
+        others = scratch_table(self.users.rows.join(served, "user_id", "left_anti"))
+        if others.isEmpty():
+            return best
+        of_others = seen.where(is_busy).select("user_id", "movie_id").repartition("movie_id")
+        return best.union(self._visit_blocks(others, scratch_table(of_others), k))
+
+    def _visit_blocks(self, vectors: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """Recommend to the users in `vectors` by a search that divides even one user's work."""
+        users = vectors.selectExpr("user_id", f"slice(user_vector, 2, {self.rank}) factors")
         movies = self.movies.rows.selectExpr(
             "movie_id", "movie_vector[0] bias", f"slice(movie_vector, 2, {self.rank}) factors"
         )
         best = best_unseen(users, movies, seen.select("user_id", "movie_id"), k)
         score = f"{sql_double(self.mu)} + bias + score AS score"
-        with_bias = best.join(self.users.select("user_vector[0] AS bias").rows, "user_id")
+        with_bias = best.join(vectors.selectExpr("user_id", "user_vector[0] AS bias"), "user_id")
         return with_bias.selectExpr("user_id", "position", "movie_id", score)
 
     def save(self, store: Store) -> None:

@@ -5,9 +5,9 @@ import pytest
 
 from halfstar.functions.literals import local_table
 from halfstar.models.factors import FactorModel, fit_factors, pair_means
-from halfstar.operators import inner_product
+from halfstar.operators import catalogue_scan, inner_product, runs
 from halfstar.operators.least_squares import ridge_per_key
-from halfstar.operators.lookup import FactTable
+from halfstar.operators.lookup import FactTable, lookup
 from halfstar.operators.spectrum import leading_singular_values
 from halfstar.operators.unseen import first_unseen
 from halfstar.plans import learning
@@ -202,3 +202,35 @@ def test_sweeps_over_many_ratings_join_none(spark, awkward_data, request, monkey
     request.getfixturevalue("in_short_runs")
     monkeypatch.delattr(FactTable, "join")
     assert_same_rows(fit(), with_joins)
+
+
+def test_of_many_users_only_the_busiest_and_the_idle_visit_blocks(spark, monkeypatch):
+    for name, size in {"MIN_ROWS": 0, "ROWS_PER_RUN": 2000, "MAX_ROWS_PER_KEY": 298}.items():
+        monkeypatch.setattr(runs, name, size)
+    monkeypatch.setattr(catalogue_scan, "MOVIES_IN_FIRST_TIER", 8)
+    monkeypatch.setattr(catalogue_scan, "USERS_PER_GROUP", 2)
+    rng, search, visitors = np.random.default_rng(0), inner_product._search, set()
+
+    def note_visitors(visits, *others):
+        visitors.update(row.user_id for row in visits.collect())
+        return search(visits, *others)
+
+    def table(side, vectors):
+        schema = f"{side}_id bigint, {side}_vector array<double>"
+        return lookup(local_table(spark, enumerate(vectors), schema), f"{side}_id")
+
+    monkeypatch.setattr(inner_product, "_search", note_visitors)
+    users, movies = rng.normal(size=(301, 4)), rng.normal(size=(300, 4))
+    is_seen = rng.permuted(np.arange(300) < np.c_[:301], axis=1)
+    seen = local_table(spark, np.argwhere(is_seen).tolist(), "user_id bigint, movie_id bigint")
+    model = FactorModel(3.0, 3, table("user", users), table("movie", movies))
+    scores = 3 + users[:, :1] + movies[:, 0] + users[:, 1:] @ movies[:, 1:].T
+    scores[is_seen] = -np.inf
+    expected = [
+        (user, position, movie, float(scores[user, movie]))
+        for user, ranking in enumerate(np.argsort(-scores)[:, :5].tolist())
+        for position, movie in enumerate(ranking, start=1)
+        if not is_seen[user, movie]
+    ]
+    assert_same_rows(model.recommend(seen.checkpoint(), k=5).collect(), expected)
+    assert visitors == {0, 299, 300}

@@ -2,7 +2,8 @@
 
 This is a block Krylov method (Musco and Musco, 2015). It multiplies a block of vectors by A'A,
 adds what is new in the product to a basis, and reads the values off A'A projected on that basis.
-The vectors stay in DataFrames; only their inner products are collected.
+The vectors stay in DataFrames; only their inner products are collected. A large matrix is stored by
+row and by column, and each block of the basis is written once, so a step moves just its own block.
 """
 
 from typing import NamedTuple
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import random_vector
 from halfstar.functions.literals import sql_array
-from halfstar.operators.lookup import FactTable, Lookup, lookup
+from halfstar.operators.lookup import FactTable, Lookup, join_by_id, lookup
 from halfstar.operators.matrices import gram, times
+from halfstar.operators.runs import Runs
+from halfstar.operators.side_table import with_values
 from halfstar.sources.scratch import measured_table, release, scratch_table
 
 EXTRA_VECTORS = 7
@@ -37,19 +40,22 @@ def leading_singular_values(
     `cells` holds one `value` per distinct (`row`, `column`). The search ends when a step changes
     no value by more than the relative `tolerance`.
     """
-    with FactTable(scratch_table(cells)) as matrix:
-        spectrum = _search(matrix, row, column, k, tolerance, max_steps)
-    release(matrix.rows)
+    stored = cells if Runs(cells).is_stored else scratch_table(cells)
+    with FactTable(stored) as matrix, Runs(stored) as runs:
+        spectrum = _search(matrix, runs, row, column, k, tolerance, max_steps)
+    if stored is not cells:
+        release(stored)
     return spectrum
 
 
 def _search(
-    matrix: FactTable, row: str, column: str, k: int, tolerance: float, max_steps: int
+    matrix: FactTable, runs: Runs, row: str, column: str, k: int, tolerance: float, max_steps: int
 ) -> Spectrum:
     width = k + EXTRA_VECTORS
     # Leading vectors concentrate on heavy columns, so the random start leans towards those.
     start = f"transform({random_vector(column, width, seed=0)}, x -> x * sqrt(energy)) AS vectors"
-    columns = matrix.rows.groupBy(column).agg(F.expr("sum(value * value) AS energy"))
+    cells = runs.by(column) if runs.suit() else matrix.rows
+    columns = cells.groupBy(column).agg(F.expr("sum(value * value) AS energy"))
     state, totals = measured_table(
         columns.selectExpr("*", start), energy="coalesce(sum(energy), 0)", n_columns="count(*)"
     )
@@ -57,7 +63,8 @@ def _search(
 
     # `vectors` holds the `size` basis vectors, followed by A'A times the latest block of them.
     size, projected, values = 0, np.zeros((0, 0)), np.zeros(k)
-    for _ in range(max_steps):
+    stored, blocks = state, []
+    for step in range(max_steps):
         products = gram(state, "vectors", size + width)
         if size:
             projected = np.pad(projected, (0, width))
@@ -70,23 +77,36 @@ def _search(
         width = recipe.shape[1]
         if not width:
             break
-        basis, block = F.slice("vectors", 1, size), times("vectors", recipe)
-        extended = lookup(state.select(column, basis.alias("basis"), block.alias("block")), column)
-        release(state)
-        half_way = lookup(_multiply(matrix, extended.select("block"), row, width), row)
-        image = _multiply(matrix, half_way, column, width).withColumnRenamed("block", "image")
-        vectors = F.concat("basis", "block", "image").alias("vectors")
-        state = scratch_table(extended.rows.join(image, column).select(column, vectors))
+        name, superseded = f"block_{step}", stored
+        blocks.append(lookup(state.select(column, times("vectors", recipe).alias(name)), column))
+        half_way = lookup(_multiply(matrix, runs, blocks[-1], row, width), row)
+        image = _multiply(matrix, runs, half_way, column, width)
+        if runs.suit(*blocks):
+            stored = scratch_table(image)
+            vectors = F.concat(*(f"block_{n}" for n in range(len(blocks))), "product")
+            state = with_values(stored, [block.side_table for block in blocks])
+            state = state.select(column, vectors.alias("vectors"))
+        else:
+            vectors = F.concat(F.slice("vectors", 1, size), name, "product").alias("vectors")
+            extended = join_by_id(state, blocks[-1]).join(image, column)
+            stored = state = scratch_table(extended.select(column, vectors))
+        release(superseded)
         size += width
     else:
         raise RuntimeError(f"The singular values did not settle in {max_steps} steps")
-    release(state)
+    release(stored)
     return Spectrum(values.tolist(), totals["energy"])
 
 
-def _multiply(matrix: FactTable, vectors: Lookup, onto: str, width: int) -> DataFrame:
-    sums = sql_array(f"sum(value * block[{j}])" for j in range(width))
-    return matrix.join(vectors).groupBy(onto).agg(F.expr(f"{sums} AS block"))
+def _multiply(matrix: FactTable, runs: Runs, vectors: Lookup, onto: str, width: int) -> DataFrame:
+    if runs.suit(vectors):
+        terms = [f"part_{j}" for j in range(width)]
+        rows = runs.sums(onto, ["value"], vectors, lambda xs, value: (value * x for x in xs), terms)
+    else:
+        terms = [f"value * {vectors.rows.columns[1]}[{j}]" for j in range(width)]
+        rows = matrix.join(vectors)
+    sums = sql_array(f"sum({term})" for term in terms)
+    return rows.groupBy(onto).agg(F.expr(f"{sums} AS product"))
 
 
 def _new_directions(products: np.ndarray, size: int) -> np.ndarray:

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.analysis.preparation import usable
 from halfstar.functions.literals import local_table
@@ -11,6 +10,7 @@ from halfstar.functions.metrics import score_columns
 from halfstar.models.content import expect_unrated
 from halfstar.models.factors import RANK, SWEEPS, fit_factors, pair_means
 from halfstar.models.fitting import fit_model
+from halfstar.models.neighbours import residual_cells
 from halfstar.operators.lookup import join_lookups, lookup
 from halfstar.operators.spectrum import leading_singular_values
 from halfstar.plans.inputs import DEFAULT_SEED, read_training
@@ -26,9 +26,8 @@ def residual_singular_values(spark: SparkSession, data_dir: str, k: int = 5) ->
 
     Singular values that stand out from the rest show how many latent factors are worth learning.
     """
-    ratings = read_table(spark, data_dir, "ratings")
-    scored = fit_model(ratings, catalogue=None, through="user").predict(ratings)
-    cells = scored.groupBy("user_id", "movie_id").agg(F.expr("avg(rating - prediction) AS value"))
+    ratings = read_table(spark, data_dir, "ratings").drop("rated_at")
+    cells = residual_cells(fit_model(ratings, catalogue=None, through="user"), ratings)
     values, energy = leading_singular_values(cells, "user_id", "movie_id", k)
     rows = [
         (component, value, value**2 / energy if energy else None)

@@ -234,3 +234,12 @@ def test_of_many_users_only_the_busiest_and_the_idle_visit_blocks(spark, monkeyp
     ]
     assert_same_rows(model.recommend(seen.checkpoint(), k=5).collect(), expected)
     assert visitors == {0, 299, 300}
+
+
+def test_a_large_matrix_is_multiplied_without_joins(spark, in_short_runs, monkeypatch):
+    monkeypatch.delattr(FactTable, "join")
+    matrix = np.random.default_rng(0).normal(size=(30, 20))
+    entries = [(*place, value) for place, value in np.ndenumerate(matrix)]
+    cells = local_table(spark, entries, "i bigint, j bigint, value double")
+    spectrum = leading_singular_values(cells, "i", "j", k=5)
+    assert spectrum.values == pytest.approx(np.linalg.svdvals(matrix)[:5])

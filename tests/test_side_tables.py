@@ -40,3 +40,16 @@ def test_a_table_beyond_the_limit_is_not_read_by_every_task(spark, as_if_middle_
 def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_data, planned, name):
     assert_matches_sql(JOBS[name](spark, awkward_data), plain_sql(JOBS[name]), awkward_data)
     assert_no_salted_shuffle(planned)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "continuous_lambda_search",
+    ],
+)
+def test_estimates_are_the_same_from_side_tables(spark, awkward_data, planned, request, name):
+    expected = JOBS[name](spark, awkward_data).collect()
+    request.getfixturevalue("as_if_middle_sized")
+    assert_same_rows(JOBS[name](spark, awkward_data).collect(), expected)
+    assert_no_salted_shuffle(planned)

@@ -56,6 +56,7 @@ def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_d
     "name",
     [
         "continuous_lambda_search",
+        "rmse_confidence_interval",
     ],
 )
 def test_estimates_are_the_same_from_side_tables(spark, awkward_data, planned, request, name):

@@ -57,6 +57,7 @@ def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_d
     [
         "continuous_lambda_search",
         "rmse_confidence_interval",
+        "approx_error_quantiles",
     ],
 )
 def test_estimates_are_the_same_from_side_tables(spark, awkward_data, planned, request, name):

@@ -47,6 +47,7 @@ def test_a_table_beyond_the_limit_is_not_read_by_every_task(spark, as_if_middle_
         "model_comparison",
         "error_by_segment",
         "prediction_calibration",
+        "predict_with_fallback",
     ],
 )
 def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_data, planned, name):

@@ -48,6 +48,7 @@ def test_a_table_beyond_the_limit_is_not_read_by_every_task(spark, as_if_middle_
         "error_by_segment",
         "prediction_calibration",
         "predict_with_fallback",
+        "training_residuals",
     ],
 )
 def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_data, planned, name):

@@ -49,6 +49,7 @@ def test_a_table_beyond_the_limit_is_not_read_by_every_task(spark, as_if_middle_
         "prediction_calibration",
         "predict_with_fallback",
         "training_residuals",
+        "refresh_model",
     ],
 )
 def test_fitting_and_scoring_move_no_rating(spark, as_if_middle_sized, awkward_data, planned, name):

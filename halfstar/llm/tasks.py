@@ -5,7 +5,7 @@ import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from importlib import resources
 from typing import Any
 
@@ -25,6 +25,8 @@ Columns = Mapping[str, Any]
 # Work on texts needs some tens of times their size in temporary arrays.
 BATCH_BYTES = 2 * 2**20
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -85,6 +87,20 @@ def sliced(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.Reco
                 yield batch.slice(start, stop - start)
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within the block send rows to Python about `BATCH_BYTES` at a time.
+
+    A task holds several copies of the batch in transit, all outside the JVM's heap.
+    """
+    before = spark.conf.get(TRANSFER_SETTING)
+    spark.conf.set(TRANSFER_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(TRANSFER_SETTING, before)
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     """The Arrow form of a schema, which may be written as in SQL."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

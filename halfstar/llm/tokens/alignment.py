@@ -6,6 +6,7 @@ and the places where tokens of both end cut a document into groups.
 """
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import Ragged, offsets_of
 from halfstar.llm.tables import texts_of
-from halfstar.llm.tasks import Columns, map_batches
+from halfstar.llm.tasks import Columns, map_batches, map_partitions, sliced
 from halfstar.llm.tokens.diagonals import B_ENDS, align_ends, group_offsets, linked_tokens
 from halfstar.llm.tokens.encoder import Encoder, library_encoder
 from halfstar.llm.tokens.pieces import broadcast_piece_model, piece_bytes, piece_encoder
@@ -68,24 +69,10 @@ def align_documents(
     """
     definition = broadcast_tokenizer(documents.sparkSession, a_path)
     model = broadcast_piece_model(documents.sparkSession, b_path)
-
-    def align(batch: pa.RecordBatch) -> Columns:
-        sides = _sides(definition.value, model.value)
-        aligned = _align(batch["text"], *sides)
-        n_ids = max(len(side.token_bytes.offsets) for side in sides)
-        n_a, n_b, n_links = (part.lengths for part in aligned)
-        return {
-            "doc_id": batch["doc_id"],
-            "n_a": n_a,
-            "n_b": n_b,
-            "n_groups": n_a + n_b - n_links,
-            "n_links": n_links,
-            "groups_sha256": _digests(aligned, n_ids),
-            **{name: part.to_arrow() for name, part in aligned._asdict().items()},
-        }
-
     spaced = texts_of(documents).selectExpr("doc_id", "concat(' ', text) AS text")
-    return map_batches(spaced, align, ALIGNMENT_SCHEMA)
+    return map_partitions(
+        spaced, lambda batches: _align_all(definition.value, model.value, batches), ALIGNMENT_SCHEMA
+    )
 
 
 def aligned_groups(alignments: DataFrame) -> DataFrame:
@@ -113,6 +100,29 @@ def _sides(definition: str, model: bytes) -> tuple[_Side, _Side]:
     return _Side(a_encoder, a_bytes), _Side(piece_encoder(model), b_bytes)
 
 
+def _align_all(
+    definition: str, model: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    sides = _sides(definition, model)
+    n_ids = max(len(side.token_bytes.offsets) for side in sides)
+    for batch in sliced(batches, "text"):
+        aligned = _align(batch["text"], *sides)
+        n_a, n_b, n_links = (part.lengths for part in aligned)
+        yield {
+            "doc_id": batch["doc_id"],
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": n_a + n_b - n_links,
+            "n_links": n_links,
+            "groups_sha256": _digests(aligned, n_ids),
+            **{name: part.to_arrow() for name, part in aligned._asdict().items()},
+        }
+    # Spark keeps this process for later stages, which need the memory and none of the words.
+    for side in sides:
+        side.encoder.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def _align(texts: pa.Array, a: _Side, b: _Side) -> Alignments:
     texts = texts.cast(pa.large_binary())
     is_usable, encoded = pc.not_equal(texts, b" "), []

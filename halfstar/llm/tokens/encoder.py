@@ -35,6 +35,10 @@ class Encoder:
         self._encode_words = encode_words
         self._split = split or partial(split_words, special_tokens=special_ids)
         self._specials = {token: array("I", [n]).tobytes() for token, n in special_ids.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all remembered words."""
         self._known = dict(self._specials)
         self._known_bytes = 0
 

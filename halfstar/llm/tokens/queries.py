@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.tables import identified, read_corpus_table, texts_of
+from halfstar.llm.tasks import small_transfers
 from halfstar.llm.tokens.alignment import align_documents
 from halfstar.llm.tokens.bpe import encode_documents
 from halfstar.llm.tokens.link_counts import count_linked_ids, score_alignments
 from halfstar.llm.tokens.packing import cut_into_pieces, place_pieces
 from halfstar.llm.tokens.token_store import read_token_store, write_token_store
 from halfstar.llm.tokens.vocabulary import ID_COMPRESSION
+from halfstar.sources.scratch import scratch_table
 from halfstar.sources.store import Store
 
 PACKING_END_ID = 2
 STORE_END_ID = 0
 
+# A reader unpacks thousands of rows at once unless their row group ends, and alignments are long.
+ALIGNMENT_LAYOUT = {"compression": ID_COMPRESSION, "parquet.block.size": str(4 * 2**20)}
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give SHA-256 digests of the ids and the new text."""
@@ -38,10 +43,12 @@ def aligned_tokens(spark: SparkSession, data_dir: str, output: str | None = None
     """
     store = Store.at(spark, output)
     texts = identified(texts_of(read_corpus_table(spark, data_dir, "documents")))
-    alignments = store.write("alignments", align_documents(texts), compression=ID_COMPRESSION)
-    scored = score_alignments(alignments, store.write("linked_ids", count_linked_ids(alignments)))
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return scored.select("doc_id", *counts, "groups_sha256")
+    with small_transfers(spark):
+        alignments = store.write("alignments", align_documents(texts), **ALIGNMENT_LAYOUT)
+        linked_ids = store.write("linked_ids", count_linked_ids(alignments))
+        scored = score_alignments(alignments, linked_ids)
+        return scratch_table(scored.select("doc_id", *counts, "groups_sha256"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

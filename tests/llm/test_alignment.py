@@ -15,14 +15,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm.tables import read_corpus_table
-from halfstar.llm.tokens import diagonals
+from halfstar.llm.tasks import BATCH_BYTES, TRANSFER_SETTING
+from halfstar.llm.tokens import alignment, diagonals
 from halfstar.llm.tokens.alignment import align_documents, aligned_groups
 from halfstar.llm.tokens.diagonals import BOTH_END, align_ends, linked_tokens
 from halfstar.llm.tokens.link_counts import count_linked_ids, score_alignments
 from halfstar.llm.tokens.pieces import DEFAULT_PIECE_MODEL, piece_encoder
 from halfstar.llm.tokens.queries import aligned_tokens
 from halfstar.llm.tokens.vocabulary import BYTE_CHARACTERS
-from halfstar.sources.scratch import scratch_table
+from halfstar.sources.scratch import open_parquet, scratch_table
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 
 TRICKY_PIECES = [*"aeT1é漢😀.-= \n\r\t\x00▁", "  ", "the", "ing", "<s>", "<0x41>", "<unk>", "===="]
@@ -156,3 +157,37 @@ def test_the_job_matches_the_libraries(spark, sample_data, plain_alignment, stor
     expected, counts = expected_scores(texts, plain_alignment)
     assert sorted(aligned_tokens(spark, sample_data, store.folder).collect()) == expected
     assert {row[:2]: row.n_documents for row in store.read("linked_ids").collect()} == counts
+
+
+def test_a_worker_keeps_no_words_after_aligning(tokenizer_definition, pieces):
+    models = tokenizer_definition, pieces.serialized_model_proto()
+    batch = pa.record_batch({"doc_id": [1], "text": [f" {prose(0)}"]})
+    (columns,) = alignment._align_all(*models, iter([batch]))
+    assert columns["n_links"][0] > 0
+    assert [side.encoder._known for side in alignment._sides(*models)] == [{}, {}]
+
+
+def test_the_job_moves_alignments_in_small_batches(spark, store, tmp_path, monkeypatch):
+    # Made-up texts of digests, which have many tokens and compress badly.
+    words = "transform(sequence(1, 30), n -> md5(concat(id, '-', n)))"
+    texts = spark.range(6000, numPartitions=1)
+    texts = texts.selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    map_in_arrow, setting = type(texts).mapInArrow, spark.conf.get(TRANSFER_SETTING)
+    n_batches, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batch):
+        n_batches.add(1)
+        n_large.add(batch.nbytes > 2 * BATCH_BYTES)
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", watched)
+    assert len(aligned_tokens(spark, str(tmp_path), store.folder).collect()) == 6000
+    assert n_batches.value > 0 and n_large.value == 0
+    assert spark.conf.get(TRANSFER_SETTING) == setting
+    (uri,) = store.read("alignments").inputFiles()
+    with open_parquet(uri) as file:
+        assert file.num_row_groups > 1

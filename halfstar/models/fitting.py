@@ -33,7 +33,7 @@ from halfstar.models.effects import (
     join_terms,
     term_lookup,
 )
-from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, measured_lookup
+from halfstar.operators.lookup import FactTable, Lookup, join_lookups, lookup, stored_lookup
 from halfstar.sources.scratch import checkpoint
 
 # One lambda per term, in fitting order. A shorter tuple is a model that stops early, and an
@@ -45,6 +45,9 @@ MOVIE_FEATURES = ("release_year", "genre_list")
 # Spark compiles a wider aggregation into code that runs several times slower than two scans.
 MAX_SUMS_PER_SCAN = 42
 
+# A cluster that is still starting reports fewer cores than it will have.
+MIN_CORES = 8
+
 _GENRE_CODE = "xxhash64(array_size(genre_list), genre_list) AS _genre_code"
 
 
@@ -101,7 +104,7 @@ class ModelFamily:
         self._terms = TERMS[: max(map(len, penalties))]
 
         movies, self._means, self._row_counts = self._fit_movies(usable(ratings), catalogue)
-        self._tables = {"movie": movies}
+        self._tables = {"movie": movies.drop("_weight", "_genre_code")}
         if "user" in self._terms:
             self._fit_later_terms(usable(ratings), movies)
 
@@ -123,8 +126,8 @@ class ModelFamily:
     def model(self, lam: float, subset: int = 0) -> EffectsModel:
         """The member fitted on a subset with `lam` for every term."""
         tables = {
-            term: table.select(
-                *(name for name in MOVIE_FEATURES if name in table.rows.columns),
+            term: table.derive(
+                [f"{term}_rows", f"{term}_sums"],
                 f"{self._effect(term, uniform(lam), subset)} AS {term}_effect",
                 f"{self.support(term, subset)} AS {term}_rows",
             )
@@ -137,8 +140,11 @@ class ModelFamily:
     ) -> tuple[Lookup, list[float | None], list[int | None]]:
         """The movie table, and the mean and row count of each subset."""
         weight = self._weight if catalogue is None else "1"
+        # Each task sends a sum for every movie it meets, so their number must not follow the data.
+        n_cores = max(ratings.sparkSession.sparkContext.defaultParallelism, MIN_CORES)
+        per_core = ratings.coalesce(n_cores)
         # This pass depends on no earlier effect, so each rating is added once for all subsets.
-        parts = ratings.groupBy("movie_id", *self._subset_keys).agg(
+        parts = per_core.groupBy("movie_id", *self._subset_keys).agg(
             F.expr(f"sum({weight}) AS n"), F.expr(f"sum({weight} * rating) AS total")
         )
         sums = [_Sums(condition, "n", ["total"]) for condition in self._subsets]
@@ -150,9 +156,11 @@ class ModelFamily:
                 *MOVIE_FEATURES,
                 f"transform(movie_rows, n -> n * {GENRE_WEIGHT}) AS movie_rows",
                 f"transform(movie_sums, total -> total * {GENRE_WEIGHT}) AS movie_sums",
+                f"{GENRE_WEIGHT} AS _weight",
+                _GENRE_CODE,
             )
         indexes = range(len(self._subsets))
-        table, overall = measured_lookup(
+        table, overall = stored_lookup(
             totals,
             "movie_id",
             means=sql_array(f"sum(movie_sums[{i}]) / sum(movie_rows[{i}])" for i in indexes),
@@ -162,19 +170,17 @@ class ModelFamily:
             f"movie_sums[{i}] - movie_rows[{i}] * {sql_double(mean)}"
             for i, mean in enumerate(overall["means"])
         )
-        table = table.select("* EXCEPT (movie_id, movie_sums)", f"{centred} AS movie_sums")
+        table = table.derive(["movie_sums"], f"{centred} AS movie_sums")
         return table, overall["means"], overall["row_counts"]
 
     def _fit_later_terms(self, ratings: DataFrame, movies: Lookup) -> None:
         has_third_pass = "age" in self._terms
         # Unless the movies are broadcast, a number stands in for each list of genres until the end.
         is_coded = not movies.is_small and "genre_list" in movies.rows.columns
-        weight = f"{self._weight} AS _weight"
-        if is_coded:
-            coded = movies.select("* EXCEPT (movie_id, genre_list)", weight, _GENRE_CODE)
-            rows = join_lookups(ratings, coded)
-        else:
-            rows = join_lookups(ratings, movies).selectExpr("*", weight)
+        by_movie = movies.drop("genre_list") if is_coded else self._tables["movie"]
+        rows = join_lookups(ratings, by_movie)
+        if not is_coded:
+            rows = rows.selectExpr("*", f"{self._weight} AS _weight")
         with FactTable(rows, sample_from=ratings) as facts:
             # If that join shuffles, one more shuffle, by user, serves both remaining passes.
             cluster = has_third_pass and not (movies.is_small or movies.is_read_by_tasks)
@@ -184,9 +190,9 @@ class ModelFamily:
                 return
             # Read together, the tables' wide arrays cross from Python to Spark only once.
             together = is_coded and not cluster
-            rows = join_lookups(ratings, coded, users) if together else facts.join(users)
+            rows = join_lookups(ratings, by_movie, users) if together else facts.join(users)
             if is_coded:
-                lists = movies.rows.selectExpr(_GENRE_CODE, "genre_list").distinct()
+                lists = movies.rows.select("_genre_code", "genre_list").distinct()
                 rows = join_lookups(rows, lookup(lists, "_genre_code"))
             cells = self._age_genre_cells(rows)
         self._tables["age"] = self._fit_ages(cells)
@@ -195,7 +201,7 @@ class ModelFamily:
 
     def _fit_users(self, with_movies: DataFrame) -> Lookup:
         totals = self._residual_totals(with_movies, "user", ["user_id"], "user", weight="_weight")
-        return term_lookup("user", totals)
+        return stored_lookup(totals, "user_id")[0]
 
     def _age_genre_cells(self, with_users: DataFrame) -> DataFrame:
         """The rows, and the sums of what movie and user leave, per age and genre."""

@@ -7,9 +7,10 @@ reads the keys that it needs. Beyond that both are shuffled, each hot key spread
 """
 
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from pyspark.sql.types import (
 )
 
 from halfstar.functions.literals import local_table
-from halfstar.operators.side_table import SideTable, with_values
+from halfstar.operators.side_table import LAYOUT, SideTable, with_values
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import is_open_to_arrow, measured_checkpoint
+from halfstar.sources.scratch import is_open_to_arrow, measured_checkpoint, measured_table
 
 BROADCAST_SETTING = "spark.halfstar.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
@@ -41,6 +42,14 @@ REMEMBERED_SAMPLES = 64
 _known_hot_keys: deque[tuple[tuple, list[Row]]] = deque(maxlen=REMEMBERED_SAMPLES)
 
 
+class _Recipe(NamedTuple):
+    """Stored `files`, and the `selectExpr` steps that turn their columns into those of `rows`."""
+
+    rows: DataFrame
+    files: SideTable
+    steps: tuple[Sequence[str], ...] = ()
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A materialised table, the column to join it on, and its measured size."""
@@ -50,6 +59,7 @@ class Lookup:
     n_bytes: int
     null_is_key: bool = False
     keys_repeat: bool = False
+    origin: _Recipe | None = None
 
     @property
     def is_small(self) -> bool:
@@ -78,6 +88,16 @@ class Lookup:
         """The table as files that tasks can read, written on first use."""
         return SideTable.of(self.rows, self.key, self.n_bytes)
 
+    @property
+    def recipe(self) -> _Recipe:
+        """How tasks get the table: from the files that it came from, or else from a copy."""
+        return self.origin if self._has_files else _Recipe(self.rows, self.side_table)
+
+    @property
+    def _has_files(self) -> bool:
+        # `replace` may have put in other rows, for which the files do not stand.
+        return self.origin is not None and self.origin.rows is self.rows
+
     @property
     def shuffle_strategy(self) -> str:
         """The hint for a shuffled join: a hash table only if each task's share is known to fit."""
@@ -90,6 +110,24 @@ class Lookup:
         """The key and the given SQL expressions, which must be no wider than the present row."""
         return replace(self, rows=self.rows.selectExpr(self.key, *expressions))
 
+    def derive(self, inputs: Sequence[str], *expressions: str) -> "Lookup":
+        """Replace the columns `inputs` by SQL expressions over them, with no need for new files.
+
+        The expressions may be applied after a join, so they must turn nulls into nulls.
+        """
+        step = (f"* EXCEPT ({', '.join(inputs)})", *expressions)
+        rows, origin = self.rows.selectExpr(*step), None
+        if self._has_files:
+            origin = _Recipe(rows, self.origin.files, (*self.origin.steps, step))
+        return replace(self, rows=rows, origin=origin)
+
+    def drop(self, *columns: str) -> "Lookup":
+        """Leave out columns that `derive` has neither read nor made, with no need for new files."""
+        rows, origin = self.rows.drop(*columns), None
+        if self._has_files:
+            origin = _Recipe(rows, self.origin.files.drop(*columns), self.origin.steps)
+        return replace(self, rows=rows, origin=origin)
+
 
 def lookup(rows: DataFrame, key: str, null_is_key: bool = False) -> Lookup:
     """Compute and measure `rows`. With `null_is_key`, a null key matches a null key."""
@@ -102,6 +140,15 @@ def measured_lookup(rows: DataFrame, key: str, **aggregates: str) -> tuple[Looku
     return Lookup(stored, key, measures.pop("n_bytes")), measures
 
 
+def stored_lookup(rows: DataFrame, key: str, **aggregates: str) -> tuple[Lookup, dict[str, Any]]:
+    """Like `measured_lookup`, but in files that tasks can read, so a large table needs no copy."""
+    sizes = {"n_bytes": total_bytes(rows.schema), "n_keys": "count(*)"}
+    stored, measures = measured_table(rows, LAYOUT, **sizes, **aggregates)
+    n_bytes, n_keys = map(measures.pop, sizes)
+    files = SideTable.in_place(stored, key, n_bytes / max(n_keys, 1))
+    return Lookup(stored, key, n_bytes, origin=_Recipe(stored, files)), measures
+
+
 def total_bytes(schema: StructType) -> str:
     """A SQL aggregate for the memory that rows of this schema take in a join's hash table."""
     fields = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
@@ -118,11 +165,13 @@ def join_lookups(
     """
     joined, sampled, waiting = rows, sample_from or rows, deque(lookups)
     while waiting:
-        side_tables = []
+        recipes = []
         while waiting and _can_read(joined, waiting[0]):
-            side_tables.append(waiting.popleft().side_table)
-        if side_tables:
-            joined = with_values(joined, side_tables)
+            recipes.append(waiting.popleft().recipe)
+        if recipes:
+            joined = with_values(joined, [recipe.files for recipe in recipes])
+            for step in (step for recipe in recipes for step in recipe.steps):
+                joined = joined.selectExpr(*step)
         elif (table := waiting.popleft()).is_small:
             joined = _left_join(joined, F.broadcast(table.rows), table.key, table.null_is_key)
         elif sampled.isStreaming:

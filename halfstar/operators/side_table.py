@@ -23,6 +23,7 @@ from halfstar.sources.scratch import open_parquet, scratch_table
 BYTES_PER_RUN = 192 * 2**20
 BYTES_PER_ROW_GROUP = 8 * 2**20
 BATCHES_PER_STEP = 32
+LAYOUT = {"parquet.block.size": str(BYTES_PER_ROW_GROUP)}
 
 
 class SideTable(NamedTuple):
@@ -36,11 +37,18 @@ class SideTable(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, key: str, n_bytes: int) -> "SideTable":
         """Store `rows`, which take at most `n_bytes` in memory."""
-        layout = {"parquet.block.size": str(BYTES_PER_ROW_GROUP)}
-        stored = scratch_table(rows.where(f"{key} IS NOT NULL"), **layout)
-        row_bytes = n_bytes / max(stored.count(), 1)
+        stored = scratch_table(rows.where(f"{key} IS NOT NULL"), **LAYOUT)
+        return cls.in_place(stored, key, n_bytes / max(stored.count(), 1))
+
+    @classmethod
+    def in_place(cls, stored: DataFrame, key: str, row_bytes: float) -> "SideTable":
+        """Use the files of a scratch table that was written with `LAYOUT`."""
         return cls(sorted(stored.inputFiles()), key, stored.drop(key).schema, row_bytes)
 
+    def drop(self, *columns: str) -> "SideTable":
+        """The same files, of which these columns are not read."""
+        return self._replace(values=StructType([x for x in self.values if x.name not in columns]))
+
     def fetch(self, keys: np.ndarray) -> tuple[np.ndarray, pa.Table]:
         """For every row with one of the distinct `keys`, that key's place and the row's values."""
         wanted, schema = pd.Index(keys), to_arrow_schema(self.values)
@@ -48,8 +56,9 @@ class SideTable(NamedTuple):
         for uri in self.files:
             with open_parquet(uri) as file:
                 for group in range(file.num_row_groups):
-                    found = wanted.get_indexer(file.read_row_group(group, [self.key])[0].to_numpy())
-                    if (is_wanted := found >= 0).any():
+                    stored = file.read_row_group(group, [self.key])[0]
+                    found = wanted.get_indexer(stored.fill_null(0).to_numpy())
+                    if (is_wanted := (found >= 0) & stored.is_valid().to_numpy()).any():
                         values = file.read_row_group(group, schema.names, use_threads=False)
                         parts.append(values.filter(is_wanted).cast(schema))
                         places.append(found[is_wanted])

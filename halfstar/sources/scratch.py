@@ -81,10 +81,12 @@ def release(table: DataFrame) -> None:
     file_system.delete(path, True)
 
 
-def measured_table(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def measured_table(
+    rows: DataFrame, options: dict[str, str] | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write a `scratch_table` and compute the named SQL aggregates over it in the same pass."""
     observed, observation = _observe(rows, aggregates)
-    return scratch_table(observed), observation.get
+    return scratch_table(observed, **(options or {})), observation.get
 
 
 def is_open_to_arrow(spark: SparkSession) -> bool:

@@ -189,8 +189,9 @@ class ModelFamily:
             if not has_third_pass:
                 return
             # Read together, the tables' wide arrays cross from Python to Spark only once.
-            together = is_coded and not cluster
-            rows = join_lookups(ratings, by_movie, users) if together else facts.join(users)
+            together = (is_coded or users.is_read_by_tasks) and not cluster
+            tables = (by_movie, users) if by_movie.is_read_by_tasks else (users, by_movie)
+            rows = join_lookups(ratings, *tables) if together else facts.join(users)
             if is_coded:
                 lists = movies.rows.select("_genre_code", "genre_list").distinct()
                 rows = join_lookups(rows, lookup(lists, "_genre_code"))

@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 
 from halfstar.jobs import JOBS
-from halfstar.models.fitting import MIN_CORES, fit_model
-from halfstar.operators.lookup import join_lookups, stored_lookup
+from halfstar.models.fitting import MIN_CORES, ModelFamily, fit_model
+from halfstar.models.tuning import grid_models
+from halfstar.operators.lookup import BROADCAST_SETTING, join_lookups, stored_lookup
 from halfstar.operators.side_table import SideTable
 from tests.checks import assert_same_rows
 
@@ -57,9 +58,23 @@ def test_movies_are_summed_once_per_core(spark, planned):
     assert any(re.search(rf"partial_sum.*\n.*Coalesce {n_cores}\n", plan) for plan in planned)
 
 
+def test_many_users_of_few_movies_move_no_rating(spark, planned, request):
+    def fit():
+        family = ModelFamily(*many_users(spark, 2), grid_models())
+        return family.model(12.0).coefficients().collect()
+
+    expected = fit()
+    request.getfixturevalue("as_if_middle_sized")
+    spark.conf.set(BROADCAST_SETTING, 20_000)
+    assert_same_rows(fit(), expected)
+    assert any("add_values" in plan for plan in planned)
+    assert not any("_salt" in plan for plan in planned)
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "continuous_lambda_search",
         "prediction_calibration",
     ],
 )

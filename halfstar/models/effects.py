@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.analysis.preparation import expand_genres, usable, with_movie_age
 from halfstar.functions.features import GENRE_WEIGHT, clip_to_scale
 from halfstar.functions.literals import local_table, sql_double
-from halfstar.operators.lookup import Lookup, join_lookups, lookup, total_bytes
+from halfstar.operators.lookup import Lookup, join_lookups, lookup, stored_lookup, total_bytes
 from halfstar.session import concurrently
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stack
@@ -172,7 +172,7 @@ class EffectsModel:
             store.spark,
             stored.where("term = 'mean'").first,
             stored.groupBy("term").agg(F.expr(total_bytes(stored.schema))).collect,
-            lambda: lookup(listed, "movie_id"),
+            lambda: stored_lookup(listed, "movie_id")[0],
         )
         tables = {"movie": movies}
         for term in TERMS[1 : mean.n_terms]:

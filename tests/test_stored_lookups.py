@@ -71,6 +71,12 @@ def test_many_users_of_few_movies_move_no_rating(spark, planned, request):
     assert not any("_salt" in plan for plan in planned)
 
 
+def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awkward_data, copied):
+    assert JOBS["release_tuned_model"](spark, awkward_data).collect()
+    # A saved model has its keys as text, so tasks cannot search its own files.
+    assert copied == ["user_id"]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -85,6 +85,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "tune_and_validate",
         "genre_combination_model",
         "unscored_rows_audit",
+        "model_step_gains",
         "prediction_calibration",
     ],
 )

@@ -86,6 +86,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "genre_combination_model",
         "unscored_rows_audit",
         "model_step_gains",
+        "lambda_sweep",
         "prediction_calibration",
     ],
 )

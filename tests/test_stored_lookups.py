@@ -87,6 +87,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "unscored_rows_audit",
         "model_step_gains",
         "lambda_sweep",
+        "effect_ablation",
         "prediction_calibration",
     ],
 )

@@ -88,6 +88,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "model_step_gains",
         "lambda_sweep",
         "effect_ablation",
+        "error_by_support",
         "prediction_calibration",
     ],
 )

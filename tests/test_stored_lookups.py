@@ -89,6 +89,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "lambda_sweep",
         "effect_ablation",
         "error_by_support",
+        "model_comparison",
         "prediction_calibration",
     ],
 )

@@ -128,7 +128,7 @@ class EffectsModel:
 
     def per_rating(self, ratings: DataFrame) -> DataFrame:
         """One row per usable rating, with its effects and its movie's profile of genre effects."""
-        movies = lookup(self.movie_profiles(), "movie_id")
+        movies, _ = stored_lookup(self.movie_profiles(), "movie_id")
         return join_terms(ratings, self.without("genre").with_tables(movie=movies).tables)
 
     def with_tables(self, **tables: Lookup) -> "EffectsModel":

@@ -92,6 +92,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "model_comparison",
         "rmse_confidence_interval",
         "approx_error_quantiles",
+        "error_by_segment",
         "prediction_calibration",
     ],
 )

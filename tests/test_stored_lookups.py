@@ -96,6 +96,7 @@ def test_a_release_copies_only_the_users_it_loads(spark, as_if_middle_sized, awk
         "prediction_calibration",
         "predict_with_fallback",
         "training_residuals",
+        "refresh_model",
     ],
 )
 def test_no_large_table_is_stored_twice(spark, as_if_middle_sized, awkward_data, copied, name):
